@@ -74,15 +74,22 @@ def _observations(filings: DataFrame) -> DataFrame:
 
 def _links(observed: DataFrame) -> DataFrame:
     """Rows of a number and a ``link``; numbers with the same link are the same applicant."""
-    traits = observed.unpivot([APPLICANT, "name"], list(TRAIT_POINTS), "kind", "trait").dropna()
+    traits = materialize(_shared_traits(observed))
     # The same name with any shared trait is a match, and needs no pairs however many numbers have it.
     namesakes = traits.select(APPLICANT, _link("name", "kind", "trait"))
     # So is one office's phone, email and place under any name.
-    offices = observed.dropna(subset=["phone", "email", "place"]).select(APPLICANT, _link("phone", "email", "place"))
-    matches = _close_names(traits)
-    matched = matches.select(F.explode(F.array("a", "b")).alias(APPLICANT), _link("a", "b"))
-    alone = observed.select(APPLICANT, F.lit(None).cast("string"))
-    return namesakes.union(offices).union(matched).union(alone).distinct()
+    office = ("phone", "email", "place")
+    offices = observed.select(APPLICANT, F.when(F.concat(*office).isNotNull(), _link(*office)))
+    matched = _close_names(traits).select(F.explode(F.array("a", "b")).alias(APPLICANT), _link("a", "b"))
+    return namesakes.union(offices).union(matched).distinct()
+
+
+def _shared_traits(observed: DataFrame) -> DataFrame:
+    """Each number and name with the ``kind`` and ``trait`` of whatever another number has too."""
+    traits = observed.unpivot([APPLICANT, "name"], list(TRAIT_POINTS), "kind", "trait").dropna()
+    several = (F.min(APPLICANT) != F.max(APPLICANT)).alias("several")
+    shared = traits.groupBy("kind", "trait").agg(several).where("several")
+    return lookup_join(traits, shared, find_hot_keys(traits, "kind", "trait"), "left_semi").distinct()
 
 
 def _close_names(traits: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 _VALUE = r"[0-9]+\.?[0-9]*"
 _UNIT = r"[^0-9]+"
 
-_MEASURE = r"\A[^0-9]*+([0-9][0-9,]*+(?:\.[0-9]+)?) *+([A-Za-z]*)"
+# The first number and the first letter of its unit, if that is Kbps, Mbps or Gbps.
+_MEASURE = r"\A[^0-9]*+([0-9][0-9,]*+(?:\.[0-9]+)? *+[KkMmGg])[Bb][Pp][Ss]"
+_EXPONENTS = {"k": "e-3", "m": "e0", "g": "e3"}
 
 
 def capacity_value(text: Column) -> Column:
@@ -26,12 +28,8 @@ def capacity_unit(text: Column) -> Column:
 
 def megabits(text: Column) -> Column:
     """The capacity in Mbps; null unless its first number is followed by Kbps, Mbps or Gbps."""
-    number = F.replace(F.regexp_extract(text, _MEASURE, 1), F.lit(","))
-    unit = F.regexp_extract(text, _MEASURE, 2)
+    number = F.translate(F.regexp_extract(text, _MEASURE, 1), "KMG, ", "kmg")
     # Scaling by exponent instead of multiplying makes '1.1 Gbps' exactly equal to '1100 Mbps'.
-    exponent = (
-        F.when(unit.rlike(r"(?i)\Ambps"), "e0")
-        .when(unit.rlike(r"(?i)\Agbps"), "e3")
-        .when(unit.rlike(r"(?i)\Akbps"), "e-3")
-    )
-    return F.concat(number, exponent).try_cast("double")
+    for prefix, exponent in _EXPONENTS.items():
+        number = F.replace(number, F.lit(prefix), F.lit(exponent))
+    return F.nullif(number, F.lit("")).cast("double")

@@ -27,7 +27,8 @@ def amendment_risk(filings: DataFrame, scored_year: str) -> DataFrame:
     outcomes = [row["amended"] for row in cells.select("amended").distinct().collect()]
     if len(outcomes) < 2:
         # With nothing to tell apart, the estimate is what was always seen, or even odds.
-        return scored.select(APPLICATION, "amended", F.lit(float(outcomes[0]) if outcomes else 0.5).alias("probability"))
+        constant = float(outcomes[0]) if outcomes else 0.5
+        return scored.select(APPLICATION, "amended", F.lit(constant).alias("probability"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=_FEATURES, outputCol="features"),

@@ -1,6 +1,8 @@
 """Models of a single service request: its type, and its quantity."""
 
-from pyspark.ml import Pipeline
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, IndexToString, RFormula, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 from bidlake.errors import NoTrainingDataError
 from bidlake.functions.capacity import megabits
 from bidlake.functions.numbers import whole_number
+from bidlake.functions.text import non_blank
+from bidlake.operators.skew import hot_keys_by_count, lookup_join
 from bidlake.schema import YEAR
 from bidlake.storage.scratch import materialize
 
-_INPUTS = ("service_category", "quantity", "entities", "minimum_capacity", "maximum_capacity")
-_LARGEST_QUANTITY = 2**31 - 1
+_LARGEST = 2**31 - 1
 
 
 def predict_types(filings: DataFrame, held_out_year: str) -> DataFrame:
@@ -24,28 +27,27 @@ def predict_types(filings: DataFrame, held_out_year: str) -> DataFrame:
     The model is naive Bayes over the orders of magnitude of a request's amounts, learned on the typed
     rows of all other years. Missing and junk inputs are values of their own, so they inform it too.
     """
-    minimum, maximum = (_magnitude(megabits(F.col(name)), 1) for name in ("minimum_capacity", "maximum_capacity"))
     # Inputs that move together are joined into one, because naive Bayes would count them twice.
     features = {
-        "category": F.ifnull("service_category", F.lit("")),
-        "amounts": _joint(*(_magnitude(whole_number(F.col(name)), 1) for name in ("quantity", "entities"))),
-        "capacity": _joint(minimum, F.when(minimum.isNull(), maximum)),
+        "category": _joint(F.col("service_category")),
+        "amounts": _joint(_magnitude("quantity", 1), _magnitude("entities", 1)),
+        "capacity": _joint(_magnitude("minimum", 1), F.when(F.col("minimum").isNull(), _magnitude("maximum", 1))),
     }
     requests = _requests(filings, held_out_year).withColumns(features)
-    typed = F.col("service_type").isNotNull()
-    cells = _weighted(requests.where(typed & ~F.col("held_out")), "service_type", *features)
-    labels = StringIndexer(inputCol="service_type", outputCol="label", stringOrderType="alphabetAsc").fit(cells)
+    learned = F.col("service_type").isNotNull() & ~F.col("held_out")
+    cells = _cells(requests, learned, [*features, "service_type"])
+    training = cells.where("learned")
+    labels = StringIndexer(inputCol="service_type", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     model = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 14),
             NaiveBayes(smoothing=0.01, weightCol="count"),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
         ]
-    ).fit(labels.transform(cells))
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
-    return model.transform(requests.where(~typed | F.col("held_out"))).select(
-        "row_id", "service_type", "predicted_type", confidence.alias("confidence")
-    )
+    ).fit(labels.transform(training))
+    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence")
+    predicted = _scored(requests.where(~learned), cells, model, list(features), "predicted_type", confidence)
+    return predicted.select("row_id", "service_type", "predicted_type", "confidence")
 
 
 def estimate_quantities(filings: DataFrame, held_out_year: str) -> DataFrame:
@@ -54,53 +56,68 @@ def estimate_quantities(filings: DataFrame, held_out_year: str) -> DataFrame:
     Quantities span orders of magnitude, so their logarithm is regressed on the service type and on
     the logarithms of the entities and the capacity, over the usable rows of all other years.
     """
-    capacity = F.coalesce(megabits(F.col("minimum_capacity")), megabits(F.col("maximum_capacity")))
-    sizes = {"entities": _magnitude(whole_number(F.col("entities")), 4), "capacity": _magnitude(capacity, 1)}
+    sizes = {
+        "entities": _magnitude("entities", 4),
+        "capacity": F.coalesce(_magnitude("minimum", 1), _magnitude("maximum", 1)),
+    }
     # Without a type, the category and whether there is a capacity still narrow it down.
-    untyped = _joint(F.lit("untyped"), F.col("service_category"), capacity.isNull())
+    untyped = _joint(F.col("service_category"), sizes["capacity"].isNull())
     features = {
-        "kind": F.coalesce(F.nullif(F.trim("service_type"), F.lit("")), untyped),
-        **{f"{name}_size": F.ifnull(size, F.lit(0)).cast("double") for name, size in sizes.items()},
-        **{f"{name}_missing": size.isNull().cast("double") for name, size in sizes.items()},
+        "kind": F.coalesce(non_blank(F.trim("service_type")), untyped),
+        **{f"{name}_size": F.ifnull(size, F.lit(0)) for name, size in sizes.items()},
+        **{f"{name}_missing": size.isNull() for name, size in sizes.items()},
     }
-    quantity = whole_number(F.col("quantity"))
-    requests = _requests(filings, held_out_year).withColumns(
-        {"known_quantity": F.when(quantity >= 1, quantity), **features}
-    )
-    usable = F.col("known_quantity").isNotNull()
-    # Whole millionths add up the same in any order, which doubles would not.
-    log_quantity = F.avg(F.round(F.log("known_quantity") * 1e6).cast("decimal(18,0)")) / 1e6
-    cells = _weighted(requests.where(usable & ~F.col("held_out")), *features, label=log_quantity)
+    known = F.when(F.col("quantity") >= 1, F.col("quantity"))
+    requests = _requests(filings, held_out_year).withColumns({"known_quantity": known, **features})
+    learned = F.col("known_quantity").isNotNull() & ~F.col("held_out")
+    # Whole ten-thousandths add up the same in any order, which doubles would not.
+    log_quantity = F.sum((F.log("known_quantity") * 1e4).cast("bigint")) / F.count("*") / 1e4
+    cells = _cells(requests, learned, list(features), log_quantity.alias("label"))
+    formula = f"label ~ {' + '.join(features)}"
     model = Pipeline(
         stages=[
-            RFormula(formula=f"label ~ {' + '.join(features)}", handleInvalid="keep", stringIndexerOrderType="alphabetAsc"),
+            RFormula(formula=formula, handleInvalid="keep", stringIndexerOrderType="alphabetAsc"),
             LinearRegression(weightCol="count", regParam=1e-3),
         ]
-    ).fit(cells)
-    estimate = F.least(F.greatest(F.round(F.exp("prediction"), 2), F.lit(1.0)), F.lit(float(_LARGEST_QUANTITY)))
-    return model.transform(requests.where(~usable | F.col("held_out"))).select(
-        "row_id", "known_quantity", estimate.alias("estimated_quantity")
-    )
+    ).fit(cells.where("learned"))
+    estimate = F.greatest(F.round(F.exp("prediction"), 2), F.lit(1.0)).alias("estimated_quantity")
+    estimated = _scored(requests.where(~learned), cells, model, list(features), estimate)
+    return estimated.select("row_id", "known_quantity", "estimated_quantity")
 
 
 def _requests(filings: DataFrame, held_out_year: str) -> DataFrame:
-    held_out = F.col(YEAR).eqNullSafe(held_out_year).alias("held_out")
-    return filings.select("row_id", "service_type", *_INPUTS, held_out).distinct()
-
-
-def _weighted(rows: DataFrame, *columns: str, **means: Column) -> DataFrame:
-    """One stored row per combination of these columns, with the ``count`` of rows that have it."""
-    cells = materialize(
-        rows.groupBy(*columns).agg(F.count("*").alias("count"), *(mean.alias(name) for name, mean in means.items()))
-    )
-    if cells.isEmpty():
+    """Each distinct row with its amounts as numbers."""
+    return filings.select(
+        "row_id",
+        "service_type",
+        "service_category",
+        F.col(YEAR).eqNullSafe(held_out_year).alias("held_out"),
+        *(whole_number(F.col(name)).alias(name) for name in ("quantity", "entities")),
+        *(megabits(F.col(f"{end}_capacity")).alias(end) for end in ("minimum", "maximum")),
+    ).distinct()
+
+
+def _cells(requests: DataFrame, learned: Column, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One stored row per combination of these columns and ``learned``, with its ``count`` of requests."""
+    grouped = requests.groupBy(learned.alias("learned"), *columns)
+    cells = materialize(grouped.agg(F.count("*").alias("count"), *aggregates))
+    if cells.where("learned").isEmpty():
         raise NoTrainingDataError("No row outside the held-out year has the value that is to be learned.")
     return cells
 
 
-def _magnitude(value: Column, steps: int) -> Column:
+def _scored(
+    requests: DataFrame, cells: DataFrame, model: PipelineModel, features: Sequence[str], *outputs: Column | str
+) -> DataFrame:
+    """Apply the model once per combination of features, and hand its outputs on to the requests."""
+    wanted = cells.where(~F.col("learned"))
+    answers = model.transform(wanted.select(*features).distinct()).select(*features, *outputs)
+    return lookup_join(requests, answers, hot_keys_by_count(wanted, *features), "left")
+
+
+def _magnitude(column: str, steps: int) -> Column:
     """The base-2 logarithm in this many steps per doubling; null unless the value is positive."""
-    return F.when(value > 0, F.floor(F.log2(F.least(value, F.lit(_LARGEST_QUANTITY))) * steps))
+    return F.when(F.col(column) > 0, F.floor(F.log2(F.least(column, F.lit(_LARGEST))) * steps))
 
 
 def _joint(*values: Column) -> Column:

@@ -10,18 +10,18 @@ from bidlake.schema import APPLICANT, APPLICATION
 from bidlake.storage.scratch import materialize
 
 _AXES = ["axis_0", "axis_1", "axis_2", "axis_3"]
-# Shares are told apart to this many places while the centres are sought.
-_PLACES = 3
+# While the centres are sought, points that agree to this many places count as one, with a weight.
+_PLACES = 2
 
 
-def segment_applicants(filings: DataFrame, segments: int = 6, starts: int = 2) -> DataFrame:
+def segment_applicants(filings: DataFrame, segments: int = 6) -> DataFrame:
     """Each applicant's filing habits and its ``segment``, found by k-means on the standardised habits.
 
-    The best of several starts is used. Segments are numbered by how much their members file.
+    Segments are numbered by how much their members file.
     """
     habits = materialize(_habits(filings))
     points = habits.withColumns(_standardised(habits))
-    centres = _centres(points, segments, starts)
+    centres = _centres(points, segments)
     distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return points.select(*habits.columns, nearest.cast("int").alias("segment"))
@@ -55,16 +55,17 @@ def _standardised(habits: DataFrame) -> dict[str, Column]:
     }
 
 
-def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     cells = points.groupBy(*(F.round(axis, _PLACES).alias(axis) for axis in _AXES)).count()
     # The starting centres are drawn by position, so the cells are laid out the same on every run.
     cells = cells.repartition(shuffle_partitions(cells), *_AXES).sortWithinPartitions(*_AXES)
     cells = VectorAssembler(inputCols=_AXES, outputCol="features").transform(cells).persist()
     try:
-        if cells.isEmpty():
-            return [[0.0] * len(_AXES)]
-        fits = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=5e-3).fit(cells) for seed in range(starts)]
-        best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
+        if cells.count() > segments:
+            k_means = KMeans(k=segments, seed=0, weightCol="count", maxIter=100, tol=5e-3)
+            centres = k_means.fit(cells).clusterCenters()
+        else:
+            centres = cells.select(*_AXES).collect() or [[0.0] * len(_AXES)]
     finally:
         cells.unpersist()
-    return sorted([round(float(at), 9) for at in centre] for centre in best.clusterCenters())
+    return sorted([round(float(at), 9) for at in centre] for centre in centres)

@@ -24,7 +24,7 @@ _EDGES_AT_A_TIME = 500_000
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` that is not its component's least, and that ``root``."""
-    first, second = edges.dropna().columns
+    first, second = edges.columns
     pairs = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
     pairs = pairs.where("node != root")
     with workspace(edges.sparkSession) as folder:

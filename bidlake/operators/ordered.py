@@ -96,8 +96,9 @@ def _over_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are written once and then read for both uses.
+    count = shuffle_partitions(rows)
     sliced = materialize(
-        rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+        rows.repartitionByRange(count, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
@@ -109,7 +110,7 @@ def _over_slices(
         .withColumns({told[name]: m.across(F.col(told[name]), slices) for name, m in measures.items()})
     )
     window = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE)
-    local = sliced.withColumns({name: m.within(window) for name, m in measures.items()})
+    local = sliced.repartitionById(count, _SLICE).withColumns({name: m.within(window) for name, m in measures.items()})
     # The carried table has at most one row per hot key plus one per shuffle partition.
     return (
         join_on(local, F.broadcast(carried), [*keys, _SLICE])

@@ -5,13 +5,13 @@ that order (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012), so on
 such a pair of rare tokens are compared. Equal sets are compared once, however many items have them.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.operators.skew import find_hot_keys, lookup_join
-from bidlake.storage.location import Location
 from bidlake.storage.scratch import materialize, workspace
 
 # Between these sizes a set is found by pairs of tokens. Smaller sets may share only one token, and
@@ -22,90 +22,97 @@ _PAIRED_SIZES = (8, 128)
 def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of items in one block whose token sets have at least this Jaccard similarity.
 
-    ``items`` has the columns ``item``, ``block`` and ``tokens``, a sorted array without repeats.
-    The result has ``block``, ``item_a`` before ``item_b``, and ``similarity``. An item may have
-    several rows; each combination of two items' distinct sets then gives a row.
+    ``items`` has one row per ``block`` and ``item``, with ``tokens`` as a sorted array without repeats.
+    The result has ``block``, ``item_a`` before ``item_b``, and ``similarity``.
     """
+    set_id = F.unhex(F.sha2(F.to_json(F.struct("block", "tokens")), 256))
+    usable = items.where((F.size("tokens") > 0) & F.col("block").isNotNull())
+    members = materialize(usable.withColumn("set_id", set_id))
     with workspace(items.sparkSession) as folder:
-        set_id = F.unhex(F.sha2(F.to_json(F.struct("block", "tokens")), 256))
-        usable = items.where((F.size("tokens") > 0) & F.col("block").isNotNull())
-        members = materialize(usable.withColumn("set_id", set_id).distinct(), folder / "members")
-        sets = _rarest_first(members.drop("item"), folder)
-        matches = materialize(_matching_sets(sets, threshold), folder / "matches")
-        return materialize(_item_pairs(matches, members))
-
-
-def _rarest_first(members: DataFrame, folder: Location) -> DataFrame:
-    """Each distinct set once, with its tokens ordered by how many sets of its block have them."""
-    sets = members.groupBy("set_id", "block", "tokens").agg(F.count("*").alias("items"))
-    tokens = sets.select("set_id", "block", "items", F.explode("tokens").alias("token"))
-    tokens = materialize(tokens, folder / "tokens")
-    frequency = tokens.groupBy("block", "token").count()
-    ranked = lookup_join(tokens, frequency, find_hot_keys(tokens, "block", "token"))
-    ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return materialize(
-        ranked.groupBy("set_id", "block", "items").agg(ordered.alias("tokens")), folder / "sets"
-    )
+        sets = materialize(_rarest_first(members, threshold), folder)
+        repeated = members.groupBy("set_id").count().where("count > 1")
+        equal = repeated.select("set_id", "set_id", F.lit(1.0))
+        matches = materialize(_verified(_candidates(sets, threshold), sets, threshold).union(equal))
+    return _item_pairs(matches, members)
 
 
-def _matching_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Similar sets as (``set_a``, ``set_b``), including each set of several items with itself."""
-    size = F.size("tokens")
-    fewest, most = _PAIRED_SIZES
-    # The overlap that a set needs with a partner no smaller than itself, and with any partner.
-    with_larger = _at_least(size, 2 * threshold / (1 + threshold))
-    with_any = _at_least(size, threshold)
-    paired = size.between(fewest, most) & (with_any >= 2)
-    smaller = _signed(sets, "a", with_larger, by_pairs=paired, by_singles=~paired)
-    larger = _signed(
-        sets,
-        "b",
-        with_any,
-        by_pairs=(size >= fewest) & (with_any <= most),
-        by_singles=(size > most) | (with_any < fewest) | (_at_least(with_any, threshold) < 2),
-    )
-    in_order = F.struct("size_a", "set_a") < F.struct(
-        F.col("size_b").alias("size_a"), F.col("set_b").alias("set_a")
+def _rarest_first(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct set that could match another, with its ``size`` and its ``shared`` tokens.
+
+    Tokens become hashes that include the block. They are ordered by how many sets have them, and
+    those that no other set has are left out.
+    """
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        tokens = rows.select("set_id", "block", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        return tokens.select("set_id", "size", F.xxhash64("block", "token").alias("token"))
+
+    tokens = hashed(members.select("set_id", "block", "tokens").distinct())
+    frequency = tokens.groupBy("token").count().where("count > 1")
+    return (
+        lookup_join(tokens, frequency, find_hot_keys(hashed(members), "token"))
+        .groupBy("set_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"))
+        .where(F.size("shared") >= _at_least(F.col("size"), threshold))
     )
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    either = F.col("size_a") + F.col("size_b") - shared
-    different = (
-        lookup_join(larger, smaller, find_hot_keys(larger, "block", "signature"))
-        .where(in_order & (F.col("size_a") >= _at_least(F.col("size_b"), threshold)))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("set_a", "set_b", (shared / either).alias("similarity"))
+
+
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets that meet on a signature, the smaller set as ``set_a``."""
+    size = F.col("size")
+    fewest, most = max(_PAIRED_SIZES[0], math.ceil(2 / threshold)), _PAIRED_SIZES[1]
+    # A pair is found in the way that suits its smaller set, and a larger set must allow for every
+    # size that such a partner can have. Partners no smaller than a set need more overlap with it.
+    paired = size.between(fewest, most)
+    smaller = _signed(sets, "a", _at_least(size, 2 * threshold / (1 + threshold)), paired, ~paired)
+    least = _at_least(size, threshold)
+    larger = _signed(sets, "b", least, (size >= fewest) & (least <= most), (size > most) | (least < fewest))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
+    return (
+        lookup_join(larger, smaller, find_hot_keys(larger, "signature"))
+        .where(in_order & (size_a >= _at_least(size_b, threshold)))
+        .select("set_a", "set_b")
         .distinct()
     )
-    return different.union(sets.where("items > 1").select("set_id", "set_id", F.lit(1.0)))
 
 
 def _signed(sets: DataFrame, side: str, overlap: Column, by_pairs: Column, by_singles: Column) -> DataFrame:
-    """One row per set and signature: a hash of one or two of its first tokens."""
-    spare = F.size("tokens") - overlap
-    head = F.slice("tokens", 1, spare + 2)
-    pairs = F.flatten(
-        F.transform(head, lambda late, n: F.transform(F.slice(head, 1, n), lambda t: F.xxhash64(t, late)))
-    )
-    singles = F.transform(F.slice("tokens", 1, spare + 1), lambda token: F.xxhash64(token))
+    """One row per set and signature: one of its first tokens, or the hash of two of them."""
+    spare = F.size("shared") - overlap
+    head = F.slice("shared", 1, spare + 2)
+    pairs = F.transform(head, lambda late, n: F.transform(F.slice("shared", 1, n), lambda t: F.xxhash64(t, late)))
     none = F.array().cast("array<bigint>")
-    signatures = F.concat(F.when(by_pairs, pairs).otherwise(none), F.when(by_singles, singles).otherwise(none))
-    return sets.select(
-        "block",
+    signatures = F.concat(
+        F.when(by_pairs, F.flatten(pairs)).otherwise(none),
+        F.when(by_singles, F.slice("shared", 1, spare + 1)).otherwise(none),
+    )
+    return sets.where(spare >= 0).select(
         F.col("set_id").alias(f"set_{side}"),
-        F.col("tokens").alias(f"tokens_{side}"),
-        F.size("tokens").alias(f"size_{side}"),
+        F.col("size").alias(f"size_{side}"),
         F.explode(signatures).alias("signature"),
     )
 
 
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar enough, with their ``similarity``."""
+    for side in "ab":
+        tokens = sets.select("set_id", "size", "shared").toDF(f"set_{side}", f"size_{side}", f"shared_{side}")
+        candidates = candidates.join(tokens, f"set_{side}")
+    both = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
+    either = F.col("size_a") + F.col("size_b") - both
+    return candidates.where(both * threshold.denominator >= either * threshold.numerator).select(
+        "set_a", "set_b", (both / either).alias("similarity")
+    )
+
+
 def _item_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of sets to the pairs of items that have them."""
+    hot = find_hot_keys(members, "set_id")
     first = members.select("block", F.col("set_id").alias("set_a"), F.col("item").alias("first"))
     second = members.select(F.col("set_id").alias("set_b"), F.col("item").alias("second"))
-    halves = lookup_join(first, matches, find_hot_keys(first, "set_a"))
-    pairs = lookup_join(second, halves, find_hot_keys(second, "set_b"))
-    once = F.when(F.col("set_a") == F.col("set_b"), F.col("first") < F.col("second"))
-    return pairs.where(once.otherwise(F.col("first") != F.col("second"))).select(
+    pairs = lookup_join(second, lookup_join(first, matches, hot.on("set_a")), hot.on("set_b"))
+    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("first") < F.col("second"))).select(
         "block",
         F.least("first", "second").alias("item_a"),
         F.greatest("first", "second").alias("item_b"),

@@ -31,6 +31,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def on(self, *columns: str) -> "HotKeys":
+        """The same hot values, in columns with other names."""
+        return HotKeys(columns, self.hashes)
+
     @property
     def matches(self) -> Column:
         """Whether a row has one of the hot keys."""
@@ -39,15 +43,18 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate from a sample which values of these columns are hot. Runs one light job."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / _threshold(rows))
+    sampled = rows.select(*columns).sample(fraction, seed=0)
+    return hot_keys_by_count(sampled.withColumn("count", F.lit(1 / fraction)), *columns)
+
+
+def hot_keys_by_count(counted: DataFrame, *columns: str) -> HotKeys:
+    """The hot values of these columns, where each row stands for ``count`` rows."""
     heaviest = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*columns).alias("hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
+        counted.groupBy(F.xxhash64(*columns).alias("hash"))
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("rows") >= _threshold(counted))
+        .orderBy(F.desc("rows"))
         .limit(_MOST_HOT_KEYS)
     )
     return HotKeys(columns, tuple(row["hash"] for row in heaviest.collect()))
@@ -78,3 +85,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*hot.columns, _SALT], how).drop(_SALT)
+
+
+def _threshold(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

@@ -21,15 +21,13 @@ AUDITED_FIELDS = (APPLICATION, "form_version", "certified_date_time", "quantity"
 _LAST_CERTIFIED = Preference((TieBreak("certified", greatest=True), TieBreak("quantity")))
 
 
-def audit_export(
-    spark: SparkSession, path: str, label: str = DEFAULT_YEAR, line_breaks_in_cells: bool = True
-) -> DataFrame:
+def audit_export(spark: SparkSession, path: str, label: str = DEFAULT_YEAR) -> DataFrame:
     """One row on the export at ``path``: its applications and the average quantity of each month.
 
     One row is kept per application, so the three counters are equal; they keep the names under
     which the report is compared with the run summary.
     """
-    monthly = quantity_by_month(read_export(spark, path, line_breaks_in_cells))
+    monthly = quantity_by_month(read_export(spark, path))
     applications = F.ifnull(F.sum("applications"), F.lit(0))
     return monthly.agg(
         F.lit(label).alias("ano"),

@@ -14,11 +14,25 @@ from bidlake.functions.dates import certified_month
 from bidlake.functions.numbers import exact_sum, services_requested
 from bidlake.operators.batches import stack
 from bidlake.operators.monthly import average_services
-from bidlake.operators.versions import DELIVERY_PREFERENCE, Preference
-from bidlake.schema import APPLICATION, YEAR
+from bidlake.operators.versions import DELIVERY_PREFERENCE, MODIFIED, Preference
+from bidlake.schema import APPLICATION, REQUEST, YEAR
 from bidlake.storage.journal import Journal, UpsertTable
 from bidlake.storage.location import Location
 
+# The fields that a table of current filings needs: the choice of a row, its status and its amounts.
+CURRENT_FIELDS = (
+    APPLICATION,
+    "row_id",
+    "batch_no",
+    "form_version",
+    YEAR,
+    "fcc_form_470_status",
+    MODIFIED,
+    "certified_date_time",
+    REQUEST,
+    "quantity",
+    "entities",
+)
 # What a change remembers of the row that it displaced.
 REMEMBERED = ("row_id", "form_version", YEAR, "quantity", "entities", "certified_date_time")
 

@@ -9,9 +9,8 @@ from bidlake.dataset import as_deliveries, load
 from bidlake.functions.dates import month_name
 from bidlake.operators.batches import stack, stack_labelled
 from bidlake.operators.monthly import in_calendar_order
-from bidlake.operators.versions import MODIFIED
 from bidlake.plans import audit, bronze, copies, dimensions, history, refresh, reports, silver, tables
-from bidlake.plans.deliveries import PreferredStore, RunningSummary, change_log, merge_deliveries
+from bidlake.plans.deliveries import CURRENT_FIELDS, PreferredStore, RunningSummary, change_log, merge_deliveries
 from bidlake.plans.linked import LINKS, publish_linked
 from bidlake.schema import APPLICANT, APPLICATION, DEFAULT_YEAR, DOCUMENTS, REQUEST, YEAR, flatten_documents
 from bidlake.sources.feeds import TableFeed
@@ -153,20 +152,7 @@ def monthly_avg_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_filing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored preferred rows after merging the feed and each later delivery in turn."""
-    return _merged(Lake.in_scratch(spark), data_dir).read().select(
-        APPLICATION,
-        "row_id",
-        "batch_no",
-        "form_version",
-        YEAR,
-        "fcc_form_470_status",
-        MODIFIED,
-        "certified_date_time",
-        REQUEST,
-        "quantity",
-        "entities",
-        APPLICANT,
-    )
+    return _merged(Lake.in_scratch(spark), data_dir).read()
 
 
 def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,5 +235,5 @@ def _published(spark: SparkSession, data_dir: str, table: tables.SilverTable) ->
 
 def _merged(lake: Lake, data_dir: str) -> PreferredStore:
     store = PreferredStore(lake.root / "current/preferred")
-    merge_deliveries(store, _deliveries(lake.spark, data_dir))
+    merge_deliveries(store, _deliveries(lake.spark, data_dir).select(*CURRENT_FIELDS, APPLICANT))
     return store

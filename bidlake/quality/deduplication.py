@@ -29,11 +29,9 @@ def funnel(filings: DataFrame) -> DataFrame:
 
 def disagreeing_candidates(filings: DataFrame) -> DataFrame:
     """Applications whose rows of the preferred version differ in total or in certification month."""
-    candidates = (
-        filings.where(FEED_PREFERENCE.eligible)
-        .select("row_id", APPLICATION, "form_version", services_requested().alias("total"), certified_month().alias("month"))
-        .distinct()
-    )
+    figures = [services_requested().alias("total"), certified_month().alias("month")]
+    eligible = filings.where(FEED_PREFERENCE.eligible)
+    candidates = eligible.select("row_id", APPLICATION, "form_version", *figures).distinct()
     # One bit per month, with bit 0 for no month, counts distinct months without another shuffle.
     month_bit = F.call_function("shiftleft", F.lit(1), F.ifnull("month", F.lit(0)))
     versions = candidates.groupBy(APPLICATION, "form_version").agg(

@@ -98,11 +98,8 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
 
 
 def _cell_class(cell: Column) -> Column:
-    integer = (
-        F.when(cell.try_cast("int").isNotNull(), "int")
-        .when(cell.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("double")
-    )
+    number = cell.try_cast("bigint")
+    integer = F.when(number.between(-(2**31), 2**31 - 1), "int").when(number.isNotNull(), "bigint").otherwise("double")
     timed = cell.rlike(r"\A[0-9-]{10}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z")
     return (
         F.when(cell.isNull() | (cell == ""), "null")

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.functions.csv_text import cell_text, is_whole, raw_cells
+from bidlake.operators.ordered import over_groups, running_sum
 from bidlake.operators.skew import find_hot_keys, lookup_join
 from bidlake.operators.versions import first_rows
 from bidlake.schema import EXPORT_HEADERS
+from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.formats import read_text_csv
 from bidlake.storage.lake import Lake
 from bidlake.storage.scratch import materialize
@@ -18,13 +20,33 @@ QUARANTINE = "quarantine/bad_export_records"
 _HEADER_OF = {field: header for header, field in EXPORT_HEADERS.items()}
 
 
-def read_export(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export file, or a folder of parts with one header, as text under the feed's column names.
 
-    A file whose cells may hold line breaks is read by a single task. If a large export has none,
-    say so, and Spark splits it.
+    Spark cannot split a file whose cells hold line breaks, so that mode is only used if a first scan
+    finds one. For a very large file of that kind, use :func:`read_export_lines`.
     """
-    return read_text_csv(spark, path, line_breaks_in_cells).withColumnsRenamed(EXPORT_HEADERS)
+    multiline = not spark.read.text(path).where(_quotes(F.col("value")) % 2 == 1).isEmpty()
+    return read_text_csv(spark, path, multiline).withColumnsRenamed(EXPORT_HEADERS)
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed records of CSV files, as :func:`parse_export_lines` takes them.
+
+    Files are split like plain text, however large. A line that follows an odd number of quotes in
+    its file lies inside a cell, and is joined to the line before it again.
+    """
+    pieces = read_numbered_lines(spark, path).withColumn("quotes", _quotes(F.col("line")))
+    hot = find_hot_keys(pieces, "file_name")
+    counted = over_groups(pieces, hot, ["line_id"], quotes_so_far=running_sum(F.col("quotes")))
+    begins = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    numbered = over_groups(counted, hot, ["line_id"], record_no=running_sum(begins.cast("int")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
+    return (
+        numbered.groupBy("file_name", "record_no")
+        .agg(F.min("line_id").alias("line_id"), F.regexp_replace(text, r"\r\z", "").alias("line"))
+        .select("line_id", "file_name", "line")
+    )
 
 
 def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -35,7 +57,10 @@ def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     open quote or the wrong number of cells) or ok. Only ok rows have fields; an empty cell is null.
     """
     line, cells = F.col("line"), F.col("cells")
-    records = lookup_join(lines, _headers(lines, fields), find_hot_keys(lines, "file_name"))
+    # Every line has a header. The join is outer so that Spark, misled by how well lines compress,
+    # can never choose them as the side to broadcast.
+    records = lookup_join(lines, _headers(lines, fields), find_hot_keys(lines, "file_name"), "left")
+    records = records.where(~F.col("line_id").eqNullSafe(F.col("header_id")))
     status = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == F.col("header"), "header")
@@ -43,7 +68,7 @@ def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         .otherwise("bad")
     )
     # The explode keeps later filters from being pushed below it, where they would split again.
-    split = records.where("line_id != header_id").withColumn("cells", F.explode(F.array(raw_cells(line))))
+    split = records.withColumn("cells", F.explode(F.array(raw_cells(line))))
     ok = F.col("status") == "ok"
     return split.withColumn("status", status).select(
         "line_id",
@@ -75,3 +100,7 @@ def _headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.array_size("names").alias("width"),
         *((F.array_position("names", _HEADER_OF[f]) - 1).cast("int").alias(f"at_{f}") for f in fields),
     )
+
+
+def _quotes(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))

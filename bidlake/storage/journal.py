@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidlake.errors import TableNotFoundError
 from bidlake.storage.location import Location
@@ -22,6 +23,7 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._schema: StructType | None = None
 
     def entries(self) -> dict[str, Location]:
         """Each entry's folder by its label, oldest first."""
@@ -45,8 +47,14 @@ class Journal:
         entries = self.entries()
         if not entries:
             raise TableNotFoundError(f"No batch has been stored at {self.folder.path}.")
-        paths = [(entries[label] / "rows").path for label in labels or entries]
-        return self.folder.spark.read.parquet(*paths)
+        return self.read_folders([entries[label] / "rows" for label in labels or entries])
+
+    def read_folders(self, folders: Sequence[Location]) -> DataFrame:
+        """The rows in these parts of entries. All share one schema, which is looked up only once."""
+        reader = self.folder.spark.read
+        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*(f.path for f in folders))
+        self._schema = rows.schema
+        return rows
 
 
 class UpsertTable:
@@ -71,38 +79,36 @@ class UpsertTable:
         with self.journal.appending(label) as entry:
             rows.withColumn(_ENTRY_NO, F.lit(position)).write.parquet((entry / "rows").path)
             if position and position % self.snapshot_every == 0:
-                self._latest(self._stored(self._paths())).write.parquet((entry / "snapshot").path)
+                self._latest(self.journal.read_folders(self._parts())).write.parquet((entry / "snapshot").path)
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or only those whose keys occur in ``touching``."""
-        paths = self._paths()
-        rows = self._stored(paths)
+        parts = self._parts()
+        rows = self.journal.read_folders(parts)
         if touching is not None:
             wanted = touching.select(F.struct(*self.keys).alias("wanted")).distinct()
             rows = rows.join(wanted, F.struct(*self.keys) == wanted["wanted"], "left_semi")
-        return (rows if len(paths) == 1 else self._latest(rows)).drop(_ENTRY_NO)
+        return (rows if len(parts) == 1 else self._latest(rows)).drop(_ENTRY_NO)
 
     def read_unmerged(self) -> DataFrame:
         """The current rows together with some that they replaced, which takes no shuffle."""
-        return self._stored(self._paths()).drop(_ENTRY_NO)
+        return self.journal.read_folders(self._parts()).drop(_ENTRY_NO)
 
     def read_batches(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows that these batches wrote, by default of all batches."""
         return self.journal.read(labels).drop(_ENTRY_NO)
 
-    def _paths(self) -> list[str]:
-        paths = []
+    def _parts(self) -> list[Location]:
+        """The last snapshot and the rows written since."""
+        parts = []
         for entry in reversed(self.journal.entries().values()):
-            parts = entry.names()
-            paths += [(entry / part).path for part in parts]
-            if "snapshot" in parts:
+            names = entry.names()
+            parts += [entry / name for name in names]
+            if "snapshot" in names:
                 break
-        if not paths:
+        if not parts:
             raise TableNotFoundError(f"No batch has been stored at {self.journal.folder.path}.")
-        return paths
-
-    def _stored(self, paths: list[str]) -> DataFrame:
-        return self.journal.folder.spark.read.parquet(*paths)
+        return parts
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_ENTRY_NO))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.dataset import as_deliveries, load, load_stream
-from bidlake.operators.versions import FEED_PREFERENCE, MODIFIED, keep_preferred
-from bidlake.schema import APPLICATION, REQUEST, YEAR
+from bidlake.operators.versions import FEED_PREFERENCE, keep_preferred
+from bidlake.plans.deliveries import CURRENT_FIELDS
+from bidlake.schema import APPLICATION, YEAR
 from bidlake.storage.scratch import materialize, new_folder
 from bidlake.streaming.monitors import DailyArrivals, FeedHealth, FilingSessions
 from bidlake.streaming.tables import BronzeLanding, MonthlySummaries, PreferredVersions, UpdateTriage
@@ -24,20 +25,7 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_preferred_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred row of each application after the feed and all later deliveries."""
     deliveries = as_deliveries(load_stream(spark, data_dir, "filings"), load_stream(spark, data_dir, "filing_updates"))
-    kept = deliveries.select(
-        APPLICATION,
-        "row_id",
-        "batch_no",
-        "form_version",
-        YEAR,
-        "fcc_form_470_status",
-        MODIFIED,
-        "certified_date_time",
-        REQUEST,
-        "quantity",
-        "entities",
-    )
-    return PreferredVersions(new_folder(spark, "preferred")).catch_up(kept)
+    return PreferredVersions(new_folder(spark, "preferred")).catch_up(deliveries.select(*CURRENT_FIELDS))
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

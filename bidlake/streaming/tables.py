@@ -84,7 +84,8 @@ class UpdateTriage(StreamJob):
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = without_repeats(stream.select("batch_no", APPLICATION, *FEED_PREFERENCE.columns), ["row_id", "batch_no"])
+        compared = stream.select("batch_no", APPLICATION, *FEED_PREFERENCE.columns)
+        records = without_repeats(compared, ["row_id", "batch_no"])
         return once_per_batch(records, self.folder, self._verdicts.entries, self._judge)
 
     def read(self) -> DataFrame:
