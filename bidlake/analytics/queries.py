@@ -47,6 +47,11 @@ def applicant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.cohort_retention(load(spark, data_dir, "filings"))
 
 
+def amendment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the original the first amendment comes, per funding year."""
+    return trends.amendment_delays(load(spark, data_dir, "filings"))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct applications and applicants by year and state, estimated from stored sketches."""
     summaries = sketches.distinct_sketches(load(spark, data_dir, "filings"))

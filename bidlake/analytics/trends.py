@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from bidlake.functions.dates import iso_date, year_number
 from bidlake.functions.numbers import services_requested
 from bidlake.operators.monthly import TOTAL, month_columns, monthly_services
+from bidlake.operators.quantiles import histogram, percentiles
 from bidlake.operators.versions import FEED_PREFERENCE, keep_preferred
-from bidlake.schema import APPLICANT, STATE, YEAR
+from bidlake.schema import APPLICANT, APPLICATION, STATE, YEAR
 
 
 def months_by_state(filings: DataFrame) -> DataFrame:
@@ -89,3 +90,23 @@ def cohort_retention(filings: DataFrame) -> DataFrame:
     # Every member is active in the cohort's own year, so no later year has more.
     size = F.max("applicants").over(Window.partitionBy("cohort_year"))
     return cohorts.withColumns({"cohort_size": size, "retention": F.col("applicants") / size})
+
+
+def amendment_delays(filings: DataFrame) -> DataFrame:
+    """Per funding year, the amended applications and the days from the original to the first amendment.
+
+    An application counts for the earliest year in its original rows. The days lie between dates of
+    publication, so they tell how long after filing a year's figures may still change.
+    """
+    original, published = F.col("form_version") == "Original", F.col("published_at").cast("date")
+    applications = (
+        filings.where(FEED_PREFERENCE.eligible & F.col(APPLICATION).isNotNull())
+        .groupBy(APPLICATION)
+        .agg(
+            F.min(F.when(original, year_number(F.col(YEAR)))).alias(YEAR),
+            F.datediff(F.min(F.when(~original, published)), F.min(F.when(original, published))).alias("days"),
+        )
+    )
+    counted, hot = histogram(applications, [YEAR], F.col("days"))
+    shares = {"p50_days": 0.5, "p90_days": 0.9, "max_days": 1.0}
+    return percentiles(counted, hot, shares).withColumnRenamed("size", "amended")

@@ -13,6 +13,7 @@ from bidlake.errors import BidlakeError
 from bidlake.functions.json_text import row_json
 from bidlake.plans import audit, bronze, refresh, reports
 from bidlake.schema import DEFAULT_YEAR, FILINGS
+from bidlake.sources.exports import read_export_lines
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.lake import Lake
@@ -67,6 +68,11 @@ def _summary(options: argparse.Namespace) -> None:
     _print(reports.summarize_year(_lake(options), options.year))
 
 
+def _inventory(options: argparse.Namespace) -> None:
+    """List the published tables of all years with their files and sizes."""
+    _print(reports.inventory(_lake(options)).orderBy("funding_year", "table_name"))
+
+
 def _preview(options: argparse.Namespace) -> None:
     """Show the first hundred rows of a published table."""
     preview = reports.preview_table(_lake(options), options.year, options.name)
@@ -75,7 +81,10 @@ def _preview(options: argparse.Namespace) -> None:
 
 def _audit(options: argparse.Namespace) -> None:
     """Summarise an independent CSV export."""
-    _print(audit.audit_export(_session(), options.export, options.year))
+    if options.by_file:
+        _print(audit.audit_files(read_export_lines(_session(), options.export)).orderBy("file_name", "month"))
+    else:
+        _print(audit.audit_export(_session(), options.export, options.year))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -118,8 +127,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, lake).add_argument("filings", help="the Parquet table")
     command(_rebuild, lake).add_argument("files", help="a folder or pattern of JSON line files")
     command(_summary, lake, year)
+    command(_inventory, lake)
     command(_preview, lake, year).add_argument("name", help="the table, such as rfp_table")
-    command(_audit, year).add_argument("export", help="the CSV file or folder")
+    export = command(_audit, year)
+    export.add_argument("export", help="the CSV file or folder")
+    export.add_argument("--by-file", action="store_true", help="audit each file alone, under its own header")
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the input tables")

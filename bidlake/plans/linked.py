@@ -23,14 +23,19 @@ def _with_links(kept: DataFrame, by: Sequence[str]) -> DataFrame:
     return RFP.derive(kept, by).withColumns(keys)
 
 
-LINKED_RFP = SilverTable("linked_rfp_table", (*RFP.columns, *LINKS), _with_links)
+LINKED_RFP = SilverTable(RFP.name, (*RFP.columns, *LINKS), _with_links)
 LINKED_TABLES = (LINKED_RFP, *LINKS.values())
 
 
+def linked_part(lake: Lake) -> Lake:
+    """Where the linked tables lie: apart from the plain ones, whose columns are fixed."""
+    return Lake(lake.spark, (lake.root / "linked").path)
+
+
 def publish_linked(lake: Lake, rows: DataFrame, year: str) -> DataFrame:
     """Publish the four tables with their keys, check the stored keys, and return the tables joined."""
-    publish_year(lake, rows, year, LINKED_TABLES)
-    tables = read_tables(lake, year, LINKED_TABLES)
+    publish_year(linked_part(lake), rows, year, LINKED_TABLES)
+    tables = read_tables(linked_part(lake), year, LINKED_TABLES)
     check_links(tables)
     parts = {link: tables[table.name].withColumnRenamed(UNIQUE_ID, link) for link, table in LINKS.items()}
     return reduce(lambda joined, link: joined.join(parts[link], link), LINKS, tables[LINKED_RFP.name])

@@ -104,6 +104,13 @@ def backfill_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.monthly_summaries(lake)
 
 
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, bytes and writes behind each table, after publishing every funding year."""
+    lake, filings = Lake.in_scratch(spark), load(spark, data_dir, "filings")
+    silver.publish_years(lake, filings, refresh.funding_years(filings))
+    return reports.inventory(lake)
+
+
 def rebuild_from_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summaries after rebuilding silver from raw JSON lines, without the feed."""
     lake = Lake.in_scratch(spark)

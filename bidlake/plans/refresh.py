@@ -49,12 +49,16 @@ def backfill(lake: Lake, filings: DataFrame) -> list[str]:
 def rebuild(lake: Lake, landed: DataFrame) -> list[str]:
     """Publish silver for every four-digit funding year in raw JSON lines; return those years."""
     records = load_landed_lines(lake, landed)
-    found = records.select(YEAR).where(is_year(F.col(YEAR))).distinct()
-    years = sorted(row[YEAR] for row in found.collect())
+    years = funding_years(records)
     publish_years(lake, records, years, _LINE_PREFERENCE)
     return years
 
 
+def funding_years(rows: DataFrame) -> list[str]:
+    """The four-digit funding years that occur in the rows."""
+    return sorted(row[YEAR] for row in rows.select(YEAR).where(is_year(F.col(YEAR))).distinct().collect())
+
+
 def monthly_summaries(lake: Lake) -> DataFrame:
     """The monthly summaries of all published years, with the applications behind each average."""
     monthly = monthly_services(read_table(lake, RFP, lake.years("silver")), [YEAR])

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlake.errors import TableNotFoundError, UnreadableTableError
@@ -16,7 +16,7 @@ from bidlake.plans.silver import published_tables, read_table, read_tables
 from bidlake.plans.tables import ALL_TABLES, MAIN_TABLES, MONTHLY_SUMMARY, RFP, SilverTable
 from bidlake.schema import APPLICATION, YEAR
 from bidlake.storage.formats import read_csv
-from bidlake.storage.lake import Lake
+from bidlake.storage.lake import Lake, year_files
 from bidlake.storage.scratch import materialize
 
 PREVIEW_ROWS = 100
@@ -98,3 +98,23 @@ def year_overview(lake: Lake) -> DataFrame:
             F.count_if(F.col("form_version") == "Current").alias("current_rows"),
         )
     )
+
+
+def inventory(lake: Lake) -> DataFrame:
+    """For each published year and table: its files, their bytes, and how many writes they come from.
+
+    Only file names and sizes are read. More than one write means that something other than this
+    library added files, and that the table probably holds rows twice.
+    """
+    years = [lake.locate(year_files("silver", year)).path for year in lake.years("silver")]
+    files = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(years)
+
+    def part_of_path(pattern: str) -> Column:
+        return F.regexp_extract("path", pattern, 1)
+
+    year = part_of_path(r".*/silver/([0-9]{4})/files/").alias(YEAR)
+    table = part_of_path(r"/([^/]+)\.csv/[^/]+\z").alias("table_name")
+    write_id = part_of_path(r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*\z")
+    return files.groupBy(year, table).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.count_distinct(write_id).alias("writes")
+    )

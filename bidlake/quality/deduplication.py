@@ -1,10 +1,10 @@
 """What keeping one row per application loses, and where the choice of that row matters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions.dates import certified_month
-from bidlake.functions.numbers import services_requested
+from bidlake.functions.numbers import exact_sum, rounded_ratio, services_requested
 from bidlake.operators.versions import FEED_PREFERENCE, first_rows
 from bidlake.schema import APPLICATION, YEAR
 
@@ -42,3 +42,31 @@ def disagreeing_candidates(filings: DataFrame) -> DataFrame:
     )
     preferred = first_rows(versions, [APPLICATION], [FEED_PREFERENCE.priority])
     return preferred.where("min_total != max_total OR month_count > 1")
+
+
+def summary_sensitivity(filings: DataFrame) -> DataFrame:
+    """Per month, the average total under three ways of choosing among an application's best version.
+
+    ``published`` is the rule of the silver tables. ``least`` and ``greatest`` take the row with the
+    extreme total instead, and so show how far an arbitrary choice could move each average.
+    """
+    rows = filings.where(FEED_PREFERENCE.eligible).withColumn("total", services_requested())
+    merit, standing = FEED_PREFERENCE.merit(rows), -FEED_PREFERENCE.priority
+    rules = {
+        "published": merit,
+        "least": F.struct(standing, -F.col("total"), merit),
+        "greatest": F.struct(standing, "total", merit),
+    }
+    figures = F.struct(certified_month().alias("month"), "total")
+    chosen = (
+        rows.groupBy(APPLICATION)
+        .agg(*(F.max_by(figures, rank).alias(rule) for rule, rank in rules.items()))
+        .unpivot([], list(rules), "rule", "figures")
+        .select("rule", "figures.*")
+    )
+
+    def average(rule: str) -> Column:
+        total = F.when(F.col("rule") == rule, F.col("total"))
+        return rounded_ratio(exact_sum(total), F.count(total)).alias(f"avg_{rule}")
+
+    return chosen.groupBy("month").agg(*map(average, rules))

@@ -76,23 +76,20 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     ``share`` should be at least 0.001.
     """
     tracked = F.lit(_TRACKED_VALUES)
-    partial = rows.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group")).agg(
+    sketches = rows.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("_group")).agg(
         F.count("*").alias("_rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns),
     )
-    merged = partial.agg(
-        F.sum("_rows").alias("_rows"),
-        *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns),
+    merged = (
+        sketches.unpivot("_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
     )
     # No more values than this can reach the share; the sketch also counts null as one.
     most = F.lit(int(1 / share) + 2)
-    estimates = merged.select(
-        "_rows", *(F.call_function("approx_top_k_estimate", F.col(name), most).alias(name) for name in columns)
-    )
     return (
-        estimates.unpivot("_rows", list(columns), "column_name", "top")
-        .select("_rows", "column_name", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("_rows")))
+        merged.select("column_name", "rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", most)))
+        .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("rows")))
         .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
     )
 

@@ -41,6 +41,11 @@ def ambiguous_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplication.disagreeing_candidates(load(spark, data_dir, "filings"))
 
 
+def summary_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly average would move if ties between rows were decided otherwise."""
+    return deduplication.summary_sensitivity(load(spark, data_dir, "filings"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, variety, length and commonest value of every text field of the feed."""
     columns = {name: F.col(name) for name in TEXT_FIELDS} | {"rfp_documents.url": document_url()}

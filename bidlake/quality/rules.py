@@ -37,7 +37,7 @@ def validate(lake: Lake, filings: DataFrame) -> tuple[DataFrame, DataFrame]:
     def problem(rule: str) -> Column:
         column, passes = RULES[rule]
         found = F.struct(F.lit(rule).alias("rule_name"), F.col(column).alias("bad_value"))
-        return F.when(passes(F.col(column)), F.array().cast("array<void>")).otherwise(F.array(found))
+        return F.when(passes(F.col(column)), F.array()).otherwise(F.array(found))
 
     checked = filings.distinct().withColumn("problems", F.concat(*map(problem, RULES)))
     outcome = F.when(F.size("problems") == 0, "clean").otherwise("quarantine")

@@ -88,13 +88,17 @@ def load_export_lines(lake: Lake, lines: DataFrame, fields: Sequence[str]) -> Da
 
 
 def _headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per file: its header, the number of cells in it, and each field's index (-1 if absent)."""
+    """Per file: its header, the number of cells in it, and each field's index (-1 if absent).
+
+    A missing or malformed header has no number of cells, which makes all of the file's records bad.
+    """
     first = first_rows(lines, ["file_name"], ["line_id"]).select(
         "file_name",
         F.col("line_id").alias("header_id"),
         F.regexp_replace("line", r"\A\uFEFF", "").alias("header"),
     )
-    names = F.transform(raw_cells(F.col("header")), cell_text)
+    cells = raw_cells(F.col("header"))
+    names = F.when(is_whole(F.col("header"), cells), F.transform(cells, cell_text))
     return first.withColumn("names", names).select(
         *first.columns,
         F.array_size("names").alias("width"),

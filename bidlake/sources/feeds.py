@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions.json_text import row_json
+from bidlake.operators.skew import shuffle_partitions
 from bidlake.schema import YEAR
 from bidlake.storage.formats import ROWS_PER_FILE
 from bidlake.storage.scratch import workspace
@@ -84,8 +85,10 @@ class TableFeed:
         rows = self.table.where(F.col(YEAR) == funding_year) if funding_year else self.table
         spark = rows.sparkSession
         # The partition number only spreads the copies of a much repeated row over several tasks.
-        records = rows.orderBy(self.order, F.spark_partition_id()).select(
-            F.col(self.order).alias("place"), row_json(*rows.columns).alias("record")
+        records = (
+            rows.repartitionByRange(shuffle_partitions(rows), self.order, F.spark_partition_id())
+            .sortWithinPartitions(self.order)
+            .select(F.col(self.order).alias("place"), row_json(*rows.columns).alias("record"))
         )
         with workspace(spark) as folder:
             sizes = {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.block.row.count.limit": 2000}

@@ -48,15 +48,11 @@ def load_landed_lines(lake: Lake, landed: DataFrame) -> DataFrame:
 def field_census(landed: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the readable lines: how often, since and until when."""
     members = with_parsed_json(landed, "members", F.col("line"), MapType(StringType(), VariantType()))
-    typed = F.transform(
-        F.map_entries("members"),
-        lambda member: F.struct(member["key"].alias("field_name"), json_type(member["value"]).alias("json_type")),
-    )
     # Every line also gives one row without a field name, and those count the lines.
+    names = F.array_append(F.array_distinct(F.map_keys("members")), F.lit(None))
     counted = materialize(
-        members.where(F.col("members").isNotNull())
-        .select("landed_at", F.inline(F.array_append(F.array_distinct(typed), F.lit(None))))
-        .groupBy("field_name", "json_type")
+        members.withColumn("field_name", F.explode(names))
+        .groupBy("field_name", json_type(F.col("members")[F.col("field_name")]).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("landed_at").alias("first_landed_at"),

@@ -58,11 +58,11 @@ class Paging:
 
 
 def fetch_page(
-    feed: Feed, page: int = 1, funding_year: str | None = None, paging: Paging = Paging()
+    feed: Feed, page: int = 1, limit: int = Paging.page_size, funding_year: str | None = None
 ) -> list[str]:
-    """The JSON records of a single page, for a look at the feed."""
+    """The JSON records of a single page of ``limit`` records, for a look at the feed."""
     with feed.open(funding_year) as fetch:
-        return paging.request(fetch, page)
+        return Paging(page_size=limit).request(fetch, page)
 
 
 def scan_feed(

@@ -8,7 +8,7 @@ from bidlake.sources.exports import load_export_lines
 from bidlake.sources.feeds import TableFeed
 from bidlake.sources.json_lines import field_census, load_landed_lines
 from bidlake.sources.paging import page_ledger, scan_feed
-from bidlake.sources.request_log import pull_status, replay_pulls
+from bidlake.sources.request_log import page_overlaps, pull_status, replay_pulls
 from bidlake.storage.lake import Lake
 
 
@@ -42,6 +42,11 @@ def replay_feed_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pull_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each complete download, how many records it was served on more than one page."""
+    return page_overlaps(load(spark, data_dir, "feed_pages"))
+
+
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed JSON lines as a table of the known fields; unreadable lines are also quarantined."""
     return flatten_documents(load_landed_lines(Lake.in_scratch(spark), load(spark, data_dir, "landed_lines")))

@@ -16,7 +16,8 @@ from bidlake.schema import FILINGS
 from bidlake.sources.paging import Paging
 from bidlake.storage.formats import read_json, write_lines
 from bidlake.storage.lake import Lake
-from bidlake.storage.scratch import materialize, workspace
+from bidlake.storage.location import Location
+from bidlake.storage.scratch import materialize, new_folder, workspace
 
 REPLAYED = "bronze/replayed/files/raw.json"
 
@@ -42,16 +43,9 @@ def replay_pulls(lake: Lake, log: DataFrame, attempts: int = Paging.attempts) ->
     A record keeps all its fields and gains ``_origin``, which says where it was served. In the
     result that is spread into ``pull_id``, ``page`` and ``record_no``.
     """
-    hot = find_hot_keys(log, "pull_id")
     with workspace(lake.spark) as folder, lake.replacing(REPLAYED) as path:
-        pages = materialize(_deciding_requests(log, attempts), folder)
-        complete = _status(pages.drop("records"), hot, attempts).where("outcome = 'complete'")
-        records = (
-            lookup_join(pages.where("page >= 1 AND size > 0"), complete.select("pull_id", "stop_page"), hot)
-            .where("page < stop_page")
-            .select("pull_id", "page", F.posexplode("records").alias("index", "record"))
-        )
-        origin = F.to_json(F.struct("pull_id", "page", (F.col("index") + 1).alias("record_no")))
+        records = _complete_records(log, attempts, folder)
+        origin = F.to_json(F.struct("pull_id", "page", "record_no"))
         # An element that is not an object keeps its place in the page, but has no fields to land.
         record = F.col("record")
         has_fields = record.startswith('{"') & record.endswith("}") & ~record.contains("\n")
@@ -61,6 +55,36 @@ def replay_pulls(lake: Lake, log: DataFrame, attempts: int = Paging.attempts) ->
     return landed.select("_origin.*", *FILINGS.names)
 
 
+def page_overlaps(log: DataFrame, attempts: int = Paging.attempts) -> DataFrame:
+    """Per complete pull: its records, the distinct ones, and those served on more than one page.
+
+    Offsets are no snapshot. If the feed shifts during a pull, records at the edges of pages are
+    served twice, and others may have been skipped, so such a pull is worth repeating.
+    """
+    records = _complete_records(log, attempts, new_folder(log.sparkSession, "pages"))
+    served = records.groupBy("pull_id", F.unhex(F.sha2("record", 256))).agg(
+        F.count("*").alias("times"), (F.min("page") < F.max("page")).alias("on_several_pages")
+    )
+    return served.groupBy("pull_id").agg(
+        F.sum("times").alias("records"),
+        F.count("*").alias("distinct_records"),
+        F.count_if("on_several_pages").alias("overlapping_records"),
+    )
+
+
+def _complete_records(log: DataFrame, attempts: int, folder: Location) -> DataFrame:
+    """Each ``record`` of the complete pulls as JSON text. The bodies are parsed once, into ``folder``."""
+    hot = find_hot_keys(log, "pull_id")
+    pages = materialize(_deciding_requests(log, attempts), folder)
+    complete = _status(pages.drop("records"), hot, attempts).where("outcome = 'complete'")
+    return (
+        lookup_join(pages.where("page >= 1 AND size > 0"), complete.select("pull_id", "stop_page"), hot)
+        .where("page < stop_page")
+        .select("pull_id", "page", F.posexplode("records").alias("index", "record"))
+        .select("pull_id", "page", (F.col("index") + 1).alias("record_no"), "record")
+    )
+
+
 def _deciding_requests(log: DataFrame, attempts: int) -> DataFrame:
     """Per pull and page, the request that read it or else the last allowed one.
 

@@ -17,7 +17,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,8 @@ ALL_YEARS = "all"
 # The column by which one write sorts the rows of many years into their folders.
 YEAR_FOLDER = "year_folder"
 
+_SUPERSEDED = "_SUPERSEDED"
+
 
 def year_files(layer: str, year: str) -> str:
     """The name of a year's folder in the bronze or silver layer."""
@@ -55,7 +57,7 @@ class Lake:
         """A new, empty lake in the shared scratch folder."""
         return cls(spark, new_folder(spark, "lake").path)
 
-    def staging(self):
+    def staging(self) -> AbstractContextManager[Location]:
         """Context: a private folder from which finished output can be published."""
         return temporary_folder(self.root / "staging")
 
@@ -66,6 +68,8 @@ class Lake:
             version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
             target.move_to(self._replaced(name) / version)
         staged.move_to(target)
+        if displaced := self._displaced(name):
+            (displaced / _SUPERSEDED).write_text("")
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
@@ -91,10 +95,9 @@ class Lake:
         target = self.root / name
         if target.exists():
             return target
-        versions = self._replaced(name).names()
-        if not versions:
-            raise TableNotFoundError(f"Nothing is published at {target.path}.")
-        return self._replaced(name) / versions[-1]
+        if displaced := self._displaced(name):
+            return displaced
+        raise TableNotFoundError(f"Nothing is published at {target.path}.")
 
     def years(self, layer: str) -> list[str]:
         """The four-digit years that the bronze or silver layer holds."""
@@ -102,3 +105,9 @@ class Lake:
 
     def _replaced(self, name: str) -> Location:
         return self.root / "replaced" / name
+
+    def _displaced(self, name: str) -> Location | None:
+        """The version that was last moved aside, unless its successor is known to have arrived."""
+        versions = self._replaced(name).names()
+        last = self._replaced(name) / versions[-1] if versions else None
+        return last if last and not (last / _SUPERSEDED).exists() else None

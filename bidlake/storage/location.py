@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A path on the file system that its scheme names, or on the session's default one."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @cached_property
+    def hadoop_path(self):
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def file_system(self):
+        if self._parent:
+            return self._parent.file_system
+        return self.hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self.file_system.exists(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder without hidden ones; none if the folder is missing."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        statuses = self.file_system.listStatus(self.hadoop_path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined in the JVM, the listing crosses to Python in one call instead of several per name.
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def write_text(self, text: str) -> None:
         """Create a small file; fails if it exists."""
-        file_system, path = self._resolve()
-        stream = file_system.create(path, False)
+        stream = self.file_system.create(self.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -41,14 +55,11 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
-        file_system, path = self._resolve()
-        _, destination = target._resolve()
-        if file_system.exists(destination):
+        if target.exists():
             raise FileExistsError(target.path)
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(path, destination):
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)

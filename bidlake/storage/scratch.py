@@ -6,7 +6,7 @@ A written table cuts lineage and outlives any executor, which a cache does not.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +25,10 @@ def temporary_folder(parent: Location) -> Iterator[Location]:
     try:
         yield folder
     finally:
-        file_system, path = folder._resolve()
-        file_system.delete(path, True)
+        folder.file_system.delete(folder.hadoop_path, True)
 
 
-def workspace(spark: SparkSession):
+def workspace(spark: SparkSession) -> AbstractContextManager[Location]:
     """A :func:`temporary_folder` in the shared scratch folder."""
     return temporary_folder(_scratch_root(spark))
 

@@ -22,10 +22,21 @@ def test_refresh_then_report_preview_and_rebuild(run, data_dir, tmp_path):
     assert report["ano"] == "2023" and report["rfps_analyzed"] > 100
     assert run("summary", "--lake", lake, "--year", "2023") == [report]
     assert len(run("preview", "contacts_table.csv", "--lake", lake, "--year", "2023")) == 100
+    assert [table["writes"] for table in run("inventory", "--lake", lake)] == [1] * 5
     months = run("rebuild", lake / "bronze/2023/files/raw.json", "--lake", rebuilt)
     assert sum(month["applications"] for month in months) == report["rfps_analyzed"]
 
 
+def test_audit_of_one_export_and_file_by_file(run, tmp_path):
+    (tmp_path / "export.csv").write_text(
+        "Quantity,Application Number,Form Version,Certified Date/Time\n2.5,A,Original,2024-01-15 10:20:30\n"
+    )
+    counters = {"distinct_count": 1, "total_files_created": 1, "rfps_analyzed": 1}
+    assert run("audit", tmp_path) == [{"ano": "2024", **counters, "january": 2.5}]
+    (month,) = run("audit", tmp_path, "--by-file")
+    assert month["file_name"].endswith("/export.csv") and month["avg_quantity"] == 2.5
+
+
 def test_failures_are_named_without_a_traceback(run, data_dir, tmp_path):
     assert run("summary", "--lake", tmp_path).startswith("TableNotFoundError")
     failure = run("extract", "--lake", tmp_path, "--year", "1900", "--table", f"{data_dir}/filings.parquet")

@@ -10,7 +10,7 @@ from bidlake.sources import paging
 from bidlake.sources.feeds import RestFeed, TableFeed
 from bidlake.sources.paging import Paging, fetch_page, scan_feed
 from tests.fake_feed import QUICK, FakeFeed
-from tests.support import filing, filings, setting
+from tests.support import filing, filings
 
 
 @pytest.fixture
@@ -71,6 +71,11 @@ def test_default_pages_hold_two_thousand_and_attempts_are_five_seconds_apart(fee
     assert pauses == [5, 5]
 
 
+def test_any_page_can_be_fetched_by_number_limit_and_year(feed_of):
+    page = fetch_page(feed_of(95), page=2, limit=3, funding_year="2024")
+    assert [json.loads(record)["row_id"] for record in page] == [12, 16, 20]
+
+
 def test_pages_are_counted_from_one(feed_of):
     with pytest.raises(ValueError):
         fetch_page(feed_of(1), page=0)
@@ -79,7 +84,7 @@ def test_pages_are_counted_from_one(feed_of):
 def test_a_table_is_served_in_order_across_its_files(spark):
     ids = [n % 40 for n in range(50)] + [7] * 30
     feed = TableFeed(filings(spark, [filing("A", row_id=n) for n in ids] + [filing("B", funding_year="2023")]))
-    with setting(spark, "spark.sql.adaptive.enabled", "false"), feed.open("2024") as fetch:
+    with feed.open("2024") as fetch:
         for size in (1, 7, 80, 200):
             pages = [Paging(size).request(fetch, page) for page in range(1, 80 // size + 3)]
             assert [json.loads(record)["row_id"] for page in pages for record in page] == sorted(ids)
@@ -113,5 +118,6 @@ def test_rest_answers_that_are_not_records_are_tried_again(monkeypatch):
         return io.BytesIO(answers.pop(0))
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert fetch_page(RestFeed("data.example", "abcd-1234"), paging=QUICK) == ['{"a":"two\\nlines","unknown":[1]}']
+    monkeypatch.setattr(paging.time, "sleep", lambda seconds: None)
+    assert fetch_page(RestFeed("data.example", "abcd-1234")) == ['{"a":"two\\nlines","unknown":[1]}']
     assert timeouts == [100, 100, 100]

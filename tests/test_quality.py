@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from bidlake.analytics.demand import bundles
 from bidlake.dataset import load
 from bidlake.plans import copies
-from bidlake.quality.profile import infer_types, profile_columns
+from bidlake.quality.profile import dominant_values, infer_types, profile_columns
 from bidlake.quality.rules import validate
 from tests.support import bag, filing, filings, table
 
@@ -40,6 +40,7 @@ def test_profiles_of_an_empty_table_still_list_its_columns(spark):
     empty = table(spark, "a string", [])
     assert bag(profile_columns(empty, {"a": F.col("a")})) == bag([("a", 0, 0, 0, 0, None, None, 0)])
     assert bag(infer_types(empty, ["a"])) == bag([("a", "string", 0, 0, 0, 0, 0, 0)])
+    assert dominant_values(empty, ["a"]).isEmpty()
 
 
 def test_typed_copy_has_a_folder_per_year_and_one_for_none(spark, lake):

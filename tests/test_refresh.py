@@ -135,9 +135,21 @@ def test_backfill_equals_refreshing_each_year_alone(spark, lake, awkward_dir, tm
     assert reports.summarize_year(lake, "1999").first()[:3] == ("1999", 4, 0)
 
 
+def test_inventory_equals_the_files_on_disk_and_shows_mixed_writes(spark, lake):
+    refresh.backfill(lake, filings(spark, [filing("A"), filing("B", "Draft", funding_year="2023")]))
+    spark.range(1).write.mode("append").csv(f"{lake.root.path}/silver/2024/files/rfp_table.csv")
+    expected = []
+    for folder in Path(lake.root.path).glob("silver/*/files/*.csv"):
+        sizes = [part.stat().st_size for part in folder.glob("part-*") if part.stat().st_size]
+        year = folder.parents[1].name
+        expected.append((year, folder.stem, len(sizes), sum(sizes), 1 + ((year, folder.stem) == ("2024", "rfp_table"))))
+    assert len(expected) == 10
+    assert bag(reports.inventory(lake)) == bag(expected)
+
+
 def test_backfill_of_nothing_publishes_nothing(spark, lake):
     assert refresh.backfill(lake, filings(spark, [filing("A", funding_year="FY2023")])) == []
-    assert refresh.monthly_summaries(lake).isEmpty()
+    assert refresh.monthly_summaries(lake).isEmpty() and reports.inventory(lake).isEmpty()
 
 
 def test_summary_needs_the_rfp_table(spark, lake):
@@ -174,7 +186,7 @@ def test_links_survive_amendments_and_broken_ones_are_found(spark, lake):
         return bag(joined.select("application_number", *linked.LINKS))
 
     assert keys([filing("A"), filing(None)]) == keys([filing(None), filing("A", "Current", contact_name="new")])
-    stored = silver.read_tables(lake, "2024", linked.LINKED_TABLES)
+    stored = silver.read_tables(linked.linked_part(lake), "2024", linked.LINKED_TABLES)
     contacts = stored["contacts_table"]
     for damaged in (contacts.where(F.col("contact_name").isNull()), contacts.union(contacts)):
         with pytest.raises(BrokenLinkError, match="contact_id"):

@@ -83,6 +83,14 @@ def test_readers_find_the_old_table_if_a_run_dies_between_its_renames(spark, lak
     assert lake.store("t", spark.range(3)).count() == 3
 
 
+def test_a_withdrawn_table_does_not_fall_back_to_an_earlier_version(spark, lake):
+    lake.store("t", spark.range(1))
+    lake.store("t", spark.range(2))
+    (lake.root / "t").move_to(lake.root / "withdrawn")
+    with pytest.raises(TableNotFoundError):
+        lake.locate("t")
+
+
 def test_a_missing_table_is_reported(lake, folder):
     with pytest.raises(TableNotFoundError):
         lake.locate("t")
