@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bidlake.functions.text import email_address, fold, non_blank, phone_number, trigrams
 from bidlake.operators.components import linked_groups
 from bidlake.operators.similarity import similar_pairs
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import find_hot_keys, with_key_aggregates
 from bidlake.operators.versions import first_rows
 from bidlake.schema import APPLICANT, APPLICANT_FIELDS, STATE
 from bidlake.storage.scratch import materialize
@@ -44,11 +44,10 @@ def resolve(filings: DataFrame) -> DataFrame:
     named = observed.where(non_blank(F.col("written_name")).isNotNull())
     latest = first_rows(named, [APPLICANT], [F.desc("published_at"), "written_name"])
     members = materialize(members.join(latest.select(APPLICANT, "published_at", "written_name"), APPLICANT, "left"))
-    identities = members.groupBy("applicant_id").agg(
-        F.trim(F.max(F.struct("published_at", "written_name"))["written_name"]).alias("applicant_name"),
-        F.count("*").alias("numbers"),
+    figures = {"latest": F.max(F.struct("published_at", "written_name")), "numbers": F.count("*")}
+    return with_key_aggregates(members, find_hot_keys(members, "applicant_id"), figures).select(
+        APPLICANT, "applicant_id", F.trim("latest.written_name").alias("applicant_name"), "numbers"
     )
-    return lookup_join(members.select(APPLICANT, "applicant_id"), identities, find_hot_keys(members, "applicant_id"))
 
 
 def _observations(filings: DataFrame) -> DataFrame:
@@ -87,9 +86,13 @@ def _links(observed: DataFrame) -> DataFrame:
 def _shared_traits(observed: DataFrame) -> DataFrame:
     """Each number and name with the ``kind`` and ``trait`` of whatever another number has too."""
     traits = observed.unpivot([APPLICANT, "name"], list(TRAIT_POINTS), "kind", "trait").dropna()
-    several = (F.min(APPLICANT) != F.max(APPLICANT)).alias("several")
-    shared = traits.groupBy("kind", "trait").agg(several).where("several")
-    return lookup_join(traits, shared, find_hot_keys(traits, "kind", "trait"), "left_semi").distinct()
+    numbers = {"least": F.min(APPLICANT), "greatest": F.max(APPLICANT)}
+    return with_key_aggregates(
+        traits,
+        find_hot_keys(traits, "kind", "trait"),
+        numbers,
+        lambda marked: marked.where("least < greatest").drop(*numbers).distinct(),
+    )
 
 
 def _close_names(traits: DataFrame) -> DataFrame:

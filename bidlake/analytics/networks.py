@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidlake.functions.text import email_address, phone_number, trigrams
 from bidlake.operators.components import linked_groups
 from bidlake.operators.similarity import similar_pairs
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import find_hot_keys, with_key_aggregates
 from bidlake.operators.versions import first_rows
 from bidlake.schema import APPLICANT, STATE
 from bidlake.storage.scratch import materialize
@@ -24,8 +24,7 @@ def emails_sharing_phones(filings: DataFrame) -> DataFrame:
         )
     )
     members = materialize(linked_groups(links, "email", "phone").withColumnRenamed("group", "cluster_id"))
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup_join(members, sizes, find_hot_keys(members, "cluster_id"))
+    return with_key_aggregates(members, find_hot_keys(members, "cluster_id"), {"cluster_size": F.count("*")})
 
 
 def applicants_sharing_contacts(filings: DataFrame) -> DataFrame:
@@ -41,11 +40,9 @@ def applicants_sharing_contacts(filings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("emails"))
     )
     groups = linked_groups(links, APPLICANT, "email").withColumnRenamed("group", "network_id")
-    members = materialize(groups.join(credited, APPLICANT, "left"))
-    sizes = members.groupBy("network_id").agg(
-        F.count("*").alias("network_size"), F.ifnull(F.sum("emails"), F.lit(0)).alias("network_contacts")
-    )
-    return lookup_join(members.drop("emails"), sizes, find_hot_keys(members, "network_id"))
+    members = materialize(groups.join(credited, APPLICANT, "left").fillna(0, "emails"))
+    sizes = {"network_size": F.count("*"), "network_contacts": F.sum("emails")}
+    return with_key_aggregates(members, find_hot_keys(members, "network_id"), sizes).drop("emails")
 
 
 def near_equal_names(filings: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

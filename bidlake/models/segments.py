@@ -5,13 +5,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.skew import shuffle_partitions
 from bidlake.schema import APPLICANT, APPLICATION
 from bidlake.storage.scratch import materialize
 
 _AXES = ["axis_0", "axis_1", "axis_2", "axis_3"]
 # While the centres are sought, points that agree to this many places count as one, with a weight.
 _PLACES = 2
+_POINTS_PER_TASK = 10_000
+_MOST_TASKS = 4096
 
 
 def segment_applicants(filings: DataFrame, segments: int = 6) -> DataFrame:
@@ -21,7 +22,7 @@ def segment_applicants(filings: DataFrame, segments: int = 6) -> DataFrame:
     """
     habits = materialize(_habits(filings))
     points = habits.withColumns(_standardised(habits))
-    centres = _centres(points, segments)
+    centres = _centres(points, segments, partitions=min(1 + habits.count() // _POINTS_PER_TASK, _MOST_TASKS))
     distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return points.select(*habits.columns, nearest.cast("int").alias("segment"))
@@ -55,10 +56,10 @@ def _standardised(habits: DataFrame) -> dict[str, Column]:
     }
 
 
-def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+def _centres(points: DataFrame, segments: int, partitions: int) -> list[list[float]]:
     cells = points.groupBy(*(F.round(axis, _PLACES).alias(axis) for axis in _AXES)).count()
-    # The starting centres are drawn by position, so the cells are laid out the same on every run.
-    cells = cells.repartition(shuffle_partitions(cells), *_AXES).sortWithinPartitions(*_AXES)
+    # The starting centres are drawn by position, so the cells are laid out by the data alone.
+    cells = cells.repartition(partitions, *_AXES).sortWithinPartitions(*_AXES)
     cells = VectorAssembler(inputCols=_AXES, outputCol="features").transform(cells).persist()
     try:
         if cells.count() > segments:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import find_hot_keys, lookup_join, with_key_aggregates
 from bidlake.storage.scratch import materialize, workspace
 
 # How many edges a task collapses at a time, which bounds its memory.
@@ -46,9 +46,8 @@ def linked_groups(links: DataFrame, member: str, link: str) -> DataFrame:
     Members must not be null; one whose links are all null is a group of its own.
     """
     linked = links.where(F.col(link).isNotNull())
-    least = linked.groupBy(link).agg(F.min(member).alias("least"))
-    stars = lookup_join(linked, least, find_hot_keys(linked, link)).select(member, "least")
-    roots = connected_components(stars).withColumnRenamed("node", member)
+    stars = with_key_aggregates(linked, find_hot_keys(linked, link), {"least": F.min(member)})
+    roots = connected_components(stars.select(member, "least")).withColumnRenamed("node", member)
     members = links.select(member).distinct()
     return members.join(roots, member, "left").select(member, F.coalesce("root", member).alias("group"))
 
@@ -62,8 +61,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
-    least = pairs.groupBy("node").agg(F.min("root").alias("least"))
-    joined = lookup_join(pairs, least, find_hot_keys(pairs, "node"))
+    joined = with_key_aggregates(pairs, find_hot_keys(pairs, "node"), {"least": F.min("root")})
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 

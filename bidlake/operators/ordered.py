@@ -5,7 +5,7 @@ into slices, each slice gets its own window, and a small table carries what a sl
 about the others: a running sum so far, or the row just before it. Other groups use a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -78,22 +78,31 @@ def next_row(*columns: str) -> Measure:
 
 
 def over_groups(
-    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    hot: HotKeys,
+    order: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+    distinct: bool = False,
 ) -> DataFrame:
     """Add one column per measure, computed within the groups of ``hot.columns`` in this order.
 
-    The order should leave no ties within a group, because tied rows stay in one slice.
+    With ``distinct``, repeated rows are dropped first. The order should leave no other ties within a
+    group, because tied rows stay in one slice.
     """
+    ordinary = rows.where(~hot.matches) if hot else rows
+    if distinct:
+        # Shuffled by the group, copies meet anyway, so one shuffle serves both steps.
+        ordinary = ordinary.repartition(*hot.columns).distinct()
     window = Window.partitionBy(*hot.columns).orderBy(*order)
-    plain = {name: measure.within(window) for name, measure in measures.items()}
+    measured = ordinary.withColumns({name: measure.within(window) for name, measure in measures.items()})
     if not hot:
-        return rows.withColumns(plain)
-    sliced = _over_slices(rows.where(hot.matches), hot.columns, order, measures)
-    return rows.where(~hot.matches).withColumns(plain).unionByName(sliced)
+        return measured
+    heavy = rows.where(hot.matches)
+    return measured.unionByName(_over_slices(heavy.distinct() if distinct else heavy, hot.columns, order, measures))
 
 
 def _over_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are written once and then read for both uses.
     count = shuffle_partitions(rows)

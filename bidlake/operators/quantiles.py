@@ -26,7 +26,7 @@ def percentiles(
     0, and is interpolated linearly. Columns in ``carry`` are constant within a group and are kept.
     """
     count = F.col("count")
-    placed = over_groups(counted, hot, ["value"], reach=running_sum(count), size=group_sum(count))
+    placed = over_groups(counted, hot, ["value"], {"reach": running_sum(count), "size": group_sum(count)})
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("reach") > index, F.col("value").cast("double")))

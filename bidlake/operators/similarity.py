@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import find_hot_keys, lookup_join, with_key_aggregates
 from bidlake.storage.scratch import materialize, workspace
 
 # Between these sizes a set is found by pairs of tokens. Smaller sets may share only one token, and
@@ -48,9 +48,9 @@ def _rarest_first(members: DataFrame, threshold: Fraction) -> DataFrame:
         return tokens.select("set_id", "size", F.xxhash64("block", "token").alias("token"))
 
     tokens = hashed(members.select("set_id", "block", "tokens").distinct())
-    frequency = tokens.groupBy("token").count().where("count > 1")
     return (
-        lookup_join(tokens, frequency, find_hot_keys(hashed(members), "token"))
+        with_key_aggregates(tokens, find_hot_keys(hashed(members), "token"), {"count": F.count("*")})
+        .where("count > 1")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"))
         .where(F.size("shared") >= _at_least(F.col("size"), threshold))

@@ -1,11 +1,11 @@
-"""Finding keys that hold a large part of a table, and joining on them without one huge task."""
+"""Finding keys that hold a large part of a table, and working on them without one huge task."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The session setting for how many rows make a key hot.
@@ -87,5 +87,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return join_on(salted, copied, [*hot.columns, _SALT], how).drop(_SALT)
 
 
+def with_key_aggregates(
+    rows: DataFrame,
+    hot: HotKeys,
+    aggregates: Mapping[str, Column],
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Set aggregates of each key beside all of its rows, and continue with ``then``.
+
+    Ordinary keys take a window, and so a single shuffle that ``then`` can reuse. The rows of hot keys
+    are not shuffled at all: their aggregates, one row for each of a bounded number of keys, are
+    broadcast to them. ``then`` is applied to the two parts separately and must treat keys independently.
+    """
+    whole_key = Window.partitionBy(*hot.columns)
+    windowed = {name: aggregate.over(whole_key) for name, aggregate in aggregates.items()}
+    if not hot:
+        return then(rows.withColumns(windowed))
+    heavy = rows.where(hot.matches)
+    figures = heavy.groupBy(*hot.columns).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    ordinary = rows.where(~hot.matches).withColumns(windowed)
+    return then(ordinary).unionByName(then(join_on(heavy, F.broadcast(figures), hot.columns)))
+
+
 def _threshold(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
 from bidlake.operators.ordered import first_value, over_groups, position
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import find_hot_keys, with_key_aggregates
 from bidlake.schema import APPLICATION, REQUEST
 
 MODIFIED = "last_modified_date_time"
@@ -106,11 +106,11 @@ def rank_versions(filings: DataFrame) -> DataFrame:
     """Number the eligible rows of each application by preference, and name the winner beside each."""
     rows = filings.where(FEED_PREFERENCE.eligible).select(APPLICATION, *FEED_PREFERENCE.columns)
     ranked = over_groups(
-        rows.distinct(),
+        rows,
         find_hot_keys(rows, APPLICATION),
         FEED_PREFERENCE.order,
-        version_rank=position(),
-        winner_row_id=first_value("row_id"),
+        {"version_rank": position(), "winner_row_id": first_value("row_id")},
+        distinct=True,
     )
     return ranked.select(
         "row_id",
@@ -126,11 +126,13 @@ def live_requests(filings: DataFrame) -> DataFrame:
     """One row for each service request in each application's latest preferred revision."""
     rows = filings.where(FEED_PREFERENCE.eligible)
     revision = F.struct((-FEED_PREFERENCE.priority).alias("standing"), MODIFIED)
-    latest = rows.groupBy(APPLICATION).agg(F.max(revision).alias("_latest"))
-    live = lookup_join(rows, latest, find_hot_keys(rows, APPLICATION)).where(
-        revision == F.col("_latest")
-    )
-    return first_rows(live.drop("_latest"), [APPLICATION, REQUEST], ["row_id"])
+
+    def requests_of_latest(marked: DataFrame) -> DataFrame:
+        live = marked.where(revision == F.col("_latest")).drop("_latest")
+        return first_rows(live, [APPLICATION, REQUEST], ["row_id"])
+
+    hot = find_hot_keys(rows, APPLICATION)
+    return with_key_aggregates(rows, hot, {"_latest": F.max(revision)}, requests_of_latest)
 
 
 def _reversed(value: Column, data_type: DataType) -> Column:

@@ -143,8 +143,11 @@ def merge_deliveries(store: PreferredStore, deliveries: DataFrame) -> None:
     After a stop, calling this again resumes at the first delivery that was not merged.
     """
     sizes = dict(deliveries.groupBy("batch_no").count().collect())
-    for batch_no in sorted(sizes or [0]):
-        store.merge(str(batch_no), deliveries.where(F.col("batch_no") == batch_no), sizes.get(batch_no))
+    for batch_no, size in sorted(sizes.items()):
+        store.merge(str(batch_no), deliveries.where(F.col("batch_no") == batch_no), size)
+    if not store.applied():
+        # Even without a delivery, readers should find a table with these columns.
+        store.merge("empty", deliveries)
 
 
 def change_log(store: PreferredStore) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.operators.ordered import group_sum, next_row, over_groups, position, previous_row
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import find_hot_keys, with_key_aggregates
 from bidlake.operators.versions import FEED_PREFERENCE, MODIFIED
 from bidlake.schema import APPLICANT, APPLICANT_FIELDS, APPLICATION, REQUEST
 
@@ -57,19 +57,19 @@ def amended_requests(filings: DataFrame) -> DataFrame:
     sides = {"original": F.col("form_version") == "Original", "current": F.col("form_version") == "Current"}
     # Inside a struct, a revision without a time is still a revision.
     revision = F.struct(MODIFIED)
-    amended = (
-        rows.groupBy(APPLICATION)
-        .agg(*(F.max(F.when(is_side, revision)).alias(f"latest_{side}") for side, is_side in sides.items()))
-        .where("latest_original IS NOT NULL AND latest_current IS NOT NULL")
-    )
-    latest = F.when(sides["current"], F.col("latest_current")).otherwise(F.col("latest_original"))
+    latest = {f"latest_{side}": F.max(F.when(is_side, revision)) for side, is_side in sides.items()}
     request = F.struct("row_id", F.struct(*_TERMS).alias("terms"))
-    compared = (
-        lookup_join(rows.where(F.col(REQUEST).isNotNull()), amended, find_hot_keys(rows, APPLICATION))
-        .where(revision == latest)
-        .groupBy(APPLICATION, REQUEST)
-        .agg(*(F.min(F.when(is_side, request)).alias(side) for side, is_side in sides.items()))
-    )
+
+    def side_by_side(marked: DataFrame) -> DataFrame:
+        own_latest = F.when(sides["current"], F.col("latest_current")).otherwise(F.col("latest_original"))
+        return (
+            marked.where(f"latest_original IS NOT NULL AND latest_current IS NOT NULL AND {REQUEST} IS NOT NULL")
+            .where(revision == own_latest)
+            .groupBy(APPLICATION, REQUEST)
+            .agg(*(F.min(F.when(is_side, request)).alias(side) for side, is_side in sides.items()))
+        )
+
+    compared = with_key_aggregates(rows, find_hot_keys(rows, APPLICATION), latest, side_by_side)
     change_type = (
         F.when(F.col("original").isNull(), "added").when(F.col("current").isNull(), "removed").otherwise("changed")
     )
@@ -87,16 +87,10 @@ def applicant_periods(filings: DataFrame) -> DataFrame:
     rows = filings.where(F.col(APPLICANT).isNotNull()).select("published_at", "row_id", *APPLICANT_FIELDS)
     hot = find_hot_keys(rows, APPLICANT)
     order = ["published_at", "row_id"]
-    placed = over_groups(
-        rows.distinct(),
-        hot,
-        order,
-        place=position(),
-        size=group_sum(F.lit(1)),
-        before=previous_row(*APPLICANT_DETAILS),
-    )
+    measures = {"place": position(), "size": group_sum(F.lit(1)), "before": previous_row(*APPLICANT_DETAILS)}
+    placed = over_groups(rows, hot, order, measures, distinct=True)
     starts = placed.where(~F.struct(*APPLICANT_DETAILS).eqNullSafe(F.col("before"))).drop("before")
-    periods = over_groups(starts, hot, order, period_no=position(), after=next_row("published_at", "place"))
+    periods = over_groups(starts, hot, order, {"period_no": position(), "after": next_row("published_at", "place")})
     return periods.select(
         APPLICANT,
         "period_no",

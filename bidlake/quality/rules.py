@@ -73,7 +73,7 @@ def refiled_applications(filings: DataFrame, within_days: int = 30) -> DataFrame
         dated,
         find_hot_keys(dated, APPLICANT, YEAR),
         ["certified", "row_id"],
-        before=previous_row(APPLICATION, "certified"),
+        {"before": previous_row(APPLICATION, "certified")},
     )
     return followed.select(
         APPLICATION,

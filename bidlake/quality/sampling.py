@@ -22,8 +22,7 @@ def stratified_sample(filings: DataFrame, one_in: int = 50) -> DataFrame:
         kept.withColumn("lot", F.md5(APPLICATION)),
         find_hot_keys(kept, YEAR, STATE),
         ["lot", "row_id"],
-        place=position(),
-        stratum_size=group_sum(F.lit(1)),
+        {"place": position(), "stratum_size": group_sum(F.lit(1))},
     )
     taken = F.ceil(F.col("stratum_size") / one_in)
     return drawn.where(F.col("place") <= taken).select(

@@ -38,9 +38,9 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = read_numbered_lines(spark, path).withColumn("quotes", _quotes(F.col("line")))
     hot = find_hot_keys(pieces, "file_name")
-    counted = over_groups(pieces, hot, ["line_id"], quotes_so_far=running_sum(F.col("quotes")))
+    counted = over_groups(pieces, hot, ["line_id"], {"quotes_so_far": running_sum(F.col("quotes"))})
     begins = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    numbered = over_groups(counted, hot, ["line_id"], record_no=running_sum(begins.cast("int")))
+    numbered = over_groups(counted, hot, ["line_id"], {"record_no": running_sum(begins.cast("int"))})
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
     return (
         numbered.groupBy("file_name", "record_no")

@@ -14,11 +14,14 @@ from bidlake.storage.scratch import materialize
 QUARANTINE = "quarantine/unreadable_lines"
 
 
-def from_records(spark: SparkSession, records: list[Mapping]) -> DataFrame:
-    """A small list of records as a table of filings; missing fields are null, unknown ones ignored."""
+def from_records(spark: SparkSession, records: list[Mapping], schema: StructType | None = FILINGS) -> DataFrame:
+    """A small list of records as a table, in which missing fields are null.
+
+    Fields outside the schema are ignored. With no schema, the columns are all the fields that occur.
+    """
     if not isinstance(records, list):
         raise ValueError("Records must be given as a list of dictionaries.")
-    return spark.createDataFrame(records, FILINGS)
+    return spark.createDataFrame(records, schema)
 
 
 def parse_records(lines: DataFrame, text: str, fields: Sequence[str] = BUSINESS_FIELDS) -> DataFrame:

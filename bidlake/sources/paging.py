@@ -79,10 +79,12 @@ def scan_feed(
     """
     folder = folder or new_folder(spark, "pages")
     with feed.open(funding_year) as fetch:
-        first, stop = 1, None
-        # Only a feed that grows during the scan needs more than one pass.
+        first, end, stop = 1, 0, None
+        # A feed takes several passes if it limits connections, or if it grows during the scan.
         while stop is None:
-            last = _find_empty_page(fetch, paging, first)
+            if first > end:
+                end = _find_empty_page(fetch, paging, first)
+            last = min(end, first + feed.connections * _PAGES_PER_TASK - 1) if feed.connections else end
             pages = _fetch_range(spark, fetch, paging, range(first, last + 1), feed.connections)
             fetched = materialize(pages, folder / f"from={first}")
             stop = fetched.where(F.col("record").isNull()).select("page", "error").orderBy("page").first()

@@ -106,7 +106,7 @@ def _deciding_requests(log: DataFrame, attempts: int) -> DataFrame:
 def _status(pages: DataFrame, hot: HotKeys, attempts: int) -> DataFrame:
     page, size, attempt = F.col("page"), F.col("size"), F.col("attempt")
     filled = F.when((page >= 1) & (size > 0), 1).otherwise(0)
-    counted = over_groups(pages, hot, ["page"], filled_so_far=running_sum(filled))
+    counted = over_groups(pages, hot, ["page"], {"filled_so_far": running_sum(filled)})
     # A page is reached if every page before it has records.
     reached = F.col("filled_so_far") - filled == page.cast("bigint") - 1
     passed = reached & (size > 0)

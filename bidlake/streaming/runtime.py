@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting, dropping repeats, and storing each micro-batch once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -22,19 +23,19 @@ _STATE_SETTINGS = {
 }
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job that writes under one folder."""
 
     def __init__(self, folder: Location):
         self.folder = folder
 
+    @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink on this stream."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's table as it stands."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; the keywords are those of ``DataStreamWriter.trigger``."""

@@ -37,7 +37,10 @@ MOMENTS = [datetime(2024, 3, 10, 1, 45), datetime(2023, 2, 1), datetime(2022, 1,
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     draw = random.Random(seed)
     feed = [_filing(draw, row_id) for row_id in range(1, 601)]
-    later = [_filing(draw, row_id) for row_id in range(601, 721)] + draw.sample(feed, 40)
+    # Random rows seldom share a revision, so a few applications get several live requests on purpose.
+    revision = {"form_version": "Current", "last_modified_date_time": None}
+    feed += [_filing(draw, 601 + n) | revision | {"application_number": f"B{n % 9}"} for n in range(70)]
+    later = [_filing(draw, row_id) for row_id in range(701, 821)] + draw.sample(feed, 40)
     updates = [{**row, "batch_no": no} for row in later for no in draw.sample([1, 2, 4], draw.choice([1, 1, 2]))]
     tables = {
         "filings": _with_copies(draw, feed),

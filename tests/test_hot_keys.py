@@ -6,11 +6,12 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bidlake.operators import ordered
 from bidlake.operators.quantiles import histogram, percentiles
-from bidlake.operators.skew import HotKeys, find_hot_keys, join_on, lookup_join
+from bidlake.operators.skew import HotKeys, find_hot_keys, join_on, lookup_join, with_key_aggregates
 from tests.support import bag, setting, table
 
 
@@ -65,6 +66,18 @@ def test_lookup_join_spreads_identical_rows(spark, hot_keys, spread_out):
     assert largest_share(lookup_join(copies, lookup, find_hot_keys(copies, "key"))) <= 0.5
 
 
+def test_key_aggregates_equal_a_window(frame, hot_keys):
+    aggregates = {"size": F.count("*"), "top": F.max("value")}
+    expected = frame.withColumns({name: value.over(Window.partitionBy("key")) for name, value in aggregates.items()})
+    assert bag(with_key_aggregates(frame, find_hot_keys(frame, "key"), aggregates)) == bag(expected)
+
+
+def test_key_aggregates_leave_a_hot_key_where_it_is(spark, hot_keys, spread_out):
+    copies = spark.range(4000, numPartitions=16).select(F.when(F.col("id") >= 0, "same").alias("key"))
+    sized = with_key_aggregates(copies, find_hot_keys(copies, "key"), {"size": F.count("*")})
+    assert largest_share(sized.where("size = 4000")) == 1 / 16
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 def test_measures_equal_brute_force(frame, rows, hot_keys, sliced):
     groups = defaultdict(list)
@@ -77,23 +90,22 @@ def test_measures_equal_brute_force(frame, rows, hot_keys, sliced):
         expected += [
             (*row, i + 1, sums[i], sums[-1], group[0][2], values[i], values[i + 2]) for i, row in enumerate(group)
         ]
-    found = ordered.over_groups(
-        frame,
-        find_hot_keys(frame, "key") if sliced else HotKeys(("key",)),
-        [F.desc("n")],
-        place=ordered.position(),
-        so_far=ordered.running_sum(F.col("n")),
-        total=ordered.group_sum(F.col("n")),
-        first=ordered.first_value("value"),
-        before=ordered.previous_row("value"),
-        after=ordered.next_row("value"),
-    )
-    assert bag(found) == bag(expected)
+    measures = {
+        "place": ordered.position(),
+        "so_far": ordered.running_sum(F.col("n")),
+        "total": ordered.group_sum(F.col("n")),
+        "first": ordered.first_value("value"),
+        "before": ordered.previous_row("value"),
+        "after": ordered.next_row("value"),
+    }
+    hot = find_hot_keys(frame, "key") if sliced else HotKeys(("key",))
+    assert bag(ordered.over_groups(frame, hot, [F.desc("n")], measures)) == bag(expected)
+    assert bag(ordered.over_groups(frame.union(frame), hot, [F.desc("n")], measures, distinct=True)) == bag(expected)
 
 
 def test_a_hot_group_is_numbered_in_many_tasks(spark, hot_keys, spread_out):
     group = spark.range(4000).withColumn("key", F.when(F.col("id") >= 0, "same"))
-    numbered = ordered.over_groups(group, find_hot_keys(group, "key"), ["id"], place=ordered.position())
+    numbered = ordered.over_groups(group, find_hot_keys(group, "key"), ["id"], {"place": ordered.position()})
     assert largest_share(numbered.where("place = id + 1")) < 0.25
     assert numbered.where("place = id + 1").count() == 4000
 

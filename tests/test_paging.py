@@ -51,6 +51,13 @@ def test_a_feed_that_grows_during_the_scan_is_read_to_its_end(spark, feed_of):
     assert scanned_ids(spark, feed_of(45, hidden_from_probes=25, connections=2)) == list(range(45))
 
 
+def test_a_feed_with_few_connections_is_read_in_passes(spark, feed_of, monkeypatch):
+    monkeypatch.setattr(paging, "_PAGES_PER_TASK", 2)
+    feed = feed_of(95, connections=2)
+    assert scanned_ids(spark, feed) == list(range(95))
+    assert [offset // 40 for offset in feed.requests()] == [0] * 4 + [1] * 4 + [2] * 3
+
+
 def test_a_page_may_fail_twice(spark, feed_of):
     feed = feed_of(30, failures={10: 2})
     assert scanned_ids(spark, feed) == list(range(30))

@@ -12,6 +12,7 @@ from bidlake.operators.versions import (
     TieBreak,
     keep_preferred,
     live_requests,
+    rank_versions,
 )
 from bidlake.plans.audit import quantity_by_month
 from tests.support import bag, filing, filings, plan, table
@@ -96,3 +97,8 @@ def test_choice_is_one_shuffle_with_a_limit_before_it(spark, data_dir, capsys):
     assert text.index("Exchange") < text.index("1, Partial")
     assert "PushedFilters: [In(form_version" in text
     assert "contact_" not in text and "Python" not in text
+
+
+@pytest.mark.parametrize("operator", [live_requests, rank_versions])
+def test_ordinary_applications_are_shuffled_once(spark, data_dir, capsys, operator):
+    assert plan(operator(load(spark, data_dir, "filings")), capsys).count("Exchange") == 1
