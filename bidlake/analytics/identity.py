@@ -97,7 +97,7 @@ def _shared_traits(observed: DataFrame) -> DataFrame:
 
 def _close_names(traits: DataFrame) -> DataFrame:
     """Pairs of numbers ``a`` and ``b`` whose different names and shared traits score a match."""
-    generic = rf"\b(?:{'|'.join(GENERIC_WORDS)}|[0-9]+)\b ?"
+    generic = rf"\b(?:{'|'.join(GENERIC_WORDS)})\b ?"
     own_words = F.coalesce(non_blank(F.trim(F.regexp_replace("name", generic, ""))), "name")
     # Numbers with the same name and trait are linked already, so the least stands for them all.
     items = (
@@ -109,8 +109,7 @@ def _close_names(traits: DataFrame) -> DataFrame:
             trigrams(F.concat(F.lit(" "), own_words, F.lit(" "))).alias("tokens"),
         )
     )
-    name_a, name_b = F.col("item_a.name"), F.col("item_b.name")
-    likeness = 1 - F.levenshtein(name_a, name_b) / F.greatest(F.length(name_a), F.length(name_b))
+    likeness = _likeness(F.col("item_a.name"), F.col("item_b.name"))
     shared = [F.max(F.when(F.col("block.kind") == kind, points).otherwise(0)) for kind, points in TRAIT_POINTS.items()]
     return (
         similar_pairs(items, _CANDIDATE_SIMILARITY)
@@ -120,5 +119,13 @@ def _close_names(traits: DataFrame) -> DataFrame:
     )
 
 
+def _likeness(first: Column, second: Column) -> Column:
+    """From 0 to 1 by edit distance, but 0 for names with different numbers such as District 2 and District 3."""
+    digits_a, digits_b = (F.regexp_replace(name, "[^0-9]", "") for name in (first, second))
+    numbered_apart = (digits_a != "") & (digits_b != "") & (digits_a != digits_b)
+    edited = F.levenshtein(first, second) / F.greatest(F.length(first), F.length(second))
+    return F.when(numbered_apart, 0).otherwise(1 - edited)
+
+
 def _link(*columns: str) -> Column:
     return F.to_json(F.struct(*columns)).alias("link")

@@ -22,6 +22,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`load`, for jobs that parse or compress every row.
+
+    A table too small to give each core a split is dealt out to all cores; any other is left as it is.
+    """
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def load_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 4096
 ) -> DataFrame:

@@ -27,7 +27,7 @@ def audit_export(spark: SparkSession, path: str, label: str = DEFAULT_YEAR) -> D
     One row is kept per application, so the three counters are equal; they keep the names under
     which the report is compared with the run summary.
     """
-    monthly = quantity_by_month(read_export(spark, path))
+    monthly = quantity_by_month(read_export(spark, path, AUDITED_FIELDS))
     applications = F.ifnull(F.sum("applications"), F.lit(0))
     return monthly.agg(
         F.lit(label).alias("ano"),

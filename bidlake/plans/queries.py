@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.dataset import as_deliveries, load
+from bidlake.dataset import as_deliveries, load, load_spread
 from bidlake.functions.dates import month_name
 from bidlake.operators.batches import stack, stack_labelled
 from bidlake.operators.monthly import in_calendar_order
@@ -33,7 +33,7 @@ def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed landed as gzip CSV, as it lies in bronze."""
     lake = Lake.in_scratch(spark)
-    bronze.land(lake, load(spark, data_dir, "filings"), ALL_YEARS, "csv")
+    bronze.land(lake, load_spread(spark, data_dir, "filings"), ALL_YEARS, "csv")
     landed = bronze.read_bronze(lake, [ALL_YEARS], "csv")
     has_documents = F.col(DOCUMENTS).isNotNull().alias("has_rfp_documents")
     return flatten_documents(landed.select(*landed.columns[:-1], has_documents, "published_at"))
@@ -114,7 +114,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_from_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summaries after rebuilding silver from raw JSON lines, without the feed."""
     lake = Lake.in_scratch(spark)
-    refresh.rebuild(lake, load(spark, data_dir, "landed_lines"))
+    refresh.rebuild(lake, load_spread(spark, data_dir, "landed_lines"))
     return refresh.monthly_summaries(lake).drop("month_name")
 
 

@@ -20,21 +20,25 @@ QUARANTINE = "quarantine/bad_export_records"
 _HEADER_OF = {field: header for header, field in EXPORT_HEADERS.items()}
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """An export file, or a folder of parts with one header, as text under the feed's column names.
+def read_export(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """These fields of an export file, or of a folder of parts, as text under the feed's names.
 
-    Spark cannot split a file whose cells hold line breaks, so that mode is only used if a first scan
-    finds one. For a very large file of that kind, use :func:`read_export_lines`.
+    Spark's CSV reader takes a file whose cells hold line breaks in a single task. So a first scan
+    looks for such cells, and if there are any the records are put together from the file's lines.
     """
-    multiline = not spark.read.text(path).where(_quotes(F.col("value")) % 2 == 1).isEmpty()
-    return read_text_csv(spark, path, multiline).withColumnsRenamed(EXPORT_HEADERS)
+    rows = read_text_csv(spark, path).withColumnsRenamed(EXPORT_HEADERS).select(*fields)
+    if spark.read.text(path).where(_quotes(F.col("value")) % 2 == 1).isEmpty():
+        return rows
+    records = parse_export_lines(read_export_lines(spark, path), fields, quoted_empty="")
+    return records.where("status = 'ok'").select(*fields)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed records of CSV files, as :func:`parse_export_lines` takes them.
 
     Files are split like plain text, however large. A line that follows an odd number of quotes in
-    its file lies inside a cell, and is joined to the line before it again.
+    its file lies inside a cell, and is joined to the line before it again. A quote that is never
+    closed therefore spoils the rest of its file, as it would for any CSV reader.
     """
     pieces = read_numbered_lines(spark, path).withColumn("quotes", _quotes(F.col("line")))
     hot = find_hot_keys(pieces, "file_name")
@@ -49,12 +53,13 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_export_lines(lines: DataFrame, fields: Sequence[str], quoted_empty: str | None = None) -> DataFrame:
     """Cut the records of many files into these fields, each file by its own header.
 
     ``lines`` has one CSV record per row, in ``line``, with its ``file_name`` and a ``line_id`` that
     is least for the header. The other rows get a ``status``: blank, header (a repeated one), bad (an
-    open quote or the wrong number of cells) or ok. Only ok rows have fields; an empty cell is null.
+    open quote or the wrong number of cells) or ok. Only ok rows have fields. An empty cell is null,
+    or ``quoted_empty`` if it is written as ``""``.
     """
     line, cells = F.col("line"), F.col("cells")
     # Every line has a header. The join is outer so that Spark, misled by how well lines compress,
@@ -75,7 +80,7 @@ def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         "file_name",
         "line",
         "status",
-        *(F.when(ok, cell_text(F.get(cells, F.col(f"at_{field}")))).alias(field) for field in fields),
+        *(F.when(ok, cell_text(F.get(cells, F.col(f"at_{f}")), quoted_empty)).alias(f) for f in fields),
     )
 
 
@@ -98,7 +103,7 @@ def _headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.regexp_replace("line", r"\A\uFEFF", "").alias("header"),
     )
     cells = raw_cells(F.col("header"))
-    names = F.when(is_whole(F.col("header"), cells), F.transform(cells, cell_text))
+    names = F.when(is_whole(F.col("header"), cells), F.transform(cells, lambda cell: cell_text(cell)))
     return first.withColumn("names", names).select(
         *first.columns,
         F.array_size("names").alias("width"),

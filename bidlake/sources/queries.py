@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlake.dataset import load
+from bidlake.dataset import load, load_spread
 from bidlake.schema import APPLICATION, REQUEST, YEAR, flatten_documents
 from bidlake.sources.exports import load_export_lines
 from bidlake.sources.feeds import TableFeed
@@ -49,12 +49,13 @@ def pull_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed JSON lines as a table of the known fields; unreadable lines are also quarantined."""
-    return flatten_documents(load_landed_lines(Lake.in_scratch(spark), load(spark, data_dir, "landed_lines")))
+    landed = load_spread(spark, data_dir, "landed_lines")
+    return flatten_documents(load_landed_lines(Lake.in_scratch(spark), landed))
 
 
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sent, and when."""
-    return field_census(load(spark, data_dir, "landed_lines"))
+    return field_census(load_spread(spark, data_dir, "landed_lines"))
 
 
 def export_scan(spark: SparkSession, data_dir: str) -> DataFrame:

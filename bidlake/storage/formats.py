@@ -49,9 +49,9 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | Non
     return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in schema if _is_nested(f)})
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """Read RFC 4180 files from elsewhere, with any line ends, as text columns named by the header."""
-    return _csv_reader(spark).csv(path, multiLine=multiline, enforceSchema=False)
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read RFC 4180 files from elsewhere as text columns named by the header, one row per line."""
+    return _csv_reader(spark).csv(path, enforceSchema=False)
 
 
 def write_json(

@@ -150,7 +150,7 @@ def test_json_parsing_accepts_exactly_what_a_strict_parser_does(spark, shape, ki
 def test_csv_cells(spark):
     def cells(record):
         raw = csv_text.raw_cells(record)
-        return F.when(csv_text.is_whole(record, raw), F.transform(raw, csv_text.cell_text))
+        return F.when(csv_text.is_whole(record, raw), F.transform(raw, lambda cell: csv_text.cell_text(cell)))
 
     long = 'x""' * 20_000
     expected = {

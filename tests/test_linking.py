@@ -104,12 +104,15 @@ def test_identities_need_both_a_close_name_and_a_shared_trait(spark):
         applicant("8", "Jasuwarn Academy", "55555", "100-555-0100", "office@jasuwarn.example"),
         applicant("9", "Plobowand Charter School", "55555", "(100) 555-0100", "Office@jasuwarn.example"),
         applicant("10", None, None),
+        # Numbered schools of one town.
+        applicant("11", "Weglavum Public School 12", "66666"),
+        applicant("12", "Weglavum Public School 13", "66666"),
         applicant(None, "Jasuwarn Academy", "55555"),
     ]
     resolved = {row["billed_entity_number"]: tuple(row)[1:] for row in resolve(filings(spark, rows)).collect()}
     assert {number: found[0] for number, found in resolved.items()} == {
         **dict.fromkeys("123", "1"),
-        **{number: number for number in ("4", "5", "6", "7", "10")},
+        **{number: number for number in ("4", "5", "6", "7", "10", "11", "12")},
         **dict.fromkeys("89", "8"),
     }
     assert resolved["1"] == ("1", "Greater Drïiplith Unified Schools", 3)
