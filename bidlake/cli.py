@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import bidlake
 from bidlake.catalog import all_queries
 from bidlake.errors import BidlakeError
 from bidlake.functions.json_text import row_json
@@ -103,7 +104,7 @@ def _list(_options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="bidlake", description=__doc__)
+    parser = argparse.ArgumentParser(prog="bidlake", description=bidlake.__doc__)
     commands = parser.add_subparsers(required=True)
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the output folder")

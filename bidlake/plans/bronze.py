@@ -11,7 +11,7 @@ from bidlake.functions.dates import is_year
 from bidlake.schema import FILINGS, YEAR
 from bidlake.sources.feeds import Feed
 from bidlake.sources.paging import Paging, scan_feed
-from bidlake.storage.formats import read_csv, read_json, write_csv, write_json, write_lines
+from bidlake.storage.formats import read_csv, read_json, write_csv, write_json, write_json_text
 from bidlake.storage.lake import ALL_YEARS, YEAR_FOLDER, Lake, partitions, year_files
 from bidlake.storage.scratch import workspace
 
@@ -31,7 +31,7 @@ def extract(lake: Lake, feed: Feed, funding_year: str | None, paging: Paging = P
         if records.isEmpty():
             raise EmptyExtractError(f"The feed has no records for {funding_year or 'any year'}.")
         with lake.replacing(name) as path:
-            write_lines(records, path)
+            write_json_text(records, path)
 
 
 def land(lake: Lake, rows: DataFrame, year: str, file_format: str = "json", compression: str = "gzip") -> None:

@@ -9,7 +9,7 @@ from bidlake.functions.json_text import row_json
 from bidlake.functions.numbers import product_of_counts, whole_number
 from bidlake.operators.monthly import TOTAL
 from bidlake.schema import APPLICATION, DOCUMENTS, YEAR
-from bidlake.storage.formats import write_lines
+from bidlake.storage.formats import write_json_text
 from bidlake.storage.lake import Lake
 
 JSON_EXPORT = "exports/filings.json"
@@ -66,7 +66,7 @@ def capacities(filings: DataFrame) -> DataFrame:
 def export_json(lake: Lake, filings: DataFrame) -> DataFrame:
     """Write each record as a line of JSON without null members, and return the written lines."""
     with lake.replacing(JSON_EXPORT) as path:
-        write_lines(filings.select(*JSON_MEMBERS).distinct().select(row_json(*JSON_MEMBERS)), path, "none")
+        write_json_text(filings.select(*JSON_MEMBERS).distinct().select(row_json(*JSON_MEMBERS)), path, "none")
     lines = lake.spark.read.text(lake.locate(JSON_EXPORT).path)
     row_id = F.get_json_object("value", "$.row_id").cast("bigint")
     return lines.select(row_id.alias("row_id"), F.col("value").alias("row_json"))

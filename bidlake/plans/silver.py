@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from bidlake.errors import TableNotFoundError
 from bidlake.operators.versions import FEED_PREFERENCE, Preference, keep_preferred
 from bidlake.plans.tables import ALL_TABLES, MAIN_TABLES, SilverTable
-from bidlake.schema import APPLICATION, YEAR
+from bidlake.schema import APPLICATION, BUSINESS_FIELDS, YEAR
 from bidlake.storage.formats import read_csv, write_csv
 from bidlake.storage.lake import YEAR_FOLDER, Lake, partitions, year_files
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import materialize
+from bidlake.storage.scratch import materialize, workspace
 
 
 class SilverRun:
@@ -100,9 +100,10 @@ def read_tables(lake: Lake, year: str, tables: Sequence[SilverTable] = MAIN_TABL
 
 
 def _publish(lake: Lake, kept: DataFrame, years: Sequence[str], tables: Sequence[SilverTable]) -> None:
-    with lake.staging() as staging:
+    with workspace(lake.spark) as scratch, lake.staging() as staging:
         # Choosing the rows once saves a shuffle per table, and all tables describe the same rows.
-        shared = materialize(kept, staging / "kept") if len(tables) > 1 else kept
+        needed = kept.select(YEAR_FOLDER, *BUSINESS_FIELDS)
+        shared = materialize(needed, scratch) if len(tables) > 1 else kept
         run = SilverRun(lake, staging, shared, years)
         run.write_all(tables)
         run.commit()

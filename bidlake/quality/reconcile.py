@@ -1,6 +1,6 @@
 """The feed against the independent export. Both are stacked and aggregated together, not joined."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlake.operators.batches import stack_labelled
@@ -21,28 +21,18 @@ def compare_applications(feed: DataFrame, export: DataFrame, funding_year: str)
         .agg(*(F.min(_on(side, FEED_PREFERENCE.priority)).alias(side) for side in _SIDES))
     )
     mixes = requests.groupBy(APPLICATION, *_SIDES).agg(F.count(REQUEST).alias("requests"))
-    applications = mixes.groupBy(APPLICATION).agg(
-        *(F.min(side).alias(f"{side}_best") for side in _SIDES),
-        F.collect_list(F.struct(*_SIDES, "requests")).alias("mixes"),
-    )
-
-    def requests_on(*sides: str) -> Column:
-        """Sums over an application's combinations of versions, of which there are at most eight."""
-
-        def add(total: Column, mix: Column) -> Column:
-            counted = mix["requests"]
-            for side in sides:
-                counted = F.when(mix[side] == F.col(f"{side}_best"), counted).otherwise(0)
-            return total + counted
-
-        return F.aggregate("mixes", F.lit(0).cast("bigint"), add)
-
+    # An application is down to at most eight rows here, one for each combination of versions.
+    best = {f"{side}_best": F.min(side).over(Window.partitionBy(APPLICATION)) for side in _SIDES}
+    on = {side: F.col(side) == F.col(f"{side}_best") for side in _SIDES}
     versions = F.lit(list(FEED_PREFERENCE.versions))
-    compared = applications.select(
-        APPLICATION,
-        *(F.get(versions, F.col(f"{side}_best") - 1).alias(f"{side}_version") for side in _SIDES),
-        *(F.when(F.col(f"{side}_best").isNotNull(), requests_on(side)).alias(f"{side}_requests") for side in _SIDES),
-        requests_on(*_SIDES).alias("shared_requests"),
+    compared = (
+        mixes.withColumns(best)
+        .groupBy(APPLICATION)
+        .agg(
+            *(F.get(versions, F.min(side) - 1).alias(f"{side}_version") for side in _SIDES),
+            *(F.sum(F.when(on[side], F.col("requests"))).alias(f"{side}_requests") for side in _SIDES),
+            F.sum(F.when(on["feed"] & on["export"], F.col("requests")).otherwise(0)).alias("shared_requests"),
+        )
     )
     status = (
         F.when(F.col("export_version").isNull(), "feed_only")

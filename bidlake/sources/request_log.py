@@ -14,7 +14,7 @@ from bidlake.operators.skew import HotKeys, find_hot_keys, lookup_join
 from bidlake.operators.versions import first_rows
 from bidlake.schema import FILINGS
 from bidlake.sources.paging import Paging
-from bidlake.storage.formats import read_json, write_lines
+from bidlake.storage.formats import read_json, write_json_text
 from bidlake.storage.lake import Lake
 from bidlake.storage.location import Location
 from bidlake.storage.scratch import materialize, new_folder, workspace
@@ -50,7 +50,7 @@ def replay_pulls(lake: Lake, log: DataFrame, attempts: int = Paging.attempts) ->
         record = F.col("record")
         has_fields = record.startswith('{"') & record.endswith("}") & ~record.contains("\n")
         members = F.when(has_fields, F.overlay(record, F.lit(","), 1)).otherwise("}")
-        write_lines(records.select(F.concat(F.lit('{"_origin":'), origin, members)), path)
+        write_json_text(records.select(F.concat(F.lit('{"_origin":'), origin, members)), path)
     landed = read_json(lake.spark, [lake.locate(REPLAYED).path], StructType([_ORIGIN, *FILINGS]))
     return landed.select("_origin.*", *FILINGS.names)
 

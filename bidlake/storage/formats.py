@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from bidlake.functions.json_text import TIMESTAMP_FORMAT
+from bidlake.storage.location import Location
 
 # Neither gzip nor CSV with line breaks can be split, so the size of a file is the size of a task.
 ROWS_PER_FILE = 500_000
@@ -62,9 +63,13 @@ def write_json(
     writer.options(**JSON_OPTIONS, compression=compression).json(path)
 
 
-def write_lines(lines: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a single text column as it is, one line per row, to a new folder."""
+def write_json_text(lines: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write a single column of JSON texts as they are, one per line, to a new folder."""
     lines.write.options(compression=compression, maxRecordsPerFile=ROWS_PER_FILE).text(path)
+    # Spark's text writer always names its parts .txt, and other tools pick their reader by name.
+    folder = Location(lines.sparkSession, path)
+    for name in folder.names():
+        (folder / name).move_to(folder / name.replace(".txt", ".json"))
 
 
 def read_json(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -26,7 +26,7 @@ BAD_TIMES = [None, "", "pending", "2023-02-30T00:00:00.000", "01/15/2024 10:20:3
 REVISIONS = [None, "", "2024-01-15", "2024-01-15T10:20:30.000", "2024-02-01", "2024-02-01", "2024-02-01"]
 # The last two sort one way by code point and the other way by UTF-16 unit.
 REQUESTS = [None, "", "1", "10", "2", "r", "R", "\uffee", "𝒓"]
-TYPES = [None, "Cabling", "Cabling", "CABLING", "Routers", "Routers", "Switches", "Switches", "Switches "]
+TYPES = [None, "", "Cabling", "Cabling", "CABLING", "Routers", "Routers", "Switches", "Switches", "Switches "]
 NAMES = [None, "", "ab", "Zorvath County Schools", " ZORVATH COUNTY SCHOOLS ", "Zorvath County School", "Öl Library"]
 LINKS = [None, "", "see attachment", "https://Docs.Example/a.b/RFP.PDF?x=y.z#k", "http://files.example", "https:///x."]
 LINKS += ["https://files.example/a.tar.gz", "HTTPS://files.example/a.pdf", "https://files.example/v1.2/rfp"]

@@ -63,7 +63,7 @@ def test_refresh_lands_publishes_and_reports(lake, feed):
         "unknown_month": 5.0,
     }
     root = Path(lake.root.path)
-    parts = (root / "bronze/2024/files/raw.json").glob("part-*.gz")
+    parts = (root / "bronze/2024/files/raw.json").glob("part-*.json.gz")
     landed = [json.loads(line) for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
     assert landed == RECORDS[:4]
     assert (lake.root / "silver/2024/files").names() == YEAR_FOLDERS
