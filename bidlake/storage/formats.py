@@ -19,7 +19,13 @@ ROWS_PER_FILE = 500_000
 
 JSON_OPTIONS = {"timestampNTZFormat": TIMESTAMP_FORMAT, "maxRecordsPerFile": ROWS_PER_FILE}
 
-_CSV_DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": TIMESTAMP_FORMAT}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from cells with a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+}
 
 
 def write_csv(

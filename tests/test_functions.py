@@ -1,4 +1,5 @@
 import json
+import random
 import re
 from datetime import date
 
@@ -136,6 +137,10 @@ def test_json_parsing_accepts_exactly_what_a_strict_parser_does(spark, shape, ki
     texts += ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},"value":{"a":2}', '{"a":1}{"a":2}', "[1]]", "[1],[2]"]
     texts += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "[1,]", '{"a":"x\ty"}']
     texts += ['{"a":"x\\q,"b":"y"}', '{"a":1', "[1"]
+    draw = random.Random(1)
+    for sound in ['{"a":"x\\n\\"y","b":[1,2.5e3,{"c":null}], "d" : true}', '[{"a":-12},"\\u00e9",[]]'] * 1500:
+        at = draw.randrange(len(sound))
+        texts.append(sound[:at] + draw.choice(["", *'{}[]",:\\ 0-.e\n\0']) + sound[at + draw.randrange(2) :])
 
     def strict(value):
         try:

@@ -1,6 +1,10 @@
+import csv
 import gzip
+import io
+import random
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -17,10 +21,17 @@ from tests.support import bag, filing, filings, fingerprint, table
 HARD_TEXTS = [*TEXTS, '"', '""', ' "a" ', 'a\\"', "\r", "\r\n", "\0", "\ufeffx", "\u2028", "x" * 50_000]
 
 
-def test_csv_gives_back_every_text(spark, tmp_path):
-    rows = table(spark, "a string, n int, b string", [(text, n, text) for n, text in enumerate(HARD_TEXTS)])
+def test_csv_gives_back_every_text_to_spark_and_to_other_readers(spark, tmp_path):
+    draw = random.Random(1)
+    letters = [*'"",\n\r\\ aN\t#\0\x1a\x85é📚', "\ufeff", "\uffff"]
+    texts = HARD_TEXTS + ["".join(draw.choices(letters, k=draw.choice([1, 2, 3, 5, 900]))) for _ in range(5000)]
+    values = [(text, n, other) for n, (text, other) in enumerate(zip(texts, reversed(texts)))]
+    rows = table(spark, "a string, n int, b string", values)
     write_csv(rows, str(tmp_path / "t"))
-    assert bag(read_csv(spark, [str(tmp_path / "t")], rows.schema)) == bag(rows)
+    assert bag(read_csv(spark, [str(tmp_path / "t")], rows.schema)) == bag(values)
+    parts = [part.read_bytes().decode() for part in (tmp_path / "t").glob("part-*")]
+    cells = [row for part in parts for row in list(csv.reader(io.StringIO(part, newline="")))[1:]]
+    assert bag(cells) == bag((a or "", str(n), b or "") for a, n, b in values)
 
 
 @pytest.mark.parametrize(
@@ -107,6 +118,12 @@ def test_scratch_follows_the_session_and_a_workspace_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_a_cluster_must_name_its_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 def test_an_unfinished_entry_is_not_in_the_journal(spark, folder):
     journal = Journal(folder)
     journal.append("-1", spark.range(2))
