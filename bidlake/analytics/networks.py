@@ -47,7 +47,7 @@ def applicants_sharing_contacts(filings: DataFrame) -> DataFrame:
 
 def near_equal_names(filings: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of applicants in one state whose latest names share this part of their trigrams."""
-    named = filings.dropna(subset=[APPLICANT, "billed_entity_name", STATE])
+    named = filings.where(f"{APPLICANT} IS NOT NULL AND billed_entity_name IS NOT NULL AND {STATE} IS NOT NULL")
     latest = first_rows(named, [APPLICANT], [F.desc("published_at"), F.desc("row_id")])
     names = latest.select(
         F.col(APPLICANT).alias("item"),

@@ -3,18 +3,19 @@
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The session setting for how many rows make a key hot.
 HOT_KEY_ROWS = "spark.bidlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
-_SAMPLED_PER_HOT_KEY = 100
+# The sample is just dense enough to meet a hot key this often.
+_SAMPLED_PER_HOT_KEY = 40
 _SALT = "_salt"
 
 
@@ -35,7 +36,7 @@ class HotKeys:
         """The same hot values, in columns with other names."""
         return HotKeys(columns, self.hashes)
 
-    @property
+    @cached_property
     def matches(self) -> Column:
         """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.columns).isin(*self.hashes)

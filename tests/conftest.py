@@ -7,7 +7,7 @@ from bidlake.operators.skew import HOT_KEY_ROWS
 from bidlake.storage.lake import Lake
 from bidlake.storage.location import Location
 from tests.awkward_tables import write_awkward_tables
-from tests.support import setting
+from tests.support import SMALL_HOT_KEY, setting
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +48,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Makes any key with twenty rows hot, so that small tables take the paths meant for huge ones."""
-    with setting(spark, HOT_KEY_ROWS, "20"):
+    """Lets small tables take the paths that are meant for huge ones."""
+    with setting(spark, HOT_KEY_ROWS, SMALL_HOT_KEY):
         yield
 
 

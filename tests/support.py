@@ -2,7 +2,7 @@
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -16,9 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bidlake.dataset import SCHEMAS
+from bidlake.equivalents import equivalent_sql
 from bidlake.schema import FILINGS
 
 START = datetime(2024, 1, 1)
+# A number of rows from which a key is hot that small tables reach.
+SMALL_HOT_KEY = "20"
 
 
 def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
@@ -63,6 +66,18 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_sql(query: Callable, data_dir: str) -> pa.Table:
+    """What DuckDB computes from a query's SQL equivalent."""
+    return database(data_dir).sql(equivalent_sql(query)).to_arrow_table()
+
+
+def assert_equals_sql(found: pa.Table, query: Callable, data_dir: str) -> None:
+    expected = by_sql(query, data_dir)
+    assert expected.num_rows > 0
+    assert found.column_names == expected.column_names
+    assert bag(found) == bag(expected)
+
+
 def plan(rows: DataFrame, capsys) -> str:
     rows.explain()
     return capsys.readouterr().out

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -54,3 +56,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split(":")[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(all_queries())

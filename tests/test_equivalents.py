@@ -1,27 +1,42 @@
-"""Every query that has an SQL equivalent returns exactly what DuckDB computes from it."""
+"""Every query that has an SQL equivalent returns exactly what DuckDB computes from it.
+
+Each runs on the sample tables, and on the awkward tables with nearly every frequent key taken as hot.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from bidlake.catalog import all_queries
 from bidlake.equivalents import equivalent_sql
-from tests.support import bag, database
+from bidlake.operators.skew import HOT_KEY_ROWS
+from tests.support import SMALL_HOT_KEY, assert_equals_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
-def assert_equivalent(spark, query, data_dir):
-    found = query(spark, data_dir).toArrow()
-    expected = database(data_dir).sql(equivalent_sql(query)).to_arrow_table()
-    assert expected.num_rows > 0
-    assert found.column_names == expected.column_names
-    assert bag(found) == bag(expected)
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir):
+    return {"sample": data_dir, "awkward": awkward_dir}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_equivalent(spark, QUERIES[name], data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The pending result of each selected case. They run side by side, as each uses few cores."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(HOT_KEY_ROWS, SMALL_HOT_KEY)
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, hot_keys, name):
-    assert_equivalent(spark, QUERIES[name], awkward_dir)
+def test_query_equals_its_sql(results, folders, tables, name):
+    assert_equals_sql(results[tables, name].result(), QUERIES[name], folders[tables])

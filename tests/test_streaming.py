@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlake.dataset import load, load_stream
-from bidlake.equivalents import equivalent_sql
 from bidlake.operators.versions import DELIVERY_PREFERENCE, keep_preferred
 from bidlake.streaming import queries
 from bidlake.streaming.monitors import DailyArrivals, FeedHealth, FilingSessions
 from bidlake.streaming.tables import BronzeLanding, MonthlySummaries, PreferredVersions, UpdateTriage
-from tests.support import bag, database
+from tests.support import bag, by_sql
 
 
 def run_in_pieces(spark, new_job, source_dir, name, tmp_path):
@@ -35,10 +34,6 @@ def run_in_pieces(spark, new_job, source_dir, name, tmp_path):
     return deliver(2)[1]
 
 
-def expected_by(query, data_dir):
-    return bag(database(data_dir).sql(equivalent_sql(query)).to_arrow_table())
-
-
 @pytest.mark.parametrize(
     "job, name, query",
     [
@@ -50,7 +45,7 @@ def expected_by(query, data_dir):
 )
 def test_aggregates(spark, awkward_dir, folder, tmp_path, job, name, query):
     found = run_in_pieces(spark, lambda: job(folder), awkward_dir, name, tmp_path)
-    assert bag(found) == expected_by(query, awkward_dir)
+    assert bag(found) == bag(by_sql(query, awkward_dir))
 
 
 def test_bronze_holds_every_record_once_with_all_its_values(spark, awkward_dir, folder, tmp_path):
@@ -67,7 +62,7 @@ def test_preferred_versions(spark, awkward_dir, folder, tmp_path):
 def test_triage(spark, awkward_dir, folder, tmp_path, hot_keys):
     published = keep_preferred(load(spark, awkward_dir, "filings"))
     found = run_in_pieces(spark, lambda: UpdateTriage(folder, published), awkward_dir, "filing_updates", tmp_path)
-    assert bag(found) == expected_by(queries.stream_update_triage, awkward_dir)
+    assert bag(found) == bag(by_sql(queries.stream_update_triage, awkward_dir))
     assert found.select(F.count_distinct("verdict")).first()[0] == 5
 
 
