@@ -17,7 +17,7 @@ from bidlake.schema import DEFAULT_YEAR, FILINGS
 from bidlake.sources.exports import read_export_lines
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
-from bidlake.storage.lake import Lake
+from bidlake.storage.lake import ALL_YEARS, Lake
 
 TOKEN_VARIABLE = "BIDLAKE_FEED_TOKEN"
 
@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the output folder")
     year = argparse.ArgumentParser(add_help=False)
-    year.add_argument("--year", default=DEFAULT_YEAR, help="the funding year (default: %(default)s)")
+    year.add_argument("--year", default=DEFAULT_YEAR, help=f"a funding year or {ALL_YEARS} (default: %(default)s)")
     feed = argparse.ArgumentParser(add_help=False)
     source = feed.add_mutually_exclusive_group(required=True)
     source.add_argument(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The month labels of the summary, which are also the column names of the wide reports.
 MONTH_NAMES = (
     "january",
     "february",

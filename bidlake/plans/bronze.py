@@ -19,17 +19,18 @@ _WRITERS = {"csv": write_csv, "json": write_json}
 _READERS = {"csv": read_csv, "json": read_json}
 
 
-def extract(lake: Lake, feed: Feed, funding_year: str | None, paging: Paging = Paging()) -> None:
-    """Pull one funding year, or with None the whole feed, and land it as gzip JSON.
+def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()) -> None:
+    """Pull one funding year, or with ``ALL_YEARS`` the whole feed, and land it as gzip JSON.
 
     Records are landed as the text that was fetched, so fields unknown to the schema are kept. If a
     page fails or there are no records, this raises and the year's earlier files stay.
     """
-    name = _raw(funding_year or ALL_YEARS, "json")
+    name = _raw(funding_year, "json")
+    year_filter = None if funding_year == ALL_YEARS else funding_year
     with workspace(lake.spark) as folder:
-        records = scan_feed(lake.spark, feed, funding_year, paging, folder).select("record")
+        records = scan_feed(lake.spark, feed, year_filter, paging, folder).select("record")
         if records.isEmpty():
-            raise EmptyExtractError(f"The feed has no records for {funding_year or 'any year'}.")
+            raise EmptyExtractError(f"The feed has no records for funding year {funding_year!r}.")
         with lake.replacing(name) as path:
             write_json_text(records, path)
 

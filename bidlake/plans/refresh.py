@@ -14,20 +14,19 @@ from bidlake.schema import YEAR
 from bidlake.sources.feeds import Feed
 from bidlake.sources.json_lines import load_landed_lines
 from bidlake.sources.paging import Paging
-from bidlake.storage.lake import ALL_YEARS, Lake
+from bidlake.storage.lake import Lake
 
 _LINE_PREFERENCE = LATEST_REVISION.then(TieBreak("line_id"))
 
 
-def refresh(lake: Lake, feed: Feed, funding_year: str | None, paging: Paging = Paging()) -> DataFrame:
+def refresh(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()) -> DataFrame:
     """The main job: pull a funding year, land it, publish its silver tables and report on them.
 
     Only that year's folders are replaced, and none of them if the pull fails or brings no records.
     """
-    year = funding_year or ALL_YEARS
     extract(lake, feed, funding_year, paging)
-    normalize(lake, year)
-    return summarize_year(lake, year)
+    normalize(lake, funding_year)
+    return summarize_year(lake, funding_year)
 
 
 def normalize(lake: Lake, year: str) -> None:

@@ -61,6 +61,7 @@ def _subject_table(name: str, fields: Sequence[str]) -> SilverTable:
     return SilverTable(name, (UNIQUE_ID, *fields), derive)
 
 
+# The published tables, each with its columns in the order in which consumers expect them.
 RFP = SilverTable(
     "rfp_table",
     (

@@ -10,7 +10,7 @@ from bidlake.sources import paging
 from bidlake.sources.feeds import RestFeed, TableFeed
 from bidlake.sources.paging import Paging, fetch_page, scan_feed
 from tests.fake_feed import QUICK, FakeFeed
-from tests.support import filing, filings
+from tests.support import bag, filing, filings
 
 
 @pytest.fixture
@@ -128,3 +128,20 @@ def test_rest_answers_that_are_not_records_are_tried_again(monkeypatch):
     monkeypatch.setattr(paging.time, "sleep", lambda seconds: None)
     assert fetch_page(RestFeed("data.example", "abcd-1234")) == ['{"a":"two\\nlines","unknown":[1]}']
     assert timeouts == [100, 100, 100]
+
+
+def test_executors_fetch_and_decode_rest_pages(spark, tmp_path):
+    records = [{"row_id": n, "name": "é📚"} for n in range(25)]
+
+    class RecordedFeed(RestFeed):
+        """Answers from files, through the same client code as for a server."""
+
+        def request(self, funding_year, offset, limit):
+            answer = tmp_path / f"{offset}-{limit}.json"
+            answer.write_bytes(json.dumps(records[offset : offset + limit], ensure_ascii=False).encode())
+            return urllib.request.Request(answer.as_uri())
+
+    scanned = scan_feed(spark, RecordedFeed("data.example", "abcd-1234"), None, QUICK).collect()
+    assert bag((row["page"], json.loads(row["record"])) for row in scanned) == bag(
+        (record["row_id"] // 10 + 1, record) for record in records
+    )

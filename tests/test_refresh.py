@@ -16,7 +16,7 @@ from bidlake.errors import (
     UnreadableTableError,
 )
 from bidlake.plans import bronze, linked, refresh, reports, silver, tables
-from bidlake.storage.lake import Lake
+from bidlake.storage.lake import ALL_YEARS, Lake
 from tests.fake_feed import QUICK, FakeFeed
 from tests.support import bag, filing, filings, fingerprint
 
@@ -75,6 +75,11 @@ def test_refresh_lands_publishes_and_reports(lake, feed):
     assert (lake.root / "staging").names() == []
 
 
+def test_the_whole_feed_can_be_refreshed_as_one(lake, feed):
+    assert refresh.refresh(lake, feed, ALL_YEARS, QUICK).first()[:3] == ("all", 4, 4)
+    assert feed.years_asked() == {None}
+
+
 def test_a_rerun_gives_the_same_tables_and_leaves_other_years_alone(lake, feed):
     refresh.refresh(lake, feed, "2023", QUICK)
     refresh.refresh(lake, feed, "2024", QUICK)
