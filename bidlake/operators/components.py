@@ -1,10 +1,12 @@
 """Connected components, for grouping records that are linked over any number of steps.
 
-The edges are rewritten until every node points straight at the least node of its component, by the
-alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). That takes a logarithmic number of passes even on long chains, and needs only
-minima and joins, so a hub's neighbours are never gathered in one task. Between passes each task
-also collapses what it can see, which saves most of the passes.
+Every edge points from a ``node`` to a lesser ``root``. The edges are rewritten by the large-star and
+small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which take a
+logarithmic number of passes even on long chains. They need only minima and joins, so a hub's
+neighbours are never gathered in one task.
+
+Two things keep the passes few and ever smaller. Each task first collapses the edges that it can see.
+And nodes that merely hang on one root are set aside, to follow that root once its own is known.
 """
 
 from collections.abc import Iterator
@@ -28,16 +30,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
     pairs = pairs.where("node != root")
     with workspace(edges.sparkSession) as folder:
-        passes = 0
+        set_aside = []
         while True:
+            level = folder / f"pass-{len(set_aside)}"
             # What a task collapses depends on the order of its rows, so it goes straight to a table.
-            collapsed = pairs.distinct().mapInArrow(_collapse, pairs.schema)
-            pairs = materialize(collapsed, folder / f"pass-{passes}")
-            if _is_settled(pairs):
-                return materialize(pairs.distinct())
-            large = materialize(_large_star(pairs), folder / f"large-star-{passes}")
-            pairs = _small_star(large)
-            passes += 1
+            collapsed = materialize(pairs.distinct().mapInArrow(_collapse, pairs.schema), level / "collapsed")
+            marked = materialize(_mark_leaves(collapsed), level / "marked")
+            set_aside.append(marked.where("leaf").drop("leaf"))
+            core = marked.where("NOT leaf").drop("leaf")
+            if core.isEmpty():
+                break
+            pairs = _small_star(materialize(_large_star(core), level / "large-star"))
+        roots = set_aside.pop()
+        while set_aside:
+            known = materialize(roots, folder / f"roots-{len(set_aside)}")
+            roots = known.union(_follow(set_aside.pop(), known))
+        return materialize(roots)
 
 
 def linked_groups(links: DataFrame, member: str, link: str) -> DataFrame:
@@ -52,11 +60,27 @@ def linked_groups(links: DataFrame, member: str, link: str) -> DataFrame:
     return members.join(roots, member, "left").select(member, F.coalesce("root", member).alias("group"))
 
 
+def _mark_leaves(pairs: DataFrame) -> DataFrame:
+    """The distinct edges, with whether the node is a ``leaf``: it has one root and is nobody's root."""
+    # An edge from each root to itself makes it look like a node with a second root.
+    loops = pairs.select(F.col("root").alias("node"), "root").distinct()
+    return with_key_aggregates(
+        pairs.union(loops),
+        find_hot_keys(pairs, "node"),
+        {"least": F.min("root"), "greatest": F.max("root")},
+        lambda rows: rows.where("node != root").select("node", "root", F.expr("least = greatest AS leaf")).distinct(),
+    )
+
+
+def _follow(pairs: DataFrame, onward: DataFrame) -> DataFrame:
+    """Point each node at its root's root in ``onward``, where there is one."""
+    moved = lookup_join(pairs, onward.toDF("root", "next"), find_hot_keys(pairs, "root"), "left")
+    return moved.select("node", F.coalesce("next", "root").alias("root"))
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node in its neighbourhood."""
-    least = pairs.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    moved = lookup_join(pairs, least, find_hot_keys(pairs, "root"), "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return _follow(pairs, pairs.groupBy("node").agg(F.min("root"))).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
@@ -66,12 +90,6 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
 
-def _is_settled(pairs: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    roles = pairs.unionAll(pairs.select(F.col("root").alias("node"), F.col("root")))
-    return roles.groupBy("node").agg((F.min("root") != F.max("root")).alias("torn")).where("torn").isEmpty()
-
-
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
