@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bidlake.errors import NoTrainingDataError
 from bidlake.functions.capacity import megabits
 from bidlake.functions.numbers import whole_number
-from bidlake.functions.text import non_blank
+from bidlake.functions.text import ascii_lower, non_blank
 from bidlake.operators.skew import hot_keys_by_count, lookup_join
 from bidlake.schema import YEAR
 from bidlake.storage.scratch import materialize
@@ -53,8 +53,9 @@ def predict_types(filings: DataFrame, held_out_year: str) -> DataFrame:
 def estimate_quantities(filings: DataFrame, held_out_year: str) -> DataFrame:
     """An ``estimated_quantity`` for each row of the held-out year or without a usable quantity.
 
-    Quantities span orders of magnitude, so their logarithm is regressed on the service type and on
-    the logarithms of the entities and the capacity, over the usable rows of all other years.
+    Quantities span orders of magnitude, so their logarithm is regressed on the logarithms of the
+    entities and the capacity, over the usable rows of all other years. Each service type has its own
+    slopes, so the mixed rows without a type cannot bend those of the others.
     """
     sizes = {
         "entities": _magnitude("entities", 4),
@@ -62,25 +63,26 @@ def estimate_quantities(filings: DataFrame, held_out_year: str) -> DataFrame:
     }
     # Without a type, the category and whether there is a capacity still narrow it down.
     untyped = _joint(F.col("service_category"), sizes["capacity"].isNull())
-    features = {
-        "kind": F.coalesce(non_blank(F.trim("service_type")), untyped),
-        **{f"{name}_size": F.ifnull(size, F.lit(0)) for name, size in sizes.items()},
-        **{f"{name}_missing": size.isNull() for name, size in sizes.items()},
-    }
+    amounts = {f"{name}_size": F.ifnull(size, F.lit(0)) for name, size in sizes.items()}
+    amounts |= {f"{name}_missing": size.isNull().cast("int") for name, size in sizes.items()}
+    features = {"kind": F.coalesce(ascii_lower(non_blank(F.trim("service_type"))), untyped), **amounts}
     known = F.when(F.col("quantity") >= 1, F.col("quantity"))
     requests = _requests(filings, held_out_year).withColumns({"known_quantity": known, **features})
     learned = F.col("known_quantity").isNotNull() & ~F.col("held_out")
     # Whole ten-thousandths add up the same in any order, which doubles would not.
     log_quantity = F.sum((F.log("known_quantity") * 1e4).cast("bigint")) / F.count("*") / 1e4
     cells = _cells(requests, learned, list(features), log_quantity.alias("label"))
-    formula = f"label ~ {' + '.join(features)}"
+    formula = "label ~ kind + " + " + ".join(f"kind:{amount}" for amount in amounts)
     model = Pipeline(
         stages=[
             RFormula(formula=formula, handleInvalid="keep", stringIndexerOrderType="alphabetAsc"),
             LinearRegression(weightCol="count", regParam=1e-3),
         ]
     ).fit(cells.where("learned"))
-    estimate = F.greatest(F.round(F.exp("prediction"), 2), F.lit(1.0)).alias("estimated_quantity")
+    # A slope learned from few rows can lead far away, so no estimate exceeds what was ever seen.
+    (highest,) = cells.where("learned").agg(F.max("label")).first()
+    bounded = F.greatest(F.least(F.round("prediction", 4), F.lit(highest)), F.lit(0.0))
+    estimate = F.round(F.exp(bounded), 2).alias("estimated_quantity")
     estimated = _scored(requests.where(~learned), cells, model, list(features), estimate)
     return estimated.select("row_id", "known_quantity", "estimated_quantity")
 

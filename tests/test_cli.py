@@ -29,6 +29,13 @@ def test_refresh_then_report_preview_and_rebuild(run, data_dir, tmp_path):
     assert sum(month["applications"] for month in months) == report["rfps_analyzed"]
 
 
+def test_backfill_then_normalize_one_year_again(run, awkward_dir, tmp_path):
+    months = run("backfill", f"{awkward_dir}/filings.parquet", "--lake", tmp_path)
+    assert run("normalize", "--lake", tmp_path, "--year", "2023") == []
+    (report,) = run("summary", "--lake", tmp_path, "--year", "2023")
+    assert report["rfps_analyzed"] == sum(month["applications"] for month in months if month["funding_year"] == "2023")
+
+
 def test_audit_of_one_export_and_file_by_file(run, tmp_path):
     (tmp_path / "export.csv").write_text(
         "Quantity,Application Number,Form Version,Certified Date/Time\n2.5,A,Original,2024-01-15 10:20:30\n"

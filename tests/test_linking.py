@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlake.analytics.identity import resolve
+from bidlake.analytics.queries import resolve_applicants
+from bidlake.dataset import load
 from bidlake.operators.components import connected_components, linked_groups
 from bidlake.operators.similarity import similar_pairs
 from tests.support import bag, filing, filings, setting, table
@@ -119,8 +121,17 @@ def test_identities_need_both_a_close_name_and_a_shared_trait(spark):
     assert resolved["10"] == ("10", None, 1)
 
 
+def test_every_number_of_the_awkward_tables_gets_one_consistent_identity(spark, awkward_dir, hot_keys):
+    resolved = resolve_applicants(spark, awkward_dir).toPandas()
+    numbers = load(spark, awkward_dir, "filings").select("billed_entity_number").dropna().distinct()
+    assert sorted(resolved.billed_entity_number) == sorted(number for (number,) in numbers.collect())
+    for identity, members in resolved.groupby("applicant_id"):
+        assert identity == members.billed_entity_number.min()
+        assert (members.numbers == len(members)).all() and members.applicant_name.nunique(dropna=False) == 1
+
+
 def test_identities_recover_planted_second_numbers(spark, data_dir):
-    feed = spark.read.parquet(f"{data_dir}/filings.parquet").where("billed_entity_number IS NOT NULL")
+    feed = load(spark, data_dir, "filings").where("billed_entity_number IS NOT NULL")
     # Made up for the test: every applicant files once more, under a new number, phone and misspelled name.
     second = feed.withColumns(
         {

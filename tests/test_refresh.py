@@ -16,6 +16,7 @@ from bidlake.errors import (
     UnreadableTableError,
 )
 from bidlake.plans import bronze, linked, refresh, reports, silver, tables
+from bidlake.plans.queries import table_inventory
 from bidlake.storage.lake import ALL_YEARS, Lake
 from tests.fake_feed import QUICK, FakeFeed
 from tests.support import bag, filing, filings, fingerprint
@@ -152,6 +153,12 @@ def test_inventory_equals_the_files_on_disk_and_shows_mixed_writes(spark, lake):
     assert bag(reports.inventory(lake)) == bag(expected)
 
 
+def test_inventory_lists_every_table_of_every_year(spark, awkward_dir):
+    found = table_inventory(spark, awkward_dir).select("funding_year", "table_name", "writes")
+    years = ("0021", "2023", "2024", "2025")
+    assert bag(found) == bag((year, table.name, 1) for year in years for table in tables.ALL_TABLES)
+
+
 def test_backfill_of_nothing_publishes_nothing(spark, lake):
     assert refresh.backfill(lake, filings(spark, [filing("A", funding_year="FY2023")])) == []
     assert refresh.monthly_summaries(lake).isEmpty() and reports.inventory(lake).isEmpty()
