@@ -70,7 +70,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
     return (
-        lookup_join(larger, smaller, find_hot_keys(larger, "signature"))
+        lookup_join(larger, smaller, find_hot_keys(larger, "signature", paired=True))
         .where(in_order & (size_a >= _at_least(size_b, threshold)))
         .select("set_a", "set_b")
         .distinct()
@@ -108,7 +108,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 def _item_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of sets to the pairs of items that have them."""
-    hot = find_hot_keys(members, "set_id")
+    hot = find_hot_keys(members, "set_id", paired=True)
     first = members.select("block", F.col("set_id").alias("set_a"), F.col("item").alias("first"))
     second = members.select(F.col("set_id").alias("set_b"), F.col("item").alias("second"))
     pairs = lookup_join(second, lookup_join(first, matches, hot.on("set_a")), hot.on("set_b"))

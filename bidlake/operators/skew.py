@@ -8,9 +8,10 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The session setting for how many rows make a key hot.
+# A key is hot if it has this many rows and would fill half of an average shuffle partition.
+FEWEST_HOT_ROWS = 20_000
+# The session setting that replaces this rule by a fixed number of rows.
 HOT_KEY_ROWS = "spark.bidlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
 
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -42,23 +43,32 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Estimate from a sample which values of these columns are hot. Runs one light job."""
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / _threshold(rows))
+def find_hot_keys(rows: DataFrame, *columns: str, paired: bool = False) -> HotKeys:
+    """Estimate from a sample which values of these columns are hot. Runs one light job.
+
+    If a key's rows are to be ``paired`` with each other, its work does not depend on the size of the
+    table, and neither does whether it is hot.
+    """
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / (_fixed_size(rows) or FEWEST_HOT_ROWS))
     sampled = rows.select(*columns).sample(fraction, seed=0)
-    return hot_keys_by_count(sampled.withColumn("count", F.lit(1 / fraction)), *columns)
+    return hot_keys_by_count(sampled.withColumn("count", F.lit(1 / fraction)), *columns, paired=paired)
 
 
-def hot_keys_by_count(counted: DataFrame, *columns: str) -> HotKeys:
-    """The hot values of these columns, where each row stands for ``count`` rows."""
-    heaviest = (
-        counted.groupBy(F.xxhash64(*columns).alias("hash"))
+def hot_keys_by_count(counted: DataFrame, *columns: str, paired: bool = False) -> HotKeys:
+    """Like :func:`find_hot_keys`, for rows that each stand for ``count`` rows."""
+    fixed = _fixed_size(counted)
+    heaviest = dict(
+        counted.select(F.xxhash64(*columns).alias("hash"), "count")
+        .rollup("hash")
         .agg(F.sum("count").alias("rows"))
-        .where(F.col("rows") >= _threshold(counted))
+        .where(F.col("rows") >= (fixed or FEWEST_HOT_ROWS))
         .orderBy(F.desc("rows"))
-        .limit(_MOST_HOT_KEYS)
+        .limit(_MOST_HOT_KEYS + 1)
+        .collect()
     )
-    return HotKeys(columns, tuple(row["hash"] for row in heaviest.collect()))
+    total = heaviest.pop(None, 0)
+    least = 0 if fixed or paired else total / shuffle_partitions(counted) / 2
+    return HotKeys(columns, tuple(key for key, rows in heaviest.items() if rows >= least))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -110,5 +120,6 @@ def with_key_aggregates(
     return then(ordinary).unionByName(then(join_on(heavy, F.broadcast(figures), hot.columns)))
 
 
-def _threshold(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+def _fixed_size(rows: DataFrame) -> int:
+    """The number of rows from which the session wants a key to be hot, or 0 if it names none."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "0"))

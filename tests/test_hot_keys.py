@@ -52,6 +52,12 @@ def test_small_tables_have_no_hot_keys(frame):
     assert not find_hot_keys(frame, "key")
 
 
+def test_in_a_large_table_a_key_is_hot_only_by_its_share(spark, spread_out):
+    keys = spark.range(3_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
+    assert bag(keys.where(find_hot_keys(keys, "key").matches).distinct()) == bag([(-1,)])
+    assert bag(keys.where(find_hot_keys(keys, "key", paired=True).matches).distinct()) == bag([(-1,), (-2,)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, frame, hot_keys, spread_out, how):
     lookup = table(spark, "key string, label string", [("hot", "a"), ("hot", "b"), (None, "c"), ("k1", "d")])
