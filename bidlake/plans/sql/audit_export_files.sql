@@ -12,7 +12,9 @@ WITH fields AS (
 )
 SELECT
     file_name,
-    month(try_cast(regexp_extract(certified, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE))::INT AS month,
+    CASE WHEN certified >= '0001'
+        THEN month(try_cast(regexp_extract(certified, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE))::INT
+    END AS month,
     count(*) AS applications,
     -- The nudge makes an exact half, which a double may hold as just below, round away from zero.
     round(sum(valid_quantity)::DOUBLE / count(valid_quantity) + 1e-9 * sign(sum(valid_quantity)), 2) AS avg_quantity

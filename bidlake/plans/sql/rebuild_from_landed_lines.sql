@@ -14,7 +14,7 @@ WITH lines AS (
     FROM landed
 )
 SELECT
-    funding_year, month(try_cast(certified AS DATE))::INT AS month,
+    funding_year, month(try_cast(CASE WHEN certified >= '0001' THEN certified END AS DATE))::INT AS month,
     count(*) AS applications, round(avg(factors[1] * factors[2])) AS avg_services_requested
 FROM (
     SELECT DISTINCT ON (funding_year, application_number) *

@@ -7,7 +7,7 @@ WITH classified AS (
             WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL THEN 'bigint'
             WHEN regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 'double'
             WHEN regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?')
-                AND try_cast(cell AS TIMESTAMP) IS NOT NULL AND cell[12:13] <> '24' THEN 'timestamp'
+                AND try_cast(cell AS TIMESTAMP) IS NOT NULL AND cell >= '0001' AND cell[12:13] <> '24' THEN 'timestamp'
             ELSE 'string'
         END AS class
     FROM (SELECT * EXCLUDE line_id FROM export_rows) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))

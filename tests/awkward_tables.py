@@ -19,10 +19,11 @@ from tests.support import arrow_table
 
 TEXTS = [None, "", " ", "null", "\\N", " pad ", "02134", 'a"b,c', "back\\", "two\nlines", "cr\r\nlf", "本館", "📚", "#"]
 COUNTS = [None, "", "n/a", "2.7", " 3 ", "+4", "0", "-2.9", "5.", ".5", "1,000", "1e3", "7\n", "2147483647"]
-COUNTS += ["2147483648", "100000", "1.005", "1", "2", "2", "3", "3", "12"]
+COUNTS += ["2147483648", "-2147483648", "100000", "1.005", "1", "2", "2", "3", "3", "12"]
 CAPACITIES = [None, "", "100 Mbps", "1.5 Gbps", "1,000 Mbps", "10Gbps", "up to 20 Mbps", "500", "Unlimited"]
 CAPACITIES += ["1.1 GBPS", "1100mbps", "768 Kbps", "5\u00a0Mbps", "2 x 10 Gbps"]
 BAD_TIMES = [None, "", "pending", "2023-02-30T00:00:00.000", "01/15/2024 10:20:30 AM", "2024-1-5", "13/01/2024"]
+BAD_TIMES += ["0000-01-01", "02/30/2024"]
 REVISIONS = [None, "", "2024-01-15", "2024-01-15T10:20:30.000", "2024-02-01", "2024-02-01", "2024-02-01"]
 # The last two sort one way by code point and the other way by UTF-16 unit.
 REQUESTS = [None, "", "1", "10", "2", "r", "R", "\uffee", "𝒓"]
