@@ -88,8 +88,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
 
     Those rows are salted with the number of the partition that they come from, which also spreads
     identical rows and is the same again when a task is retried. ``lookup`` is copied once per salt
-    for the hot keys only.
+    for the hot keys only. The keys must have the same types on both sides, or they would hash apart.
     """
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if differing := [key for key in hot.columns if types[key] != lookup_types[key]]:
+        raise TypeError(f"The keys {differing} have different types on the two sides of the join.")
     if not hot:
         return join_on(rows, lookup, hot.columns, how)
     salts = F.when(hot.matches, shuffle_partitions(rows)).otherwise(1)

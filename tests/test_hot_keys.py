@@ -65,6 +65,11 @@ def test_lookup_join_equals_a_plain_join(spark, frame, hot_keys, spread_out, how
     assert bag(salted) == bag(join_on(frame, lookup, ["key"], how))
 
 
+def test_lookup_join_refuses_keys_that_would_hash_apart(spark, frame):
+    with pytest.raises(TypeError, match="different types"):
+        lookup_join(frame, table(spark, "n bigint", [(1,)]), HotKeys(("n",)))
+
+
 def test_lookup_join_spreads_identical_rows(spark, hot_keys, spread_out):
     copies = spark.range(4000, numPartitions=16).select(F.when(F.col("id") >= 0, "same").alias("key"))
     lookup = table(spark, "key string", [("same",)]).withColumn("label", F.lit(1))

@@ -70,3 +70,14 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, awkward_dir, folder)
     before = spark.conf.getAll
     FeedHealth(folder).catch_up(load_stream(spark, awkward_dir, "feed_pages"))
     assert spark.conf.getAll == before
+
+
+def test_a_running_job_can_be_read_between_its_batches(spark, awkward_dir, folder):
+    job = MonthlySummaries(folder)
+    running = job.start(load_stream(spark, awkward_dir, "filings"), processingTime="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.isActive
+        assert bag(job.read()) == bag(by_sql(queries.stream_monthly_summary, awkward_dir))
+    finally:
+        running.stop()
