@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while True:
             level = folder / f"pass-{len(set_aside)}"
             # What a task collapses depends on the order of its rows, so it goes straight to a table.
-            collapsed = materialize(pairs.distinct().mapInArrow(_collapse, pairs.schema), level / "collapsed")
+            collapsed = materialize(pairs.distinct().mapInArrow(collapse_edges, pairs.schema), level / "collapsed")
             marked = materialize(_mark_leaves(collapsed), level / "marked")
             set_aside.append(marked.where("leaf").drop("leaf"))
             core = marked.where("NOT leaf").drop("leaf")
@@ -90,7 +90,8 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task, replace edges (``node``, ``root``) by fewer that have the same components."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)

@@ -16,6 +16,7 @@ from bidlake.storage.scratch import materialize
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_CUT = "_cut"
 
 
 @dataclass(frozen=True)
@@ -98,12 +99,13 @@ def over_groups(
     if not hot:
         return measured
     heavy = rows.where(hot.matches)
-    return measured.unionByName(_over_slices(heavy.distinct() if distinct else heavy, hot.columns, order, measures))
+    return measured.unionByName(over_slices(heavy.distinct() if distinct else heavy, hot.columns, order, measures))
 
 
-def _over_slices(
+def over_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
+    """Like :func:`over_groups` with every group treated as hot. Without ``keys``, all rows are one group."""
     # Range bounds come from a sample, so the slices are written once and then read for both uses.
     count = shuffle_partitions(rows)
     sliced = materialize(
@@ -117,14 +119,20 @@ def _over_slices(
         sliced.groupBy(*keys, _SLICE)
         .agg(*(measure.summary.alias(told[name]) for name, measure in measures.items()))
         .withColumns({told[name]: m.across(F.col(told[name]), slices) for name, m in measures.items()})
+        .withColumn(_CUT, F.count("*").over(_up_to(slices, Window.unboundedFollowing)) > 1)
+        .where(_CUT)
     )
     window = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE)
     local = sliced.repartitionById(count, _SLICE).withColumns({name: m.within(window) for name, m in measures.items()})
-    # The carried table has at most one row per hot key plus one per shuffle partition.
+    stitched = {
+        name: F.when(F.col(_CUT), measure.combine(F.col(name), F.col(told[name]))).otherwise(F.col(name))
+        for name, measure in measures.items()
+    }
+    # Only a slice's first and last group can be cut, so at most two rows per slice are broadcast.
     return (
-        join_on(local, F.broadcast(carried), [*keys, _SLICE])
-        .withColumns({name: m.combine(F.col(name), F.col(told[name])) for name, m in measures.items()})
-        .drop(_SLICE, _PLACE, *told.values())
+        join_on(local, F.broadcast(carried), [*keys, _SLICE], "left")
+        .withColumns(stitched)
+        .drop(_SLICE, _PLACE, _CUT, *told.values())
     )
 
 
