@@ -152,5 +152,6 @@ def _grams(texts: Sequence[str], table: np.ndarray) -> Iterator[tuple[np.ndarray
     context = _LONGEST_GRAM - 1
     for block in CharacterStream(texts, table, gap=context).blocks(overlap=context):
         inside = np.flatnonzero(block.codes[context:] != GAP)
-        hashes = [grams[context - skip :].take(inside) for skip, grams in enumerate(gram_hashes(block.codes, context + 1))]
+        by_length = enumerate(gram_hashes(block.codes, _LONGEST_GRAM))
+        hashes = [grams[context - shorter :].take(inside) for shorter, grams in by_length]
         yield block.rows[context:].take(inside), (np.stack(hashes) >> (32 - _BUCKET_BITS)).astype(np.intp)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.llm import decontamination, language, mixing, sharding, simhash
+from bidlake.llm import decontamination, language, licenses, line_dedup, mixing, neighbours, quality, sharding, simhash
 from bidlake.llm.documents import fold, load
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -11,6 +11,7 @@ MAX_REPEATS = 3
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARDS = 16
+NEIGHBOURS = 20
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the runs of three lines, or of 200 bytes, that occurred before."""
+    return line_dedup.drop_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares."""
+    docs = load(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.fit_licenses(docs))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the third that is ``held_out``."""
+    docs, held_out = load(spark, data_dir, "documents"), fold(3) == 1
+    scored = quality.score_quality(docs, quality.fit_quality(docs, load(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the index finds."""
+    vectors = load(spark, data_dir, "embeddings")
+    index, asked = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    return neighbours.search(index, asked, NEIGHBOURS, neighbours.share_for_recall(index, asked, NEIGHBOURS))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth of them that is ``held_out``."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", fold(5) == 0)

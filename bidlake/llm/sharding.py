@@ -82,4 +82,5 @@ def with_slots(stored: DataFrame) -> DataFrame:
         .select(piece, (F.sum("rows").over(so_far) - F.col("rows") - F.col("first")).alias(shift))
     )
     # Tasks wrote consecutive ranges, so there are fewer pieces than shards and tasks together.
-    return rows.join(F.broadcast(pieces), piece).withColumn("slot", F.col(ORDER) + F.col(shift)).drop(piece, shift, ORDER)
+    shifted = rows.join(F.broadcast(pieces), piece)
+    return shifted.withColumn("slot", F.col(ORDER) + F.col(shift)).drop(piece, shift, ORDER)
