@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 import bidlake
@@ -14,7 +17,6 @@ from bidlake.errors import BidlakeError
 from bidlake.functions.json_text import row_json
 from bidlake.plans import audit, bronze, refresh, reports
 from bidlake.schema import DEFAULT_YEAR, FILINGS
-from bidlake.sources.exports import read_export_lines
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.lake import ALL_YEARS, Lake
@@ -29,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except BidlakeError as error:
+    except (BidlakeError, SparkRuntimeException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -42,7 +44,8 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _extract(options: argparse.Namespace) -> None:
     """Pull a funding year and land it in bronze, leaving silver alone."""
-    bronze.extract(_lake(options), _feed(options), options.year)
+    landed = bronze.extract(_lake(options), _feed(options), options.year)
+    print(json.dumps({"funding_year": options.year, "records": landed}))
 
 
 def _normalize(options: argparse.Namespace) -> None:
@@ -80,12 +83,18 @@ def _preview(options: argparse.Namespace) -> None:
     _print(preview.orderBy("row_no").drop("row_no", "row_json"))
 
 
+def _expirable(options: argparse.Namespace) -> None:
+    """List the replaced versions in a lake that can safely be deleted."""
+    for version in _lake(options).expirable(timedelta(days=options.days)):
+        print(json.dumps({"path": version.path}))
+
+
 def _audit(options: argparse.Namespace) -> None:
     """Summarise an independent CSV export."""
     if options.by_file:
-        _print(audit.audit_files(read_export_lines(_session(), options.export)).orderBy("file_name", "month"))
+        _print(audit.audit_by_file(_session(), options.export, options.multi_line).orderBy("file_name", "month"))
     else:
-        _print(audit.audit_export(_session(), options.export, options.year))
+        _print(audit.audit_export(_session(), options.export, options.year, options.multi_line))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -130,9 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_summary, lake, year)
     command(_inventory, lake)
     command(_preview, lake, year).add_argument("name", help="the table, such as rfp_table")
+    command(_expirable, lake).add_argument("--days", type=float, default=7, help="their least age (default: 7)")
     export = command(_audit, year)
     export.add_argument("export", help="the CSV file or folder")
     export.add_argument("--by-file", action="store_true", help="audit each file alone, under its own header")
+    export.add_argument("--multi-line", action="store_true", help="allow line breaks in cells; one task per file")
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the input tables")

@@ -1,11 +1,10 @@
 """Opens the input tables of a data folder, each stored there as ``<name>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake import schema
+from bidlake.storage.location import literal_path
 
 SCHEMAS = {
     "filings": schema.FILINGS,
@@ -37,11 +36,10 @@ def load_stream(
     """One input table as a stream of its files, with its declared schema."""
     # A file stream refuses the path of a single file but accepts a pattern that matches one, and
     # the same pattern also matches a folder of parts.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/{{{name}.parquet}}")
+        .parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
     )
 
 

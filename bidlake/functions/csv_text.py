@@ -21,7 +21,7 @@ def is_whole(record: Column, cells: Column) -> Column:
     return F.concat_ws(",", cells) == record
 
 
-def cell_text(cell: Column, quoted_empty: str | None = None) -> Column:
-    """A raw cell without its quoting. It is null if empty, or ``quoted_empty`` if written as ``""``."""
+def cell_text(cell: Column) -> Column:
+    """A raw cell without its quoting, or null if it is empty."""
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell == '""', quoted_empty).when(cell.startswith('"'), inner).when(cell != "", cell)
+    return F.when(cell == '""', None).when(cell.startswith('"'), inner).when(cell != "", cell)

@@ -9,6 +9,9 @@ from pyspark.sql.types import DataType, MapType, StringType, StructField, Struct
 # Spark's default pattern stops at milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# What follows the opening quote of a JSON string.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,14 +45,29 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, shape: DataType)
     )
 
 
+def with_marked_strings(text: Column) -> Column:
+    """JSON text with an ``s`` put at the start of every string value, which leaves it as valid as it was.
+
+    Read as text, a member then shows its type in its first character; see :func:`json_type`.
+    """
+    return F.regexp_replace(text, rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})', '$1"s$2')
+
+
+def with_quoted_negative_zeros(text: Column) -> Column:
+    """JSON text in which a member that is the integer ``-0`` is a string, because Spark would read it as ``0``."""
+    zero = r":\s*+-0\s*+[,}]"
+    quoted = F.regexp_replace(text, rf'\G((?:[^":]++|"{_STRING_REST}|(?!{zero}):)*+:\s*+)-0', '$1"-0"')
+    return F.when(text.rlike(zero), quoted).otherwise(text)
+
+
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    kind = F.schema_of_variant(value)
+    """The type of a member of :func:`with_marked_strings`: string, number, boolean, object, array or null."""
+    first = F.substring(value, 1, 1)
     return (
-        F.when(kind == "STRING", "string")
-        .when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
         .otherwise("number")
     )

@@ -14,20 +14,21 @@ from bidlake.functions.numbers import plain_decimal, rounded_mean
 from bidlake.operators.monthly import month_columns
 from bidlake.operators.versions import Preference, TieBreak, keep_preferred
 from bidlake.schema import APPLICATION, DEFAULT_YEAR
-from bidlake.sources.exports import parse_export_lines, read_export
+from bidlake.sources.exports import parse_export_lines, read_export, read_export_files
 
 AUDITED_FIELDS = (APPLICATION, "form_version", "certified_date_time", "quantity")
 
 _LAST_CERTIFIED = Preference((TieBreak("certified", greatest=True), TieBreak("quantity")))
 
 
-def audit_export(spark: SparkSession, path: str, label: str = DEFAULT_YEAR) -> DataFrame:
+def audit_export(spark: SparkSession, path: str, label: str = DEFAULT_YEAR, multi_line: bool = False) -> DataFrame:
     """One row on the export at ``path``: its applications and the average quantity of each month.
 
     One row is kept per application, so the three counters are equal; they keep the names under
-    which the report is compared with the run summary.
+    which the report is compared with the run summary. A malformed record fails the audit, and
+    ``multi_line`` must be set if cells hold line breaks.
     """
-    monthly = quantity_by_month(read_export(spark, path, AUDITED_FIELDS))
+    monthly = quantity_by_month(read_export(spark, path, AUDITED_FIELDS, multi_line))
     applications = F.ifnull(F.sum("applications"), F.lit(0))
     return monthly.agg(
         F.lit(label).alias("ano"),
@@ -36,8 +37,14 @@ def audit_export(spark: SparkSession, path: str, label: str = DEFAULT_YEAR) -> D
     )
 
 
+def audit_by_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The audit's monthly figures for each file at ``path``, read by its own header and by the same rules."""
+    rows = read_export_files(spark, path, AUDITED_FIELDS, multi_line)
+    return quantity_by_month(rows, ["file_name"]).drop("quantities")
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
-    """The audit's monthly figures for each of many unparsed export files."""
+    """The audit's monthly figures for each file in a table of unparsed export records."""
     return quantity_by_month(parse_export_lines(lines, AUDITED_FIELDS), ["file_name"]).drop("quantities")
 
 

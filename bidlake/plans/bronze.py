@@ -1,6 +1,8 @@
 """The bronze layer: the feed's records, unchanged, in one folder per funding year."""
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +12,37 @@ from bidlake.errors import EmptyExtractError
 from bidlake.functions.dates import is_year
 from bidlake.schema import FILINGS, YEAR
 from bidlake.sources.feeds import Feed
-from bidlake.sources.paging import Paging, scan_feed
+from bidlake.sources.paging import Paging, scan_feed, scan_into
 from bidlake.storage.formats import read_csv, read_json, write_csv, write_json, write_json_text
 from bidlake.storage.lake import ALL_YEARS, YEAR_FOLDER, Lake, partitions, year_files
-from bidlake.storage.scratch import workspace
+from bidlake.storage.location import Location
 
 _WRITERS = {"csv": write_csv, "json": write_json}
 _READERS = {"csv": read_csv, "json": read_json}
 
 
-def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()) -> None:
-    """Pull one funding year, or with ``ALL_YEARS`` the whole feed, and land it as gzip JSON.
+def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()) -> int:
+    """Pull one funding year, or with ``ALL_YEARS`` the whole feed, land it as gzip JSON, and count its records.
 
     Records are landed as the text that was fetched, so fields unknown to the schema are kept. If a
     page fails or there are no records, this raises and the year's earlier files stay.
     """
     name = _raw(funding_year, "json")
     year_filter = None if funding_year == ALL_YEARS else funding_year
-    with workspace(lake.spark) as folder:
-        records = scan_feed(lake.spark, feed, year_filter, paging, folder).select("record")
-        if records.isEmpty():
+    with lake.staging() as staging:
+        staged = staging / "fetched"
+        scan = scan_into(lake.spark, feed, year_filter, paging, partial(_write_records, folder=staged))
+        count = scan.records
+        if scan.overshot:
+            # Landed lines do not say which page they came from, so the pull is repeated through a table that does.
+            records, staged = scan_feed(lake.spark, feed, year_filter, paging, staging / "pages"), staging / "cut"
+            _write_records(records, staged)
+            count = records.count()
+        if not count:
             raise EmptyExtractError(f"The feed has no records for funding year {funding_year!r}.")
-        with lake.replacing(name) as path:
-            write_json_text(records, path)
+        lake.publish(staged, name)
+    logging.getLogger(__name__).info("Landed %d records in %s.", count, name)
+    return count
 
 
 def land(lake: Lake, rows: DataFrame, year: str, file_format: str = "json", compression: str = "gzip") -> None:
@@ -56,11 +66,15 @@ def land_by_year(lake: Lake, rows: DataFrame) -> list[str]:
 def read_bronze(
     lake: Lake, years: Sequence[str], file_format: str = "json", schema: StructType = FILINGS
 ) -> DataFrame:
-    """The landed records of these years as one table."""
+    """The landed records of these years as one table. A damaged line fails the job that reads it."""
     paths = [lake.locate(_raw(year, file_format)).path for year in years]
     return _READERS[file_format](lake.spark, paths, schema)
 
 
+def _write_records(fetched: DataFrame, folder: Location) -> None:
+    write_json_text(fetched.select("record"), folder.path)
+
+
 def _raw(year: str, file_format: str) -> str:
     if file_format not in _WRITERS:
         raise ValueError(f"Bronze is written as csv or json, not as {file_format!r}.")

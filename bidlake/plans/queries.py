@@ -139,8 +139,9 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         stopped = silver.SilverRun(lake, staging, silver.kept_for_year(updated, DEFAULT_YEAR), [DEFAULT_YEAR])
         stopped.write_all(tables.MAIN_TABLES[:2])
         found["stopped"] = materialize(reports.table_sizes(lake, DEFAULT_YEAR))
+        # A killed run clears nothing away, so the restart happens while its files are still there.
+        silver.publish_year(lake, updated, DEFAULT_YEAR)
 
-    silver.publish_year(lake, updated, DEFAULT_YEAR)
     found["restarted"] = reports.table_sizes(lake, DEFAULT_YEAR)
     return stack_labelled(found, "phase")
 

@@ -8,7 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.errors import TableNotFoundError
 from bidlake.operators.versions import FEED_PREFERENCE, Preference, keep_preferred
 from bidlake.plans.tables import ALL_TABLES, MAIN_TABLES, SilverTable
 from bidlake.schema import APPLICATION, BUSINESS_FIELDS, YEAR
@@ -50,9 +49,16 @@ class SilverRun:
             list(pool.map(inheritable_thread_target(self._lake.spark)(self.write), tables))
 
     def commit(self) -> None:
-        """Replace each year's published tables by the staged ones."""
+        """Replace each year's published tables by the staged ones; a run of only some tables keeps the others."""
         for year, target in self._targets.items():
-            self._lake.publish(self._staging / "years" / year, target)
+            staged = self._staging / "years" / year
+            written = staged.names()
+            partly = len(written) < len(ALL_TABLES) and self._lake.restore(target)
+            if partly and set(self._lake.locate(target).names()) - set(written):
+                for folder in written:
+                    self._lake.publish(staged / folder, f"{target}/{folder}")
+            else:
+                self._lake.publish(staged, target)
 
 
 def kept_for_year(rows: DataFrame, year: str, preference: Preference = FEED_PREFERENCE) -> DataFrame:
@@ -61,7 +67,7 @@ def kept_for_year(rows: DataFrame, year: str, preference: Preference = FEED_PREF
 
 
 def publish_year(lake: Lake, rows: DataFrame, year: str, tables: Sequence[SilverTable] = ALL_TABLES) -> None:
-    """Make these tables of ``rows`` the whole content of the silver folder of ``year``."""
+    """Publish these tables of ``rows`` for ``year``: together, or one by one if it has others, which stay."""
     _publish(lake, kept_for_year(rows, year), [year], tables)
 
 
@@ -83,10 +89,9 @@ def read_table(lake: Lake, table: SilverTable, years: Sequence[str]) -> DataFram
     """A published table of one or several years, with its declared schema."""
     paths = []
     for year in years:
-        folder = lake.locate(year_files("silver", year)) / table.folder
-        if not folder.exists():
-            raise TableNotFoundError(f"{table.name} is not published for {year}.")
-        paths.append(folder.path)
+        files = year_files("silver", year)
+        folder = lake.locate(files) / table.folder
+        paths.append((folder if folder.exists() else lake.locate(f"{files}/{table.folder}")).path)
     return read_csv(lake.spark, paths, table.schema)
 
 

@@ -1,18 +1,19 @@
 """CSV exports of the filings, which carry display headers such as ``Certified Date/Time``."""
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.functions.csv_text import cell_text, is_whole, raw_cells
-from bidlake.operators.ordered import over_groups, running_sum
 from bidlake.operators.skew import find_hot_keys, lookup_join
 from bidlake.operators.versions import first_rows
 from bidlake.schema import EXPORT_HEADERS
-from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.formats import read_text_csv
 from bidlake.storage.lake import Lake
+from bidlake.storage.location import literal_path
 from bidlake.storage.scratch import materialize
 
 QUARANTINE = "quarantine/bad_export_records"
@@ -20,46 +21,40 @@ QUARANTINE = "quarantine/bad_export_records"
 _HEADER_OF = {field: header for header, field in EXPORT_HEADERS.items()}
 
 
-def read_export(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+def read_export(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False) -> DataFrame:
     """These fields of an export file, or of a folder of parts, as text under the feed's names.
 
-    Spark's CSV reader takes a file whose cells hold line breaks in a single task. So a first scan
-    looks for such cells, and if there are any the records are put together from the file's lines.
+    No record is skipped: a malformed one fails the job. If cells hold line breaks, set ``multi_line``.
     """
-    rows = read_text_csv(spark, path).withColumnsRenamed(EXPORT_HEADERS).select(*fields)
-    if spark.read.text(path).where(_quotes(F.col("value")) % 2 == 1).isEmpty():
-        return rows
-    records = parse_export_lines(read_export_lines(spark, path), fields, quoted_empty="")
-    return records.where("status = 'ok'").select(*fields)
-
-
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed records of CSV files, as :func:`parse_export_lines` takes them.
-
-    Files are split like plain text, however large. A line that follows an odd number of quotes in
-    its file lies inside a cell, and is joined to the line before it again. A quote that is never
-    closed therefore spoils the rest of its file, as it would for any CSV reader.
-    """
-    pieces = read_numbered_lines(spark, path).withColumn("quotes", _quotes(F.col("line")))
-    hot = find_hot_keys(pieces, "file_name")
-    counted = over_groups(pieces, hot, ["line_id"], {"quotes_so_far": running_sum(F.col("quotes"))})
-    begins = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    numbered = over_groups(counted, hot, ["line_id"], {"record_no": running_sum(begins.cast("int"))})
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
-    return (
-        numbered.groupBy("file_name", "record_no")
-        .agg(F.min("line_id").alias("line_id"), F.regexp_replace(text, r"\r\z", "").alias("line"))
-        .select("line_id", "file_name", "line")
+    return read_text_csv(spark, [path], multi_line).withColumnsRenamed(EXPORT_HEADERS).select(*fields)
+
+
+def read_export_files(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Like :func:`read_export` with a ``file_name``, for files whose headers differ. Absent fields are null."""
+    layouts = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0")
+        .groupBy(F.col("_metadata.file_path").alias("uri"))
+        .agg(F.first("value").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("uri"))
+        .collect()
     )
+    columns = ["file_name", *fields]
+    tables = [spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in columns))]
+    for _, uris in layouts:
+        rows = read_text_csv(spark, [literal_path(unquote(uri)) for uri in uris], multi_line)
+        named = rows.withColumnsRenamed(EXPORT_HEADERS).withColumn("file_name", F.input_file_name())
+        tables.append(named.select(*(F.col(name) if name in named.columns else F.lit(None) for name in columns)))
+    return reduce(DataFrame.union, tables)
 
 
-def parse_export_lines(lines: DataFrame, fields: Sequence[str], quoted_empty: str | None = None) -> DataFrame:
+def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Cut the records of many files into these fields, each file by its own header.
 
     ``lines`` has one CSV record per row, in ``line``, with its ``file_name`` and a ``line_id`` that
     is least for the header. The other rows get a ``status``: blank, header (a repeated one), bad (an
-    open quote or the wrong number of cells) or ok. Only ok rows have fields. An empty cell is null,
-    or ``quoted_empty`` if it is written as ``""``.
+    open quote or the wrong number of cells) or ok. Only ok rows have fields. An empty cell is null.
     """
     line, cells = F.col("line"), F.col("cells")
     # Every line has a header. The join is outer so that Spark, misled by how well lines compress,
@@ -80,7 +75,7 @@ def parse_export_lines(lines: DataFrame, fields: Sequence[str], quoted_empty: st
         "file_name",
         "line",
         "status",
-        *(F.when(ok, cell_text(F.get(cells, F.col(f"at_{f}")), quoted_empty)).alias(f) for f in fields),
+        *(F.when(ok, cell_text(F.get(cells, F.col(f"at_{f}")))).alias(f) for f in fields),
     )
 
 
@@ -109,7 +104,3 @@ def _headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.array_size("names").alias("width"),
         *((F.array_position("names", _HEADER_OF[f]) - 1).cast("int").alias(f"at_{f}") for f in fields),
     )
-
-
-def _quotes(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))

@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from bidlake.functions.json_text import json_type, with_parsed_json
+from bidlake.functions.json_text import json_type, with_marked_strings, with_parsed_json, with_quoted_negative_zeros
 from bidlake.schema import BUSINESS_FIELDS, DOCUMENTS, FILINGS
 from bidlake.storage.lake import Lake
 from bidlake.storage.scratch import materialize
@@ -30,12 +30,12 @@ def parse_records(lines: DataFrame, text: str, fields: Sequence[str] = BUSINESS_
     A line is readable if it is exactly one JSON object; otherwise all its fields are null. Numbers
     and booleans are kept as their text, and ``rfp_documents`` is null unless it has a link.
     """
-    shape = StructType([StructField(f, VariantType() if f == DOCUMENTS else StringType()) for f in fields])
+    shape = StructType([StructField(f, StringType()) for f in fields])
     record = F.col("_record")
-    return with_parsed_json(lines, "_record", F.col(text), shape).select(
+    return with_parsed_json(lines, "_record", with_quoted_negative_zeros(F.col(text)), shape).select(
         *lines.columns,
         record.isNotNull().alias("readable"),
-        *((_documents(record[f]) if f == DOCUMENTS else record[f]).alias(f) for f in fields),
+        *((_documents(record[f], F.col(text)) if f == DOCUMENTS else record[f]).alias(f) for f in fields),
     )
 
 
@@ -50,7 +50,8 @@ def load_landed_lines(lake: Lake, landed: DataFrame) -> DataFrame:
 
 def field_census(landed: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the readable lines: how often, since and until when."""
-    members = with_parsed_json(landed, "members", F.col("line"), MapType(StringType(), VariantType()))
+    marked = with_marked_strings(F.col("line"))
+    members = with_parsed_json(landed, "members", marked, MapType(StringType(), StringType()))
     # Every line also gives one row without a field name, and those count the lines.
     names = F.array_append(F.array_distinct(F.map_keys("members")), F.lit(None))
     counted = materialize(
@@ -73,6 +74,7 @@ def field_census(landed: DataFrame) -> DataFrame:
     )
 
 
-def _documents(value: Column) -> Column:
-    url = F.try_variant_get(value, "$.url", "string")
+def _documents(value: Column, line: Column) -> Column:
+    # Only the line itself tells an object from a string that spells one.
+    url = F.when(value.startswith("{"), F.get_json_object(line, f"$.{DOCUMENTS}.url"))
     return F.when(url.isNotNull(), F.struct(url.alias("url")))

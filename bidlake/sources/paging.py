@@ -1,32 +1,35 @@
 """Reading a paged feed in parallel, up to its first empty page.
 
 A feed does not say how long it is, but Spark needs its tasks up front. So the end is first located
-with a few one-record requests, and executors then fetch ranges of pages into a table in shared
-storage. Later steps read that table, so the feed is asked for each page once, however many jobs
-follow and whichever executors are lost.
+with a few one-record requests, and executors then fetch ranges of pages straight into shared
+storage. Later steps read what they wrote, so the feed is asked for each page once, however many jobs
+follow and whichever executors are lost. Both kinds of request draw on the same attempts of a page.
 """
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.errors import FeedError
 from bidlake.schema import APPLICATION
 from bidlake.sources.feeds import Feed, Fetch
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import materialize, new_folder
+from bidlake.storage.scratch import table_folder
 
 # A row holds a record, or no record for an empty page, or the error of a page that was given up.
 _FETCHED = "page bigint, record string, error string"
 # Bounds what is fetched again when a task is lost.
 _PAGES_PER_TASK = 250
 
+Failures = dict[int, list[str]]
+"""The errors of the failed requests so far, by page."""
+
 
 @dataclass(frozen=True)
 class Paging:
@@ -42,19 +45,32 @@ class Paging:
             raise ValueError("Pages are counted from 1.")
         return (page - 1) * self.page_size
 
-    def request(self, fetch: Fetch, page: int, limit: int | None = None) -> list[str]:
-        """A page's records, or its first ``limit``. Raises ``FeedError`` if every attempt fails."""
-        offset = self.offset(page)
-        attempt = 1
-        while True:
+    def request(self, fetch: Fetch, page: int, limit: int | None = None, failures: Failures | None = None) -> list[str]:
+        """A page's records, or its first ``limit``. Raises ``FeedError`` once the page has used up its attempts.
+
+        Requests that are given the same ``failures`` share those attempts.
+        """
+        offset, errors = self.offset(page), [] if failures is None else failures.setdefault(page, [])
+        while len(errors) < self.attempts:
             try:
                 return fetch(offset, limit or self.page_size)
             except Exception as error:
-                if attempt >= self.attempts:
-                    raise FeedError(f"Page {page} failed {attempt} times: {error!r}") from error
-                logging.getLogger(__name__).warning("Attempt %d at page %d: %r", attempt, page, error)
-            time.sleep(self.retry_delay)
-            attempt += 1
+                errors.append(repr(error))
+                logging.getLogger(__name__).warning("Attempt %d at page %d: %r", len(errors), page, error)
+            if len(errors) < self.attempts:
+                time.sleep(self.retry_delay)
+        raise FeedError(f"Page {page} failed {len(errors)} times: {errors[-1]}")
+
+
+@dataclass(frozen=True)
+class Scan:
+    """What a scan fetched."""
+
+    end: int
+    """The first empty page."""
+    records: int
+    overshot: bool
+    """Whether some of the records come from after that page, as when a feed shrinks while it is read."""
 
 
 def fetch_page(
@@ -74,25 +90,42 @@ def scan_feed(
 ) -> DataFrame:
     """Every ``record`` before the first empty page, with its ``page``. A short page is not the end.
 
-    The records are kept in ``folder``, by default a new one in the shared scratch folder. Raises
-    ``FeedError`` if one of those pages cannot be fetched, so a partial scan never passes for whole.
+    The records are kept in ``folder``, by default in a scratch table. Raises ``FeedError`` if one of
+    those pages cannot be fetched, so a partial scan never passes for whole.
     """
-    folder = folder or new_folder(spark, "pages")
+    folder = folder or table_folder(spark)
+    scan = scan_into(spark, feed, funding_year, paging, lambda rows: rows.write.mode("append").parquet(folder.path))
+    return spark.read.schema(_FETCHED).parquet(folder.path).where(F.col("page") < scan.end).select("page", "record")
+
+
+def scan_into(
+    spark: SparkSession, feed: Feed, funding_year: str | None, paging: Paging, write: Callable[[DataFrame], None]
+) -> Scan:
+    """Fetch the feed, and have ``write`` store each pass's ``page`` and ``record`` from within the fetching tasks."""
+    stop = F.when(F.col("record").isNull(), F.col("page"))
+    figures = {
+        "stop": F.min(stop),
+        "error": F.min_by("error", stop),
+        "last": F.max(F.when(F.col("record").isNotNull(), F.col("page"))),
+        "records": F.count("record"),
+    }
     with feed.open(funding_year) as fetch:
-        first, end, stop = 1, 0, None
+        first, end, records, failures = 1, 0, 0, {}
         # A feed takes several passes if it limits connections, or if it grows during the scan.
-        while stop is None:
+        while True:
             if first > end:
-                end = _find_empty_page(fetch, paging, first)
+                end = _find_empty_page(fetch, paging, first, failures)
             last = min(end, first + feed.connections * _PAGES_PER_TASK - 1) if feed.connections else end
-            pages = _fetch_range(spark, fetch, paging, range(first, last + 1), feed.connections)
-            fetched = materialize(pages, folder / f"from={first}")
-            stop = fetched.where(F.col("record").isNull()).select("page", "error").orderBy("page").first()
-            first = last + 1
-    if stop["error"] is not None:
-        raise FeedError(stop["error"])
-    scanned = spark.read.schema(_FETCHED).parquet(folder.path)
-    return scanned.where(F.col("page") < stop["page"]).select("page", "record")
+            pages = _fetch_range(spark, fetch, paging, range(first, last + 1), feed.connections, failures)
+            seen = Observation()
+            observed = pages.observe(seen, *(figure.alias(name) for name, figure in figures.items()))
+            write(observed.where(F.col("record").isNotNull()).select("page", "record"))
+            found = seen.get
+            first, records = last + 1, records + found["records"]
+            if found["error"] is not None:
+                raise FeedError(found["error"])
+            if found["stop"] is not None:
+                return Scan(found["stop"], records, (found["last"] or 0) > found["stop"])
 
 
 def page_ledger(scanned: DataFrame, paging: Paging = Paging()) -> DataFrame:
@@ -112,12 +145,12 @@ def page_ledger(scanned: DataFrame, paging: Paging = Paging()) -> DataFrame:
     )
 
 
-def _find_empty_page(fetch: Fetch, paging: Paging, first: int) -> int:
+def _find_empty_page(fetch: Fetch, paging: Paging, first: int, failures: Failures) -> int:
     """The page from ``first`` on at which the feed seems to end, by doubling and then bisecting."""
 
     def has_records(page: int) -> bool:
         try:
-            return bool(paging.request(fetch, page, limit=1))
+            return bool(paging.request(fetch, page, 1, failures))
         except FeedError:
             # The scan decides whether this page matters: it may lie beyond the end.
             return False
@@ -132,14 +165,16 @@ def _find_empty_page(fetch: Fetch, paging: Paging, first: int) -> int:
 
 
 def _fetch_range(
-    spark: SparkSession, fetch: Fetch, paging: Paging, pages: range, connections: int | None
+    spark: SparkSession, fetch: Fetch, paging: Paging, pages: range, connections: int | None, failures: Failures
 ) -> DataFrame:
     tasks = connections or max(spark.sparkContext.defaultParallelism, len(pages) // _PAGES_PER_TASK)
     numbers = spark.range(pages.start, pages.stop, numPartitions=min(tasks, len(pages)))
-    return numbers.mapInArrow(partial(_fetch_pages, fetch, paging), _FETCHED)
+    return numbers.mapInArrow(partial(_fetch_pages, fetch, paging, failures), _FETCHED)
 
 
-def _fetch_pages(fetch: Fetch, paging: Paging, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_pages(
+    fetch: Fetch, paging: Paging, failures: Failures, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     ended = False
     for batch in batches:
         for page in batch["id"].to_pylist():
@@ -147,7 +182,7 @@ def _fetch_pages(fetch: Fetch, paging: Paging, batches: Iterator[pa.RecordBatch]
                 break
             # A failure is reported as a row: raised here, Spark would add attempts of its own.
             try:
-                records, error = paging.request(fetch, page), None
+                records, error = paging.request(fetch, page, failures=failures), None
             except FeedError as failure:
                 records, error = [], str(failure)
             ended = not records

@@ -17,7 +17,7 @@ from bidlake.sources.paging import Paging
 from bidlake.storage.formats import read_json, write_json_text
 from bidlake.storage.lake import Lake
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import materialize, new_folder, workspace
+from bidlake.storage.scratch import materialize, table_folder, workspace
 
 REPLAYED = "bronze/replayed/files/raw.json"
 
@@ -61,7 +61,7 @@ def page_overlaps(log: DataFrame, attempts: int = Paging.attempts) -> DataFrame:
     Offsets are no snapshot. If the feed shifts during a pull, records at the edges of pages are
     served twice, and others may have been skipped, so such a pull is worth repeating.
     """
-    records = _complete_records(log, attempts, new_folder(log.sparkSession, "pages"))
+    records = _complete_records(log, attempts, table_folder(log.sparkSession))
     served = records.groupBy("pull_id", F.unhex(F.sha2("record", 256))).agg(
         F.count("*").alias("times"), (F.min("page") < F.max("page")).alias("on_several_pages")
     )

@@ -7,18 +7,20 @@ dialect here is RFC 4180 with LF line ends, in which null is an empty cell and e
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from bidlake.functions.json_text import TIMESTAMP_FORMAT
-from bidlake.storage.location import Location
 
 # Neither gzip nor CSV with line breaks can be split, so the size of a file is the size of a task.
 ROWS_PER_FILE = 500_000
 
 JSON_OPTIONS = {"timestampNTZFormat": TIMESTAMP_FORMAT, "maxRecordsPerFile": ROWS_PER_FILE}
 
+# The column in which Spark's readers leave the text of a record that they could not read.
+_DAMAGED = "_damaged_record"
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -56,9 +58,22 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | Non
     return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in schema if _is_nested(f)})
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read RFC 4180 files from elsewhere as text columns named by the header, one row per line."""
-    return _csv_reader(spark).csv(path, enforceSchema=False)
+def read_text_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Read CSV files from elsewhere as text columns named by their common header.
+
+    A record with more or fewer cells than the header fails the job that reads it. Cells may hold line breaks
+    only with ``multi_line``, with which Spark cannot split a file over several tasks.
+    """
+    reader = _csv_reader(spark).options(enforceSchema=False, columnPruning=False)
+    names = reader.csv(list(paths)).columns
+    schema = StructType([StructField(name, StringType()) for name in (*names, _DAMAGED)])
+    rows = reader.csv(list(paths), schema, multiLine=multi_line, columnNameOfCorruptRecord=_DAMAGED)
+    damaged = F.col(_DAMAGED).isNotNull()
+    if multi_line and len(names) > 1:
+        # A quote left open in the last cell swallows the records after it without changing the number of cells.
+        damaged |= _column(names[-1]).rlike(rf"\n(?:[^,\n]*+,){{{len(names) - 1}}}")
+    hint = "" if multi_line else " (if cells hold line breaks, read it as multi-line)"
+    return _failing_where(rows, damaged, f"Malformed CSV record{hint}")
 
 
 def write_json(
@@ -70,17 +85,31 @@ def write_json(
 
 
 def write_json_text(lines: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a single column of JSON texts as they are, one per line, to a new folder."""
-    lines.write.options(compression=compression, maxRecordsPerFile=ROWS_PER_FILE).text(path)
-    # Spark's text writer always names its parts .txt, and other tools pick their reader by name.
-    folder = Location(lines.sparkSession, path)
-    for name in folder.names():
-        (folder / name).move_to(folder / name.replace(".txt", ".json"))
+    """Add a single column of JSON texts to a folder as they are, one per line. Spark names the parts ``.txt``."""
+    lines.write.mode("append").options(compression=compression, maxRecordsPerFile=ROWS_PER_FILE).text(path)
 
 
 def read_json(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read JSON lines with a declared schema; members outside it are ignored."""
-    return spark.read.schema(schema).json(list(paths))
+    """Read JSON lines with a declared schema. A line that is no JSON object fails the job that reads it.
+
+    Members outside the schema are ignored, and those of another type are null.
+    """
+    reader = spark.read.schema(StructType([*schema, StructField(_DAMAGED, StringType())]))
+    rows = reader.json(list(paths), columnNameOfCorruptRecord=_DAMAGED)
+    damaged = F.col(_DAMAGED).isNotNull() & F.json_object_keys(_DAMAGED).isNull()
+    return _failing_where(rows, damaged, "Unreadable JSON line")
+
+
+def _failing_where(rows: DataFrame, damaged: Column, problem: str) -> DataFrame:
+    # The check is part of every column. As a filter, other filters could discard a damaged row before it.
+    start = F.ifnull(F.substring(_DAMAGED, 1, 200), F.lit("a quote is never closed"))
+    failure = F.raise_error(F.format_string(f"{problem} in %s: %s", F.col("_metadata.file_path"), start))
+    names = [name for name in rows.columns if name != _DAMAGED]
+    return rows.select(*(F.when(damaged, failure).otherwise(_column(name)).alias(name) for name in names))
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -10,7 +10,7 @@
 
 Output is written completely under ``staging`` and then renamed into place, so a failed run leaves
 the published files as they were. The version that it displaces moves to ``replaced``: the library
-never deletes published data. One run at a time may write to the same name.
+never deletes published data, but lists what may go. One run at a time may write to the same name.
 """
 
 import re
@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,7 @@ ALL_YEARS = "all"
 YEAR_FOLDER = "year_folder"
 
 _SUPERSEDED = "_SUPERSEDED"
+_VERSION = re.compile("[0-9]{20}-[0-9a-f]{8}")
 
 
 def year_files(layer: str, year: str) -> str:
@@ -99,6 +101,27 @@ class Lake:
             return displaced
         raise TableNotFoundError(f"Nothing is published at {target.path}.")
 
+    def restore(self, name: str) -> bool:
+        """Put back what a run that died while publishing had moved aside; say whether ``name`` is published."""
+        target = self.root / name
+        if not target.exists() and (displaced := self._displaced(name)):
+            displaced.move_to(target)
+        return target.exists()
+
+    def expirable(self, older_than: timedelta) -> list[Location]:
+        """The replaced versions that no reader is sent to any more, and that were replaced this long ago."""
+        found, folders = [], [self.root / "replaced"]
+        latest = time.time_ns() - older_than.total_seconds() * 1e9
+        while folders:
+            folder = folders.pop()
+            names = folder.names()
+            versions = [name for name in names if _VERSION.fullmatch(name)]
+            folders += [folder / name for name in names if name not in versions]
+            if versions and not (folder / versions[-1] / _SUPERSEDED).exists():
+                versions.pop()
+            found += [folder / version for version in versions if int(version[:20]) <= latest]
+        return found
+
     def years(self, layer: str) -> list[str]:
         """The four-digit years that the bronze or silver layer holds."""
         return [name for name in (self.root / layer).names() if re.fullmatch("[0-9]{4}", name)]
@@ -108,6 +131,6 @@ class Lake:
 
     def _displaced(self, name: str) -> Location | None:
         """The version that was last moved aside, unless its successor is known to have arrived."""
-        versions = self._replaced(name).names()
+        versions = list(filter(_VERSION.fullmatch, self._replaced(name).names()))
         last = self._replaced(name) / versions[-1] if versions else None
         return last if last and not (last / _SUPERSEDED).exists() else None

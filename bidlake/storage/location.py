@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that Spark's readers take literally instead of as a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Location:
     """A path on the file system that its scheme names, or on the session's default one."""
 
@@ -45,6 +51,10 @@ class Location:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def write_text(self, text: str) -> None:
         """Create a small file; fails if it exists."""
         stream = self.file_system.create(self.hadoop_path, False)

@@ -1,17 +1,26 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-A written table cuts lineage and outlives any executor, which a cache does not.
+A written table cuts lineage and outlives any executor, which a cache does not. Only on a single
+machine, and only if the session names no folder, is the temporary folder used instead.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlake.storage.location import Location
 
+# Tells this process's folders from those of any other.
+_RUN = uuid.uuid4().hex
+_owner: ContextVar[Location | None] = ContextVar("owner", default=None)
+_removed_at_exit: set[str] = set()
+
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """A path in the shared scratch folder that nothing else uses."""
@@ -33,9 +42,32 @@ def workspace(spark: SparkSession) -> AbstractContextManager[Location]:
     return temporary_folder(_scratch_root(spark))
 
 
+@contextmanager
+def owning_tables(spark: SparkSession) -> Iterator[None]:
+    """Context: the scratch tables that this thread makes in the block are removed when it ends."""
+    with workspace(spark) as folder:
+        token = _owner.set(folder)
+        try:
+            yield
+        finally:
+            _owner.reset(token)
+
+
+def table_folder(spark: SparkSession) -> Location:
+    """A path for a scratch table. It lasts as long as :func:`owning_tables` does, or else the application."""
+    owner = _owner.get()
+    if owner is None:
+        owner = _scratch_root(spark) / f"tables-{_RUN}"
+        if owner.path not in _removed_at_exit:
+            owner.file_system.mkdirs(owner.hadoop_path)
+            owner.file_system.deleteOnExit(owner.hadoop_path)
+            _removed_at_exit.add(owner.path)
+    return Location(spark, owner.path, owner) / uuid.uuid4().hex
+
+
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute the rows once into a Parquet table, by default in a new scratch folder."""
-    folder = folder or new_folder(rows.sparkSession, "table")
+    """Compute the rows once into a Parquet table, by default in a :func:`table_folder`."""
+    folder = folder or table_folder(rows.sparkSession)
     rows.write.parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -44,8 +76,7 @@ def _scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bidlake-"))
-        root = context.getCheckpointDir()
+        root = Path(tempfile.gettempdir(), f"bidlake-{_RUN}").as_uri()
     return Location(spark, root)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidlake.storage.journal import UpsertTable
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import materialize, workspace
+from bidlake.storage.scratch import materialize, owning_tables, table_folder
 
 # Without a watermark the state outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -90,8 +90,8 @@ def once_per_batch(
         if str(batch_id) in done():
             _drain(batch)
             return
-        with workspace(home.spark) as folder:
-            apply(str(batch_id), materialize(batch, folder))
+        with owning_tables(home.spark):
+            apply(str(batch_id), materialize(batch, table_folder(home.spark)))
 
     return stream.writeStream.foreachBatch(store)
 

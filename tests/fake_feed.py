@@ -19,7 +19,7 @@ class FakeFeed:
     records: list[dict]
     log: Path
     failures: dict[int, int] = field(default_factory=dict)
-    """How often a request for the full page at each offset fails before it is answered."""
+    """How many requests for each offset fail before one is answered, however few records they ask for."""
     served: dict[int, int] = field(default_factory=dict)
     """How many records the page at each offset is cut down to."""
     hidden_from_probes: int = 0
@@ -32,7 +32,7 @@ class FakeFeed:
     def fetch(self, funding_year, offset, limit):
         with self.log.open("a") as log:
             log.write(json.dumps([funding_year, offset, limit]) + "\n")
-        if limit > 1 and self.requests().count(offset) <= self.failures.get(offset, 0):
+        if self.attempts(offset) <= self.failures.get(offset, 0):
             raise ConnectionError("refused")
         records = [record for record in self.records if funding_year in (None, record.get("funding_year"))]
         if limit == 1:
@@ -43,6 +43,10 @@ class FakeFeed:
         """The offset of every request for a full page."""
         return [offset for _, offset, limit in self._entries() if limit > 1]
 
+    def attempts(self, offset: int) -> int:
+        """The number of requests of any size for an offset."""
+        return [entry[1] for entry in self._entries()].count(offset)
+
     def years_asked(self) -> set:
         return {year for year, _, _ in self._entries()}
 

@@ -32,6 +32,7 @@ def test_refresh_then_report_preview_and_rebuild(run, data_dir, tmp_path):
 def test_backfill_then_normalize_one_year_again(run, awkward_dir, tmp_path):
     months = run("backfill", f"{awkward_dir}/filings.parquet", "--lake", tmp_path)
     assert run("normalize", "--lake", tmp_path, "--year", "2023") == []
+    assert len(run("expirable", "--lake", tmp_path, "--days", 0)) == 1
     (report,) = run("summary", "--lake", tmp_path, "--year", "2023")
     assert report["rfps_analyzed"] == sum(month["applications"] for month in months if month["funding_year"] == "2023")
 
@@ -44,6 +45,10 @@ def test_audit_of_one_export_and_file_by_file(run, tmp_path):
     assert run("audit", tmp_path) == [{"ano": "2024", **counters, "january": 2.5}]
     (month,) = run("audit", tmp_path, "--by-file")
     assert month["file_name"].endswith("/export.csv") and month["avg_quantity"] == 2.5
+    with open(tmp_path / "export.csv", "a") as export:
+        export.write('2.5,"B\nC",Original,2024-01-15\n')
+    assert "Malformed CSV record" in run("audit", tmp_path)
+    assert run("audit", tmp_path, "--multi-line")[0]["rfps_analyzed"] == 2
 
 
 def test_failures_are_named_without_a_traceback(run, data_dir, tmp_path):

@@ -58,17 +58,25 @@ def test_a_feed_with_few_connections_is_read_in_passes(spark, feed_of, monkeypat
     assert [offset // 40 for offset in feed.requests()] == [0] * 4 + [1] * 4 + [2] * 3
 
 
-def test_a_page_may_fail_twice(spark, feed_of):
-    feed = feed_of(30, failures={10: 2})
-    assert scanned_ids(spark, feed) == list(range(30))
-    assert feed.requests().count(10) == 3
+# The end is looked for on pages 1, 2, 4, 8, 6 and 5, so page 3 is met only by the scan itself.
+@pytest.mark.parametrize("page", [1, 2, 3])
+def test_a_page_may_fail_twice(spark, feed_of, page):
+    feed = feed_of(40, failures={QUICK.offset(page): 2})
+    assert scanned_ids(spark, feed) == list(range(40))
+    assert feed.requests().count(QUICK.offset(page)) == (3 if page == 3 else 1)
+
+
+@pytest.mark.parametrize("failures", [3, 5, 99])
+@pytest.mark.parametrize("page", [1, 2, 3, 5])
+def test_a_third_failure_fails_the_scan_with_no_further_request(spark, feed_of, page, failures):
+    feed = feed_of(40, failures={QUICK.offset(page): failures})
+    with pytest.raises(FeedError, match=f"Page {page} failed 3 times"):
+        scan_feed(spark, feed, None, QUICK)
+    assert feed.attempts(QUICK.offset(page)) == 3
 
 
-def test_a_third_failure_fails_the_scan(spark, feed_of):
-    feed = feed_of(30, failures={10: 3})
-    with pytest.raises(FeedError, match="Page 2 failed 3 times"):
-        scan_feed(spark, feed, None, QUICK)
-    assert feed.requests().count(10) == 3
+def test_a_dead_page_beyond_the_end_does_not_matter(spark, feed_of):
+    assert scanned_ids(spark, feed_of(40, failures={70: 99})) == list(range(40))
 
 
 def test_default_pages_hold_two_thousand_and_attempts_are_five_seconds_apart(feed_of, monkeypatch):

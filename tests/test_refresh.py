@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from bidlake.errors import (
 )
 from bidlake.plans import bronze, linked, refresh, reports, silver, tables
 from bidlake.plans.queries import table_inventory
+from bidlake.sources import paging
 from bidlake.storage.lake import ALL_YEARS, Lake
 from tests.fake_feed import QUICK, FakeFeed
 from tests.support import bag, filing, filings, fingerprint
@@ -64,7 +66,7 @@ def test_refresh_lands_publishes_and_reports(lake, feed):
         "unknown_month": 5.0,
     }
     root = Path(lake.root.path)
-    parts = (root / "bronze/2024/files/raw.json").glob("part-*.json.gz")
+    parts = (root / "bronze/2024/files/raw.json").glob("part-*.gz")
     landed = [json.loads(line) for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
     assert landed == RECORDS[:4]
     assert (lake.root / "silver/2024/files").names() == YEAR_FOLDERS
@@ -103,11 +105,44 @@ def test_failed_and_empty_extracts_change_nothing(lake, feed, tmp_path):
 def test_extract_leaves_silver_alone(spark, lake, feed):
     silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
     before = visible(lake, "silver")
-    bronze.extract(lake, feed, "2024", QUICK)
+    assert bronze.extract(lake, feed, "2024", QUICK) == 4
     assert visible(lake, "silver") == before
     assert bronze.read_bronze(lake, ["2024"]).count() == 4
 
 
+@pytest.mark.parametrize("behaviour, landed", [({"connections": 1}, 95), ({"served": {20: 0}}, 20)])
+def test_extract_lands_and_logs_the_records_before_the_first_empty_page(
+    lake, tmp_path, monkeypatch, caplog, behaviour, landed
+):
+    monkeypatch.setattr(paging, "_PAGES_PER_TASK", 4)
+    feed = FakeFeed([filing("A", row_id=n) for n in range(95)], tmp_path / "requests", **behaviour)
+    with caplog.at_level("INFO", "bidlake"):
+        assert bronze.extract(lake, feed, "2024", QUICK) == landed
+    assert f"Landed {landed} records" in caplog.text
+    assert bag(bronze.read_bronze(lake, ["2024"]).select("row_id")) == bag(zip(range(landed)))
+
+
+# The lines are damaged on purpose.
+@pytest.mark.parametrize("line", ['{"application_number":"B","form_v', '{"form_version":"Draft","qua', "<html>", "7"])
+def test_a_damaged_bronze_line_stops_the_publishing(lake, feed, line):
+    refresh.refresh(lake, feed, "2024", QUICK)
+    before = visible(lake, "silver")
+    (lake.root / "bronze/2024/files/raw.json/part-damaged.json").write_text(line + "\n")
+    with pytest.raises(Exception, match="Unreadable JSON line in .*part-damaged"):
+        refresh.normalize(lake, "2024")
+    assert visible(lake, "silver") == before
+
+
+def test_publishing_one_table_keeps_the_others(spark, lake):
+    silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
+    before = contents(lake, "2024")
+    silver.publish_year(lake, filings(spark, [filing("new")]), "2024", [tables.RFP])
+    assert applications(lake, "2024") == {"new"}
+    assert contents(lake, "2024") | {"rfp_table": before["rfp_table"]} == before
+    silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
+    assert contents(lake, "2024") == before and len(lake.expirable(timedelta(0))) == 2
+
+
 def test_a_killed_run_is_never_seen_and_leaves_nothing_in_the_next(spark, lake):
     silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
     before = visible(lake, "silver")
