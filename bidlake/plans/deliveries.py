@@ -18,6 +18,7 @@ from bidlake.operators.versions import DELIVERY_PREFERENCE, MODIFIED, Preference
 from bidlake.schema import APPLICATION, REQUEST, YEAR
 from bidlake.storage.journal import Journal, UpsertTable
 from bidlake.storage.location import Location
+from bidlake.storage.scratch import workspace
 
 # The fields that a table of current filings needs: the choice of a row, its status and its amounts.
 CURRENT_FIELDS = (
@@ -82,9 +83,10 @@ class PreferredStore:
     def _held(self, offers: DataFrame, row_count: int) -> DataFrame:
         """Stored rows that include the current one of every offered application.
 
-        A small delivery filters them where they are read, so only its own applications are shuffled.
+        Only the buckets of those applications are read. A small delivery also filters the rows where they
+        are read, so that only its own applications are shuffled.
         """
-        stored = self._table.read_unmerged()
+        stored = self._table.read_unmerged(touching=offers)
         if row_count > _BROADCAST_ROWS:
             return stored
         offered = offers.select(F.xxhash64(APPLICATION).alias("offered"))
@@ -142,9 +144,13 @@ def merge_deliveries(store: PreferredStore, deliveries: DataFrame) -> None:
 
     After a stop, calling this again resumes at the first delivery that was not merged.
     """
-    sizes = dict(deliveries.groupBy("batch_no").count().collect())
-    for batch_no, size in sorted(sizes.items()):
-        store.merge(str(batch_no), deliveries.where(F.col("batch_no") == batch_no), size)
+    spark, missing = deliveries.sparkSession, ~F.col("batch_no").cast("string").isin(store.applied())
+    with workspace(spark) as folder:
+        # One scan sorts the deliveries into folders, and each merge reads only its own.
+        deliveries.where(missing).write.partitionBy("batch_no").parquet(folder.path)
+        staged = spark.read.schema(deliveries.schema).parquet(folder.path).select(*deliveries.columns)
+        for batch_no, size in sorted(staged.groupBy("batch_no").count().collect()):
+            store.merge(str(batch_no), staged.where(F.col("batch_no") == batch_no), size)
     if not store.applied():
         # Even without a delivery, readers should find a table with these columns.
         store.merge("empty", deliveries)

@@ -1,9 +1,13 @@
 """Tables that grow by one batch at a time, each batch exactly once."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +15,14 @@ from bidlake.errors import TableNotFoundError
 from bidlake.storage.location import Location
 from bidlake.storage.scratch import temporary_folder
 
+# The most that a bucket of a snapshot holds on average, until there are as many buckets as can be.
+BUCKET_BYTES = 32 << 20
+
+_MOST_BUCKET_BITS = 16
+# An older snapshot is merged into a new one unless it is this many times larger.
+_SIZE_RATIO = 4
+_SNAPSHOT = re.compile("snapshot-from-(?P<first>[0-9]+)-bits-(?P<bits>[0-9]+)")
+_BUCKET = "key_bucket"
 _ENTRY_NO = "_entry_no"
 
 
@@ -51,17 +63,40 @@ class Journal:
 
     def read_folders(self, folders: Sequence[Location]) -> DataFrame:
         """The rows in these parts of entries. All share one schema, which is looked up only once."""
-        reader = self.folder.spark.read
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
         rows = (reader.schema(self._schema) if self._schema else reader).parquet(*(f.path for f in folders))
         self._schema = rows.schema
         return rows
 
 
+@dataclass(frozen=True)
+class _Part:
+    """The rows of one batch, or a snapshot of the batches from position ``first`` on in 2 ** ``bits`` buckets."""
+
+    folder: Location
+    first: int
+    bits: int | None = None
+
+    @cached_property
+    def size(self) -> int:
+        return self.folder.size()
+
+    def holding(self, buckets: Sequence[int]) -> list[Location]:
+        """Its folders for these buckets, which may be numbered with more bits than its own."""
+        if not self.bits:
+            return [self.folder]
+        wanted = {f"{_BUCKET}={bucket % (1 << self.bits)}" for bucket in buckets}
+        return [self.folder / name for name in self.folder.names() if name in wanted]
+
+
 class UpsertTable:
     """A table in which a batch replaces the rows of the keys that it holds.
 
-    A batch writes only its own rows, and a reader takes each key's rows from the last batch that
-    has it. Every ``snapshot_every``-th entry also holds the whole table, which bounds that work.
+    A batch writes only its own rows, and a reader takes each key's rows from the last batch that has
+    it. Once ``snapshot_every`` batches or a bucket's worth of bytes have piled up, they are merged into
+    a snapshot. That takes in older snapshots only while they are of a similar size, so a large table is
+    not rewritten for a few changes. A large snapshot is cut into buckets by a hash of the first key
+    column, and looking up some keys reads only their buckets.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], snapshot_every: int = 32):
@@ -75,40 +110,77 @@ class UpsertTable:
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Apply a batch that has not been applied yet."""
-        position = len(self.batches())
+        position, earlier = len(self.batches()), self._parts()
         with self.journal.appending(label) as entry:
             rows.withColumn(_ENTRY_NO, F.lit(position)).write.parquet((entry / "rows").path)
-            if position and position % self.snapshot_every == 0:
-                self._latest(self.journal.read_folders(self._parts())).write.parquet((entry / "snapshot").path)
+            parts = [_Part(entry / "rows", position), *earlier]
+            loose = list(takewhile(lambda part: part.bits is None, parts))
+            if len(loose) >= self.snapshot_every or sum(part.size for part in loose) > BUCKET_BYTES:
+                self._write_snapshot(entry, loose, parts[len(loose) :])
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or only those whose keys occur in ``touching``."""
-        parts = self._parts()
-        rows = self.journal.read_folders(parts)
+        """The current rows: all of them, or only those whose first key column has a value in ``touching``."""
+        rows = self._read(touching)
         if touching is not None:
-            wanted = touching.select(F.struct(*self.keys).alias("wanted")).distinct()
-            rows = rows.join(wanted, F.struct(*self.keys) == wanted["wanted"], "left_semi")
-        return (rows if len(parts) == 1 else self._latest(rows)).drop(_ENTRY_NO)
+            wanted = touching.select(F.struct(self.keys[0]).alias("wanted")).distinct()
+            rows = rows.join(wanted, F.struct(self.keys[0]) == wanted["wanted"], "left_semi")
+        return (rows if len(self._parts()) == 1 else self._latest(rows)).drop(_ENTRY_NO)
 
-    def read_unmerged(self) -> DataFrame:
-        """The current rows together with some that they replaced, which takes no shuffle."""
-        return self.journal.read_folders(self._parts()).drop(_ENTRY_NO)
+    def read_unmerged(self, touching: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read` without a shuffle, and so with some replaced rows and other keys as well."""
+        return self._read(touching).drop(_ENTRY_NO)
 
     def read_batches(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows that these batches wrote, by default of all batches."""
         return self.journal.read(labels).drop(_ENTRY_NO)
 
-    def _parts(self) -> list[Location]:
-        """The last snapshot and the rows written since."""
-        parts = []
-        for entry in reversed(self.journal.entries().values()):
-            names = entry.names()
-            parts += [entry / name for name in names]
-            if "snapshot" in names:
-                break
+    def expirable(self) -> list[Location]:
+        """The stored folders that :meth:`read` no longer needs. Those named ``rows`` serve :meth:`read_batches`."""
+        needed = {part.folder.path for part in self._parts()}
+        stored = (entry / name for entry in self.journal.entries().values() for name in entry.names())
+        return [folder for folder in stored if folder.path not in needed]
+
+    def _parts(self) -> list[_Part]:
+        """The snapshots and batches that make up the table, newest first."""
+        entries, parts = list(self.journal.entries().values()), []
+        position = len(entries) - 1
+        while position >= 0:
+            entry = entries[position]
+            snapshot = next(filter(None, map(_SNAPSHOT.fullmatch, entry.names())), None)
+            parts.append(
+                _Part(entry / snapshot[0], int(snapshot["first"]), int(snapshot["bits"]))
+                if snapshot
+                else _Part(entry / "rows", position)
+            )
+            position = parts[-1].first - 1
+        return parts
+
+    def _read(self, touching: DataFrame | None) -> DataFrame:
+        parts = self._parts()
         if not parts:
             raise TableNotFoundError(f"No batch has been stored at {self.journal.folder.path}.")
-        return parts
+        finest = max(part.bits or 0 for part in parts)
+        if touching is None or not finest:
+            return self.journal.read_folders([part.folder for part in parts])
+        touched = [bucket for (bucket,) in touching.select(self._bucket(finest)).distinct().collect()]
+        folders = [folder for part in parts for folder in part.holding(touched)]
+        return self.journal.read_folders(folders or [parts[0].folder]).where(F.lit(bool(folders)))
+
+    def _write_snapshot(self, entry: Location, merged: list[_Part], older: list[_Part]) -> None:
+        size = sum(part.size for part in merged)
+        for part in older:
+            if part.size > _SIZE_RATIO * size:
+                break
+            merged, size = [*merged, part], size + part.size
+        rows = self._latest(self.journal.read_folders([part.folder for part in merged]))
+        bits = min((size // BUCKET_BYTES).bit_length(), _MOST_BUCKET_BITS)
+        writer = rows.write
+        if bits:
+            writer = rows.withColumn(_BUCKET, self._bucket(bits)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.parquet((entry / f"snapshot-from-{merged[-1].first}-bits-{bits}").path)
+
+    def _bucket(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(1 << bits))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_ENTRY_NO))

@@ -76,13 +76,13 @@ class FilingSessions(StreamJob):
     """Groups each applicant's records into sessions that a gap of more than so many minutes ends.
 
     A late record may extend a stored session or join two, so a micro-batch merges its records with
-    the stored sessions of their applicants and replaces those. Spark's own session windows would
-    need a watermark, and would sort all records of the largest applicant in one task.
+    the stored sessions of their applicants, and writes only those that change. Spark's own session
+    windows would need a watermark, and would sort all records of the largest applicant in one task.
     """
 
     def __init__(self, folder: Location, gap_minutes: int = 30):
         super().__init__(folder)
-        self._table = UpsertTable(folder / "sessions", [APPLICANT])
+        self._table = UpsertTable(folder / "sessions", [APPLICANT, "first_published_at"])
         self._gap_minutes = gap_minutes
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -90,7 +90,7 @@ class FilingSessions(StreamJob):
         return once_per_batch(without_repeats(records, ["row_id"]), self.folder, self._table.batches, self._merge)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("row_count > 0")
 
     def _merge(self, label: str, records: DataFrame) -> None:
         # Records within one gap-long slot are surely in one session. Reducing to slots first leaves
@@ -102,12 +102,24 @@ class FilingSessions(StreamJob):
                 F.max("published_at").alias("last_published_at"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.col("form_version") == "Current").alias("current_rows"),
+                F.lit(True).alias("new"),
             )
             .drop("window")
         )
         if self._table.batches():
-            spans = spans.unionByName(self._table.read(touching=records))
-        self._table.upsert(label, self._join_spans(spans))
+            stored = self._table.read(touching=records).where("row_count > 0")
+            spans = spans.unionByName(stored.withColumn("new", F.lit(False)))
+        changed = self._join_spans(spans).where("new")
+        # A stored session that now belongs to one with an earlier start is replaced by a row of no records.
+        start = F.explode(F.array_union(F.array("first_published_at"), "stored_starts")).alias("start")
+        rows = changed.select("*", start).select(
+            APPLICANT,
+            F.col("start").alias("first_published_at"),
+            "last_published_at",
+            F.when(F.col("start") == F.col("first_published_at"), F.col("row_count")).otherwise(0).alias("row_count"),
+            "current_rows",
+        )
+        self._table.upsert(label, rows)
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(APPLICANT).orderBy("first_published_at")
@@ -122,6 +134,7 @@ class FilingSessions(StreamJob):
                 F.max("last_published_at").alias("last_published_at"),
                 F.sum("row_count").alias("row_count"),
                 F.sum("current_rows").alias("current_rows"),
+                F.bool_or("new").alias("new"),
+                F.collect_list(F.when(~F.col("new"), F.col("first_published_at"))).alias("stored_starts"),
             )
-            .drop("session")
         )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from bidlake.dataset import as_deliveries, load
 from bidlake.functions.numbers import services_requested
@@ -7,6 +8,8 @@ from bidlake.operators.versions import DELIVERY_PREFERENCE, keep_preferred
 from bidlake.plans import deliveries as module
 from bidlake.plans.deliveries import PreferredStore, RunningSummary, change_log, merge_deliveries
 from bidlake.schema import FILING_UPDATES
+from bidlake.storage import journal
+from bidlake.storage.journal import Journal
 from tests.support import bag, filing, filings, fingerprint
 
 
@@ -63,3 +66,29 @@ def test_an_amendment_moves_an_application_between_months(spark, folder):
         ]
     )
     assert bag(summary.history()) == bag([("0", 1, 1, 4.0), ("1", 1, 1, 4.0), ("2", 2, 1, 6.0), ("3", 2, 1, 6.0)])
+
+
+def test_a_small_delivery_reads_a_small_part_of_a_large_store(spark, folder, monkeypatch):
+    monkeypatch.setattr(journal, "BUCKET_BYTES", 10_000)
+    original = filings(spark, [filing("A", batch_no=0)], FILING_UPDATES).select(*module.CURRENT_FIELDS)
+    feed = original.withColumn("application_number", F.explode(F.expr("sequence(1, 50000)").cast("array<string>")))
+    store = PreferredStore(folder)
+    store.merge("feed", feed)
+    read, read_folders = [], Journal.read_folders
+    monkeypatch.setattr(Journal, "read_folders", lambda *given: read.append(read_folders(*given)) or read[-1])
+    store.merge("amendments", feed.where("application_number IN (7, 8)").withColumn("form_version", F.lit("Current")))
+    assert 0 < sum(rows.count() for rows in read) < 5000
+    assert bag(store.read().groupBy("form_version").count()) == bag([("Original", 49_998), ("Current", 2)])
+
+
+def test_the_deliveries_are_scanned_once(spark, deliveries, folder):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    narrow = deliveries.select(*module.CURRENT_FIELDS)
+    merge_deliveries(PreferredStore(folder), narrow.mapInArrow(counted, narrow.schema))
+    assert scanned.value == deliveries.count()

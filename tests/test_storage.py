@@ -2,7 +2,7 @@ import csv
 import gzip
 import io
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +10,12 @@ import pytest
 
 from bidlake.errors import TableNotFoundError
 from bidlake.plans import bronze
+from bidlake.storage import journal as journal_module
 from bidlake.storage.formats import read_csv, write_csv
 from bidlake.storage.journal import Journal, UpsertTable
 from bidlake.storage.lake import year_files
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import materialize, new_folder, workspace
+from bidlake.storage.scratch import materialize, new_folder, owning_tables, workspace
 from tests.awkward_tables import TEXTS
 from tests.support import bag, filing, filings, fingerprint, table
 
@@ -91,6 +92,8 @@ def test_readers_find_the_old_table_if_a_run_dies_between_its_renames(spark, lak
         patch.setattr(Location, "move_to", die_on_second_rename)
         lake.store("t", spark.range(3))
     assert spark.read.parquet(lake.locate("t").path).count() == 2
+    assert [spark.read.parquet(old.path).count() for old in lake.expirable(timedelta(0))] == [1]
+    assert lake.expirable(timedelta(days=1)) == []
     assert lake.store("t", spark.range(3)).count() == 3
 
 
@@ -118,6 +121,18 @@ def test_scratch_follows_the_session_and_a_workspace_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_an_owner_removes_the_tables_made_in_its_block(spark):
+    with owning_tables(spark):
+        owned = Location(spark, materialize(spark.range(2)).inputFiles()[0])
+        assert owned.exists()
+    assert not owned.exists() and materialize(spark.range(2)).count() == 2
+
+
+def test_a_single_machine_needs_no_setting_and_is_given_none():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert new_folder(SimpleNamespace(conf={}, sparkContext=context), "x").path.startswith("file:")
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -144,3 +159,19 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, folder):
         assert bag(stored.read()) == bag(row for rows in state.values() for row in rows)
     assert bag(stored.read(touching=table(spark, "k string", [(None,), ("b",), ("z",)]))) == bag([(None, 6), ("b", 8)])
     assert not any("0000000003-" in path for path in stored.read().inputFiles())
+
+
+def test_a_large_table_is_neither_read_nor_rewritten_for_a_few_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr(journal_module, "BUCKET_BYTES", 8000)
+    stored = UpsertTable(folder, ["id"], snapshot_every=2)
+    stored.upsert("all", spark.range(40_000).selectExpr("id", "xxhash64(id) AS v"))
+    for key in range(4):
+        stored.upsert(str(key), table(spark, "id long, v long", [(key, -key)]))
+    few = table(spark, "id long", [(3,), (-1,)])
+    assert bag(stored.read(touching=few)) == bag([(3, -3)]) and stored.read(touching=few.limit(0)).isEmpty()
+    assert stored.read_unmerged(touching=few).count() < 2000 and stored.read().count() == 40_000
+    assert sum(entry.size() for entry in list(stored.journal.entries().values())[1:]) < 20_000
+    before = bag(stored.read())
+    for number, unneeded in enumerate(stored.expirable()):
+        unneeded.move_to(folder / f"_expired-{number}")
+    assert number == 5 and bag(UpsertTable(folder, ["id"]).read()) == before

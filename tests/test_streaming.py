@@ -1,6 +1,7 @@
 """Each streaming job ends with the same table however its input is cut, ordered and interrupted."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from bidlake.dataset import load, load_stream
 from bidlake.operators.versions import DELIVERY_PREFERENCE, keep_preferred
+from bidlake.storage.journal import Journal
 from bidlake.streaming import queries
 from bidlake.streaming.monitors import DailyArrivals, FeedHealth, FilingSessions
 from bidlake.streaming.tables import BronzeLanding, MonthlySummaries, PreferredVersions, UpdateTriage
-from tests.support import bag, by_sql
+from tests.support import START, bag, by_sql, filing, filings
 
 
 def run_in_pieces(spark, new_job, source_dir, name, tmp_path):
@@ -48,6 +50,21 @@ def test_aggregates(spark, awkward_dir, folder, tmp_path, job, name, query):
     assert bag(found) == bag(by_sql(query, awkward_dir))
 
 
+def test_a_late_record_rewrites_only_the_sessions_that_it_joins(spark, folder, tmp_path):
+    def deliver(*minutes):
+        rows = [filing("A", row_id=n, billed_entity_number="1", published_at=at(n)) for n in minutes]
+        filings(spark, rows).write.mode("append").parquet(str(tmp_path / "filings.parquet"))
+        return FilingSessions(folder).catch_up(load_stream(spark, str(tmp_path), "filings"))
+
+    def at(minutes):
+        return START + timedelta(minutes=minutes)
+
+    deliver(0, 60, *range(200, 2000, 100))
+    sessions = deliver(30)
+    assert sessions.count() == 19 and bag(sessions.where("row_count > 1")) == bag([("1", at(0), at(60), 3, 0)])
+    assert Journal(folder / "sessions").read(["1"]).count() == 2
+
+
 def test_bronze_holds_every_record_once_with_all_its_values(spark, awkward_dir, folder, tmp_path):
     landed = run_in_pieces(spark, lambda: BronzeLanding(folder), awkward_dir, "filings", tmp_path)
     assert bag(landed) == bag(load(spark, awkward_dir, "filings").distinct())
