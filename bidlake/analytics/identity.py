@@ -1,9 +1,12 @@
 """One identity for each real applicant, across renames, moves, misspellings and second numbers.
 
 A number stands for everything that was ever filed under it: all its names, places, phones and
-contacts. Two numbers are taken for the same applicant if they share some of those traits and have
-names that are close enough; the more they share, the further apart the names may be. Neither
-suffices alone: neighbours share a ZIP code, clients share a consultant, and namesakes exist.
+contacts. Two numbers get points for the likeness of their names and for each kind of trait that they
+share, a trait counting for less the more names have it. No single sign is enough: neighbours share a
+ZIP code, clients share a consultant, and namesakes exist. A contact only adds to a trait of their own.
+
+Namesakes with one telling trait are merged first, which takes no pairs. Then every pair that could
+reach a match is scored: those with similar names and a trait in common, and those with a rare phone or email.
 """
 
 from fractions import Fraction
@@ -12,17 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions.text import email_address, fold, non_blank, phone_number, trigrams
-from bidlake.operators.components import linked_groups
+from bidlake.operators.components import connected_components, linked_groups
 from bidlake.operators.similarity import similar_pairs
-from bidlake.operators.skew import find_hot_keys, with_key_aggregates
+from bidlake.operators.skew import find_hot_keys, lookup_join, tiled_join, with_key_aggregates
 from bidlake.operators.versions import first_rows
 from bidlake.schema import APPLICANT, APPLICANT_FIELDS, STATE
 from bidlake.storage.scratch import materialize
 
 # Points for each kind of shared trait and for equal names, and the points that make a match.
-TRAIT_POINTS = {"place": 2.0, "phone": 3.0, "email": 3.0, "contact": 1.0}
-NAME_POINTS = 10.0
+TRAIT_POINTS = {"place": 3.25, "phone": 5.0, "email": 5.0, "contact": 1.0}
+NAME_POINTS = 8.5
 MATCH_POINTS = 10.0
+# A trait has its full points up to so many different names, and loses them in proportion beyond that.
+USUAL_NAMES = {"place": 100, "phone": 6, "email": 6, "contact": 6}
 
 # Words that say what kind of body an applicant is, not which one.
 GENERIC_WORDS = (
@@ -30,8 +35,11 @@ GENERIC_WORDS = (
     "middle of public sch school schools st system the unified"
 ).split()
 
-# How alike the remaining words must be for two numbers to be scored at all.
-_CANDIDATE_SIMILARITY = Fraction(1, 2)
+# Names have no likeness unless their remaining words share this much of their trigrams.
+OWN_WORDS_SIMILARITY = Fraction(1, 2)
+
+# Without any likeness of names, a match needs a phone or an email that is worth at least this much.
+_RARE_POINTS = (MATCH_POINTS - TRAIT_POINTS["place"] - TRAIT_POINTS["contact"]) / 2
 
 
 def resolve(filings: DataFrame) -> DataFrame:
@@ -40,7 +48,13 @@ def resolve(filings: DataFrame) -> DataFrame:
     The id is the least of the numbers that belong together.
     """
     observed = materialize(_observations(filings))
-    members = linked_groups(materialize(_links(observed)), APPLICANT, "link").withColumnRenamed("group", "applicant_id")
+    traits = materialize(_shared_traits(observed))
+    namesakes = materialize(_namesakes(observed, traits))
+    grouped = lookup_join(traits, namesakes, find_hot_keys(traits, APPLICANT)).drop(APPLICANT).distinct()
+    roots = connected_components(_matches(materialize(grouped))).toDF("group", "root")
+    members = lookup_join(namesakes, roots, find_hot_keys(namesakes, "group"), "left").select(
+        APPLICANT, F.coalesce("root", "group").alias("applicant_id")
+    )
     named = observed.where(non_blank(F.col("written_name")).isNotNull())
     latest = first_rows(named, [APPLICANT], [F.desc("published_at"), "written_name"])
     members = materialize(members.join(latest.select(APPLICANT, "published_at", "written_name"), APPLICANT, "left"))
@@ -71,52 +85,77 @@ def _observations(filings: DataFrame) -> DataFrame:
     )
 
 
-def _links(observed: DataFrame) -> DataFrame:
-    """Rows of a number and a ``link``; numbers with the same link are the same applicant."""
-    traits = materialize(_shared_traits(observed))
-    # The same name with any shared trait is a match, and needs no pairs however many numbers have it.
-    namesakes = traits.select(APPLICANT, _link("name", "kind", "trait"))
-    # So is one office's phone, email and place under any name.
-    office = ("phone", "email", "place")
-    offices = observed.select(APPLICANT, F.when(F.concat(*office).isNotNull(), _link(*office)))
-    matched = _close_names(traits).select(F.explode(F.array("a", "b")).alias(APPLICANT), _link("a", "b"))
-    return namesakes.union(offices).union(matched).distinct()
+def _shared_traits(observed: DataFrame) -> DataFrame:
+    """Each number and name with the ``kind``, ``trait`` and ``points`` of whatever another number has too."""
+    traits = (
+        observed.unpivot([APPLICANT, "name"], list(TRAIT_POINTS), "kind", "value")
+        .where("value IS NOT NULL")
+        .select(APPLICANT, "name", "kind", F.concat_ws(" ", "kind", "value").alias("trait"))
+    )
+    worth = _by_kind(TRAIT_POINTS) * F.least(_by_kind(USUAL_NAMES) / F.col("names"), F.lit(1))
+    shared = (
+        traits.groupBy("kind", "trait")
+        .agg(
+            F.count_distinct(F.ifnull("name", APPLICANT)).alias("names"),
+            (F.min(APPLICANT) < F.max(APPLICANT)).alias("shared"),
+        )
+        .where("shared")
+        .select("trait", worth.alias("points"))
+    )
+    return lookup_join(traits, shared, find_hot_keys(traits, "trait")).distinct()
 
 
-def _shared_traits(observed: DataFrame) -> DataFrame:
-    """Each number and name with the ``kind`` and ``trait`` of whatever another number has too."""
-    traits = observed.unpivot([APPLICANT, "name"], list(TRAIT_POINTS), "kind", "trait").dropna()
-    numbers = {"least": F.min(APPLICANT), "greatest": F.max(APPLICANT)}
-    return with_key_aggregates(
-        traits,
-        find_hot_keys(traits, "kind", "trait"),
-        numbers,
-        lambda marked: marked.where("least < greatest").drop(*numbers).distinct(),
+def _namesakes(observed: DataFrame, traits: DataFrame) -> DataFrame:
+    """Every number with its ``group``: the least number that equal names with a telling trait lead to."""
+    telling = traits.where(_is_own() & F.col("name").isNotNull() & (F.col("points") >= MATCH_POINTS - NAME_POINTS))
+    links = telling.select(APPLICANT, F.to_json(F.struct("name", "trait")).alias("link"))
+    return linked_groups(links.union(observed.select(APPLICANT, F.lit(None))), APPLICANT, "link")
+
+
+def _matches(traits: DataFrame) -> DataFrame:
+    """Pairs of groups ``a`` and ``b`` whose names and shared traits score a match."""
+    candidates = materialize(
+        _close_names(traits.where(_is_own() & F.col("name").isNotNull()))
+        .union(_rare_office_pairs(traits))
+        .where("a != b")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.max("likeness").alias("likeness"))
     )
+    held = traits.select("group", "kind", "trait", "points").distinct()
+    of_a = tiled_join(candidates, held.withColumnRenamed("group", "a"), "a")
+    shared = of_a.join(held.select(F.col("group").alias("b"), "trait"), ["b", "trait"], "semi")
+    best = [F.max(F.when(F.col("kind") == kind, F.col("points")).otherwise(0)) for kind in TRAIT_POINTS]
+    scored = shared.groupBy("a", "b").agg(sum(best, NAME_POINTS * F.max("likeness")).alias("points"))
+    return scored.where(F.col("points") >= MATCH_POINTS).select("a", "b")
 
 
 def _close_names(traits: DataFrame) -> DataFrame:
-    """Pairs of numbers ``a`` and ``b`` whose different names and shared traits score a match."""
+    """Pairs of groups ``a`` and ``b`` that share one of these traits and whose names have a ``likeness``."""
     generic = rf"\b(?:{'|'.join(GENERIC_WORDS)})\b ?"
     own_words = F.coalesce(non_blank(F.trim(F.regexp_replace("name", generic, ""))), "name")
-    # Numbers with the same name and trait are linked already, so the least stands for them all.
-    items = (
-        traits.groupBy("name", "kind", "trait")
-        .agg(F.min(APPLICANT).alias("number"))
-        .select(
-            F.struct("number", "name").alias("item"),
-            F.struct("kind", "trait").alias("block"),
-            trigrams(F.concat(F.lit(" "), own_words, F.lit(" "))).alias("tokens"),
-        )
+    items = traits.select(
+        F.struct("group", "name").alias("item"),
+        F.col("trait").alias("block"),
+        trigrams(F.concat(F.lit(" "), own_words, F.lit(" "))).alias("tokens"),
     )
     likeness = _likeness(F.col("item_a.name"), F.col("item_b.name"))
-    shared = [F.max(F.when(F.col("block.kind") == kind, points).otherwise(0)) for kind, points in TRAIT_POINTS.items()]
-    return (
-        similar_pairs(items, _CANDIDATE_SIMILARITY)
-        .groupBy(F.col("item_a.number").alias("a"), F.col("item_b.number").alias("b"))
-        .agg(sum(shared, NAME_POINTS * F.max(likeness)).alias("points"))
-        .where((F.col("a") != F.col("b")) & (F.col("points") >= MATCH_POINTS))
-    )
+    pairs = similar_pairs(items, OWN_WORDS_SIMILARITY)
+    return pairs.select("item_a.group", "item_b.group", likeness).toDF("a", "b", "likeness")
+
+
+def _rare_office_pairs(traits: DataFrame) -> DataFrame:
+    """Pairs of groups with a phone or an email that only a handful of names share, so that there are few."""
+    rare = traits.where(F.col("kind").isin("phone", "email") & (F.col("points") >= _RARE_POINTS))
+    holders = rare.select("trait", "group").distinct()
+    return holders.toDF("trait", "a").join(holders.toDF("trait", "b"), "trait").select("a", "b", F.lit(0.0))
+
+
+def _is_own() -> Column:
+    return F.col("kind") != "contact"
+
+
+def _by_kind(values: dict[str, float]) -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in values.items()))
 
 
 def _likeness(first: Column, second: Column) -> Column:
@@ -125,7 +164,3 @@ def _likeness(first: Column, second: Column) -> Column:
     numbered_apart = (digits_a != "") & (digits_b != "") & (digits_a != digits_b)
     edited = F.levenshtein(first, second) / F.greatest(F.length(first), F.length(second))
     return F.when(numbered_apart, 0).otherwise(1 - edited)
-
-
-def _link(*columns: str) -> Column:
-    return F.to_json(F.struct(*columns)).alias("link")

@@ -2,7 +2,8 @@
 
 Tokens are ordered from rare to common. Two similar sets must share two tokens near the start of
 that order (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012), so only sets that meet on
-such a pair of rare tokens are compared. Equal sets are compared once, however many items have them.
+such a pair of rare tokens are compared. Equal sets are compared once, however many items have them,
+and wherever many rows meet many, their pairs are spread over tasks in tiles.
 """
 
 import math
@@ -11,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.skew import find_hot_keys, lookup_join, with_key_aggregates
+from bidlake.operators.skew import find_hot_keys, lookup_join, tiled_join, with_key_aggregates
 from bidlake.storage.scratch import materialize, workspace
 
 # Between these sizes a set is found by pairs of tokens. Smaller sets may share only one token, and
@@ -29,10 +30,11 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     usable = items.where((F.size("tokens") > 0) & F.col("block").isNotNull())
     members = materialize(usable.withColumn("set_id", set_id))
     with workspace(items.sparkSession) as folder:
-        sets = materialize(_rarest_first(members, threshold), folder)
+        sets = materialize(_rarest_first(members, threshold), folder / "sets")
+        candidates = materialize(_candidates(sets, threshold), folder / "candidates")
         repeated = members.groupBy("set_id").count().where("count > 1")
         equal = repeated.select("set_id", "set_id", F.lit(1.0))
-        matches = materialize(_verified(_candidates(sets, threshold), sets, threshold).union(equal))
+        matches = materialize(_verified(candidates, sets, threshold).union(equal))
     return _item_pairs(matches, members)
 
 
@@ -70,7 +72,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
     return (
-        lookup_join(larger, smaller, find_hot_keys(larger, "signature", paired=True))
+        tiled_join(larger, smaller, "signature")
         .where(in_order & (size_a >= _at_least(size_b, threshold)))
         .select("set_a", "set_b")
         .distinct()
@@ -96,9 +98,10 @@ def _signed(sets: DataFrame, side: str, overlap: Column, by_pairs: Column, by_si
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that are similar enough, with their ``similarity``."""
+    hot = {side: find_hot_keys(candidates, f"set_{side}") for side in "ab"}
     for side in "ab":
         tokens = sets.select("set_id", "size", "shared").toDF(f"set_{side}", f"size_{side}", f"shared_{side}")
-        candidates = candidates.join(tokens, f"set_{side}")
+        candidates = lookup_join(candidates, tokens, hot[side])
     both = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
     either = F.col("size_a") + F.col("size_b") - both
     return candidates.where(both * threshold.denominator >= either * threshold.numerator).select(
@@ -108,10 +111,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 def _item_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of sets to the pairs of items that have them."""
-    hot = find_hot_keys(members, "set_id", paired=True)
     first = members.select("block", F.col("set_id").alias("set_a"), F.col("item").alias("first"))
     second = members.select(F.col("set_id").alias("set_b"), F.col("item").alias("second"))
-    pairs = lookup_join(second, lookup_join(first, matches, hot.on("set_a")), hot.on("set_b"))
+    pairs = tiled_join(tiled_join(first, matches, "set_a"), second, "set_b")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("first") < F.col("second"))).select(
         "block",
         F.least("first", "second").alias("item_a"),

@@ -8,9 +8,13 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlake.storage.scratch import materialize
+
 # A key is hot if it has this many rows and would fill half of an average shuffle partition.
 FEWEST_HOT_ROWS = 20_000
-# The session setting that replaces this rule by a fixed number of rows.
+# The most pairs of one key that a many-to-many join makes in one piece.
+PAIRS_PER_TILE = 65_536
+# The session setting that replaces both rules by a fixed number of rows.
 HOT_KEY_ROWS = "spark.bidlake.hotKeyRows"
 
 # A key outside the heaviest thousand holds less than a thousandth of the rows.
@@ -43,18 +47,14 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str, paired: bool = False) -> HotKeys:
-    """Estimate from a sample which values of these columns are hot. Runs one light job.
-
-    If a key's rows are to be ``paired`` with each other, its work does not depend on the size of the
-    table, and neither does whether it is hot.
-    """
+def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+    """Estimate from a sample which values of these columns are hot. Runs one light job."""
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / (_fixed_size(rows) or FEWEST_HOT_ROWS))
     sampled = rows.select(*columns).sample(fraction, seed=0)
-    return hot_keys_by_count(sampled.withColumn("count", F.lit(1 / fraction)), *columns, paired=paired)
+    return hot_keys_by_count(sampled.withColumn("count", F.lit(1 / fraction)), *columns)
 
 
-def hot_keys_by_count(counted: DataFrame, *columns: str, paired: bool = False) -> HotKeys:
+def hot_keys_by_count(counted: DataFrame, *columns: str) -> HotKeys:
     """Like :func:`find_hot_keys`, for rows that each stand for ``count`` rows."""
     fixed = _fixed_size(counted)
     heaviest = dict(
@@ -67,7 +67,7 @@ def hot_keys_by_count(counted: DataFrame, *columns: str, paired: bool = False) -
         .collect()
     )
     total = heaviest.pop(None, 0)
-    least = 0 if fixed or paired else total / shuffle_partitions(counted) / 2
+    least = 0 if fixed else total / shuffle_partitions(counted) / 2
     return HotKeys(columns, tuple(key for key, rows in heaviest.items() if rows >= least))
 
 
@@ -101,6 +101,36 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return join_on(salted, copied, [*hot.columns, _SALT], how).drop(_SALT)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join on a key that both sides may repeat, with the pairs of a frequent key spread over all tasks.
+
+    The rows of each key are counted. Where they give more than :data:`PAIRS_PER_TILE` pairs, both sides are cut
+    into strips by a hash of the row, and every two strips meet as a tile of their own. Both sides are read twice.
+    """
+    most = _fixed_size(left) or PAIRS_PER_TILE
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    tiles = F.ceil(lefts.cast("double") * rights / most)
+    # Square tiles copy the fewest rows.
+    across = F.greatest(F.least(F.round(F.sqrt(F.try_divide(tiles * lefts, rights))), tiles), F.lit(1)).cast("long")
+    grids = sides.groupBy(key).agg(across.alias("_lefts"), F.ceil(tiles / across).alias("_rights"))
+    grids = materialize(grids.where("_lefts * _rights > 1"))
+    if grids.isEmpty():
+        return left.join(right, key)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        strips = {
+            own: F.pmod(F.xxhash64(*rows.columns), F.col(own)),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        cut = rows.join(grids, key, "left").fillna(1, ["_lefts", "_rights"]).withColumns(strips)
+        # A tile has few bytes for its work, so the number of tasks is not left to Spark.
+        return cut.repartition(shuffle_partitions(rows), key, "_lefts", "_rights")
+
+    pairs = tiled(left, "_lefts", "_rights").join(tiled(right, "_rights", "_lefts"), [key, "_lefts", "_rights"])
+    return pairs.drop("_lefts", "_rights")
+
+
 def with_key_aggregates(
     rows: DataFrame,
     hot: HotKeys,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidlake.operators import ordered
 from bidlake.operators.quantiles import histogram, percentiles
-from bidlake.operators.skew import HotKeys, find_hot_keys, join_on, lookup_join, with_key_aggregates
+from bidlake.operators.skew import HotKeys, find_hot_keys, join_on, lookup_join, tiled_join, with_key_aggregates
 from tests.support import bag, setting, table
 
 
@@ -55,7 +55,12 @@ def test_small_tables_have_no_hot_keys(frame):
 def test_in_a_large_table_a_key_is_hot_only_by_its_share(spark, spread_out):
     keys = spark.range(3_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
     assert bag(keys.where(find_hot_keys(keys, "key").matches).distinct()) == bag([(-1,)])
-    assert bag(keys.where(find_hot_keys(keys, "key", paired=True).matches).distinct()) == bag([(-1,), (-2,)])
+
+
+def test_a_tiled_join_equals_a_plain_one(spark, hot_keys):
+    left = table(spark, "key int, a int", [(1, n % 7) for n in range(40)] + [(2, 0), (3, 0), (None, 0)] + [(4, 0)] * 50)
+    right = table(spark, "key int, b int", [(key, n) for key in (1, 2, None) for n in range(30)] + [(4, None), (5, 0)])
+    assert bag(tiled_join(left, right, "key")) == bag(left.join(right, "key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

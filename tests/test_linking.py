@@ -76,6 +76,15 @@ def test_similar_pairs_equal_comparing_all_pairs(spark, hot_keys, threshold):
     assert bag(found) == bag(expected)
 
 
+def test_the_pairs_of_thousands_of_equal_sets_from_one_task_are_spread(spark):
+    items = spark.range(4000, numPartitions=1).selectExpr("id AS item", "'x' AS block", "array(1, 2, 3) AS tokens")
+    with setting(spark, "spark.sql.shuffle.partitions", "8"):
+        found = similar_pairs(items, Fraction(4, 5)).groupBy(F.spark_partition_id())
+        tasks = found.agg(F.count("*"), F.sum(F.col("item_b") - F.col("item_a"))).collect()
+    assert sum(task[1] for task in tasks) == 7_998_000 and sum(task[2] for task in tasks) == (4000**3 - 4000) // 6
+    assert max(task[1] for task in tasks) < 2 * 7_998_000 / 8
+
+
 def applicant(number, name, zip_code, phone=None, email=None, contact=None):
     return filing(
         "A",
@@ -121,6 +130,27 @@ def test_identities_need_both_a_close_name_and_a_shared_trait(spark):
     assert resolved["10"] == ("10", None, 1)
 
 
+def test_traits_count_by_their_kind_and_by_how_few_share_them(spark):
+    consultant, switchboard = "adviser@advisers.example", ("100-555-0199", "desk@advisers.example")
+    office = ("100-555-0100", "office@charter.example", "kim@charter.example")
+    rows = [
+        # Namesakes who share only a consultant.
+        applicant("1", "Lincoln Elementary School", "11111", "100-555-0101", "a@one.example", consultant),
+        applicant("2", "Lincoln Elementary School", "22222", "100-555-0102", "b@two.example", consultant),
+        # A rename together with a move, and a mere neighbour with a similar name.
+        applicant("3", "Oak Charter Academy", "33333", *office),
+        applicant("4", "Elm Charter Academy", "44444", *office),
+        applicant("5", "Ash Charter Academy", "44444"),
+        # Clients, two of them namesakes, who all give their consultant's phone and email as their own.
+        *(applicant(f"c{n}", f"School {max(n, 1)}", f"{50000 + n}", *switchboard) for n in range(60)),
+        # One applicant under very many numbers.
+        *(applicant(f"m{n}", "Weglavum Library", "66666") for n in range(300)),
+    ]
+    identity = {row[0]: row[1] for row in resolve(filings(spark, rows)).collect()}
+    merged = {number: least for number, least in identity.items() if number != least}
+    assert merged == {"4": "3"} | {f"m{n}": "m0" for n in range(1, 300)}
+
+
 def test_every_number_of_the_awkward_tables_gets_one_consistent_identity(spark, awkward_dir, hot_keys):
     resolved = resolve_applicants(spark, awkward_dir).toPandas()
     numbers = load(spark, awkward_dir, "filings").select("billed_entity_number").dropna().distinct()
