@@ -12,16 +12,15 @@ from bidlake.storage.scratch import materialize
 
 # How much less a season counts than the one after it.
 _DECAY = 0.8
-# The growth from one season to the next that is believed to go on.
-_GROWTH_RANGE = (0.75, 1.25)
 
 
-def forecast_season(filings: DataFrame, start: date) -> DataFrame:
+def forecast_season(filings: DataFrame, start: date, damping: float = 1.0) -> DataFrame:
     """For each state with earlier filings and each of the twelve months from ``start``: actual and forecast.
 
     One state's count for one month is mostly noise, so it is not extrapolated by itself. The
     forecast is the product of three steadier figures, all from before ``start``: the state's share
     of all applications, the month's share of a season, and the last season's total grown once more.
+    That growth is the last season's, to the power of ``damping``; below 1, it is expected to level off.
     """
     certified = iso_date(F.col("certified_date_time"))
     months_on = (F.year(certified) - start.year) * 12 + F.month(certified) - start.month
@@ -39,7 +38,7 @@ def forecast_season(filings: DataFrame, start: date) -> DataFrame:
         F.array(*(F.sum(F.when(F.col("step") == step, weight).otherwise(0)) for step in range(12))).alias("steps"),
         *(F.sum(F.when(F.col("season") == -n, count).otherwise(0)).alias(f"season_{n}") for n in (1, 2)),
     ).first()
-    per_weight = _forecast_per_weight(pooled["steps"], pooled["season_1"], pooled["season_2"])
+    per_weight = _forecast_per_weight(pooled["steps"], pooled["season_1"], pooled["season_2"], damping)
     actuals = (F.sum(F.when(~past & (F.col("step") == step), count).otherwise(0)) for step in range(12))
     return (
         counts.groupBy(STATE)
@@ -55,11 +54,10 @@ def forecast_season(filings: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _forecast_per_weight(steps: list[int | None], last: int | None, before: int | None) -> list[float]:
+def _forecast_per_weight(steps: list[int | None], last: int | None, before: int | None, damping: float) -> list[float]:
     """For each month of the season, the applications to expect per unit of a state's weight."""
     total = sum(weight or 0 for weight in steps)
     if not total:
         return [0.0] * 12
-    lowest, highest = _GROWTH_RANGE
-    growth = min(max(last / before, lowest), highest) if before else 1.0
+    growth = (last / before) ** damping if before else 1.0
     return [last * growth * weight / total**2 for weight in steps]
