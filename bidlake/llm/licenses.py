@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bidlake.llm import license_wording as wording
 from bidlake.llm.documents import document_key
+from bidlake.llm.sampling import draw
 from bidlake.storage.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -183,7 +184,7 @@ def _variants(examples: DataFrame) -> DataFrame:
 def _ordinary_paragraphs(
     docs: DataFrame, sample_size: int, vocabulary: DataFrame, templates: DataFrame, min_similarity: float
 ) -> DataFrame:
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(sample_size // 10)
+    some = draw(docs.select("doc_id", "text"), sample_size // 10, "doc_id", "text")
     drawn = _paragraphs(some).withColumn("number", F.xxhash64("key", "paragraph")).orderBy("number").limit(sample_size)
     featured = _with_features(drawn, ["number"], vocabulary, keep_all=True)
     every_template = templates.agg(F.flatten(F.collect_list("templates"))).scalar()
