@@ -4,9 +4,9 @@ Near vectors see a set of pivots in nearly the same order. Each vector is repres
 order, and posted with their positions in one inverted file per pivot. A query reads the files of its own nearest
 pivots, ranks the vectors by Spearman's footrule distance, and scores the closest share of them exactly.
 
-The index is cut into segments of bounded size, each with its own inverted files, so neither a popular pivot nor a
-huge group of equal vectors makes a large task. A segment holds vectors of similar length, among which direction,
-which is all that a permutation knows, decides the inner product. Blocks of queries meet every segment.
+The index is sorted by each vector's nearest pivot and cut into segments of bounded size, each with its own inverted
+files. So neither a popular pivot nor a huge group of equal vectors makes a large task, and a query is sent only to
+the segments of the pivots around it. How far it must look depends on the data, and is measured against brute force.
 """
 
 import math
@@ -16,16 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlake.llm.sampling import draw
 from bidlake.operators.ordered import over_slices, position
-from bidlake.storage.scratch import materialize
+from bidlake.storage.scratch import materialize, workspace
 
 # A query reads this many times more inverted files than a vector is posted in.
 _QUERY_BREADTH = 4
 _QUERIES_PER_BLOCK = 8192
-_FOUND = "query_id long, vec_id long, score double, depth double"
+_FOUND = "query_id long, vec_id long, score double, probes long, share double"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,16 @@ class PermutationIndex:
 
     pivots: np.ndarray
     entries: DataFrame
-    segments: int
+
+
+@dataclass(frozen=True)
+class Effort:
+    """How thoroughly to search. With as many probes as pivots and a share of 1, the result is exact."""
+
+    probes: int
+    """A query visits the segments that hold vectors whose nearest pivot is among so many of its own."""
+    share: float
+    """Of a segment's vectors, so many with the least footrule distance are scored exactly."""
 
 
 def build_index(vectors: DataFrame, pivots: int = 1024, prefix: int = 32, segment_size: int = 8192) -> PermutationIndex:
@@ -45,42 +55,40 @@ def build_index(vectors: DataFrame, pivots: int = 1024, prefix: int = 32, segmen
     """
     common = _usable(vectors).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimension = (common.first() or [1])[0]
-    usable = materialize(_one_per_id(vectors, dimension))
-    drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toArrow()
-    directions = np.unique(_unit(_matrix(drawn["vector"], dimension)), axis=0)
-
-    @F.arrow_udf("array<int>")
-    def nearest(batch: pa.Array) -> pa.Array:
-        order = _nearest_pivots(_matrix(batch, dimension), directions, prefix)
-        return pa.array(list(order), pa.list_(pa.int32()))
-
-    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-    ranked = over_slices(usable.withColumn("square", square), [], ["square", "vec_id"], {"position": position()})
-    segment = F.expr(f"(position - 1) div {segment_size} AS segment")
-    entries = materialize(ranked.select(segment, "vec_id", "vector", nearest("vector").alias("nearest")))
-    return PermutationIndex(directions, entries, math.ceil(entries.count() / segment_size))
-
-
-def share_for_recall(
+    with workspace(vectors.sparkSession) as folder:
+        usable = materialize(_one_per_id(vectors, dimension), folder / "usable")
+        directions = np.unique(_unit(_matrix(draw(usable, pivots, "vec_id").toArrow()["vector"], dimension)), axis=0)
+        # A permutation knows only directions, so a pivot's vectors are kept with others of their length.
+        square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+        described = usable.withColumns({"nearest": _nearest(directions, prefix), "square": square})
+        order = [F.get("nearest", 0), "square", "vec_id"]
+        ranked = over_slices(materialize(described, folder / "described"), [], order, {"position": position()})
+        count = max(usable.count(), 1)
+        segment = F.expr(f"(position - 1) * {math.ceil(count / segment_size)} div {count} AS segment")
+        return PermutationIndex(directions, materialize(ranked.select(segment, "vec_id", "vector", "nearest")))
+
+
+def effort_for_recall(
     index: PermutationIndex, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 100
-) -> float:
-    """The share of vectors that :func:`search` must score to reach this recall.
+) -> Effort:
+    """The effort with which :func:`search` reaches this recall on at most ``sample_size`` of the queries.
 
-    It is measured against brute force over the whole index, for at most ``sample_size`` of the queries.
+    Their true neighbours come from scoring the whole index. Each of the two limits may lose half of those allowed.
     """
-    drawn = _one_per_id(queries, index.pivots.shape[1]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size)
-    exact = _best(index, drawn, k, share=1.0)
-    return exact.agg(F.percentile("depth", recall)).first()[0] or 1.0
+    drawn = draw(_one_per_id(queries, index.pivots.shape[1]), sample_size, "vec_id")
+    exact = _best(index, drawn, k, Effort(len(index.pivots), 1.0))
+    probes, share = exact.agg(*(F.percentile(limit, (1 + recall) / 2) for limit in ("probes", "share"))).first()
+    return Effort(math.ceil(probes or len(index.pivots)), share or 1.0)
 
 
-def search(index: PermutationIndex, queries: DataFrame, k: int, share: float) -> DataFrame:
+def search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
     """For each query (``vec_id``, ``embedding``), the ``k`` best found among the vectors with another id.
 
-    In each segment, the ``share`` with the least footrule distance is scored, and no fewer than ``k``; a share of 1
-    is exact. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
-    Ties go to the smaller id. Queries are read as in :func:`build_index`, and an empty table gives no rows.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
+    to the smaller id. There are fewer than ``k`` only if the visited segments hold no more. Queries are read as in
+    :func:`build_index`, and an empty table on either side gives no rows.
     """
-    return _best(index, _one_per_id(queries, index.pivots.shape[1]), k, share).drop("depth")
+    return _best(index, _one_per_id(queries, index.pivots.shape[1]), k, effort).drop("probes", "share")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -93,32 +101,46 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
     return _usable(vectors).where(F.size("vector") == dimension).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _best(index: PermutationIndex, queries: DataFrame, k: int, share: float) -> DataFrame:
+def _nearest(pivots: np.ndarray, count: int) -> Column:
+    @F.arrow_udf("array<int>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(_nearest_pivots(_matrix(vectors, pivots.shape[1]), pivots, count)), pa.list_(pa.int32()))
+
+    return nearest("vector")
+
+
+def _best(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
     queries, pivots = materialize(queries), index.pivots
-    blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), 1)
-    asked = queries.withColumns(
-        {
-            "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)),
-            "segment": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(index.segments - 1, 0)))),
-        }
+    homes = index.entries.select(F.get("nearest", 0).alias("pivot"), "segment").distinct()
+    # A pivot that is no vector's nearest leads to the first segment, so that every query visits one.
+    visits = materialize(
+        queries.select("vec_id", F.explode_outer(_nearest(pivots, effort.probes)).alias("pivot"))
+        .join(homes, "pivot", "left")
+        .select("vec_id", F.ifnull("segment", F.lit(0)).alias("segment"))
+        .distinct()
     )
-    held = index.entries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    # A segment that many queries visit is searched by several tasks, each for a block of them.
+    loads = visits.groupBy("segment").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
+    own, every = F.pmod(F.hash("vec_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asked = visits.join(loads, "segment").join(queries, "vec_id").select(*visits.columns, "vector", own.alias("block"))
+    held = index.entries.join(loads, "segment").select(*index.entries.columns, every.alias("block"))
     found = (
         asked.groupBy("segment", "block")
         .cogroup(held.groupBy("segment", "block"))
-        .applyInArrow(lambda block, segment: _search_segment(block, segment, pivots, k, share), _FOUND)
+        .applyInArrow(lambda block, segment: _search_segment(block, segment, pivots, k, effort.share), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "depth").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
 
 
 def _search_segment(queries: pa.Table, segment: pa.Table, pivots: np.ndarray, k: int, share: float) -> pa.Table:
-    """Each query's best ``k`` in a segment. Their ``depth`` is the least share that would have found them."""
+    """Each query's best ``k`` in a segment, with the least ``probes`` and ``share`` that would have found them."""
     segment = segment.sort_by("vec_id")
     ids, vectors = segment["vec_id"].to_numpy(), _matrix(segment["vector"], pivots.shape[1])
+    at_home = np.unique(pc.list_element(segment["nearest"], 0))
     asked = _matrix(queries["vector"], pivots.shape[1])
     scored = min(max(math.ceil(share * len(ids)), k + 1), len(ids))
-    found = [(ids[:0], ids[:0], np.zeros(0), np.zeros(0))]
+    found = [(ids[:0], ids[:0], np.zeros(0), ids[:0], np.zeros(0))]
     for query_id, query, distances in zip(queries["vec_id"].to_numpy(), asked, _footrules(asked, segment, pivots)):
         # The row number in the low places breaks ties towards the smaller id.
         ranking = np.sort(np.partition(distances * len(ids) + np.arange(len(ids)), scored - 1)[:scored]) % len(ids)
@@ -126,8 +148,11 @@ def _search_segment(queries: pa.Table, segment: pa.Table, pivots: np.ndarray, k:
         scores = (vectors[ranking] * query).sum(axis=1)
         best = np.lexsort((ranking, -scores))[: k + 1]
         best = best[ids[ranking[best]] != query_id][:k]
-        found.append((np.full(len(best), query_id), ids[ranking[best]], scores[best], (best + 1) / len(ids)))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "depth"])
+        closeness = pivots @ query
+        probes = np.full(len(best), np.count_nonzero(closeness >= closeness[at_home].max()))
+        found.append((np.full(len(best), query_id), ids[ranking[best]], scores[best], probes, (best + 1) / len(ids)))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, ["query_id", "vec_id", "score", "probes", "share"])
 
 
 def _footrules(queries: np.ndarray, segment: pa.Table, pivots: np.ndarray) -> Iterator[np.ndarray]:
@@ -150,6 +175,8 @@ def _footrules(queries: np.ndarray, segment: pa.Table, pivots: np.ndarray) -> It
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     count = min(count, len(pivots))
+    if not count:
+        return np.zeros((len(vectors), 0), np.int32)
     remoteness = -_unit(vectors).astype(np.float32) @ pivots.T.astype(np.float32)
     nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
     return np.take_along_axis(nearest, np.take_along_axis(remoteness, nearest, 1).argsort(axis=1), 1).astype(np.int32)

@@ -69,7 +69,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product that the index finds."""
     vectors = load(spark, data_dir, "embeddings")
     index, asked = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
-    return neighbours.search(index, asked, NEIGHBOURS, neighbours.share_for_recall(index, asked, NEIGHBOURS))
+    return neighbours.search(index, asked, NEIGHBOURS, neighbours.effort_for_recall(index, asked, NEIGHBOURS))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 
 from bidlake.llm import neighbours
 from bidlake.llm.documents import load
-from bidlake.llm.neighbours import build_index, search, share_for_recall
+from bidlake.llm.neighbours import Effort, build_index, effort_for_recall, search
 from bidlake.llm.queries import nearest_embeddings
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, table
@@ -28,24 +28,34 @@ def recall(found, exact):
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
 
 
-def test_a_small_share_reaches_the_recall_on_vectors_of_any_length(spark, monkeypatch):
+def test_the_recall_is_reached_on_vectors_of_any_length_with_many_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 100)
     generator = np.random.default_rng(0)
     vectors = generator.normal(size=(6000, 16)) * generator.lognormal(sigma=0.5, size=(6000, 1))
     vectors[1::3] = vectors[40]
     rows = embeddings(spark, enumerate(vectors))
     index, asked, exact = build_index(rows, 256, 16, 500), rows.where("vec_id % 20 = 0"), by_brute_force(vectors, 10)
-    share = share_for_recall(index, asked, 10)
-    assert index.segments == 12 and index.entries.count() == 6000 and share < 0.5
-    assert recall(search(index, asked, 10, share).collect(), exact) > 0.93
-    assert bag(search(index, asked, 10, 1.0)) == bag(exact)
+    assert bag(index.entries.groupBy("segment").count()) == bag((segment, 500) for segment in range(12))
+    assert recall(search(index, asked, 10, effort_for_recall(index, asked, 10)).collect(), exact) > 0.93
+    assert bag(search(index, asked, 10, Effort(256, 1.0))) == bag(exact)
+
+
+def test_clustered_vectors_take_little_effort(spark):
+    generator = np.random.default_rng(0)
+    vectors = np.repeat(generator.normal(size=(60, 32)), 100, axis=0) + generator.normal(scale=0.2, size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = embeddings(spark, enumerate(vectors))
+    index, asked = build_index(rows, 256, 16, 500), rows.where("vec_id % 20 = 0")
+    effort = effort_for_recall(index, asked, 10)
+    assert effort.probes < 10 and effort.share < 0.5
+    assert recall(search(index, asked, 10, effort).collect(), by_brute_force(vectors, 10)) > 0.93
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
     usable = [(1, [1, 0]), (2, [2, 5]), (3, [2, -5]), (3, [2, -5]), (4, [-1, 0]), (4, [9, 9])]
     rows = with_clashing_columns(embeddings(spark, [*usable, (None, [1, 1]), *enumerate(unusable, 10)]))
-    found = search(build_index(rows), rows, 20, 0.01)
+    found = search(build_index(rows), rows, 20, Effort(1, 0.01))
     assert {row.query_id for row in found.collect()} == {1, 2, 3, 4}
     assert bag(found.where("query_id = 1")) == bag([(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 
@@ -54,7 +64,7 @@ def test_empty_tables(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(0, [1.0])])
     for vectors, asked in ((none, one), (one, none), (one, one)):
         index = build_index(vectors)
-        assert search(index, asked, 5, share_for_recall(index, asked, 5)).collect() == []
+        assert search(index, asked, 5, effort_for_recall(index, asked, 5)).collect() == []
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, data_dir):
