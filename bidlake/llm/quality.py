@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from bidlake.llm.additive import AdditiveModel, fit_additive
 from bidlake.llm.characters import all_characters, code_points
 from bidlake.llm.documents import decoded, text_bytes
+from bidlake.llm.sampling import draw
+from bidlake.storage.scratch import materialize
 
 FEATURES = (
     "log_words",
@@ -48,7 +50,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000) -
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     labelled = usable.join(docs.select("doc_id"), "doc_id", "semi").distinct()
-    drawn = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_size)
+    drawn = draw(materialize(labelled), sample_size, "doc_id", "quality")
     measured = _on_features("array<double>", lambda rows: pa.array(list(rows), pa.list_(pa.float64())))
     sample = (
         docs.select("doc_id", "text")
