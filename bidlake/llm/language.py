@@ -53,17 +53,15 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} different values.")
     languages = tuple(sorted(documents))
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
-    per_language = (
+    found = (
         labelled.select("lang", text_bytes())
         .mapInArrow(_count_grams, "lang string, bucket int, count long")
         .groupBy("lang", "bucket")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "count")).alias("counts"))
+        .agg(F.sum("count").cast("float").alias("count"))
         .toArrow()
     )
-    for language, found in zip(per_language["lang"].to_pylist(), per_language["counts"]):
-        counts[languages.index(language), found.values.field("bucket")] = found.values.field("count")
+    rows = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts[rows, found["bucket"].to_numpy()] = found["count"].to_numpy()
     totals = counts.sum(axis=1, keepdims=True) + _SMOOTHING * _BUCKETS
     priors = np.array([documents[language] for language in languages]) / max(sum(documents.values()), 1)
     return LanguageModel(languages, np.log(priors), np.log((counts + _SMOOTHING) / totals), counts.any(axis=0))
