@@ -6,7 +6,8 @@ logarithmic number of passes even on long chains. They need only minima and join
 neighbours are never gathered in one task.
 
 Two things keep the passes few and ever smaller. Each task first collapses the edges that it can see.
-And nodes that merely hang on one root are set aside, to follow that root once its own is known.
+And nodes that merely hang on one root are set aside, to follow that root once its own is known. The
+last pass is the one that leaves no more edges than a task collapses at a time.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.operators.skew import find_hot_keys, lookup_join, with_key_aggregates
+from bidlake.operators.skew import find_hot_keys, fixed_size, lookup_join, with_key_aggregates
 from bidlake.storage.scratch import materialize, workspace
 
 # How many edges a task collapses at a time, which bounds its memory.
@@ -29,12 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     pairs = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
     pairs = pairs.where("node != root")
+    few = min(fixed_size(edges) or _EDGES_AT_A_TIME, _EDGES_AT_A_TIME)
     with workspace(edges.sparkSession) as folder:
         set_aside = []
         while True:
             level = folder / f"pass-{len(set_aside)}"
             # What a task collapses depends on the order of its rows, so it goes straight to a table.
             collapsed = materialize(pairs.distinct().mapInArrow(collapse_edges, pairs.schema), level / "collapsed")
+            if collapsed.count() < few:
+                set_aside.append(collapsed.coalesce(1).mapInArrow(collapse_edges, pairs.schema))
+                break
             marked = materialize(_mark_leaves(collapsed), level / "marked")
             set_aside.append(marked.where("leaf").drop("leaf"))
             core = marked.where("NOT leaf").drop("leaf")

@@ -49,14 +49,14 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate from a sample which values of these columns are hot. Runs one light job."""
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / (_fixed_size(rows) or FEWEST_HOT_ROWS))
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / (fixed_size(rows) or FEWEST_HOT_ROWS))
     sampled = rows.select(*columns).sample(fraction, seed=0)
     return hot_keys_by_count(sampled.withColumn("count", F.lit(1 / fraction)), *columns)
 
 
 def hot_keys_by_count(counted: DataFrame, *columns: str) -> HotKeys:
     """Like :func:`find_hot_keys`, for rows that each stand for ``count`` rows."""
-    fixed = _fixed_size(counted)
+    fixed = fixed_size(counted)
     heaviest = dict(
         counted.select(F.xxhash64(*columns).alias("hash"), "count")
         .rollup("hash")
@@ -107,7 +107,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     The rows of each key are counted. Where they give more than :data:`PAIRS_PER_TILE` pairs, both sides are cut
     into strips by a hash of the row, and every two strips meet as a tile of their own. Both sides are read twice.
     """
-    most = _fixed_size(left) or PAIRS_PER_TILE
+    most = fixed_size(left) or PAIRS_PER_TILE
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     tiles = F.ceil(lefts.cast("double") * rights / most)
@@ -153,6 +153,6 @@ def with_key_aggregates(
     return then(ordinary).unionByName(then(join_on(heavy, F.broadcast(figures), hot.columns)))
 
 
-def _fixed_size(rows: DataFrame) -> int:
+def fixed_size(rows: DataFrame) -> int:
     """The number of rows from which the session wants a key to be hot, or 0 if it names none."""
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "0"))

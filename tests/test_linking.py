@@ -44,6 +44,12 @@ def test_components_equal_a_search_when_no_task_sees_much(spark, hot_keys, shape
     assert bag(found) == bag(roots_by_search(edges))
 
 
+def test_a_small_graph_is_finished_in_one_pass(spark):
+    edges = graph("chain")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert bag(connected_components(table(spark, "a int, b int", edges))) == bag(roots_by_search(edges))
+
+
 def test_groups_use_code_point_order_and_keep_lone_members(spark):
     links = [("𝒓", 1), ("\uffee", 1), ("𝒓", 2), ("𝒔", 2), ("alone", None), ("", None), ("own", 3)]
     groups = linked_groups(table(spark, "member string, link int", links), "member", "link")
