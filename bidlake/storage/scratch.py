@@ -4,6 +4,7 @@ A written table cuts lineage and outlives any executor, which a cache does not.
 machine, and only if the session names no folder, is the temporary folder used instead.
 """
 
+import os
 import re
 import tempfile
 import uuid
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlake.storage.location import Location
 
-# Tells this process's folders from those of any other.
 _RUN = uuid.uuid4().hex
 _owner: ContextVar[Location | None] = ContextVar("owner", default=None)
 _removed_at_exit: set[str] = set()
@@ -57,7 +57,7 @@ def table_folder(spark: SparkSession) -> Location:
     """A path for a scratch table. It lasts as long as :func:`owning_tables` does, or else the application."""
     owner = _owner.get()
     if owner is None:
-        owner = _scratch_root(spark) / f"tables-{_RUN}"
+        owner = _scratch_root(spark) / f"tables-{_process_name()}"
         if owner.path not in _removed_at_exit:
             owner.file_system.mkdirs(owner.hadoop_path)
             owner.file_system.deleteOnExit(owner.hadoop_path)
@@ -78,5 +78,10 @@ def _scratch_root(spark: SparkSession) -> Location:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = Path(tempfile.gettempdir(), f"bidlake-{_RUN}").as_uri()
+        root = Path(tempfile.gettempdir(), f"bidlake-{_process_name()}").as_uri()
     return Location(spark, root)
+
+
+def _process_name() -> str:
+    """Tells this process's folders from those of any other, also of one that was forked from it."""
+    return f"{_RUN}-{os.getpid()}"
