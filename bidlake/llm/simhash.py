@@ -5,8 +5,9 @@ most d bits, then from some segment on, every chain of j consecutive segments st
 budget of j * d / (d + 1) differences, that is j - 1. The first two links of the chain make the join key. Longer
 chains prune the pairs that meet, and only what is left gets the full Hamming check. No link is missed.
 
-Equal fingerprints are merged first, crowded buckets are cut into tiles, and a task reports only enough of its
-links to connect the same fingerprints. So a huge group of copies yields neither a huge task nor all its pairs.
+Equal fingerprints are merged first, and a task reports only enough of its links to connect the same fingerprints.
+In a crowded bucket, comparing each member with a handful of others connects nearly all of a large group of near
+copies. A second pass compares the rest with everyone, in tiles. No group makes a large task or yields all its pairs.
 """
 
 import re
@@ -25,12 +26,15 @@ from bidlake.operators.components import collapse_edges, connected_components
 from bidlake.operators.skew import find_hot_keys, lookup_join
 from bidlake.storage.scratch import materialize, workspace
 
-# The most fingerprints, on average, that are compared with each other in one piece of work.
-TILE = 1024
+# A bucket with more fingerprints is crowded. It is compared in tiles of about so many by so many.
+TILE = 512
 
 _SEED = 42
 # The chain's second segment differs in one bit at most, so it is equal once the right part is left out.
 _PARTS = 3
+# In the first pass, a member of a crowded bucket is compared with about so many others.
+_HANDFUL = 32
+_BUCKET = ("table", "bits")
 # How much of a long text is held as words, and as hashes, at a time.
 _BYTES_AT_A_TIME = 1 << 20
 _SHINGLES_AT_A_TIME = 1 << 15
@@ -83,43 +87,81 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, tile: int = TILE) -> DataFrame:
-    """Edges that connect distinct values of ``fingerprint`` just as all pairs within ``max_distance`` would."""
+def hamming_components(fingerprints: DataFrame, max_distance: int, tile: int = TILE) -> DataFrame:
+    """The components that all pairs of distinct values of ``fingerprint`` within ``max_distance`` form.
+
+    Returns each ``fingerprint`` that is not the least of its component, with that ``root``.
+    """
     if not 0 <= max_distance < 32:
         raise ValueError("The distance must be between 0 and 31 bits.")
     ring = np.array_split(np.arange(64), max_distance + 1)
     turns = [ring[start:] + ring[:start] for start in range(len(ring))]
-    keys = [
-        _mask(*turn[:2]) & ~_mask(part) for turn in turns for part in np.array_split(turn[1 % len(ring)], _PARTS)
-    ]
+    keys = [_mask(*turn[:2]) & ~_mask(part) for turn in turns for part in np.array_split(turn[1 % len(ring)], _PARTS)]
+    chains = np.array([[_mask(*turn[:length]) for turn in turns] for length in range(1, len(ring) + 1)])
+
     masked = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(int(key))) for key in keys))
-    posted = fingerprints.select("fingerprint", F.posexplode(masked).alias("table", "bits"))
-    shared = posted.groupBy("table", "bits").count().where("count > 1")
-    members = lookup_join(posted, shared, find_hot_keys(posted, "table", "bits"))
-
-    # A crowded bucket is cut into half tiles, and every two halves meet once.
-    halves = F.when(F.col("count") > tile, F.ceil(F.col("count") * 2 / tile)).otherwise(1)
-    own = F.pmod(F.xxhash64("fingerprint"), halves)
-    others = F.when(halves > 1, F.array_remove(F.sequence(F.lit(0), halves - 1), own)).otherwise(F.array(own))
-    tiles = (
-        members.withColumns({"own": own, "other": F.explode(others)})
-        .groupBy("table", "bits", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .select(F.expr(f"table div {_PARTS} AS start"), "members")
+    posted = fingerprints.select("fingerprint", F.posexplode(masked).alias(*_BUCKET))
+    shared = posted.groupBy(*_BUCKET).count().where("count > 1")
+    with workspace(fingerprints.sparkSession) as folder:
+        members = materialize(lookup_join(posted, shared, find_hot_keys(posted, *_BUCKET)), folder / "members")
+        handfuls = F.when(F.col("count") > tile, F.ceil(F.col("count") / min(_HANDFUL, tile))).otherwise(1)
+        own = F.pmod(F.xxhash64("table", "fingerprint"), handfuls)
+        dealt = members.withColumns({"tile": own, "leads": F.lit(True)})
+        roots = connected_components(materialize(_links(dealt, chains), folder / "links")).toDF("fingerprint", "root")
+        crowded = members.where(F.col("count") > tile)
+        if crowded.isEmpty():
+            return roots
+        rooted = materialize(_with_roots(crowded, roots), folder / "crowded")
+        further = materialize(_links(_unsettled_tiles(rooted, tile), chains), folder / "further")
+        return connected_components(further.union(roots)).toDF("fingerprint", "root")
+
+
+def _unsettled_tiles(crowded: DataFrame, tile: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless both are in its largest component already.
+
+    The bucket is cut into strips, those of the outsiders first. Each of these meets every other strip.
+    """
+    main = (
+        crowded.groupBy(*_BUCKET, "root")
+        .agg(F.count("*").alias("size"))
+        .groupBy(*_BUCKET)
+        .agg(F.max(F.struct("size", "root")).alias("main"))
     )
-    chains = np.array([[_mask(*turn[:length]) for turn in turns] for length in range(1, len(ring) + 1)])
-    return tiles.mapInArrow(partial(_link_tiles, chains=chains), "node long, root long")
+    outer, inner = (F.ceil(size / tile) for size in (F.col("count") - F.col("main.size"), F.col("main.size")))
+    outside, lot = F.col("root") != F.col("main.root"), F.xxhash64("fingerprint")
+    own = F.when(outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
+    other = F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1))
+    return (
+        lookup_join(crowded, main, find_hot_keys(crowded, *_BUCKET))
+        .where(outer > 0)
+        .withColumns({"own": own, "other": other, "leads": outside})
+        .where("own != other")
+        .withColumn("tile", F.struct(F.least("own", "other"), F.greatest("own", "other")))
+    )
+
+
+def _links(members: DataFrame, chains: np.ndarray) -> DataFrame:
+    """Edges that stand for the close pairs in each bucket's ``tile`` of which at least one member ``leads``."""
+    leaders, others = (F.collect_list(F.when(F.col("leads") == leads, F.col("fingerprint"))) for leads in (True, False))
+    return (
+        members.groupBy(*_BUCKET, "tile")
+        .agg(F.concat(leaders, others).alias("members"), F.count_if("leads").alias("leaders"))
+        .select(F.expr(f"table div {_PARTS} AS start"), "members", "leaders")
+        .mapInArrow(partial(_link_tiles, chains=chains), "node long, root long")
+    )
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = lookup_join(rows, roots, find_hot_keys(rows, "fingerprint"), "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int, tile: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of the ``first`` document in its group."""
     prints = materialize(docs.select(document_key().alias("key"), simhash(shingle_words).alias("fingerprint")))
     with workspace(docs.sparkSession) as folder:
-        distinct = materialize(prints.select("fingerprint").distinct(), folder / "distinct")
-        links = materialize(hamming_links(distinct, max_distance, tile), folder / "links")
-        roots = connected_components(links).toDF("fingerprint", "root")
-    rooted = lookup_join(prints, roots, find_hot_keys(prints, "fingerprint"), "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+        roots = hamming_components(materialize(prints.select("fingerprint").distinct(), folder), max_distance, tile)
+    rooted = materialize(_with_roots(prints, roots))
     firsts = rooted.groupBy("root").agg(F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first"))
     return lookup_join(rooted, firsts, find_hot_keys(rooted, "root")).drop("root")
 
@@ -133,16 +175,16 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], chains: np.ndarray) -> Iterat
 
 
 def _close_pairs(tiles: pa.RecordBatch, chains: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Compares the members of all tiles at once: each with the next, then with the one after, and so on.
+    """Compares the leaders of all tiles at once: each with the next member, then with the one after, and so on.
 
     ``chains[j, s]`` masks the j + 1 segments from segment s on, whose budget is j. The last is the whole ring.
     """
     sizes = tiles["members"].value_lengths().to_numpy()
     values = tiles["members"].flatten().to_numpy()
     starts, ends = np.repeat(tiles["start"].to_numpy(), sizes), np.repeat(np.cumsum(sizes), sizes)
-    members = np.arange(len(values))
+    leaders = np.flatnonzero(np.arange(len(values)) < ends - np.repeat(sizes - tiles["leaders"].to_numpy(), sizes))
     for step in range(1, sizes.max(initial=0)):
-        members = viable = members[members + step < ends[members]]
+        leaders = viable = leaders[leaders + step < ends[leaders]]
         differences = values[viable] ^ values[viable + step]
         for budget, masks in enumerate(chains):
             within = np.bitwise_count((differences & masks[starts[viable]]).view(np.uint64)) <= budget

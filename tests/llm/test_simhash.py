@@ -6,7 +6,7 @@ import xxhash
 
 from bidlake.llm.documents import load
 from bidlake.llm.queries import simhash_groups
-from bidlake.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
+from bidlake.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups, simhash
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
 from tests.support import bag, evaluate, table
 
@@ -39,15 +39,15 @@ def test_fingerprints_equal_a_plain_count(spark):
     assert [found[text] & ALL_BITS for text in texts] == [plain_fingerprint(text) for text in texts]
 
 
-@pytest.mark.parametrize(("max_distance", "tile"), [(4, 1024), (4, 8), (1, 1024), (0, 1024), (7, 16)])
-def test_links_connect_what_all_pairs_connect(spark, max_distance, tile):
+@pytest.mark.parametrize(("max_distance", "tile"), [(4, 1024), (4, 4), (1, 1024), (0, 1024), (7, 16)])
+def test_components_equal_those_of_all_pairs(spark, max_distance, tile):
     generator, values = random.Random(max_distance), set()
     for size in [150, *[2] * 200]:
         centre = generator.getrandbits(64) - 2**63
         for flips in (0, *(max_distance + generator.randint(-1, 1) for _ in range(size - 1))):
             moved = centre ^ sum(1 << bit for bit in generator.sample(range(64), max(flips, 0)))
             values.add((moved + 2**63) % 2**64 - 2**63)
-    links = hamming_links(table(spark, "fingerprint long", zip(values)), max_distance, tile).collect()
+    links = hamming_components(table(spark, "fingerprint long", zip(values)), max_distance, tile).collect()
     close = [(a, b) for a in values for b in values if a < b and distance(a, b) <= max_distance]
     assert groups(values, links) == groups(values, close)
 
