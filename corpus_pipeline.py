@@ -1,15 +1,21 @@
 """Turns the table ``documents`` into training shards.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
-before it kept. All but the last return the columns that they were given.
+before it kept. All but the last return the columns that they were given, extra ones included.
+
+Null and empty texts go in the first stage, as do all texts if none has a ``lang``. Repeated rows go in the second,
+where ties are decided by the least id. A null ``source`` is mixed like any other, and a null ``doc_id`` is sharded
+like any other. Texts are read whole however long they are, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlake.llm import decontamination, language, mixing, sharding, simhash
 from bidlake.llm.documents import load
 from bidlake.llm.queries import MAX_DISTANCE, MAX_REPEATS, SHARDS, SHINGLE_WORDS, SOURCE_WEIGHTS
-from bidlake.storage.scratch import materialize, workspace
+from bidlake.storage.scratch import materialize, owning_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS), max_repeats=MAX_REPEATS)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the shards, and return every row with its ``shard`` and ``slot``."""
-    return sharding.write_shards(docs, SHARDS)
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Write the shards, by default to a new scratch folder, and return every row with its ``shard`` and ``slot``."""
+    return sharding.write_shards(docs, SHARDS, path)
 
 
 STAGES = [
@@ -46,11 +52,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is written as Parquet to the shared scratch folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply all stages. Each result is written as Parquet and read back, the last as the shards in ``path``."""
     docs = load(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with workspace(spark) as folder:
-        for name, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), folder / name)
-        return materialize(last(spark, docs, sf_dir))
+    with owning_tables(spark):
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir, path)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show the size of each shard."""
+    parser = argparse.ArgumentParser(description="Turns the table documents into training shards.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the shards")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, options.data, options.shards).groupBy("shard").count().orderBy("shard").show(SHARDS)
+
+
+if __name__ == "__main__":
+    main()
