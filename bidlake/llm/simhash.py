@@ -76,13 +76,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     grouped = _with_first_of_group(docs, shingle_words, max_distance, tile)
-    kept = grouped.where("key = first").select(F.col("key").alias(key))
+    kept = grouped.where("key = first").select(F.col("key").alias(key)).distinct()
     by_content = Window.partitionBy(key).orderBy(F.to_json(F.struct(docs.drop("text")["*"])))
+    # With exactly the stored key's type, the join reuses the window's shuffle, and the texts move only once.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
         .withColumn(copy, F.row_number().over(by_content))
         .where(F.col(copy) == 1)
-        .join(kept, key, "semi")
+        .join(kept, key)
         .drop(key, copy)
     )
 

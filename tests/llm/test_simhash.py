@@ -8,7 +8,7 @@ from bidlake.llm.documents import load
 from bidlake.llm.queries import simhash_groups
 from bidlake.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups, simhash
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
-from tests.support import bag, evaluate, table
+from tests.support import bag, evaluate, plan, setting, table
 
 ALL_BITS = 2**64 - 1
 
@@ -63,6 +63,12 @@ def test_odd_rows(spark, hot_keys):
     assert kept.columns == with_clashing_columns(docs).columns and has_clashing_columns(kept)
 
 
+def test_texts_are_shuffled_once(spark, data_dir, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        steps = plan(drop_near_duplicates(load(spark, data_dir, "documents")), capsys)
+    assert steps[: steps.index("FileScan")].count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
 
