@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from bidlake.llm.documents import SCHEMAS
-from tests.llm.support import prose
+from tests.llm.support import has_clashing_columns, prose, with_clashing_columns
 from tests.support import table
 
 
@@ -26,5 +26,17 @@ def test_every_stage_takes_effect(spark, folder):
     assert sharded.select("shard", "slot").distinct().count() == 30
 
 
+def test_every_stage_takes_odd_rows_and_extra_columns(spark, folder):
+    same = (1, prose(1, 50), "en", "a", 1)
+    rows = [same, same, (None, prose(2, 30_000), None, None, None), (2, "", "en", "a", 0), (None,) * 5]
+    docs = with_clashing_columns(table(spark, SCHEMAS["documents"], rows))
+    data = store(spark, folder, [], [(None, None)])
+    results = {name: stage(spark, docs, data) for name, stage in corpus_pipeline.STAGES}
+    assert all(map(has_clashing_columns, results.values()))
+    assert all(result.columns == docs.columns for result in list(results.values())[:-1])
+    counts = {name: result.count() for name, result in results.items() if name != "source_mixing"}
+    assert counts == {"language_id": 3, "simhash_near_dedup": 3, "decontamination": 5, "sharding": 5}
+
+
 def test_empty_tables(spark, folder):
     assert corpus_pipeline.run(spark, store(spark, folder, [], [])).collect() == []
