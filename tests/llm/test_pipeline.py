@@ -27,8 +27,8 @@ def test_every_stage_takes_effect(spark, folder):
 
 
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, folder):
-    same = (1, prose(1, 50), "en", "a", 1)
-    rows = [same, same, (None, prose(2, 30_000), None, None, None), (2, "", "en", "a", 0), (None,) * 5]
+    same = (1, prose(1, 50, "abc"), "en", "a", 1)
+    rows = [same, same, (None, prose(2, 30_000, "abc"), None, None, None), (2, "", "en", "a", 0), (None,) * 5]
     docs = with_clashing_columns(table(spark, SCHEMAS["documents"], rows))
     data = store(spark, folder, [], [(None, None)])
     results = {name: stage(spark, docs, data) for name, stage in corpus_pipeline.STAGES}
