@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from bidlake.llm.characters import GAP, CharacterStream, folding_table, gram_hashes
-from bidlake.llm.documents import decoded, document_key, spare_name, text_bytes
+from bidlake.llm.documents import decoded, document_key, small_batches, spare_name, text_bytes
 from bidlake.operators.ordered import over_slices, running_sum
 from bidlake.storage.scratch import materialize
 
@@ -161,7 +161,7 @@ def _search(
     needed = index.lengths + 1 - matching.q * (budgets + 1)
     widest = int(budgets.max(initial=0))
     occupied = np.diff(index.slot_starts) > 0
-    for batch in batches:
+    for batch in small_batches(batches):
         # The gap is too wide for an alignment to cross, and the overlap holds any occurrence whole.
         stream = CharacterStream(decoded(batch["text"]), table, gap=widest + 1)
         for block in stream.blocks(overlap=matching.passage_length + widest):

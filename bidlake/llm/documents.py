@@ -1,6 +1,12 @@
 """Reading the corpus tables, and the expressions that several operators share."""
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import TypeVar
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +17,10 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
+# Decoded and folded, texts take several times their size, so a task works on about so many bytes of them at a time.
+_BYTES_AT_A_TIME = 1 << 21
+_Batch = TypeVar("_Batch", pa.Array, pa.RecordBatch)
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table, stored in the data folder as ``<name>.parquet``."""
@@ -44,6 +54,15 @@ def text_bytes() -> Column:
     return F.col("text").cast("binary")
 
 
+def small_batches(batches: Iterable[_Batch]) -> Iterator[_Batch]:
+    """Batches of :func:`text_bytes`, or of rows with such a ``text``, cut into smaller ones between whole texts."""
+    for batch in batches:
+        texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+        reached = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(reached // _BYTES_AT_A_TIME, prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """The strings for a batch of :func:`text_bytes`. Null becomes empty, and an invalid byte U+FFFD."""
     return [text.decode(errors="replace") if text else "" for text in texts.to_pylist()]

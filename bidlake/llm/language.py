@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.llm.characters import GAP, CharacterStream, folding_table, gram_hashes
-from bidlake.llm.documents import decoded, spare_name, text_bytes
+from bidlake.llm.documents import decoded, small_batches, spare_name, text_bytes
 
 UNDETERMINED = "und"
 # Bounds the broadcast matrix, which takes 1 MB per language.
@@ -95,7 +95,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = folding_table(keep_digits=False)
-        for texts in batches:
+        for texts in small_batches(batches):
             best, scores = _classify(decoded(texts), table, matrix.value, log_priors)
             yield pa.StructArray.from_arrays([names.take(best), pa.array(scores)], ["lang_pred", "score"])
 
@@ -135,7 +135,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [pa.repeat(language, len(buckets)), buckets, found[buckets]]
             yield pa.record_batch(columns, ["lang", "bucket", "count"])
 
-    for batch in batches:
+    for batch in small_batches(batches):
         for language in pc.unique(batch["lang"]):
             texts = decoded(batch["text"].filter(pc.equal(batch["lang"], language)))
             for _, buckets in _grams(texts, table):

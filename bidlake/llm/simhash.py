@@ -50,7 +50,7 @@ def simhash(shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        packed = b"".join(_fingerprint(text or b"", shingle_words) for text in texts.to_pylist())
+        packed = b"".join(_fingerprint(text.as_py() or b"", shingle_words) for text in texts)
         return pa.array(np.frombuffer(packed, "<i8"))
 
     return fingerprints(text_bytes())

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from bidlake.llm import characters, decontamination
+from bidlake.llm import characters, decontamination, documents
 from bidlake.llm.decontamination import Matching, drop_leaks, find_leaks
 from bidlake.llm.documents import load
 from bidlake.llm.queries import benchmark_leaks
@@ -37,6 +37,7 @@ def edited(text, edits, generator):
 def test_leaks_equal_a_full_alignment_of_every_passage(spark, monkeypatch, small_blocks):
     if small_blocks:
         monkeypatch.setattr(characters, "_BLOCK_CHARACTERS", 700)
+        monkeypatch.setattr(documents, "_BYTES_AT_A_TIME", 2000)
         monkeypatch.setattr(decontamination, "_HITS_AT_A_TIME", 100)
     generator = random.Random(0)
 

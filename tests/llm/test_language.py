@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from bidlake.llm import characters, language
+from bidlake.llm import characters, documents, language
 from bidlake.llm.documents import load
 from bidlake.llm.language import fit_languages, identify_languages, keep_identified
 from bidlake.llm.queries import predicted_languages
@@ -25,7 +25,8 @@ def test_held_out_documents_are_identified(spark, data_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_odd_rows(spark, model):
+def test_odd_rows(spark, model, monkeypatch):
+    monkeypatch.setattr(documents, "_BYTES_AT_A_TIME", 10)
     # The last text changes its language only after many blocks.
     long = prose(0, 30_000, ALPHABETS["latin"]) + prose(0, 60_000, ALPHABETS["greek"])
     texts = [None, "", "12 ² ?!\0", "FACE BAD", "ΑΒΓ δεζ", "ΑΒΓ δεζ", "𠀀漢字仮名交じり文", long]
@@ -42,6 +43,7 @@ def test_odd_rows(spark, model):
 
 def test_counts_do_not_depend_on_tasks_or_blocks(spark, model, monkeypatch):
     monkeypatch.setattr(characters, "_BLOCK_CHARACTERS", 50)
+    monkeypatch.setattr(documents, "_BYTES_AT_A_TIME", 3000)
     again = fit_languages(corpus(spark, TRAINING, "lang string").coalesce(1))
     assert np.array_equal(again.log_probabilities, model.log_probabilities)
 
