@@ -105,7 +105,8 @@ def _failing_where(rows: DataFrame, damaged: Column, problem: str) -> DataFrame:
     start = F.ifnull(F.substring(_DAMAGED, 1, 200), F.lit("a quote is never closed"))
     failure = F.raise_error(F.format_string(f"{problem} in %s: %s", F.col("_metadata.file_path"), start))
     names = [name for name in rows.columns if name != _DAMAGED]
-    return rows.select(*(F.when(damaged, failure).otherwise(_column(name)).alias(name) for name in names))
+    checked = rows.withColumn("_sound", F.when(damaged, failure).otherwise(True))
+    return checked.select(*(F.when(F.col("_sound"), _column(name)).alias(name) for name in names))
 
 
 def _column(name: str) -> Column:
