@@ -2,8 +2,9 @@
 
 The 64 bits are cut into a ring of d + 1 segments, for a greatest distance d. If two fingerprints differ in at
 most d bits, then from some segment on, every chain of j consecutive segments stays within its proportional
-budget of j * d / (d + 1) differences, that is j - 1. The first two links of the chain make the join key. Longer
-chains prune the pairs that meet, and only what is left gets the full Hamming check. No link is missed.
+budget of j * d / (d + 1) differences, that is j - 1. The first links of the chain make the join key: two, or more
+among so many fingerprints that unrelated ones would crowd the buckets. Longer chains prune the pairs that meet, and
+only what is left gets the full Hamming check. No link is missed, whatever the length of the key.
 
 Equal fingerprints are merged first, and a task reports only enough of its links to connect the same fingerprints.
 In a crowded bucket, comparing each member with a handful of others connects nearly all of a large group of near
@@ -13,7 +14,7 @@ copies. A second pass compares the rest with everyone, in tiles. No group makes
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice, repeat, tee
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,11 @@ from bidlake.storage.scratch import materialize, workspace
 TILE = 512
 
 _SEED = 42
-# The chain's second segment differs in one bit at most, so it is equal once the right part is left out.
+# Each segment after a chain's first allows one more difference, so a key leaves out one more of their parts.
 _PARTS = 3
+_KEY_SEGMENTS = (2, 3, 4)
+# Shuffling a fingerprint under one more key costs about as much as so many comparisons.
+_COMPARISONS_PER_KEY = 100
 # In the first pass, a member of a crowded bucket is compared with about so many others.
 _HANDFUL = 32
 _BUCKET = ("table", "bits")
@@ -88,17 +92,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
 
 
-def hamming_components(fingerprints: DataFrame, max_distance: int, tile: int = TILE) -> DataFrame:
+def hamming_components(
+    fingerprints: DataFrame, max_distance: int, tile: int = TILE, key_segments: int | None = None
+) -> DataFrame:
     """The components that all pairs of distinct values of ``fingerprint`` within ``max_distance`` form.
 
-    Returns each ``fingerprint`` that is not the least of its component, with that ``root``.
+    Returns each ``fingerprint`` that is not the least of its component, with that ``root``. The ``key_segments``
+    change only the cost, and are by default the :func:`cheapest_key_segments` for this many fingerprints.
     """
-    if not 0 <= max_distance < 32:
-        raise ValueError("The distance must be between 0 and 31 bits.")
-    ring = np.array_split(np.arange(64), max_distance + 1)
-    turns = [ring[start:] + ring[:start] for start in range(len(ring))]
-    keys = [_mask(*turn[:2]) & ~_mask(part) for turn in turns for part in np.array_split(turn[1 % len(ring)], _PARTS)]
-    chains = np.array([[_mask(*turn[:length]) for turn in turns] for length in range(1, len(ring) + 1)])
+    turns = _turns(max_distance)
+    keys = join_keys(max_distance, key_segments or cheapest_key_segments(fingerprints.count(), max_distance))
+    prefixes = [[_mask(*turn[:length]) for turn in turns] for length in range(1, len(turns) + 1)]
+    chains = np.repeat(prefixes, len(keys) // len(turns), axis=1)
 
     masked = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(int(key))) for key in keys))
     posted = fingerprints.select("fingerprint", F.posexplode(masked).alias(*_BUCKET))
@@ -117,6 +122,40 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, tile: int = T
         return connected_components(further.union(roots)).toDF("fingerprint", "root")
 
 
+def join_keys(max_distance: int, segments: int) -> np.ndarray:
+    """Masks, under at least one of which any two fingerprints within ``max_distance`` are equal.
+
+    Each is a chain of ``segments``, without parts in which its budgets allow differences to fall: none in the first
+    segment, at most one up to the second, two up to the third, and so on. Those of one chain are consecutive.
+    """
+    keys = []
+    for turn in _turns(max_distance):
+        first, *later = turn[:segments]
+        parts = [part for segment in later for part in np.array_split(segment, _PARTS)]
+        for left_out in combinations(range(len(parts)), len(later)):
+            if all(number // _PARTS >= spent for spent, number in enumerate(left_out)):
+                keys.append(_mask(first, *(part for number, part in enumerate(parts) if number not in left_out)))
+    return np.array(keys)
+
+
+def cheapest_key_segments(fingerprints: int, max_distance: int) -> int:
+    """How many segments the :func:`join_keys` should span. Longer keys are more, but fewer strangers share them."""
+
+    def cost(segments: int) -> float:
+        buckets = 2.0 ** np.bitwise_count(join_keys(max_distance, segments).view(np.uint64))
+        return (_COMPARISONS_PER_KEY + fingerprints / buckets / 2).sum()
+
+    return min(_KEY_SEGMENTS, key=cost)
+
+
+def _turns(max_distance: int) -> list[list[np.ndarray]]:
+    """The ring of segments, each a range of bit positions, read from every segment in turn."""
+    if not 0 <= max_distance < 32:
+        raise ValueError("The distance must be between 0 and 31 bits.")
+    ring = np.array_split(np.arange(64), max_distance + 1)
+    return [ring[start:] + ring[:start] for start in range(len(ring))]
+
+
 def _unsettled_tiles(crowded: DataFrame, tile: int) -> DataFrame:
     """Tiles in which every two members of a bucket meet, unless both are in its largest component already.
 
@@ -147,7 +186,7 @@ def _links(members: DataFrame, chains: np.ndarray) -> DataFrame:
     return (
         members.groupBy(*_BUCKET, "tile")
         .agg(F.concat(leaders, others).alias("members"), F.count_if("leads").alias("leaders"))
-        .select(F.expr(f"table div {_PARTS} AS start"), "members", "leaders")
+        .select("table", "members", "leaders")
         .mapInArrow(partial(_link_tiles, chains=chains), "node long, root long")
     )
 
@@ -178,17 +217,17 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], chains: np.ndarray) -> Iterat
 def _close_pairs(tiles: pa.RecordBatch, chains: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Compares the leaders of all tiles at once: each with the next member, then with the one after, and so on.
 
-    ``chains[j, s]`` masks the j + 1 segments from segment s on, whose budget is j. The last is the whole ring.
+    ``chains[j, t]`` masks the first j + 1 segments of table t's chain, whose budget is j. The last is the whole ring.
     """
     sizes = tiles["members"].value_lengths().to_numpy()
     values = tiles["members"].flatten().to_numpy()
-    starts, ends = np.repeat(tiles["start"].to_numpy(), sizes), np.repeat(np.cumsum(sizes), sizes)
+    tables, ends = np.repeat(tiles["table"].to_numpy(), sizes), np.repeat(np.cumsum(sizes), sizes)
     leaders = np.flatnonzero(np.arange(len(values)) < ends - np.repeat(sizes - tiles["leaders"].to_numpy(), sizes))
     for step in range(1, sizes.max(initial=0)):
         leaders = viable = leaders[leaders + step < ends[leaders]]
         differences = values[viable] ^ values[viable + step]
         for budget, masks in enumerate(chains):
-            within = np.bitwise_count((differences & masks[starts[viable]]).view(np.uint64)) <= budget
+            within = np.bitwise_count((differences & masks[tables[viable]]).view(np.uint64)) <= budget
             viable, differences = viable[within], differences[within]
         yield pa.record_batch([values[viable], values[viable + step]], ["node", "root"])
 

@@ -1,12 +1,21 @@
 import random
 import re
+from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
 from bidlake.llm.documents import load
 from bidlake.llm.queries import simhash_groups
-from bidlake.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups, simhash
+from bidlake.llm.simhash import (
+    cheapest_key_segments,
+    drop_near_duplicates,
+    hamming_components,
+    join_keys,
+    near_duplicate_groups,
+    simhash,
+)
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
 from tests.support import bag, evaluate, plan, setting, table
 
@@ -39,15 +48,30 @@ def test_fingerprints_equal_a_plain_count(spark):
     assert [found[text] & ALL_BITS for text in texts] == [plain_fingerprint(text) for text in texts]
 
 
-@pytest.mark.parametrize(("max_distance", "tile"), [(4, 1024), (4, 4), (1, 1024), (0, 1024), (7, 16)])
-def test_components_equal_those_of_all_pairs(spark, max_distance, tile):
+@pytest.mark.parametrize("segments", [2, 3, 4])
+def test_every_difference_of_four_bits_is_hidden_by_some_key(segments):
+    differences = np.bitwise_or.reduce(np.int64(1) << np.array(list(combinations(range(64), 4))), axis=1)
+    for key in join_keys(4, segments):
+        differences = differences[differences & key != 0]
+    assert not len(differences)
+
+
+def test_keys_grow_before_strangers_crowd_the_buckets():
+    assert [cheapest_key_segments(count, 4) for count in (0, 10**8, 10**10, 10**12)] == [2, 2, 3, 4]
+
+
+@pytest.mark.parametrize(
+    ("max_distance", "tile", "segments"),
+    [(4, 1024, None), (4, 4, None), (1, 1024, None), (0, 1024, None), (7, 16, None), (4, 16, 3), (4, 1024, 4)],
+)
+def test_components_equal_those_of_all_pairs(spark, max_distance, tile, segments):
     generator, values = random.Random(max_distance), set()
     for size in [150, *[2] * 200]:
         centre = generator.getrandbits(64) - 2**63
         for flips in (0, *(max_distance + generator.randint(-1, 1) for _ in range(size - 1))):
             moved = centre ^ sum(1 << bit for bit in generator.sample(range(64), max(flips, 0)))
             values.add((moved + 2**63) % 2**64 - 2**63)
-    links = hamming_components(table(spark, "fingerprint long", zip(values)), max_distance, tile).collect()
+    links = hamming_components(table(spark, "fingerprint long", zip(values)), max_distance, tile, segments).collect()
     close = [(a, b) for a in values for b in values if a < b and distance(a, b) <= max_distance]
     assert groups(values, links) == groups(values, close)
 
