@@ -2,17 +2,17 @@
 
 A paragraph's features are the words and word pairs that it shares with known licence wording. A multinomial
 logistic regression assigns it a family or ``unknown``, with probabilities calibrated on held-out examples, and a
-family is confirmed if the paragraph also holds most of one of its templates. Texts are not shuffled: a paragraph
-without features is ``unknown`` by the intercepts alone, and any other is reduced to its few features first.
+family is confirmed if the paragraph also holds most of one of its templates. The fitted weights are a small table,
+so scoring is a join and a sum. Texts are not shuffled: a paragraph without features is ``unknown`` by the intercepts
+alone, and any other is reduced to its few features first.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +34,15 @@ _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A fitted classifier. Its two tables hold only the built-in wording, so they are small enough to broadcast."""
+    """A fitted classifier. Its tables hold only the built-in wording, so they are small enough to broadcast."""
 
     families: tuple[str, ...]
     """By class number; the first is ``unknown``."""
     vocabulary: DataFrame
     templates: DataFrame
-    regression: PipelineModel
+    weights: DataFrame
+    """Each ``gram`` with its ``weights``, by class number."""
+    intercepts: tuple[float, ...]
     temperature: float
     unknown_shift: float
     min_similarity: float
@@ -67,14 +69,9 @@ def fit_licenses(docs: DataFrame, sample_size: int = 2000, min_similarity: float
     # The examples are bounded, and in one sorted partition every run fits the same weights.
     examples = materialize(written.unionByName(ordinary).repartition(1).sortWithinPartitions("label", "number"))
     held_out = F.col("number") % 4 == 0
-    regression = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="grams", outputCol="features", binary=True),
-            LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40),
-        ]
-    ).fit(examples.where(~held_out))
-    temperature, shift = _calibrate(regression.transform(examples.where(held_out)))
-    return LicenseModel(families, vocabulary, templates, regression, temperature, shift, min_similarity)
+    weights, intercepts = _regress(examples.where(~held_out))
+    temperature, shift = _calibrate(_with_logits(examples.where(held_out), ["label", "number"], weights, intercepts))
+    return LicenseModel(families, vocabulary, templates, weights, intercepts, temperature, shift, min_similarity)
 
 
 def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -85,9 +82,11 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     family, and ties go to ``unknown`` and then to the first by name. Null and empty texts give no rows, repeated
     rows are reported once, and a null id is reported as null.
     """
-    featured = _with_features(_paragraphs(docs), ["key", "paragraph"], model.vocabulary)
+    keys = ["key", "paragraph"]
+    featured = _with_features(_paragraphs(docs), keys, model.vocabulary)
+    scored = _with_logits(featured, keys, model.weights, model.intercepts)
     return (
-        _with_odds(model.regression.transform(featured), F.lit(model.temperature), F.lit(model.unknown_shift))
+        _with_odds(scored, F.lit(model.temperature), F.lit(model.unknown_shift))
         .withColumn("label", F.array_position("odds", F.array_max("odds")).cast("int") - 1)
         .join(F.broadcast(model.templates), "label")
         .select(
@@ -192,11 +191,36 @@ def _ordinary_paragraphs(
     return ordinary.select(F.lit(0).alias("label"), "number", "grams")
 
 
+def _regress(examples: DataFrame) -> tuple[DataFrame, tuple[float, ...]]:
+    """The table of weights, and the intercepts, that predict the ``label`` from the ``grams``."""
+    encoder = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(examples)
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+    fitted = regression.fit(encoder.transform(examples))
+    by_gram = json.dumps(dict(zip(encoder.vocabulary, fitted.coefficientMatrix.toArray().T.tolist())))
+    rows = F.explode(F.from_json(F.lit(by_gram), "map<string, array<double>>")).alias("gram", "weights")
+    weights = materialize(examples.sparkSession.range(1, numPartitions=1).select(rows))
+    return weights, tuple(map(float, fitted.interceptVector.toArray()))
+
+
+def _with_logits(
+    featured: DataFrame, keys: Sequence[str], weights: DataFrame, intercepts: Sequence[float]
+) -> DataFrame:
+    """Add each class's logit to the ``grams``. The rows are grouped by ``keys`` already, so they do not move."""
+    logits = (
+        F.ifnull(F.sum(F.get("weights", label)), F.lit(0.0)) + intercept for label, intercept in enumerate(intercepts)
+    )
+    return (
+        featured.select(*keys, F.explode_outer("grams").alias("gram"))
+        .join(F.broadcast(weights), "gram", "left")
+        .groupBy(*keys)
+        .agg(F.collect_list("gram").alias("grams"), F.array(*logits).alias("logits"))
+    )
+
+
 def _with_odds(predicted: DataFrame, temperature: Column, unknown_shift: Column) -> DataFrame:
     """Add each class's calibrated ``odds``, and the ``total`` that turns them into probabilities."""
     odds = F.transform(
-        vector_to_array(F.col("rawPrediction")),
-        lambda logit, label: F.exp((logit + F.when(label == 0, unknown_shift).otherwise(0)) / temperature),
+        "logits", lambda logit, label: F.exp((logit + F.when(label == 0, unknown_shift).otherwise(0)) / temperature)
     )
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
     return predicted.withColumn("odds", odds).withColumn("total", total)

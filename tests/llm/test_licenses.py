@@ -48,6 +48,10 @@ def test_odd_rows(spark, model):
     assert bag(scan_licenses(docs, model).select("doc_id", "licenses")) == bag(expected)
 
 
+def test_scoring_shuffles_the_features_once(spark, model, data_dir, capsys):
+    assert plan(find_notices(load(spark, data_dir, "documents"), model), capsys).count("Exchange hash") == 1
+
+
 def test_no_documents(spark, model):
     assert scan_licenses(corpus(spark, []), model).collect() == []
 
@@ -58,4 +62,4 @@ def test_the_query_finds_the_notices_in_the_samples_without_python(spark, data_d
     expected = [(doc.doc_id, [family for sign, family in signs.items() if sign in doc.text]) for doc in docs]
     found = document_licenses(spark, data_dir)
     assert bag(found.select("doc_id", "licenses")) == bag(expected)
-    assert not any(word in plan(found, capsys) for word in ("Python", "Arrow", "RDD"))
+    assert not any(word in plan(found, capsys) for word in ("Python", "Arrow", "RDD", "UDF"))
