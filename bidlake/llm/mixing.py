@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.llm.documents import spare_name
+from bidlake.llm.documents import document_key, spare_name
 from bidlake.operators.ordered import over_slices, position, running_sum
 from bidlake.operators.skew import join_on
 from bidlake.storage.scratch import materialize
@@ -41,19 +41,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeat
     ``source_size``, the source's ``target`` and ``copies``. The same seed gives the same plan.
 
     Null is a source like any other, and a null text has no words. A source without words or without a positive
-    weight gets no copies, and repeated weights of a source add up. Rows with the same id (null too) and source
-    are one document, with their sizes added. Equal sizes are ordered at random. No documents give no rows.
+    weight gets no copies, and repeated weights of a source add up. Rows with the same id, text and source are one
+    document, with their sizes added; different texts under one id, null too, are drawn separately. Equal sizes are
+    ordered at random. No documents give no rows.
     """
-    sized = materialize(docs.groupBy("doc_id", "source").agg(F.sum(word_count(F.col("text"))).alias("size")))
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
-    expected = join_on(sized, _targets(sized, weights, share, max_repeats), ["source"]).withColumn(
-        "expected", F.round(rate * (1 << _PLACES)).cast("long")
-    )
-    line = ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    summed = over_slices(expected, ["source"], line, {"reached": running_sum(F.col("expected"))})
-    reached = F.col("reached") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << _PLACES))
-    copies = F.shiftright(reached, _PLACES) - F.shiftright(reached - F.col("expected"), _PLACES)
-    return summed.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    planned = _with_copies(docs, weights, share, max_repeats, seed)
+    return planned.select("key.doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(
@@ -61,16 +54,30 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as :func:`plan_mix` takes its document."""
     key, copies = spare_name(docs, "key"), spare_name(docs, "copies")
-    document = F.struct("doc_id", "source")
-    taken = plan_mix(docs, weights, share, max_repeats, seed).where("copies > 0")
+    taken = _with_copies(docs, weights, share, max_repeats, seed).where("copies > 0")
     return (
-        docs.withColumn(key, document)
-        .join(taken.select(document.alias(key), F.col("copies").alias(copies)), key)
+        docs.withColumn(key, F.struct(document_key().alias("key"), "source"))
+        .join(taken.select(F.struct("key", "source").alias(key), F.col("copies").alias(copies)), key)
         .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
         .drop(key, copies)
     )
 
 
+def _with_copies(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
+    """The plan, with each document under its ``key``."""
+    counted = docs.select(document_key().alias("key"), "source", word_count(F.col("text")).alias("size"))
+    sized = materialize(counted.groupBy("key", "source").agg(F.sum("size").alias("size")))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
+    expected = join_on(sized, _targets(sized, weights, share, max_repeats), ["source"]).withColumn(
+        "expected", F.round(rate * (1 << _PLACES)).cast("long")
+    )
+    line = ["size", F.xxhash64("key.doc_id", F.lit(seed)), "key"]
+    summed = over_slices(expected, ["source"], line, {"reached": running_sum(F.col("expected"))})
+    reached = F.col("reached") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << _PLACES))
+    copies = F.shiftright(reached, _PLACES) - F.shiftright(reached - F.col("expected"), _PLACES)
+    return summed.withColumn("copies", copies.cast("int"))
+
+
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     positive = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))

@@ -45,6 +45,13 @@ def test_a_hot_source_comes_within_one_document_of_its_target_however_it_is_slic
     assert bag(plan_mix(docs, shares, seed=1)) != bag(found)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_that_share_an_id_are_drawn_one_by_one(spark, shared_id):
+    docs = corpus(spark, [(n if n % 3 == 0 else shared_id, prose(n, 10), "x") for n in range(300)], "source string")
+    mixed = mix_sources(docs, weights(spark, ("x", 1.0)), share=0.5).collect()
+    assert len(mixed) == len({row.text for row in mixed}) == 150
+
+
 def test_odd_rows_are_mixed_as_planned(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "", "blank"), (4, "d", "other")]
     docs = with_clashing_columns(corpus(spark, [*rows, (5, prose(0, 50_000), "x")], "source string"))
