@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +21,22 @@ from bidlake.storage.location import Location
 
 _WRITERS = {"csv": write_csv, "json": write_json}
 _READERS = {"csv": read_csv, "json": read_json}
+_RECEIPTS = "funding_year string, outcome string, pages bigint, fetched_records bigint, landed_records bigint"
+_EXTRACTS_AT_A_TIME = 4
 
 
-def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()) -> int:
-    """Pull one funding year, or with ``ALL_YEARS`` the whole feed, land it as gzip JSON, and count its records.
+class Receipt(NamedTuple):
+    """What one extract did: the pages that held records, the records on them, and those that it wrote."""
+
+    funding_year: str
+    outcome: str
+    pages: int
+    fetched_records: int
+    landed_records: int
+
+
+def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()) -> Receipt:
+    """Pull one funding year, or with ``ALL_YEARS`` the whole feed, land it as gzip JSON, and log what it did.
 
     Records are landed as the text that was fetched, so fields unknown to the schema are kept. If a
     page fails or there are no records, this raises and the year's earlier files stay.
@@ -30,19 +44,36 @@ def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()
     name = _raw(funding_year, "json")
     year_filter = None if funding_year == ALL_YEARS else funding_year
     with lake.staging() as staging:
-        staged = staging / "fetched"
-        scan = scan_into(lake.spark, feed, year_filter, paging, partial(_write_records, folder=staged))
-        count = scan.records
+        staged, written = staging / "fetched", []
+        scan = scan_into(lake.spark, feed, year_filter, paging, lambda rows: written.append(_write(rows, staged)))
+        pages, fetched = scan.end - 1, scan.records
         if scan.overshot:
             # Landed lines do not say which page they came from, so the pull is repeated through a table that does.
             records, staged = scan_feed(lake.spark, feed, year_filter, paging, staging / "pages"), staging / "cut"
-            _write_records(records, staged)
-            count = records.count()
-        if not count:
+            pages, fetched = records.agg(F.max("page"), F.count("*")).first()
+            written = [_write(records, staged)] if fetched else []
+        if not fetched:
             raise EmptyExtractError(f"The feed has no records for funding year {funding_year!r}.")
         lake.publish(staged, name)
-    logging.getLogger(__name__).info("Landed %d records in %s.", count, name)
-    return count
+    landed = sum(written)
+    logging.getLogger(__name__).info("Landed %d records in %s; fetched %d on %d pages.", landed, name, fetched, pages)
+    return Receipt(funding_year, "landed", pages, fetched, landed)
+
+
+def extract_years(lake: Lake, feed: Feed, years: Sequence[str], paging: Paging = Paging()) -> DataFrame:
+    """The :class:`Receipt` of an :func:`extract` of each year. One without records has the outcome ``empty``."""
+
+    def receipt(year: str) -> Receipt:
+        try:
+            return extract(lake, feed, year, paging)
+        except EmptyExtractError as error:
+            logging.getLogger(__name__).warning("%s", error)
+            return Receipt(year, "empty", 0, 0, 0)
+
+    # A single extract already uses all the connections that a feed allows.
+    with ThreadPoolExecutor(1 if feed.connections else _EXTRACTS_AT_A_TIME) as pool:
+        pulls = [pool.submit(inheritable_thread_target(lake.spark)(receipt), year) for year in sorted(set(years))]
+    return lake.spark.createDataFrame([pull.result() for pull in pulls], _RECEIPTS)
 
 
 def land(lake: Lake, rows: DataFrame, year: str, file_format: str = "json", compression: str = "gzip") -> None:
@@ -71,8 +102,11 @@ def read_bronze(
     return _READERS[file_format](lake.spark, paths, schema)
 
 
-def _write_records(fetched: DataFrame, folder: Location) -> None:
-    write_json_text(fetched.select("record"), folder.path)
+def _write(fetched: DataFrame, folder: Location) -> int:
+    """Add the records to a folder, and count them on their way there."""
+    written = Observation()
+    write_json_text(fetched.select("record").observe(written, F.count("*").alias("records")), folder.path)
+    return written.get["records"]
 
 
 def _raw(year: str, file_format: str) -> str:

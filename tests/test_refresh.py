@@ -105,7 +105,7 @@ def test_failed_and_empty_extracts_change_nothing(lake, feed, tmp_path):
 def test_extract_leaves_silver_alone(spark, lake, feed):
     silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
     before = visible(lake, "silver")
-    assert bronze.extract(lake, feed, "2024", QUICK) == 4
+    assert bronze.extract(lake, feed, "2024", QUICK) == ("2024", "landed", 1, 4, 4)
     assert visible(lake, "silver") == before
     assert bronze.read_bronze(lake, ["2024"]).count() == 4
 
@@ -117,7 +117,8 @@ def test_extract_lands_and_logs_the_records_before_the_first_empty_page(
     monkeypatch.setattr(paging, "_PAGES_PER_TASK", 4)
     feed = FakeFeed([filing("A", row_id=n) for n in range(95)], tmp_path / "requests", **behaviour)
     with caplog.at_level("INFO", "bidlake"):
-        assert bronze.extract(lake, feed, "2024", QUICK) == landed
+        receipt = bronze.extract(lake, feed, "2024", QUICK)
+        assert receipt.fetched_records == receipt.landed_records == landed
     assert f"Landed {landed} records" in caplog.text
     assert bag(bronze.read_bronze(lake, ["2024"]).select("row_id")) == bag(zip(range(landed)))
 
