@@ -15,8 +15,8 @@ import bidlake
 from bidlake.catalog import all_queries
 from bidlake.errors import BidlakeError
 from bidlake.functions.json_text import row_json
-from bidlake.plans import audit, bronze, refresh, reports
-from bidlake.schema import DEFAULT_YEAR, FILINGS
+from bidlake.plans import archive, audit, bronze, editions, refresh, reports
+from bidlake.schema import DEFAULT_YEAR, FILINGS, LANDED_LINES
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.lake import ALL_YEARS, Lake
@@ -44,8 +44,7 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _extract(options: argparse.Namespace) -> None:
     """Pull a funding year and land it in bronze, leaving silver alone."""
-    landed = bronze.extract(_lake(options), _feed(options), options.year)
-    print(json.dumps({"funding_year": options.year, "records": landed}))
+    print(json.dumps(bronze.extract(_lake(options), _feed(options), options.year)._asdict()))
 
 
 def _normalize(options: argparse.Namespace) -> None:
@@ -83,6 +82,30 @@ def _preview(options: argparse.Namespace) -> None:
     _print(preview.orderBy("row_no").drop("row_no", "row_json"))
 
 
+def _editions(options: argparse.Namespace) -> None:
+    """List a funding year's editions, oldest first."""
+    for edition in editions.list_editions(_lake(options), options.year):
+        print(json.dumps({"edition": edition.name, "live": edition.live, "path": edition.folder.path}))
+
+
+def _rollback(options: argparse.Namespace) -> None:
+    """Make another edition of a funding year the live one."""
+    editions.restore_edition(_lake(options), options.year, options.edition)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Withdraw a funding year's older editions, and list their folders for removal."""
+    for folder in editions.expire_editions(_lake(options), options.year, options.keep):
+        print(json.dumps({"path": folder.path}))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold a Parquet table of landed lines into the archive, and report on its months."""
+    lake = _lake(options)
+    archive.compact(lake, lake.spark.read.schema(LANDED_LINES).parquet(options.lines))
+    _print(archive.archive_report(lake).orderBy("landed_month"))
+
+
 def _expirable(options: argparse.Namespace) -> None:
     """List the replaced versions in a lake that can safely be deleted."""
     for version in _lake(options).expirable(timedelta(days=options.days)):
@@ -139,6 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_summary, lake, year)
     command(_inventory, lake)
     command(_preview, lake, year).add_argument("name", help="the table, such as rfp_table")
+    command(_editions, lake, year)
+    command(_rollback, lake, year).add_argument("edition", help="see the editions command")
+    command(_expire, lake, year).add_argument("--keep", type=int, required=True, help="how many of the newest stay")
+    command(_compact, lake).add_argument("lines", help="the Parquet table")
     command(_expirable, lake).add_argument("--days", type=float, default=7, help="their least age (default: 7)")
     export = command(_audit, year)
     export.add_argument("export", help="the CSV file or folder")

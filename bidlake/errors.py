@@ -21,6 +21,10 @@ class UnreadableTableError(BidlakeError):
     """The table's files exist but do not hold that table."""
 
 
+class LostLinesError(BidlakeError):
+    """What was written differs from what was read, so nothing was replaced."""
+
+
 class BrokenLinkError(BidlakeError):
     """A surrogate key does not find exactly one row in the table that it points to."""
 

@@ -9,7 +9,7 @@ from bidlake.dataset import as_deliveries, load, load_spread
 from bidlake.functions.dates import month_name
 from bidlake.operators.batches import stack, stack_labelled
 from bidlake.operators.monthly import in_calendar_order
-from bidlake.plans import audit, bronze, copies, dimensions, history, refresh, reports, silver, tables
+from bidlake.plans import archive, audit, bronze, copies, dimensions, editions, history, refresh, reports, silver, tables
 from bidlake.plans.deliveries import CURRENT_FIELDS, PreferredStore, RunningSummary, change_log, merge_deliveries
 from bidlake.plans.linked import LINKS, publish_linked
 from bidlake.schema import APPLICANT, APPLICATION, DEFAULT_YEAR, DOCUMENTS, REQUEST, YEAR, flatten_documents
@@ -17,6 +17,10 @@ from bidlake.sources.feeds import TableFeed
 from bidlake.storage.lake import ALL_YEARS, Lake
 from bidlake.storage.scratch import materialize
 
+KEPT_EDITIONS = 3
+# Older than the feed, so its receipt shows what an empty pull looks like.
+YEAR_BEFORE_THE_FEED = "1999"
+
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job for the default funding year: pull, land, publish, and report the run."""
@@ -30,6 +34,20 @@ def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_documents(bronze.read_bronze(lake, [DEFAULT_YEAR]))
 
 
+def extract_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages and records that an extract of each funding year, and of 1999, fetched and landed."""
+    filings = load(spark, data_dir, "filings")
+    years = [*refresh.funding_years(filings), YEAR_BEFORE_THE_FEED]
+    return bronze.extract_years(Lake.in_scratch(spark), TableFeed(filings), years)
+
+
+def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of the archive holds after the small landed files have been folded into it."""
+    lake = Lake.in_scratch(spark)
+    archive.compact(lake, load(spark, data_dir, "landed_lines"))
+    return archive.archive_report(lake)
+
+
 def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed landed as gzip CSV, as it lies in bronze."""
     lake = Lake.in_scratch(spark)
@@ -146,6 +164,20 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(found, "phase")
 
 
+def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default year's editions, one per delivery, after expiring all but three and rolling back by one."""
+    lake, delivered = Lake.in_scratch(spark), _of_year(_deliveries(spark, data_dir))
+    batches = materialize(delivered.select("batch_no").distinct())
+    for (batch_no,) in sorted(batches.collect()):
+        silver.publish_year(lake, delivered.where(F.col("batch_no") <= batch_no), DEFAULT_YEAR, edition=str(batch_no))
+    editions.expire_editions(lake, DEFAULT_YEAR, KEPT_EDITIONS)
+    kept = editions.list_editions(lake, DEFAULT_YEAR)
+    if len(kept) > 1:
+        editions.restore_edition(lake, DEFAULT_YEAR, kept[-2].name)
+    found = editions.edition_overview(lake, DEFAULT_YEAR).withColumn("batch_no", F.col("edition").cast("int"))
+    return batches.join(found.drop("edition"), "batch_no", "left").fillna("expired", "state")
+
+
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's applications and average quantity per month, for each raw export file."""
     return audit.audit_files(load(spark, data_dir, "export_lines"))

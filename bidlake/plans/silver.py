@@ -48,8 +48,11 @@ class SilverRun:
         with ThreadPoolExecutor(len(tables)) as pool:
             list(pool.map(inheritable_thread_target(self._lake.spark)(self.write), tables))
 
-    def commit(self) -> None:
-        """Replace each year's published tables by the staged ones; a run of only some tables keeps the others."""
+    def commit(self, edition: str | None = None) -> None:
+        """Replace each year's tables by the staged ones, as a new edition with this name or that of its time.
+
+        A run of only some of a year's tables keeps the others, and changes the live edition in place.
+        """
         for year, target in self._targets.items():
             staged = self._staging / "years" / year
             written = staged.names()
@@ -58,6 +61,7 @@ class SilverRun:
                 for folder in written:
                     self._lake.publish(staged / folder, f"{target}/{folder}")
             else:
+                self._lake.stamp(staged, edition)
                 self._lake.publish(staged, target)
 
 
@@ -66,9 +70,11 @@ def kept_for_year(rows: DataFrame, year: str, preference: Preference = FEED_PREF
     return keep_preferred(rows, preference=preference).withColumn(YEAR_FOLDER, F.lit(year))
 
 
-def publish_year(lake: Lake, rows: DataFrame, year: str, tables: Sequence[SilverTable] = ALL_TABLES) -> None:
-    """Publish these tables of ``rows`` for ``year``: together, or one by one if it has others, which stay."""
-    _publish(lake, kept_for_year(rows, year), [year], tables)
+def publish_year(
+    lake: Lake, rows: DataFrame, year: str, tables: Sequence[SilverTable] = ALL_TABLES, edition: str | None = None
+) -> None:
+    """Publish these tables of ``rows`` for ``year``: as an ``edition``, or one by one if it has others, which stay."""
+    _publish(lake, kept_for_year(rows, year), [year], tables, edition)
 
 
 def publish_years(
@@ -104,11 +110,13 @@ def read_tables(lake: Lake, year: str, tables: Sequence[SilverTable] = MAIN_TABL
     return {table.name: read_table(lake, table, [year]) for table in tables}
 
 
-def _publish(lake: Lake, kept: DataFrame, years: Sequence[str], tables: Sequence[SilverTable]) -> None:
+def _publish(
+    lake: Lake, kept: DataFrame, years: Sequence[str], tables: Sequence[SilverTable], edition: str | None = None
+) -> None:
     with workspace(lake.spark) as scratch, lake.staging() as staging:
         # Choosing the rows once saves a shuffle per table, and all tables describe the same rows.
         needed = kept.select(YEAR_FOLDER, *BUSINESS_FIELDS)
         shared = materialize(needed, scratch) if len(tables) > 1 else kept
         run = SilverRun(lake, staging, shared, years)
         run.write_all(tables)
-        run.commit()
+        run.commit(edition)

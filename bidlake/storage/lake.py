@@ -4,13 +4,14 @@
 
     bronze/<year>/files/raw.json     the feed as it was received (or raw.csv)
     silver/<year>/files/<table>.csv  the published tables
+    archive/landed_lines/<month>     landed lines, folded into large files
     <group>/<table>                  further tables, as Parquet
     staging/                         runs under way; readers never look here
     replaced/                        earlier versions of everything above
 
 Output is written completely under ``staging`` and then renamed into place, so a failed run leaves
 the published files as they were. The version that it displaces moves to ``replaced``: the library
-never deletes published data, but lists what may go. One run at a time may write to the same name.
+never deletes what another run published, but lists what may go. One run at a time may write to the same name.
 """
 
 import re
@@ -19,6 +20,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +34,23 @@ ALL_YEARS = "all"
 YEAR_FOLDER = "year_folder"
 
 _SUPERSEDED = "_SUPERSEDED"
+_STAMP = "_STAMP"
 _VERSION = re.compile("[0-9]{20}-[0-9a-f]{8}")
 
 
+class Stamp(NamedTuple):
+    """What identifies a published folder wherever it is moved. Stamps sort by the time of publication."""
+
+    version: str
+    label: str
+
+
+def stamp_of(folder: Location) -> Stamp | None:
+    """The stamp that :meth:`Lake.stamp` left in a folder, if any."""
+    file = folder / _STAMP
+    return Stamp(*file.read_text().split("\n", 1)) if file.exists() else None
+
+
 def year_files(layer: str, year: str) -> str:
     """The name of a year's folder in the bronze or silver layer."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", year):
@@ -53,6 +69,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._own: set[Stamp] = set()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
@@ -67,12 +84,29 @@ class Lake:
         """Put a finished folder in the place of ``name``."""
         target = self.root / name
         if target.exists():
-            version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            target.move_to(self._replaced(name) / version)
+            target.move_to(self._replaced(name) / _new_version())
         staged.move_to(target)
         if displaced := self._displaced(name):
             (displaced / _SUPERSEDED).write_text("")
 
+    def stamp(self, staged: Location, label: str | None = None) -> None:
+        """Mark a folder that this run has written with the time, and with a label that by default repeats it."""
+        version = _new_version()
+        stamp = Stamp(version, label or version)
+        (staged / _STAMP).write_text("\n".join(stamp))
+        self._own.add(stamp)
+
+    def discard_own(self, folder: Location) -> bool:
+        """Delete a folder if this very object stamped it, and say whether it did."""
+        return stamp_of(folder) in self._own and folder.file_system.delete(folder.hadoop_path, True)
+
+    def reinstate(self, version: Location, name: str) -> None:
+        """Publish one of the :meth:`replaced_versions` of ``name`` again."""
+        # Were it still marked as superseded, readers would not follow it when it is next moved aside.
+        if (version / _SUPERSEDED).exists():
+            (version / _SUPERSEDED).move_to(version / f"_REINSTATED-{_new_version()}")
+        self.publish(version, name)
+
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """Context: a path to write to, which replaces ``name`` if the block ends without error."""
@@ -101,6 +135,20 @@ class Lake:
             return displaced
         raise TableNotFoundError(f"Nothing is published at {target.path}.")
 
+    def holds(self, name: str) -> bool:
+        """Whether :meth:`locate` finds ``name``."""
+        return (self.root / name).exists() or self._displaced(name) is not None
+
+    def names(self, group: str) -> list[str]:
+        """The sorted names that readers find in a folder of the lake."""
+        known = {*(self.root / group).names(), *self._replaced(group).names()}
+        return sorted(name for name in known if self.holds(f"{group}/{name}"))
+
+    def replaced_versions(self, name: str) -> list[Location]:
+        """The earlier versions of ``name``, in the order in which they were moved aside."""
+        folder = self._replaced(name)
+        return [folder / version for version in folder.names() if _VERSION.fullmatch(version)]
+
     def restore(self, name: str) -> bool:
         """Put back what a run that died while publishing had moved aside; say whether ``name`` is published."""
         target = self.root / name
@@ -131,6 +179,9 @@ class Lake:
 
     def _displaced(self, name: str) -> Location | None:
         """The version that was last moved aside, unless its successor is known to have arrived."""
-        versions = list(filter(_VERSION.fullmatch, self._replaced(name).names()))
-        last = self._replaced(name) / versions[-1] if versions else None
-        return last if last and not (last / _SUPERSEDED).exists() else None
+        versions = self.replaced_versions(name)
+        return versions[-1] if versions and not (versions[-1] / _SUPERSEDED).exists() else None
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -63,6 +63,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
