@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.llm.documents import document_key, spare_name
+from bidlake.llm.documents import document_key
 from bidlake.operators.ordered import over_slices, position, running_sum
-from bidlake.operators.skew import join_on
+from bidlake.operators.skew import hot_keys_by_count, join_on, lookup_join
 from bidlake.storage.scratch import materialize
 
 # Expected copies are summed as integers with this many binary places, so no sum depends on the slicing.
@@ -41,9 +41,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeat
     ``source_size``, the source's ``target`` and ``copies``. The same seed gives the same plan.
 
     Null is a source like any other, and a null text has no words. A source without words or without a positive
-    weight gets no copies, and repeated weights of a source add up. Rows with the same id, text and source are one
-    document, with their sizes added; different texts under one id, null too, are drawn separately. Equal sizes are
-    ordered at random. No documents give no rows.
+    weight gets no copies, and repeated weights of a source add up. Every row is drawn and returned on its own, also
+    if it repeats another or shares its id, null too. Texts of any length are counted whole, equal sizes are ordered
+    at random, and other columns are ignored. No documents give no rows.
     """
     planned = _with_copies(docs, weights, share, max_repeats, seed)
     return planned.select("key.doc_id", "source", "size", "source_size", "target", "copies")
@@ -52,26 +52,35 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeat
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The mix itself: every row, unchanged, as many times as :func:`plan_mix` takes its document."""
-    key, copies = spare_name(docs, "key"), spare_name(docs, "copies")
-    taken = _with_copies(docs, weights, share, max_repeats, seed).where("copies > 0")
-    return (
-        docs.withColumn(key, F.struct(document_key().alias("key"), "source"))
-        .join(taken.select(F.struct("key", "source").alias(key), F.col("copies").alias(copies)), key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies)
-    )
+    """The mix itself: every row, with all of its columns unchanged, as many times as :func:`plan_mix` takes it.
+
+    Rows with the same id, text and source share out their copies as evenly as possible.
+    """
+    planned = _with_copies(docs, weights, share, max_repeats, seed)
+    taken = materialize(
+        planned.groupBy("key", "source").agg(F.count("*").alias("count"), F.sum("copies").alias("copies"))
+    ).where("copies > 0")
+    hot = hot_keys_by_count(taken, "key", "source")
+    keyed = docs.select(document_key().alias("key"), "source", F.struct("*").alias("row"))
+    even, uneven = taken.where("copies % count = 0"), taken.where("copies % count > 0")
+    dealt = lookup_join(keyed, even, hot).select("row", F.expr("copies div count AS copies"))
+    if not uneven.isEmpty():
+        alike = lookup_join(keyed.withColumn("origin", F.spark_partition_id()), uneven, hot)
+        numbered = over_slices(alike, hot.columns, [F.xxhash64(F.to_json("row")), "origin"], {"number": position()})
+        dealt = dealt.union(numbered.select("row", F.expr("(copies + number - 1) div count")))
+    return dealt.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def _with_copies(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
-    """The plan, with each document under its ``key``."""
+    """The plan, with each row under its ``key``."""
     counted = docs.select(document_key().alias("key"), "source", word_count(F.col("text")).alias("size"))
-    sized = materialize(counted.groupBy("key", "source").agg(F.sum("size").alias("size")))
+    sized = materialize(counted.withColumn("origin", F.spark_partition_id()))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     expected = join_on(sized, _targets(sized, weights, share, max_repeats), ["source"]).withColumn(
         "expected", F.round(rate * (1 << _PLACES)).cast("long")
     )
-    line = ["size", F.xxhash64("key.doc_id", F.lit(seed)), "key"]
+    # The input partition comes last in the order, so that the copies of one row can be split over slices.
+    line = ["size", F.xxhash64("key.doc_id", F.lit(seed)), "key", "origin"]
     summed = over_slices(expected, ["source"], line, {"reached": running_sum(F.col("expected"))})
     reached = F.col("reached") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << _PLACES))
     copies = F.shiftright(reached, _PLACES) - F.shiftright(reached - F.col("expected"), _PLACES)

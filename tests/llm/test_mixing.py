@@ -52,6 +52,18 @@ def test_texts_that_share_an_id_are_drawn_one_by_one(spark, shared_id):
     assert len(mixed) == len({row.text for row in mixed}) == 150
 
 
+@pytest.mark.parametrize("share", [0.5, 1.5, 2.0])
+def test_a_row_that_is_a_third_of_the_table_is_drawn_copy_by_copy(spark, hot_keys, share):
+    rows = [(n, prose(n, 10), "x", 0) if n % 3 else (None, prose(0, 10), "x", n) for n in range(600)]
+    docs, shares = corpus(spark, rows, "source string, tag int"), weights(spark, ("x", 1.0))
+    planned = plan_mix(docs, shares, share).collect()
+    assert [row.size for row in planned] == [10] * 600
+    assert sum(row.copies for row in planned if row.doc_id is None) == 200 * share
+    mixed = Counter(map(tuple, mix_sources(with_clashing_columns(docs), shares, share).select(docs.columns).collect()))
+    assert set(mixed) <= set(rows)
+    assert bag((row[0], mixed[row]) for row in rows) == bag((row.doc_id, row.copies) for row in planned)
+
+
 def test_odd_rows_are_mixed_as_planned(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "", "blank"), (4, "d", "other")]
     docs = with_clashing_columns(corpus(spark, [*rows, (5, prose(0, 50_000), "x")], "source string"))
