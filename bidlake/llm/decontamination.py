@@ -67,7 +67,8 @@ def find_leaks(
     ``end`` that span all passages found, give or take their edits. Texts of any length are searched whole.
 
     Null and empty texts match nothing, on either side. Null ids are reported as null. Repeated rows and items are
-    reported once, and different texts under one ``doc_id`` separately. An empty table gives no rows.
+    reported once, and different texts under one ``doc_id`` separately. An empty table gives no rows. Other columns
+    are ignored, whatever their names.
     """
     return (
         _occurrences(docs, benchmark, matching, block_characters)

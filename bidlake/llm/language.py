@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is that language's probability times the share of the text's n-grams that training has met, so an
     unknown script scores low. Ties go to the first language. A text that is null or has no letter, and any text
-    under a model without languages, is ``und`` with score 0. Every row is returned, repeated ones too.
+    under a model without languages, is ``und`` with score 0. Every row is returned, repeated ones too, and no
+    documents give no rows. Earlier columns of those two names are replaced, and all others are kept.
     """
     found = spare_name(docs, "language")
     return (

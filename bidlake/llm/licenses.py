@@ -105,6 +105,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     ``licenses`` lists the families in order, and ``license`` is the most probable one, with its ``probability``.
     Without any, as for a null or empty text, they are empty, ``unknown`` and null. No documents give no rows.
+    Equally probable families go to the last by name. Texts are read whole, and other columns are ignored.
     """
     found = find_notices(docs, model).where("confirmed")
     return (

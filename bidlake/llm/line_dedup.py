@@ -29,7 +29,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
 
     A null text stays null, and a text that repeats another whole becomes empty. Rows with the same id and text are
     one document and get the same result; different texts under one id are ordered by their hash. No documents
-    give no rows.
+    give no rows. Texts of any length are read whole. Other columns are kept, but for an earlier ``lines_removed``.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")

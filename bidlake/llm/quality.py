@@ -68,7 +68,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000) -
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Every row, repeated ones too, with the ``score`` of its whole text: the probability of label 1.
 
-    A null text scores as an empty one, whose statistics are all zero. Equal texts get equal scores.
+    A null text scores as an empty one, whose statistics are all zero. Equal texts get equal scores. An earlier
+    ``score`` is replaced, all other columns are kept, and no documents give no rows.
     """
     return docs.withColumn("score", _on_features("double", lambda rows: pa.array(model.probabilities(rows))))
 

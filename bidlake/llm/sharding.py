@@ -54,6 +54,7 @@ def write_shards(docs: DataFrame, shards: int, path: str | None = None) -> DataF
 
     Rows with the same id (null too) share a shard and take neighbouring slots, ordered by a hash of the text.
     Null, empty and long texts are rows like any other. No documents give an empty folder and no rows.
+    Columns named ``shard``, ``slot`` or ``shard_order`` give way to the new layout; all others are kept.
     """
     spark = docs.sparkSession
     path = path or new_folder(spark, "shards").path

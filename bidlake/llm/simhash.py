@@ -67,7 +67,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts have fingerprint zero
     and link like any other. Repeated rows are returned as often as they occur. A row with a null id still links
-    others, and a group of only such rows has a null ``component_id``. No documents give no rows.
+    others, and a group of only such rows has a null ``component_id``. No documents give no rows. Texts of any
+    length are hashed whole, a bit that is set in exactly half of the hashes is 0, and other columns are ignored.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, tile)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
