@@ -61,6 +61,13 @@ def small_batches(batches: Iterable[_Batch]) -> Iterator[_Batch]:
         reached = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(reached // _BYTES_AT_A_TIME, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task. An idle Python worker would keep it from the executor's JVM."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def decoded(texts: pa.Array) -> list[str]:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlake.llm.documents import document_key, spare_name, text_bytes
+from bidlake.llm.documents import document_key, release_memory, small_batches, spare_name, text_bytes
 from bidlake.operators.components import collapse_edges, connected_components
 from bidlake.operators.skew import find_hot_keys, lookup_join
 from bidlake.storage.scratch import materialize, workspace
@@ -53,9 +53,10 @@ def simhash(shingle_words: int = 4) -> Column:
     """
 
     @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        packed = b"".join(_fingerprint(text.as_py() or b"", shingle_words) for text in texts)
-        return pa.array(np.frombuffer(packed, "<i8"))
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_batches(batches):
+            packed = b"".join(_fingerprint(text.as_py() or b"", shingle_words) for text in texts)
+            yield pa.array(np.frombuffer(packed, "<i8"))
 
     return fingerprints(text_bytes())
 
@@ -212,7 +213,8 @@ def _mask(*positions: np.ndarray) -> np.int64:
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], chains: np.ndarray) -> Iterator[pa.RecordBatch]:
-    return collapse_edges(links for tiles in batches for links in _close_pairs(tiles, chains))
+    yield from collapse_edges(links for tiles in batches for links in _close_pairs(tiles, chains))
+    release_memory()
 
 
 def _close_pairs(tiles: pa.RecordBatch, chains: np.ndarray) -> Iterator[pa.RecordBatch]:
