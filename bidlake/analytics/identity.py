@@ -5,18 +5,16 @@ contacts. Two numbers get points for the likeness of their names and for each ki
 share, a trait counting for less the more names have it. No single sign is enough: neighbours share a
 ZIP code, clients share a consultant, and namesakes exist. A contact only adds to a trait of their own.
 
-Namesakes with one telling trait are merged first, which takes no pairs. Then every pair that could
-reach a match is scored: those with similar names and a trait in common, and those with a rare phone or email.
+Namesakes with one telling trait are merged first, which takes no pairs. Then all pairs with a trait of their
+own in common are scored, unless the points show that not even equal names would match. As a trait's points fall
+with the number of its names, that bounds the names that any one is compared with.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.functions.text import email_address, fold, non_blank, phone_number, trigrams
+from bidlake.functions.text import email_address, fold, non_blank, phone_number
 from bidlake.operators.components import connected_components, linked_groups
-from bidlake.operators.similarity import similar_pairs
 from bidlake.operators.skew import find_hot_keys, lookup_join, tiled_join, with_key_aggregates
 from bidlake.operators.versions import first_rows
 from bidlake.schema import APPLICANT, APPLICANT_FIELDS, STATE
@@ -35,9 +33,8 @@ GENERIC_WORDS = (
     "middle of public sch school schools st system the unified"
 ).split()
 
-# Names have no likeness unless their remaining words share this much of their trigrams.
-OWN_WORDS_SIMILARITY = Fraction(1, 2)
-
+# Even with equal names and a contact, a match needs a place, a phone or an email that is worth at least this much.
+_LEAST_POINTS = (MATCH_POINTS - NAME_POINTS - TRAIT_POINTS["contact"]) / 3
 # Without any likeness of names, a match needs a phone or an email that is worth at least this much.
 _RARE_POINTS = (MATCH_POINTS - TRAIT_POINTS["place"] - TRAIT_POINTS["contact"]) / 2
 
@@ -114,40 +111,40 @@ def _namesakes(observed: DataFrame, traits: DataFrame) -> DataFrame:
 
 def _matches(traits: DataFrame) -> DataFrame:
     """Pairs of groups ``a`` and ``b`` whose names and shared traits score a match."""
-    candidates = materialize(
-        _close_names(traits.where(_is_own() & F.col("name").isNotNull()))
-        .union(_rare_office_pairs(traits))
-        .where("a != b")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.max("likeness").alias("likeness"))
-    )
+    candidates = materialize(_candidates(traits).groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
     held = traits.select("group", "kind", "trait", "points").distinct()
     of_a = tiled_join(candidates, held.withColumnRenamed("group", "a"), "a")
     shared = of_a.join(held.select(F.col("group").alias("b"), "trait"), ["b", "trait"], "semi")
-    best = [F.max(F.when(F.col("kind") == kind, F.col("points")).otherwise(0)) for kind in TRAIT_POINTS]
-    scored = shared.groupBy("a", "b").agg(sum(best, NAME_POINTS * F.max("likeness")).alias("points"))
+    scored = shared.groupBy("a", "b").agg((NAME_POINTS * F.max("likeness") + _trait_points()).alias("points"))
     return scored.where(F.col("points") >= MATCH_POINTS).select("a", "b")
 
 
-def _close_names(traits: DataFrame) -> DataFrame:
-    """Pairs of groups ``a`` and ``b`` that share one of these traits and whose names have a ``likeness``."""
+def _candidates(traits: DataFrame) -> DataFrame:
+    """Groups ``a`` before ``b`` and the ``likeness`` of their names, if sharing all their traits would be a match."""
     generic = rf"\b(?:{'|'.join(GENERIC_WORDS)})\b ?"
     own_words = F.coalesce(non_blank(F.trim(F.regexp_replace("name", generic, ""))), "name")
-    items = traits.select(
-        F.struct("group", "name").alias("item"),
-        F.col("trait").alias("block"),
-        trigrams(F.concat(F.lit(" "), own_words, F.lit(" "))).alias("tokens"),
+    rare = F.col("kind").isin("phone", "email") & (F.col("points") >= _RARE_POINTS)
+    ceilings = traits.groupBy("group").agg(_trait_points().alias("ceiling"))
+    holders = materialize(
+        lookup_join(traits, ceilings, find_hot_keys(traits, "group"))
+        .where(_is_own() & (F.col("points") >= _LEAST_POINTS) & (NAME_POINTS + F.col("ceiling") >= MATCH_POINTS))
+        .select("trait", F.struct("group", "name", own_words.alias("own"), rare.alias("rare"), "ceiling"))
+    )
+    a, b = F.col("a"), F.col("b")
+    # Neighbours and clients of one switchboard often have the same generic words, so their own words must agree too.
+    agreement = F.when(a["rare"], 1).otherwise(_agreement(a, b))
+    likeness = F.ifnull(_likeness(a["name"], b["name"]) * agreement, F.lit(0.0))
+    return (
+        tiled_join(holders.toDF("trait", "a"), holders.toDF("trait", "b"), "trait")
+        .where(a["group"] < b["group"])
+        .where(NAME_POINTS * likeness + F.least(a["ceiling"], b["ceiling"]) >= MATCH_POINTS)
+        .select(a["group"].alias("a"), b["group"].alias("b"), likeness.alias("likeness"))
     )
-    likeness = _likeness(F.col("item_a.name"), F.col("item_b.name"))
-    pairs = similar_pairs(items, OWN_WORDS_SIMILARITY)
-    return pairs.select("item_a.group", "item_b.group", likeness).toDF("a", "b", "likeness")
 
 
-def _rare_office_pairs(traits: DataFrame) -> DataFrame:
-    """Pairs of groups with a phone or an email that only a handful of names share, so that there are few."""
-    rare = traits.where(F.col("kind").isin("phone", "email") & (F.col("points") >= _RARE_POINTS))
-    holders = rare.select("trait", "group").distinct()
-    return holders.toDF("trait", "a").join(holders.toDF("trait", "b"), "trait").select("a", "b", F.lit(0.0))
+def _trait_points() -> Column:
+    """The sum of the points of the best trait of each kind."""
+    return sum(F.max(F.when(F.col("kind") == kind, F.col("points")).otherwise(0)) for kind in TRAIT_POINTS)
 
 
 def _is_own() -> Column:
@@ -164,3 +161,19 @@ def _likeness(first: Column, second: Column) -> Column:
     numbered_apart = (digits_a != "") & (digits_b != "") & (digits_a != digits_b)
     edited = F.levenshtein(first, second) / F.greatest(F.length(first), F.length(second))
     return F.when(numbered_apart, 0).otherwise(1 - edited)
+
+
+def _agreement(first: Column, second: Column) -> Column:
+    """The share of two names' ``own`` words that is left after their edits, one slip of the pen being free.
+
+    A misspelled generic word looks like an own word, so the edits of the whole ``name`` count if they are fewer.
+    """
+    edits = F.least(*(_slips(first[part], second[part]) for part in ("own", "name")))
+    return 1 - F.greatest(edits - 1, F.lit(0)) / F.greatest(F.length(first["own"]), F.length(second["own"]))
+
+
+def _slips(first: Column, second: Column) -> Column:
+    """The edit distance, but 1 if two letters were swapped or one was moved."""
+    edits = F.levenshtein(first, second)
+    letters_a, letters_b = (F.sort_array(F.split(text, "")) for text in (first, second))
+    return edits - ((edits == 2) & (letters_a == letters_b)).cast("int")

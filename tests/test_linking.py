@@ -157,6 +157,29 @@ def test_traits_count_by_their_kind_and_by_how_few_share_them(spark):
     assert merged == {"4": "3"} | {f"m{n}": "m0" for n in range(1, 300)}
 
 
+def test_a_slip_in_a_short_name_does_not_hide_an_identity(spark):
+    # The misspellings are made up for the test.
+    rows = [
+        applicant("a1", "Lincoln Elementary School", "11111", "100-555-0101"),
+        applicant("a2", "Lincaln Elementary School", "11111", "100-555-0101"),
+        # With only the place in common: a wrong letter, swapped letters, and a misspelled generic word.
+        applicant("b1", "Oak Charter Academy", "22222"),
+        applicant("b2", "Oek Charter Academy", "22222"),
+        applicant("c1", "Smith Middle School", "22222"),
+        applicant("c2", "Smiht Middle School", "22222"),
+        applicant("d1", "Polk Elementary School", "22222"),
+        applicant("d2", "Polk Elementery School", "22222"),
+        # With only a rare phone in common, and several edits.
+        applicant("e1", "Jefferson High School", "33333", "100-555-0102"),
+        applicant("e2", "Jeffrsn High School", "44444", "100-555-0102"),
+        # Mere neighbours.
+        applicant("f1", "North Elementary School", "22222"),
+        applicant("g1", "South Elementary School", "22222"),
+    ]
+    identity = {row[0]: row[1] for row in resolve(filings(spark, rows)).collect()}
+    assert len(identity) == len(rows) and identity == {number: f"{number[0]}1" for number in identity}
+
+
 def test_every_number_of_the_awkward_tables_gets_one_consistent_identity(spark, awkward_dir, hot_keys):
     resolved = resolve_applicants(spark, awkward_dir).toPandas()
     numbers = load(spark, awkward_dir, "filings").select("billed_entity_number").dropna().distinct()
