@@ -4,7 +4,8 @@ In every window of lines that is long enough to count as a run, the least line h
 Equal windows select the same line, so every repeat shares a fingerprint with its original. Only fingerprints are
 joined, and only those that recur are extended, to the left and to the right, until they span a run. Each extension
 is compared with the first one of the same lines rather than with all the others, so a line that a third of the
-documents share gives no pairs. The result is that of comparing all runs, unless 64-bit hashes collide.
+documents share gives no pairs. Whole short texts and widely shared lines fill no window, and are looked up by their
+hashes. The result is that of comparing all runs, unless 64-bit hashes collide.
 """
 
 from itertools import compress, pairwise
@@ -20,16 +21,20 @@ from bidlake.operators.skew import find_hot_keys, lookup_join
 from bidlake.storage.scratch import materialize, workspace
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 200, min_documents: int = 10
+) -> DataFrame:
     """Every row, with ``text`` cleared of later repeats and with the number of ``lines_removed``.
 
-    A run is ``min_lines`` consecutive lines, or fewer that have ``min_bytes`` together. It goes if it also starts
-    in a document with a smaller id (null first), or earlier in its own. Lines end at LF and are compared without
-    the white space around them. Blank lines are skipped over, and go only from between two lines that go.
+    A run is ``min_lines`` consecutive lines, fewer that have ``min_bytes`` together, or one line of any length that
+    ``min_documents`` documents have. It goes if it also starts in a document with a smaller id (null first), or
+    earlier in its own. Lines end at LF and are compared without the white space around them. Blank lines are
+    skipped over, and go only from between two lines that go.
 
-    A null text stays null, and a text that repeats another whole becomes empty. Rows with the same id and text are
-    one document and get the same result; different texts under one id are ordered by their hash. No documents
-    give no rows. Texts of any length are read whole. Other columns are kept, but for an earlier ``lines_removed``.
+    A null text stays null, and a text that repeats another whole, however short, keeps only the blank lines at its
+    ends. Rows with the same id and text are one document and get the same result; different texts under one id are
+    ordered by their hash. No documents give no rows. Texts of any length are read whole. Other columns are kept,
+    but for an earlier ``lines_removed``.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
@@ -37,7 +42,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 20
     with workspace(docs.sparkSession) as folder:
         winnowed = docs.select(document_key().alias("key"), _winnow(min_lines, min_bytes).alias("lines"))
         lines = materialize(winnowed.select("key", "lines.*"), folder / "lines")
-        runs = materialize(_extensions(lines, min_lines, min_bytes), folder / "runs")
+        short = _short_texts(lines, min_lines).union(_common_lines(lines, min_documents))
+        runs = materialize(_extensions(lines, min_lines, min_bytes).union(short), folder / "runs")
         repeats = materialize(_later_runs(runs)).toDF(key, spans)
     touched = F.col(spans).isNotNull()
     return (
@@ -123,6 +129,26 @@ def _extensions(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     )
 
 
+def _short_texts(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Each text of fewer than ``min_lines`` as a ``run`` that equals only other whole texts."""
+    return lines.where(F.size("hashes").between(1, min_lines - 1)).select(
+        F.xxhash64("hashes", F.lit("whole")).alias("run"),
+        "key",
+        F.array_min("numbers").alias("first"),
+        F.array_max("numbers").alias("last"),
+    )
+
+
+def _common_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Each occurrence of a line that at least ``min_documents`` documents have, as a ``run`` of its own."""
+    posted = lines.select("key", F.inline(F.arrays_zip("hashes", "numbers"))).toDF("key", "line", "number")
+    common = posted.groupBy("line").agg(F.count_distinct("key").alias("documents"))
+    common = materialize(common.where(F.col("documents") >= min_documents).select("line"))
+    return lookup_join(posted, common, find_hot_keys(posted, "line"), "semi").select(
+        F.xxhash64("line").alias("run"), "key", F.col("number").alias("first"), F.col("number").alias("last")
+    )
+
+
 def _later_runs(runs: DataFrame) -> DataFrame:
     """Per document, the spans of the runs that start earlier somewhere else."""
     place = F.struct("key", "first")

@@ -47,7 +47,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three lines, or of 200 bytes, that occurred before."""
+    """Each text without what occurred before: runs of three lines or 200 bytes, common lines and whole texts."""
     return line_dedup.drop_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,18 +10,24 @@ from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing
 from tests.support import bag
 
 
-def by_brute_force(rows, min_lines, min_bytes, longest):
+def by_brute_force(rows, min_lines, min_bytes, longest, min_documents=10):
     """Looks up every run of up to ``longest`` lines among all that started before it."""
-    seen, results = set(), []
+    seen, whole_texts, results = set(), set(), []
+    holders = Counter(line for _, text in set(rows) for line in set(map(bytes.strip, text.encode().split(b"\n"))))
     for doc_id, text in sorted(rows):
         lines, gone = text.encode().split(b"\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             for end in range(start + 1, min(start + longest, len(filled)) + 1):
                 run = tuple(lines[number].strip() for number in filled[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_bytes):
+                common = len(run) == 1 and holders[run[0]] >= min_documents
+                if run in seen and (common or len(run) >= min_lines or sum(map(len, run)) >= min_bytes):
                     gone.update(filled[start:end])
                 seen.add(run)
+        whole = tuple(lines[number].strip() for number in filled)
+        if whole in whole_texts:
+            gone.update(filled)
+        whole_texts.add(whole)
         gone.update(*(range(a, b) for a, b in zip(filled, filled[1:]) if {a, b} <= gone))
         kept = (line for number, line in enumerate(lines) if number not in gone)
         results.append((doc_id, b"\n".join(kept).decode(), len(gone)))
@@ -32,8 +39,23 @@ def test_the_result_equals_a_comparison_of_all_runs(spark, hot_keys, min_lines,
     generator = random.Random(min_lines)
     lines = ["", " ", "a", " a\r", "b", "c", "é", "twelve bytes", "a line that is a run by itself"]
     rows = [(n, "\n".join(generator.choices(lines, k=generator.randint(0, 25)))) for n in range(120)]
-    found = drop_repeated_lines(corpus(spark, rows), min_lines, min_bytes)
-    assert bag(found) == bag(by_brute_force(rows, min_lines, min_bytes, longest=25))
+    # All of these lines are common, which would hide any run that winnowing missed.
+    never = len(rows) + 1
+    found = drop_repeated_lines(corpus(spark, rows), min_lines, min_bytes, min_documents=never)
+    assert bag(found) == bag(by_brute_force(rows, min_lines, min_bytes, longest=25, min_documents=never))
+
+
+def test_short_texts_and_common_lines_are_kept_once(spark, hot_keys):
+    cases = [
+        *((n, f"page {n}\nshare this", f"page {n}" if n else "page 0\nshare this") for n in range(10)),
+        *((n, f"page {n}\nthanks\nthanks", f"page {n}\nthanks\nthanks") for n in [10, *range(10, 19)]),
+        (20, "short\ntext", "short\ntext"),
+        (21, "short\ntext", ""),
+        (22, "short", "short"),
+        (23, " short ", ""),
+    ]
+    found = drop_repeated_lines(corpus(spark, [case[:2] for case in cases]))
+    assert bag(found.select("doc_id", "text")) == bag((doc_id, rest) for doc_id, _, rest in cases)
 
 
 def test_odd_rows(spark):
