@@ -1,11 +1,12 @@
 """Finds benchmark text in documents, also after small edits, by the q-gram lemma (Rasmussen et al., 2006).
 
-Benchmark items are cut into overlapping passages. If a passage of n characters occurs with at most k edits, at
-least n + 1 - q(k + 1) of its q-grams are intact, and they lie on k + 1 neighbouring diagonals, a diagonal being
-the place in the document minus the place in the passage. Shared q-grams are counted in every such band, and the
-few bands that reach the bound are verified by an alignment within that band. No occurrence is missed.
+A passage is any n consecutive characters of a benchmark item. If it occurs with at most k edits, at least
+n + 1 - q(k + 1) of its q-grams are intact, and they lie on k + 1 neighbouring diagonals, a diagonal being the
+place in the document minus the place in the item. Neighbouring passages are indexed together as one segment. Its
+shared q-grams are counted in every such band, and in the few bands that reach the bound, each of its passages is
+verified by an alignment. No occurrence is missed, wherever in the item it starts.
 
-The index of the passages is broadcast, a bounded block of the benchmark at a time. Texts are not shuffled.
+The index of the segments is broadcast, a bounded block of the benchmark at a time. Texts are not shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,8 +39,8 @@ class Matching:
 
     passage_length: int = 100
     """A shorter item is one passage."""
-    stride: int = 25
-    """The distance between the starts of an item's passages."""
+    stride: int = 1
+    """The distance between the starts of an item's passages. Above 1, excerpts between two starts can be missed."""
     error_rate: float = 0.08
     """The edits allowed per character of a passage."""
     q: int = 10
@@ -90,15 +91,18 @@ def drop_leaks(
 
 @dataclass(frozen=True)
 class _Index:
-    """Passages, and for each slot of a hash table the places in them of the q-grams that fall into it."""
+    """Segments, and for each slot of a hash table the places in them of the q-grams that fall into it."""
 
     items: np.ndarray
-    passages: np.ndarray
+    segments: np.ndarray
+    openings: np.ndarray
+    """For each segment, which of its first places start a passage."""
     lengths: np.ndarray
+    """For each segment, the length of its passages."""
     slot_bits: int
     slot_starts: np.ndarray
     postings: np.ndarray
-    """The passage in the high half, and in the low half its full width minus the q-gram's place."""
+    """The segment in the high half, and in the low half its full width minus the q-gram's place."""
 
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_characters: int) -> DataFrame:
@@ -126,27 +130,33 @@ def _benchmark_blocks(benchmark: DataFrame, block_characters: int) -> Iterator[p
 
 
 def _build_index(texts: Sequence[str], matching: Matching) -> _Index:
-    width, table = matching.passage_length, folding_table(keep_digits=True)
-    items, cut = [], []
+    length, table = matching.passage_length, folding_table(keep_digits=True)
+    step = max(length // 4, 1)
+    width = length + step - 1
+    items, cut, openings = [], [], []
     for item, text in enumerate(texts):
         blocks = CharacterStream([text], table, gap=0).blocks(overlap=0)
         codes = np.concatenate([block.codes for block in blocks])[1:-1]
         if len(codes) >= matching.shortest_item:
-            last = max(len(codes) - width, 0)
-            for start in [*range(0, last, matching.stride), last]:
+            last = max(len(codes) - length, 0)
+            opens = np.zeros(last + step, bool)
+            opens[: last : matching.stride] = opens[last] = True
+            for start in range(0, last + 1, step):
                 items.append(item)
                 cut.append(codes[start : start + width])
-    lengths = np.array([len(codes) for codes in cut], np.int64)
-    passages = np.full((len(cut), width), GAP, np.uint32)
-    for passage, codes in zip(passages, cut):
-        passage[: len(codes)] = codes
+                openings.append(opens[start : start + step])
+    sizes = np.array([len(codes) for codes in cut], np.int64)
+    segments = np.full((len(cut), width), GAP, np.uint32)
+    for segment, codes in zip(segments, cut):
+        segment[: len(codes)] = codes
 
-    passage, place = np.nonzero(np.arange(width) <= (lengths - matching.q)[:, None])
+    segment, place = np.nonzero(np.arange(width) <= (sizes - matching.q)[:, None])
     slot_bits = min(len(place).bit_length() + 3, 23)
-    slots = _slots(passages.ravel(), matching.q, slot_bits)[passage * width + place] if cut else place
+    slots = _slots(segments.ravel(), matching.q, slot_bits)[segment * width + place] if cut else place
     slot_starts = np.concatenate([[0], np.cumsum(np.bincount(slots, minlength=1 << slot_bits))]).astype(np.int32)
-    postings = (passage << 32 | width - place)[np.argsort(slots)]
-    return _Index(np.array(items, np.int64), passages, lengths, slot_bits, slot_starts, postings)
+    postings = (segment << 32 | width - place)[np.argsort(slots)]
+    openings, lengths = np.array(openings, bool).reshape(-1, step), np.minimum(sizes, length)
+    return _Index(np.array(items, np.int64), segments, openings, lengths, slot_bits, slot_starts, postings)
 
 
 def _slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
@@ -168,23 +178,27 @@ def _search(
         for block in stream.blocks(overlap=matching.passage_length + widest):
             slots = _slots(block.codes, matching.q, index.slot_bits)
             hits = np.flatnonzero(occupied.take(slots))
-            for passages, starts in _dense_bands(index, hits, slots[hits], budgets, needed):
-                edits, ends = _align(block.codes, index, passages, starts, widest)
-                good = edits <= budgets[passages]
-                passages, edits, ends = passages[good], edits[good], ends[good]
-                lengths = index.lengths[passages]
+            bands = _dense_bands(index, hits, slots[hits], budgets, needed)
+            for segments, edits, ends in _verified(block.codes, index, bands, budgets, widest):
+                lengths = index.lengths[segments]
                 rows = block.rows.take(ends - lengths // 2, mode="clip")
                 start = stream.offsets(rows, block.places.take(ends - lengths, mode="clip"))
                 end = stream.offsets(rows, block.places.take(ends - 1, mode="clip") + 1)
-                columns = [batch["key"].take(rows), item_ids.take(index.items[passages]), edits, start, end]
+                # Of a leak's many passages, one row is enough.
+                pairs = rows.astype(np.int64) << 32 | index.items[segments]
+                order = np.argsort(pairs)
+                pairs, firsts = np.unique(pairs[order], return_index=True)
+                edits, start = (np.minimum.reduceat(figure[order], firsts) for figure in (edits, start))
+                end = np.maximum.reduceat(end[order], firsts)
+                columns = [batch["key"].take(pairs >> 32), item_ids.take(pairs & 0xFFFFFFFF), edits, start, end]
                 yield pa.record_batch(columns, ["key", "item_id", "edits", "start", "end"])
 
 
 def _dense_bands(
     index: _Index, places: np.ndarray, slots: np.ndarray, budgets: np.ndarray, needed: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Passages, each with the lowest diagonal of a band in which it shares as many q-grams as the lemma needs."""
-    width = index.passages.shape[1]
+    """Segments, each with the lowest diagonal of a band in which it shares as many q-grams as the lemma needs."""
+    width = index.segments.shape[1]
     firsts = index.slot_starts[slots]
     counts = index.slot_starts[slots + 1] - firsts
     total = int(counts.sum())
@@ -194,29 +208,55 @@ def _dense_bands(
             yield from _dense_bands(index, places[half], slots[half], budgets, needed)
         return
     postings = np.arange(total) + np.repeat(firsts - (np.cumsum(counts) - counts), counts)
-    # Sorted by passage and diagonal, each hit opens a band, which is dense if the hit so many places on is in it.
+    # Sorted by segment and diagonal, each hit opens a band, which is dense if the hit so many places on is in it.
     hits = np.sort(index.postings[postings] + np.repeat(places, counts))
-    passages = hits >> 32
-    closing = np.arange(total) + needed[passages] - 1
-    bands = np.unique(hits[(closing < total) & (hits.take(closing, mode="clip") - hits <= budgets[passages])])
+    segments = hits >> 32
+    closing = np.arange(total) + needed[segments] - 1
+    bands = np.unique(hits[(closing < total) & (hits.take(closing, mode="clip") - hits <= budgets[segments])])
     for start in range(0, len(bands), _ALIGNMENTS_AT_A_TIME):
         some = bands[start : start + _ALIGNMENTS_AT_A_TIME]
         yield some >> 32, (some & 0xFFFFFFFF) - width
 
 
+def _verified(
+    codes: np.ndarray, index: _Index, bands: Iterator[tuple[np.ndarray, np.ndarray]], budgets: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each passage that occurs in one of the bands: its segment, its edits, and where the occurrence ends."""
+    for segments, starts in bands:
+        # A segment's passages all hold its middle, so none of them has fewer edits than that.
+        latest = index.openings.shape[1] - 1 - index.openings[segments, ::-1].argmax(axis=1)
+        edits, _ = _align(codes, index, segments, latest, index.lengths[segments] - latest, starts, reach)
+        band, offsets = np.nonzero(index.openings[segments] & (edits <= budgets[segments])[:, None])
+        for first in range(0, len(band), _ALIGNMENTS_AT_A_TIME):
+            some = slice(first, first + _ALIGNMENTS_AT_A_TIME)
+            own = segments[band[some]]
+            edits, ends = _align(codes, index, own, offsets[some], index.lengths[own], starts[band[some]], reach)
+            good = edits <= budgets[own]
+            if good.any():
+                yield own[good], edits[good], ends[good]
+
+
 def _align(
-    codes: np.ndarray, index: _Index, passages: np.ndarray, starts: np.ndarray, reach: int
+    codes: np.ndarray,
+    index: _Index,
+    segments: np.ndarray,
+    offsets: np.ndarray,
+    lengths: np.ndarray,
+    starts: np.ndarray,
+    reach: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The edit distance of each passage within ``reach`` diagonals of its start, and where its occurrence ends."""
-    width, band = index.passages.shape[1], 2 * reach + 1
-    places = starts + np.arange(-reach, width + reach)[:, None]
+    """The edit distance of a part of each segment within ``reach`` diagonals of its start, and where that ends."""
+    width, band = int(lengths.max()), 2 * reach + 1
+    places = starts + offsets + np.arange(-reach, width + reach)[:, None]
     texts = np.where((places >= 0) & (places < len(codes)), codes.take(places, mode="clip"), GAP)
-    wanted, lengths = index.passages[passages].T, index.lengths[passages]
-    ramp = np.arange(band)[:, None]
-    costs = np.zeros((band, len(passages)), np.int64)
-    for place in range(lengths.max()):
+    wanted = index.segments.take(segments * index.segments.shape[1] + offsets + np.arange(width)[:, None], mode="clip")
+    costs = np.zeros((band, len(segments)), np.min_scalar_type(width + band))
+    shifts = [1 << bit for bit in range((band - 1).bit_length())]
+    for place in range(width):
         step = costs + (texts[place : place + band] != wanted[place])
         np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
         # Skipping characters of the document moves up one diagonal for each.
-        costs = np.where(place < lengths, np.minimum.accumulate(step - ramp) + ramp, costs)
-    return costs.min(axis=0), starts + lengths + costs.argmin(axis=0) - reach
+        for shift in shifts:
+            np.minimum(step[shift:], step[:-shift] + shift, out=step[shift:])
+        costs = np.where(place < lengths, step, costs)
+    return costs.min(axis=0).astype(np.int64), starts + offsets + lengths + costs.argmin(axis=0) - reach

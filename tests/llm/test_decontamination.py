@@ -63,6 +63,18 @@ def test_leaks_equal_a_full_alignment_of_every_passage(spark, monkeypatch, small
     assert bag(found.select("doc_id", "item_id", "edits")) == bag(expected)
 
 
+def test_a_passage_is_found_wherever_it_starts_in_the_item(spark):
+    item, texts = "".join(random.Random(1).choices("abcdefghij", k=260)), {}
+    for start in range(161):
+        # Corrupted on purpose: as many edits as are allowed, and one more.
+        for edits in (0, 8, 9):
+            passage = list(item[start : start + 100])
+            passage[9 : 10 * edits : 10] = "z" * edits
+            texts[start * 10 + edits] = f"{'y' * 20}{''.join(passage)}{'y' * 20}"
+    found = find_leaks(corpus(spark, texts.items()), benchmark(spark, (1, item)))
+    assert bag(found.select("doc_id", "edits")) == bag((doc_id, doc_id % 10) for doc_id in texts if doc_id % 10 < 9)
+
+
 def test_spans_refer_to_the_original_text(spark):
     item, before = prose(0, 40), "É… " + prose(1, 60_000).replace(" ", " -- ") + " "
     leak = item.upper().replace(" ", ",\n  ")
