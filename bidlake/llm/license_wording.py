@@ -5,7 +5,12 @@ NAMES = {
     "agpl": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPLv3"),
     "apache": ("the Apache License", "the Apache 2.0 license"),
     "bsd": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "a BSD-style license"),
-    "cc-by": ("CC BY", "a Creative Commons Attribution License", "a Creative Commons Attribution 4.0 License"),
+    "cc-by": (
+        "CC BY",
+        "CC BY 4.0",
+        "a Creative Commons Attribution License",
+        "a Creative Commons Attribution 4.0 License",
+    ),
     "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "a Creative Commons Attribution-NonCommercial License"),
     "cc-by-nd": ("CC BY-ND", "a Creative Commons Attribution-NoDerivatives License"),
     "cc-by-sa": ("CC BY-SA", "a Creative Commons Attribution-ShareAlike License"),
@@ -18,6 +23,9 @@ NAMES = {
     "public-domain": ("CC0", "the Unlicense"),
 }
 
+# Names that are also everyday words, as in "cc by email", and so declare a licence only after "under".
+AMBIGUOUS_NAMES = ("CC BY",)
+
 # By family: identifiers from the SPDX licence list.
 IDENTIFIERS = {
     "agpl": ("AGPL",),
@@ -107,6 +115,18 @@ def templates() -> list[tuple[str, str]]:
     """Each family with each wording that declares it."""
     return [
         *((family, f"under {name}") for family, names in NAMES.items() for name in names),
+        *(
+            (family, name.removeprefix("the ").removeprefix("a "))
+            for family, names in NAMES.items()
+            for name in names
+            if name not in AMBIGUOUS_NAMES
+        ),
         *((family, f"SPDX-License-Identifier: {name}") for family, names in IDENTIFIERS.items() for name in names),
         *((family, notice) for family, notices in NOTICES.items() for notice in notices),
     ]
+
+
+def choices(family: str) -> list[str]:
+    """The word pairs that put a family in a list of licences, as in "MIT or Apache"."""
+    names = map(str.lower, IDENTIFIERS.get(family, ()))
+    return [pair for name in names for word in ("or", "and") for pair in (f"{name} {word}", f"{word} {name}")]

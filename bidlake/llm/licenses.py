@@ -2,9 +2,10 @@
 
 A paragraph's features are the words and word pairs that it shares with known licence wording. A multinomial
 logistic regression assigns it a family or ``unknown``, with probabilities calibrated on held-out examples, and a
-family is confirmed if the paragraph also holds most of one of its templates. The fitted weights are a small table,
-so scoring is a join and a sum. Texts are not shuffled: a paragraph without features is ``unknown`` by the intercepts
-alone, and any other is reduced to its few features first.
+family is confirmed if the paragraph also holds most of one of its templates. So is any other family whose template
+it holds whole, as with a dual licence. The fitted weights are a small table, so scoring is a join and a sum. Texts
+are not shuffled: a paragraph without features is ``unknown`` by the intercepts alone, and any other is reduced to
+its few features first.
 """
 
 import json
@@ -39,7 +40,8 @@ class LicenseModel:
     families: tuple[str, ...]
     """By class number; the first is ``unknown``."""
     vocabulary: DataFrame
-    templates: DataFrame
+    templates: tuple[tuple[int, list[str]], ...]
+    """Each template's class number and grams."""
     weights: DataFrame
     """Each ``gram`` with its ``weights``, by class number."""
     intercepts: tuple[float, ...]
@@ -58,12 +60,10 @@ def fit_licenses(docs: DataFrame, sample_size: int = 2000, min_similarity: float
     families = (UNKNOWN, *sorted({family for family, _ in known}))
     notices = _labelled(spark, ((families.index(family), text) for family, text in known))
     lookalikes = _labelled(spark, ((0, text) for text in ("", *wording.LOOKALIKES)))
-    vocabulary = materialize(_vocabulary(spark, [*(text for _, text in known), *wording.OPENINGS, *wording.CLOSINGS]))
-    templates = materialize(
-        _with_features(notices, ["label", "number"], vocabulary)
-        .groupBy("label")
-        .agg(F.collect_list("grams").alias("templates"))
-    )
+    around = [*wording.OPENINGS, *wording.CLOSINGS, *(pair for family in families for pair in wording.choices(family))]
+    vocabulary = materialize(_vocabulary(spark, [*(text for _, text in known), *around]))
+    featured = _with_features(notices, ["label", "number"], vocabulary)
+    templates = tuple(sorted(map(tuple, featured.select("label", "grams").collect())))
     written = _with_features(_variants(notices.union(lookalikes)), ["label", "number"], vocabulary, keep_all=True)
     ordinary = _ordinary_paragraphs(docs, sample_size, vocabulary, templates, min_similarity)
     # The examples are bounded, and in one sorted partition every run fits the same weights.
@@ -75,28 +75,42 @@ def fit_licenses(docs: DataFrame, sample_size: int = 2000, min_similarity: float
 
 
 def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The paragraphs, of whole texts, whose likeliest class is a licence family.
+    """One row for each paragraph, of whole texts, and each family that is its likeliest class or is confirmed in it.
 
     Returns ``doc_id``, the ``paragraph``'s number from 0, the ``family``, its calibrated ``probability``, the
-    ``similarity`` to the family's nearest template, and whether that has ``confirmed`` it. A paragraph has one
-    family, and ties go to ``unknown`` and then to the first by name. Null and empty texts give no rows, repeated
-    rows are reported once, and a null id is reported as null.
+    ``similarity`` to the family's nearest template, and whether that has ``confirmed`` it. The likeliest family,
+    and one in a list such as "MIT or Apache", needs most of a template, and any other a whole one. A template that
+    is only part of another family's, as CC BY is of CC BY-SA, confirms nothing. The families of a paragraph share
+    its probability; ties go to ``unknown`` and then to the first by name. Null and empty texts give no rows,
+    repeated rows are reported once, and a null id is reported as null.
     """
     keys = ["key", "paragraph"]
     featured = _with_features(_paragraphs(docs), keys, model.vocabulary)
     scored = _with_logits(featured, keys, model.weights, model.intercepts)
+    choices = [wording.choices(family) for family in model.families]
+    # Comparing with all templates is slow, and needless without a prediction, a list or some template's longest gram.
+    signs = sorted({max(grams, key=len) for _, grams in model.templates}.union(*choices))
+    label, likeliest = F.col("label"), F.col("likeliest")
+    listed = F.arrays_overlap("grams", F.get(_constant(choices, "array<array<string>>"), label))
+    expected = (label == likeliest) | listed
+    own = F.filter("held", lambda template: template.label == label)
     return (
         _with_odds(scored, F.lit(model.temperature), F.lit(model.unknown_shift))
-        .withColumn("label", F.array_position("odds", F.array_max("odds")).cast("int") - 1)
-        .join(F.broadcast(model.templates), "label")
+        .withColumn("likeliest", F.array_position("odds", F.array_max("odds")).cast("int") - 1)
+        .where((likeliest > 0) | F.arrays_overlap("grams", _constant(signs, "array<string>")))
+        .withColumn("held", _held(model.templates))
+        .withColumn("close", F.filter("held", lambda template: template.share >= model.min_similarity))
+        .withColumn("label", F.explode(F.array_remove(F.array_union(F.array(likeliest), F.col("close.label")), 0)))
+        .withColumn("confirmed", F.exists("close", lambda template: _confirms(template, label, expected)))
+        .where((label == likeliest) | F.col("confirmed"))
         .select(
             "key.doc_id",
             "paragraph",
-            F.get(F.lit(list(model.families)), "label").alias("family"),
-            (F.array_max("odds") / F.col("total")).alias("probability"),
-            _similarity().alias("similarity"),
+            F.get(F.lit(list(model.families)), label).alias("family"),
+            (F.get("odds", label) / F.col("total")).alias("probability"),
+            F.array_max(own["share"]).alias("similarity"),
+            "confirmed",
         )
-        .withColumn("confirmed", F.col("similarity") >= model.min_similarity)
     )
 
 
@@ -154,9 +168,30 @@ def _with_features(rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame,
     )
 
 
-def _similarity() -> Column:
-    """The greatest share that the ``grams`` hold of any of the ``templates``."""
-    return F.array_max(F.transform("templates", lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)))
+def _constant(value: Sequence, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _held(templates: Sequence[tuple[int, list[str]]]) -> Column:
+    """For each template its ``label``, the ``part`` of it that the ``grams`` hold, and that part's ``share``."""
+
+    def held(template: Column) -> Column:
+        part = F.array_intersect(template.grams, "grams")
+        share = F.size(part) / F.size(template.grams)
+        return F.struct(template.label.alias("label"), part.alias("part"), share.alias("share"))
+
+    rows = [{"label": label, "grams": grams} for label, grams in templates]
+    return F.transform(_constant(rows, "array<struct<label: int, grams: array<string>>>"), held)
+
+
+def _confirms(template: Column, label: Column, expected: Column) -> Column:
+    """Whether one of the ``close`` templates is evidence of this class, and not just part of another's wording."""
+
+    def covers(other: Column) -> Column:
+        within = F.size(F.array_except(template.part, other.part)) == 0
+        return (other.label != label) & (F.size(other.part) > F.size(template.part)) & within
+
+    return (template.label == label) & (expected | (template.share == 1)) & ~F.exists("close", covers)
 
 
 def _labelled(spark: SparkSession, texts: Iterable[tuple[int, str]]) -> DataFrame:
@@ -182,13 +217,16 @@ def _variants(examples: DataFrame) -> DataFrame:
 
 
 def _ordinary_paragraphs(
-    docs: DataFrame, sample_size: int, vocabulary: DataFrame, templates: DataFrame, min_similarity: float
+    docs: DataFrame,
+    sample_size: int,
+    vocabulary: DataFrame,
+    templates: Sequence[tuple[int, list[str]]],
+    min_similarity: float,
 ) -> DataFrame:
     some = draw(docs.select("doc_id", "text"), sample_size // 10, "doc_id", "text")
     drawn = _paragraphs(some).withColumn("number", F.xxhash64("key", "paragraph")).orderBy("number").limit(sample_size)
     featured = _with_features(drawn, ["number"], vocabulary, keep_all=True)
-    every_template = templates.agg(F.flatten(F.collect_list("templates"))).scalar()
-    ordinary = featured.withColumn("templates", every_template).where(_similarity() < min_similarity)
+    ordinary = featured.where(F.array_max(_held(templates)["share"]) < min_similarity)
     return ordinary.select(F.lit(0).alias("label"), "number", "grams")
 
 

@@ -37,6 +37,27 @@ def test_unseen_wordings(spark, model):
     assert {texts[row.doc_id]: row.license for row in found} == HELD_OUT
 
 
+def test_bare_names_and_dual_licences(spark, model):
+    # Made up for the test.
+    expected = {
+        "Released under MIT License": ["mit"],
+        "Licensed under Apache License 2.0": ["apache"],
+        "The MIT License (MIT)": ["mit"],
+        "Use it under the MIT License or under the GNU General Public License.": ["gpl", "mit"],
+        "Dual licensed under the MIT or Apache 2.0 license.": ["apache", "mit"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache", "mit"],
+        "Under the GNU General Public License or the GNU Lesser General Public License.": ["gpl", "lgpl"],
+        "Under the GNU Lesser General Public License.": ["lgpl"],
+        "Photo shared under CC BY-SA 4.0.": ["cc-by-sa"],
+        "Photo shared under CC BY-NC-SA 4.0.": ["cc-by-nc"],
+        "The MIT team released it under the Apache License.": ["apache"],
+        "Send a cc by email.": [],
+    }
+    texts = list(expected)
+    found = scan_licenses(corpus(spark, enumerate(texts)), model).collect()
+    assert {texts[row.doc_id]: row.licenses for row in found} == expected
+
+
 def test_odd_rows(spark, model):
     both = f"Released under the MIT License.\n{prose(0, 60_000)}\n\nAll rights reserved."
     rows = [(1, both), (1, both), (2, None), (3, ""), (None, "Licensed under CC BY-NC 4.0."), (None, "text")]
