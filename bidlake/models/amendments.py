@@ -1,9 +1,7 @@
 """How likely an original filing is to be amended."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +27,13 @@ def amendment_risk(filings: DataFrame, scored_year: str) -> DataFrame:
         # With nothing to tell apart, the estimate is what was always seen, or even odds.
         constant = float(outcomes[0]) if outcomes else 0.5
         return scored.select(APPLICATION, "amended", F.lit(constant).alias("probability"))
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5),
-        ]
-    ).fit(cells.withColumn("label", F.col("amended").cast("double")))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(scored).select(APPLICATION, "amended", probability.alias("probability"))
+    examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
+    model = regression.fit(examples.withColumn("label", F.col("amended").cast("double")))
+    # The model itself holds on to the session, which cannot always be sent to executors, so only its numbers are.
+    terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+    probability = F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), 6)
+    return scored.select(APPLICATION, "amended", probability.alias("probability"))
 
 
 def _originals(filings: DataFrame, scored_year: str) -> DataFrame:
