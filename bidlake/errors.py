@@ -21,6 +21,10 @@ class UnreadableTableError(BidlakeError):
     """The table's files exist but do not hold that table."""
 
 
+class MalformedFileError(BidlakeError):
+    """An input file is damaged in a way that would lose records."""
+
+
 class LostLinesError(BidlakeError):
     """What was written differs from what was read, so nothing was replaced."""
 

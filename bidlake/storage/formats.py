@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from bidlake.functions.json_text import TIMESTAMP_FORMAT
+from bidlake.storage.quotes import check_quotes
 
 # Neither gzip nor CSV with line breaks can be split, so the size of a file is the size of a task.
 ROWS_PER_FILE = 500_000
@@ -61,19 +62,16 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | Non
 def read_text_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read CSV files from elsewhere as text columns named by their common header.
 
-    A record with more or fewer cells than the header fails the job that reads it. Cells may hold line breaks
-    only with ``multi_line``, with which Spark cannot split a file over several tasks.
+    A quote that is left open raises ``MalformedFileError`` at once, and a record with more or fewer cells than the
+    header fails the job that reads it. Cells may hold line breaks only with ``multi_line``, with which Spark cannot
+    split a file over several tasks.
     """
+    check_quotes(spark, paths, multi_line)
     reader = _csv_reader(spark).options(enforceSchema=False, columnPruning=False)
     names = reader.csv(list(paths)).columns
     schema = StructType([StructField(name, StringType()) for name in (*names, _DAMAGED)])
     rows = reader.csv(list(paths), schema, multiLine=multi_line, columnNameOfCorruptRecord=_DAMAGED)
-    damaged = F.col(_DAMAGED).isNotNull()
-    if multi_line and len(names) > 1:
-        # A quote left open in the last cell swallows the records after it without changing the number of cells.
-        damaged |= _column(names[-1]).rlike(rf"\n(?:[^,\n]*+,){{{len(names) - 1}}}")
-    hint = "" if multi_line else " (if cells hold line breaks, read it as multi-line)"
-    return _failing_where(rows, damaged, f"Malformed CSV record{hint}")
+    return _failing_where(rows, F.col(_DAMAGED).isNotNull(), "Malformed CSV record")
 
 
 def write_json(
@@ -102,7 +100,7 @@ def read_json(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
 
 def _failing_where(rows: DataFrame, damaged: Column, problem: str) -> DataFrame:
     # The check is part of every column. As a filter, other filters could discard a damaged row before it.
-    start = F.ifnull(F.substring(_DAMAGED, 1, 200), F.lit("a quote is never closed"))
+    start = F.substring(_DAMAGED, 1, 200)
     failure = F.raise_error(F.format_string(f"{problem} in %s: %s", F.col("_metadata.file_path"), start))
     names = [name for name in rows.columns if name != _DAMAGED]
     checked = rows.withColumn("_sound", F.when(damaged, failure).otherwise(True))
