@@ -19,7 +19,7 @@ from bidlake.plans import archive, audit, bronze, editions, refresh, reports
 from bidlake.schema import DEFAULT_YEAR, FILINGS, LANDED_LINES
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
-from bidlake.storage.lake import ALL_YEARS, Lake
+from bidlake.storage.lake import ALL_YEARS, Lake, year_files
 
 TOKEN_VARIABLE = "BIDLAKE_FEED_TOKEN"
 
@@ -83,14 +83,18 @@ def _preview(options: argparse.Namespace) -> None:
 
 
 def _editions(options: argparse.Namespace) -> None:
-    """List a funding year's editions, oldest first."""
-    for edition in editions.list_editions(_lake(options), options.year):
-        print(json.dumps({"edition": edition.name, "live": edition.live, "path": edition.folder.path}))
+    """List a funding year's editions, oldest first, with the folders of their tables."""
+    lake = _lake(options)
+    listed = editions.list_editions(lake, options.year)
+    for edition in listed.editions:
+        folders = lake.folders(year_files("silver", options.year), edition)
+        paths = {part: folder.path for part, folder in folders.items()}
+        print(json.dumps({"edition": edition.name, "live": edition == listed.live, "tables": paths}))
 
 
 def _rollback(options: argparse.Namespace) -> None:
     """Make another edition of a funding year the live one."""
-    editions.restore_edition(_lake(options), options.year, options.edition)
+    editions.restore_edition(_lake(options), options.year, options.edition, options.with_bronze)
 
 
 def _expire(options: argparse.Namespace) -> None:
@@ -107,7 +111,7 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _expirable(options: argparse.Namespace) -> None:
-    """List the replaced versions in a lake that can safely be deleted."""
+    """List the folders in a lake that readers have not been sent to for some days."""
     for version in _lake(options).expirable(timedelta(days=options.days)):
         print(json.dumps({"path": version.path}))
 
@@ -163,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_inventory, lake)
     command(_preview, lake, year).add_argument("name", help="the table, such as rfp_table")
     command(_editions, lake, year)
-    command(_rollback, lake, year).add_argument("edition", help="see the editions command")
+    rollback = command(_rollback, lake, year)
+    rollback.add_argument("edition", help="see the editions command")
+    rollback.add_argument("--with-bronze", action="store_true", help="also restore the extract that it was made from")
     command(_expire, lake, year).add_argument("--keep", type=int, required=True, help="how many of the newest stay")
     command(_compact, lake).add_argument("lines", help="the Parquet table")
     command(_expirable, lake).add_argument("--days", type=float, default=7, help="their least age (default: 7)")

@@ -17,6 +17,10 @@ class TableNotFoundError(BidlakeError):
     """The table has not been published."""
 
 
+class ConcurrentRunError(BidlakeError):
+    """Two runs tried to publish under one name at the same moment, and this one gave way."""
+
+
 class UnreadableTableError(BidlakeError):
     """The table's files exist but do not hold that table."""
 

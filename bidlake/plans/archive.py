@@ -10,47 +10,50 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from bidlake.errors import LostLinesError
+from bidlake.errors import LostLinesError, TableNotFoundError
 from bidlake.operators.skew import join_on
 from bidlake.schema import LANDED_LINES
-from bidlake.storage.lake import Lake, partitions
+from bidlake.storage.lake import VERSION, Draft, Lake
+from bidlake.storage.location import Location
 
 ARCHIVE = "archive/landed_lines"
 # The bytes of text, before compression, for which a month gets one more file.
 FILE_BYTES = 128 << 20
 
 _IDENTITY = ("file_name", "landed_at", "line_id")
-_MONTH = "month_folder"
+_MONTH = "month"
 
 
 def compact(lake: Lake, landed: DataFrame, file_bytes: int = FILE_BYTES) -> list[str]:
-    """Archive the lines in one folder per month of ``landed_at``, named by its first day; return those names.
+    """Archive the lines in one folder per month of ``landed_at``; return the first days of those months.
 
     Lines that a month holds already stay, and one that is given again is stored once, so the job can be repeated
-    or restarted. Each month is read back before any is replaced, and a difference raises ``LostLinesError``.
+    or restarted. The months are read back and then replaced all at once; a difference raises ``LostLinesError``.
     """
     lines = landed.select(*LANDED_LINES.names)
     expected = _tally(lines)
-    if archived := [month for month in expected if lake.restore(f"{ARCHIVE}/{month}")]:
+    if archived := sorted(expected.keys() & _archived(lake)):
         lines = lines.union(join_on(read_archive(lake, archived), lines.select(*_IDENTITY), _IDENTITY, "anti"))
         expected = _tally(lines)
     if not expected:
         return []
-    with lake.staging() as staging:
-        _write(lines, {month: 1 + tally.bytes // file_bytes for month, tally in expected.items()}, staging.path)
-        staged = partitions(staging)
-        found = _tally(lake.spark.read.schema(LANDED_LINES).parquet(*(folder.path for folder in staged.values())))
+    with lake.draft(ARCHIVE) as draft:
+        paths = [draft.folder(f"{_MONTH}={month}").path for month in expected]
+        _write(lines, {month: 1 + tally.bytes // file_bytes for month, tally in expected.items()}, draft)
+        found = _tally(lake.spark.read.schema(LANDED_LINES).parquet(*paths))
         if differing := [month for month in sorted({*expected, *found}) if found.get(month) != expected.get(month)]:
             raise LostLinesError(f"The months {differing} were not written as they were read; nothing was replaced.")
-        for month, folder in staged.items():
-            lake.publish(folder, f"{ARCHIVE}/{month}")
-    return sorted(staged)
+        draft.commit()
+    return sorted(expected)
 
 
 def read_archive(lake: Lake, months: Sequence[str] | None = None) -> DataFrame:
     """The archived lines of these months, by default of all."""
-    months = lake.names(ARCHIVE) if months is None else months
-    return lake.spark.read.schema(LANDED_LINES).parquet(*(lake.locate(f"{ARCHIVE}/{month}").path for month in months))
+    folders = _archived(lake)
+    months = list(folders) if months is None else months
+    if missing := [month for month in months if month not in folders]:
+        raise TableNotFoundError(f"The months {missing} are not archived.")
+    return lake.spark.read.schema(LANDED_LINES).parquet(*(folders[month].path for month in months))
 
 
 def archive_report(lake: Lake) -> DataFrame:
@@ -70,21 +73,27 @@ def archive_report(lake: Lake) -> DataFrame:
     )
 
 
-def _write(lines: DataFrame, files: dict[str, int], path: str) -> None:
+def _archived(lake: Lake) -> dict[str, Location]:
+    return {part.removeprefix(f"{_MONTH}="): folder for part, folder in lake.locate_parts(ARCHIVE).items()}
+
+
+def _write(lines: DataFrame, files: dict[str, int], draft: Draft) -> None:
     """Write each month as so many files, each by a task of its own."""
     firsts = [0, *accumulate(files.values())]
-    ranges = list(zip(files, firsts, files.values()))
+    ranges = [(month, draft.version, first, files[month]) for month, first in zip(files, firsts)]
+    schema = f"{_MONTH} string, {VERSION} string, first int, files int"
     # One row per month.
-    tasks = F.broadcast(lines.sparkSession.createDataFrame(ranges, f"{_MONTH} string, first int, files int"))
+    tasks = F.broadcast(lines.sparkSession.createDataFrame(ranges, schema))
     (
         lines.withColumn(_MONTH, _month_folder())
         .join(tasks, _MONTH, "left")
         .repartitionById(firsts[-1], F.col("first") + F.pmod(F.hash(*_IDENTITY), "files"))
-        .select(_MONTH, *LANDED_LINES.names)
-        .sortWithinPartitions(_MONTH, *_IDENTITY)
-        .write.partitionBy(_MONTH)
+        .select(_MONTH, VERSION, *LANDED_LINES.names)
+        .sortWithinPartitions(_MONTH, VERSION, *_IDENTITY)
+        .write.mode("append")
+        .partitionBy(_MONTH, VERSION)
         .options(compression="zstd", maxRecordsPerFile=0)
-        .parquet(path)
+        .parquet(draft.home.path)
     )
 
 

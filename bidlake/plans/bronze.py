@@ -2,22 +2,22 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bidlake.concurrency import side_by_side
 from bidlake.errors import EmptyExtractError
-from bidlake.functions.dates import is_year
-from bidlake.schema import FILINGS, YEAR
+from bidlake.schema import FILINGS
 from bidlake.sources.feeds import Feed
 from bidlake.sources.paging import Paging, scan_feed, scan_into
 from bidlake.storage.formats import read_csv, read_json, write_csv, write_json, write_json_text
-from bidlake.storage.lake import ALL_YEARS, YEAR_FOLDER, Lake, partitions, year_files
+from bidlake.storage.lake import ALL_YEARS, WHOLE, Lake, year_files
 from bidlake.storage.location import Location
+from bidlake.storage.scratch import workspace
 
 _WRITERS = {"csv": write_csv, "json": write_json}
 _READERS = {"csv": read_csv, "json": read_json}
@@ -43,19 +43,19 @@ def extract(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()
     """
     name = _raw(funding_year, "json")
     year_filter = None if funding_year == ALL_YEARS else funding_year
-    with lake.staging() as staging:
-        staged, written = staging / "fetched", []
-        scan = scan_into(lake.spark, feed, year_filter, paging, lambda rows: written.append(_write(rows, staged)))
-        pages, fetched = scan.end - 1, scan.records
+    with lake.draft(name) as draft, lake.draft(name) as second_draft, workspace(lake.spark) as scratch:
+        folder, written = draft.folder(), []
+        scan = scan_into(lake.spark, feed, year_filter, paging, lambda rows: written.append(_write(rows, folder)))
+        pages, fetched, landed = scan.end - 1, scan.records, sum(written)
         if scan.overshot:
             # Landed lines do not say which page they came from, so the pull is repeated through a table that does.
-            records, staged = scan_feed(lake.spark, feed, year_filter, paging, staging / "pages"), staging / "cut"
+            records, draft = scan_feed(lake.spark, feed, year_filter, paging, scratch), second_draft
             pages, fetched = records.agg(F.max("page"), F.count("*")).first()
-            written = [_write(records, staged)] if fetched else []
+            write_json_text(records.select("record"), draft.folder().path)
+            landed = lake.spark.read.text(draft.folder().path).count()
         if not fetched:
             raise EmptyExtractError(f"The feed has no records for funding year {funding_year!r}.")
-        lake.publish(staged, name)
-    landed = sum(written)
+        draft.commit()
     logging.getLogger(__name__).info("Landed %d records in %s; fetched %d on %d pages.", landed, name, fetched, pages)
     return Receipt(funding_year, "landed", pages, fetched, landed)
 
@@ -71,27 +71,27 @@ def extract_years(lake: Lake, feed: Feed, years: Sequence[str], paging: Paging =
             return Receipt(year, "empty", 0, 0, 0)
 
     # A single extract already uses all the connections that a feed allows.
-    with ThreadPoolExecutor(1 if feed.connections else _EXTRACTS_AT_A_TIME) as pool:
-        pulls = [pool.submit(inheritable_thread_target(lake.spark)(receipt), year) for year in sorted(set(years))]
-    return lake.spark.createDataFrame([pull.result() for pull in pulls], _RECEIPTS)
+    at_a_time = 1 if feed.connections else _EXTRACTS_AT_A_TIME
+    receipts = side_by_side(lake.spark, (partial(receipt, year) for year in sorted(set(years))), at_a_time)
+    return lake.spark.createDataFrame(receipts, _RECEIPTS)
 
 
-def land(lake: Lake, rows: DataFrame, year: str, file_format: str = "json", compression: str = "gzip") -> None:
-    """Replace a year's ``raw.json`` or ``raw.csv`` by these rows."""
+def land(
+    lake: Lake, rows: DataFrame, year: str, file_format: str = "json", compression: str = "gzip"
+) -> dict[str, str]:
+    """Replace a year's ``raw.json`` or ``raw.csv`` by these rows. Returns that name with its new version."""
     name = _raw(year, file_format)
-    with lake.replacing(name) as path:
-        _WRITERS[file_format](rows, path, compression)
-
-
-def land_by_year(lake: Lake, rows: DataFrame) -> list[str]:
-    """Land the rows of each four-digit funding year in one pass, and return those years."""
-    dated = rows.where(is_year(F.col(YEAR))).withColumn(YEAR_FOLDER, F.col(YEAR))
-    with lake.staging() as staging:
-        write_json(dated, (staging / "raw").path, partition_by=[YEAR_FOLDER])
-        staged = partitions(staging / "raw")
-        for year, folder in staged.items():
-            lake.publish(folder, _raw(year, "json"))
-    return list(staged)
+    with lake.draft(name) as draft:
+        _WRITERS[file_format](rows, draft.folder().path, compression)
+        return {name: draft.commit().version}
+
+
+def read_extract(lake: Lake, year: str) -> tuple[DataFrame, dict[str, str]]:
+    """A year's landed JSON records, and the name and version of what is read, for an edition's ``inputs``."""
+    name = _raw(year, "json")
+    if live := lake.pointer(name).live:
+        return read_json(lake.spark, [lake.folders(name, live)[WHOLE].path], FILINGS), {name: live.version}
+    return read_bronze(lake, [year]), {}
 
 
 def read_bronze(

@@ -1,107 +1,103 @@
 """The editions of a year's silver tables: listing them, reading one, rolling back and expiring old ones.
 
-Every refresh of a year publishes an edition, one folder with all of its tables. The live edition is the folder that
-readers use, and the earlier ones wait among the lake's replaced versions. So a rollback is two renames, whatever the
-size of the tables, and needs neither the feed nor bronze.
+Every publication of a year, also of just one table, is an edition. Its files never move, so a rollback writes one
+small pointer whatever the size of the tables, and needs neither the feed nor bronze.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.errors import TableNotFoundError
 from bidlake.operators.batches import stack
-from bidlake.plans.tables import RFP, SilverTable
+from bidlake.plans.tables import ALL_TABLES, RFP, SilverTable
 from bidlake.storage.formats import read_csv
-from bidlake.storage.lake import Lake, Stamp, stamp_of, year_files
+from bidlake.storage.lake import Lake, year_files
 from bidlake.storage.location import Location
+from bidlake.storage.pointers import Edition, Pointer
 
-_EXPIRED = "_EXPIRED"
 _OVERVIEW = "edition string, state string, rfp_rows bigint, current_rows bigint"
+_CONTENTS = "edition string, state string, table_name string, carried_over boolean, row_count bigint"
 
 
-@dataclass(frozen=True)
-class Edition:
-    """One publication of a year's tables, and where it lies until the year is next published or rolled back."""
-
-    stamp: Stamp
-    folder: Location
-    live: bool
-
-    @property
-    def name(self) -> str:
-        return self.stamp.label
-
-
-def list_editions(lake: Lake, year: str) -> list[Edition]:
-    """The editions that can be read, in the order of their first publication. An unpublished year has none."""
-    return [edition for edition in _stored(lake, year) if not (edition.folder / _EXPIRED).exists()]
+def list_editions(lake: Lake, year: str) -> Pointer:
+    """The ``editions`` that can be read, in the order of their first publication, and the ``live`` one."""
+    return lake.pointer(year_files("silver", year))
 
 
 def read_edition(lake: Lake, year: str, name: str, table: SilverTable) -> DataFrame:
     """One table as the named edition holds it. Raises ``TableNotFoundError`` if that is unknown or expired."""
-    return _read(_find(lake, year, name), table)
+    return _read(lake, year, _find(lake, year, name), table)
+
 
+def restore_edition(lake: Lake, year: str, name: str, with_bronze: bool = False) -> None:
+    """Make the named edition the live one, with all of its tables at once. The one that it displaces is kept.
 
-def restore_edition(lake: Lake, year: str, name: str) -> None:
-    """Make the named edition the live one, with all of its tables at once. The one that it displaces is kept."""
-    files = year_files("silver", year)
-    lake.restore(files)
+    ``with_bronze`` also brings back the extract that it was made from, so that normalising the year again does not
+    publish a bad extract anew. If that extract is unknown or gone, ``TableNotFoundError`` is raised before any change.
+    """
     edition = _find(lake, year, name)
-    if not edition.live:
-        lake.reinstate(edition.folder, files)
+    if with_bronze and not edition.inputs:
+        raise TableNotFoundError(f"The edition {name!r} was not made from this lake's bronze.")
+    wanted = {year_files("silver", year): edition.version, **(edition.inputs if with_bronze else {})}
+    for table, version in wanted.items():
+        lake.readable(table, version)
+    for table, version in wanted.items():
+        lake.make_live(table, version)
 
 
 def expire_editions(lake: Lake, year: str, keep: int) -> list[Location]:
-    """Expire all but the ``keep`` newest editions of a year and its live one. Doing it again changes nothing.
+    """Expire all but the ``keep`` newest editions of a year and its live one; see :meth:`Lake.expire`.
 
-    The files of editions that this ``lake`` object published are deleted. The library never deletes what another
-    run wrote: such editions can no longer be listed, read or restored, and their folders are returned for removal.
+    A table that a kept edition has carried over stays, although the edition that wrote it expires.
     """
-    if keep < 0:
-        raise ValueError("The number of editions to keep cannot be negative.")
-    lake.restore(year_files("silver", year))
-    # Marked first, an edition is never offered with only some of its files.
-    for edition in list_editions(lake, year)[::-1][keep:]:
-        if not edition.live:
-            (edition.folder / _EXPIRED).write_text("")
-    expired = [edition.folder for edition in _stored(lake, year) if (edition.folder / _EXPIRED).exists()]
-    return [folder for folder in expired if not lake.discard_own(folder)]
+    return lake.expire(year_files("silver", year), keep)
 
 
 def edition_overview(lake: Lake, year: str) -> DataFrame:
     """Each readable ``edition`` with its ``state``, live or kept, its applications and how many are amended."""
+    listed = list_editions(lake, year)
     figures = (
-        _read(edition, RFP).agg(
-            F.lit(edition.name).alias("edition"),
-            F.lit("live" if edition.live else "kept").alias("state"),
+        _read(lake, year, edition, RFP).agg(
+            *_labels(listed, edition),
             F.count("*").alias("rfp_rows"),
             F.count_if(F.col("form_version") == "Current").alias("current_rows"),
         )
-        for edition in list_editions(lake, year)
+        for edition in listed.editions
     )
     return stack([lake.spark.createDataFrame([], _OVERVIEW), *figures])
 
 
-def _stored(lake: Lake, year: str) -> list[Edition]:
-    files = year_files("silver", year)
-    live = lake.locate(files).path if lake.holds(files) else None
-    stamped = ((stamp_of(folder), folder) for folder in (*lake.replaced_versions(files), lake.root / files))
-    editions = (Edition(stamp, folder, folder.path == live) for stamp, folder in stamped if stamp)
-    return sorted(editions, key=lambda edition: edition.stamp)
+def edition_contents(lake: Lake, year: str) -> DataFrame:
+    """Each table of each readable edition with its ``row_count``, and whether it was ``carried_over`` unchanged."""
+    listed = list_editions(lake, year)
+    figures = (
+        _read(lake, year, edition, table).agg(
+            *_labels(listed, edition),
+            F.lit(table.name).alias("table_name"),
+            F.lit(edition.parts[table.folder] != edition.version).alias("carried_over"),
+            F.count("*").alias("row_count"),
+        )
+        for edition in listed.editions
+        for table in ALL_TABLES
+        if table.folder in edition.parts
+    )
+    return stack([lake.spark.createDataFrame([], _CONTENTS), *figures])
+
+
+def _labels(listed: Pointer, edition: Edition) -> tuple[Column, Column]:
+    return F.lit(edition.name).alias("edition"), F.lit("live" if edition == listed.live else "kept").alias("state")
 
 
 def _find(lake: Lake, year: str, name: str) -> Edition:
     """The newest edition with this name."""
-    named = [edition for edition in list_editions(lake, year) if edition.name == name]
+    named = [edition for edition in list_editions(lake, year).editions if edition.name == name]
     if not named:
         raise TableNotFoundError(f"{year} has no edition {name!r}.")
     return named[-1]
 
 
-def _read(edition: Edition, table: SilverTable) -> DataFrame:
-    folder = edition.folder / table.folder
-    if not folder.exists():
+def _read(lake: Lake, year: str, edition: Edition, table: SilverTable) -> DataFrame:
+    folder = lake.folders(year_files("silver", year), edition).get(table.folder)
+    if folder is None:
         raise TableNotFoundError(f"The edition {edition.name!r} has no {table.name}.")
-    return read_csv(folder.spark, [folder.path], table.schema)
+    return read_csv(lake.spark, [folder.path], table.schema)

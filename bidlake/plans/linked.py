@@ -1,6 +1,5 @@
 """Silver tables that can be joined again, through keys stored in the table of requests for proposal."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,9 +17,9 @@ from bidlake.storage.lake import Lake
 LINKS = {"entity_id": BILLED_ENTITIES, "contact_id": CONTACTS, "service_id": SERVICES}
 
 
-def _with_links(kept: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_links(kept: DataFrame) -> DataFrame:
     keys = {link: surrogate_key(table.name, F.col(APPLICATION)) for link, table in LINKS.items()}
-    return RFP.derive(kept, by).withColumns(keys)
+    return RFP.derive(kept).withColumns(keys)
 
 
 LINKED_RFP = SilverTable(RFP.name, (*RFP.columns, *LINKS), _with_links)

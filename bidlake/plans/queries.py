@@ -9,12 +9,14 @@ from bidlake.dataset import as_deliveries, load, load_spread
 from bidlake.functions.dates import month_name
 from bidlake.operators.batches import stack, stack_labelled
 from bidlake.operators.monthly import in_calendar_order
+from bidlake.operators.versions import keep_preferred
 from bidlake.plans import archive, audit, bronze, copies, dimensions, editions, history, refresh, reports, silver, tables
 from bidlake.plans.deliveries import CURRENT_FIELDS, PreferredStore, RunningSummary, change_log, merge_deliveries
 from bidlake.plans.linked import LINKS, publish_linked
+from bidlake.plans.years import funding_years, of_year
 from bidlake.schema import APPLICANT, APPLICATION, DEFAULT_YEAR, DOCUMENTS, REQUEST, YEAR, flatten_documents
 from bidlake.sources.feeds import TableFeed
-from bidlake.storage.lake import ALL_YEARS, Lake
+from bidlake.storage.lake import ALL_YEARS, Lake, year_files
 from bidlake.storage.scratch import materialize
 
 KEPT_EDITIONS = 3
@@ -37,7 +39,7 @@ def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages and records that an extract of each funding year, and of 1999, fetched and landed."""
     filings = load(spark, data_dir, "filings")
-    years = [*refresh.funding_years(filings), YEAR_BEFORE_THE_FEED]
+    years = [*funding_years(filings), YEAR_BEFORE_THE_FEED]
     return bronze.extract_years(Lake.in_scratch(spark), TableFeed(filings), years)
 
 
@@ -125,7 +127,7 @@ def backfill_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, bytes and writes behind each table, after publishing every funding year."""
     lake, filings = Lake.in_scratch(spark), load(spark, data_dir, "filings")
-    silver.publish_years(lake, filings, refresh.funding_years(filings))
+    silver.publish_years(lake, filings, funding_years(filings))
     return reports.inventory(lake)
 
 
@@ -139,11 +141,29 @@ def rebuild_from_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each year holds after a backfill and a rerun of the default year with later deliveries."""
     lake = Lake.in_scratch(spark)
-    refresh.backfill(lake, load(spark, data_dir, "filings"))
-    refresh.backfill(lake, _of_year(_deliveries(spark, data_dir)).drop("batch_no"))
+    _replace_default_year(lake, data_dir)
     return reports.year_overview(lake)
 
 
+def year_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each year holds after the default year is replaced, and after its bronze and silver are rolled back."""
+    lake = Lake.in_scratch(spark)
+    _replace_default_year(lake, data_dir)
+    # Not computed until after the rollback, and still right, because its files stay where they are.
+    replaced = reports.year_overview(lake)
+    for first in editions.list_editions(lake, DEFAULT_YEAR).editions[:1]:
+        editions.restore_edition(lake, DEFAULT_YEAR, first.name, with_bronze=True)
+    return stack_labelled({"replaced": replaced, "rolled_back": reports.year_overview(lake)}, "phase")
+
+
+def republish_some_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of the default year's editions, after two of the five are published again with later deliveries."""
+    lake, updated = Lake.in_scratch(spark), _of_year(_deliveries(spark, data_dir))
+    silver.publish_year(lake, _of_year(load(spark, data_dir, "filings")), DEFAULT_YEAR, edition="first")
+    silver.publish_year(lake, updated, DEFAULT_YEAR, [tables.RFP, tables.MONTHLY_SUMMARY], edition="corrected")
+    return editions.edition_contents(lake, DEFAULT_YEAR)
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table sizes that readers find before a refresh, after it stops halfway, and after its restart."""
     lake = Lake.in_scratch(spark)
@@ -153,13 +173,12 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.publish_year(lake, _of_year(load(spark, data_dir, "filings")), DEFAULT_YEAR)
     found["before"] = materialize(reports.table_sizes(lake, DEFAULT_YEAR))
 
-    with lake.staging() as staging:
-        stopped = silver.SilverRun(lake, staging, silver.kept_for_year(updated, DEFAULT_YEAR), [DEFAULT_YEAR])
-        stopped.write_all(tables.MAIN_TABLES[:2])
-        found["stopped"] = materialize(reports.table_sizes(lake, DEFAULT_YEAR))
-        # A killed run clears nothing away, so the restart happens while its files are still there.
-        silver.publish_year(lake, updated, DEFAULT_YEAR)
+    # A killed run clears nothing away, so the restart happens while its files are still there.
+    stopped = lake.draft(year_files("silver", DEFAULT_YEAR))
+    silver.write_tables(spark, {stopped: keep_preferred(updated)}, tables.MAIN_TABLES[:2])
+    found["stopped"] = materialize(reports.table_sizes(lake, DEFAULT_YEAR))
 
+    silver.publish_year(lake, updated, DEFAULT_YEAR)
     found["restarted"] = reports.table_sizes(lake, DEFAULT_YEAR)
     return stack_labelled(found, "phase")
 
@@ -171,7 +190,7 @@ def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     for (batch_no,) in sorted(batches.collect()):
         silver.publish_year(lake, delivered.where(F.col("batch_no") <= batch_no), DEFAULT_YEAR, edition=str(batch_no))
     editions.expire_editions(lake, DEFAULT_YEAR, KEPT_EDITIONS)
-    kept = editions.list_editions(lake, DEFAULT_YEAR)
+    kept = editions.list_editions(lake, DEFAULT_YEAR).editions
     if len(kept) > 1:
         editions.restore_edition(lake, DEFAULT_YEAR, kept[-2].name)
     found = editions.edition_overview(lake, DEFAULT_YEAR).withColumn("batch_no", F.col("edition").cast("int"))
@@ -260,13 +279,18 @@ def rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _of_year(rows: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
-    return rows.where(F.col(YEAR) == year)
+    return of_year(rows, year)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_deliveries(load(spark, data_dir, "filings"), load(spark, data_dir, "filing_updates"))
 
 
+def _replace_default_year(lake: Lake, data_dir: str) -> None:
+    refresh.backfill(lake, load(lake.spark, data_dir, "filings"))
+    refresh.backfill(lake, _of_year(_deliveries(lake.spark, data_dir)).drop("batch_no"))
+
+
 def _published(spark: SparkSession, data_dir: str, table: tables.SilverTable) -> DataFrame:
     lake = Lake.in_scratch(spark)
     silver.publish_year(lake, load(spark, data_dir, "filings"), ALL_YEARS, [table])

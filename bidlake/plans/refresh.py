@@ -1,20 +1,25 @@
 """The end-to-end jobs that take filings through bronze to silver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlake.functions.dates import is_year, month_name
+from bidlake.concurrency import side_by_side
+from bidlake.functions.dates import month_name
 from bidlake.operators.monthly import monthly_services
 from bidlake.operators.versions import LATEST_REVISION, TieBreak
-from bidlake.plans.bronze import extract, land_by_year, read_bronze
+from bidlake.plans.bronze import extract, land, read_extract
 from bidlake.plans.reports import summarize_year
 from bidlake.plans.silver import publish_year, publish_years, read_table
 from bidlake.plans.tables import RFP
+from bidlake.plans.years import funding_years, of_year, sort_into_years
 from bidlake.schema import YEAR
 from bidlake.sources.feeds import Feed
 from bidlake.sources.json_lines import load_landed_lines
 from bidlake.sources.paging import Paging
 from bidlake.storage.lake import Lake
+from bidlake.storage.scratch import workspace
 
 _LINE_PREFERENCE = LATEST_REVISION.then(TieBreak("line_id"))
 
@@ -31,17 +36,20 @@ def refresh(lake: Lake, feed: Feed, funding_year: str, paging: Paging = Paging()
 
 def normalize(lake: Lake, year: str) -> None:
     """Publish a year's four tables and its monthly summary from what bronze holds."""
-    publish_year(lake, read_bronze(lake, [year]), year)
+    rows, inputs = read_extract(lake, year)
+    publish_year(lake, rows, year, inputs=inputs)
 
 
 def backfill(lake: Lake, filings: DataFrame) -> list[str]:
     """Refresh bronze and silver for every four-digit funding year in ``filings``; return those years.
 
-    Other years in the lake are left alone. The work is one pass however many years there are, and
-    running it again, also after a stop, gives the same tables.
+    Other years in the lake are left alone. The filings are read once however many years there are, so both layers
+    hold the same rows. Running it again, also after a stop, gives the same tables.
     """
-    years = land_by_year(lake, filings)
-    publish_years(lake, filings, years)
+    with workspace(lake.spark) as scratch:
+        rows, years = sort_into_years(filings, scratch)
+        landed = side_by_side(lake.spark, (partial(land, lake, of_year(rows, year), year) for year in years))
+        publish_years(lake, rows, years, inputs=dict(zip(years, landed)))
     return years
 
 
@@ -53,11 +61,6 @@ def rebuild(lake: Lake, landed: DataFrame) -> list[str]:
     return years
 
 
-def funding_years(rows: DataFrame) -> list[str]:
-    """The four-digit funding years that occur in the rows."""
-    return sorted(row[YEAR] for row in rows.select(YEAR).where(is_year(F.col(YEAR))).distinct().collect())
-
-
 def monthly_summaries(lake: Lake) -> DataFrame:
     """The monthly summaries of all published years, with the applications behind each average."""
     monthly = monthly_services(read_table(lake, RFP, lake.years("silver")), [YEAR])

@@ -12,11 +12,11 @@ from bidlake.functions.json_text import row_json
 from bidlake.operators.batches import stack, stack_labelled
 from bidlake.operators.monthly import month_columns
 from bidlake.plans.bronze import read_bronze
-from bidlake.plans.silver import published_tables, read_table, read_tables
+from bidlake.plans.silver import open_table, published_tables, read_table, read_tables
 from bidlake.plans.tables import ALL_TABLES, MAIN_TABLES, MONTHLY_SUMMARY, RFP, SilverTable
 from bidlake.schema import APPLICATION, YEAR
 from bidlake.storage.formats import read_csv
-from bidlake.storage.lake import Lake, year_files
+from bidlake.storage.lake import Lake
 from bidlake.storage.scratch import materialize
 
 PREVIEW_ROWS = 100
@@ -27,8 +27,8 @@ def summarize_year(lake: Lake, year: str) -> DataFrame:
 
     The months are null if no summary is stored. Raises ``TableNotFoundError`` without ``rfp_table``.
     """
-    applications = read_table(lake, RFP, [year]).select(APPLICATION).distinct()
     stored = published_tables(lake, year)
+    applications = open_table(lake.spark, RFP, {year: stored}).select(APPLICATION).distinct()
     summary = stored.pop(MONTHLY_SUMMARY.name, None)
     months = read_csv(lake.spark, [summary.path] if summary else [], MONTHLY_SUMMARY.schema)
     return stack([applications.agg(F.count("*").alias("applications")), months]).agg(
@@ -106,14 +106,14 @@ def inventory(lake: Lake) -> DataFrame:
     Only file names and sizes are read. More than one write means that something other than this
     library added files, and that the table probably holds rows twice.
     """
-    years = [lake.locate(year_files("silver", year)).path for year in lake.years("silver")]
-    files = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(years)
+    paths = [folder.path for year in lake.years("silver") for folder in published_tables(lake, year).values()]
+    files = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
     def part_of_path(pattern: str) -> Column:
         return F.regexp_extract("path", pattern, 1)
 
     year = part_of_path(r".*/silver/([0-9]{4})/files/").alias(YEAR)
-    table = part_of_path(r"/([^/]+)\.csv/[^/]+\z").alias("table_name")
+    table = part_of_path(r".*/files/([^/]+)\.csv/").alias("table_name")
     write_id = part_of_path(r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*\z")
     return files.groupBy(year, table).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes"), F.count_distinct(write_id).alias("writes")

@@ -1,122 +1,94 @@
-"""Publishing the silver tables of a funding year together, and reading them."""
+"""Publishing the silver tables of a funding year together, and reading them.
 
-import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+A year's tables are the parts of one name in the lake, so a single pointer switches all of them.
+"""
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from bidlake.concurrency import side_by_side
+from bidlake.errors import TableNotFoundError
 from bidlake.operators.versions import FEED_PREFERENCE, Preference, keep_preferred
 from bidlake.plans.tables import ALL_TABLES, MAIN_TABLES, SilverTable
+from bidlake.plans.years import of_year, sort_into_years
 from bidlake.schema import APPLICATION, BUSINESS_FIELDS, YEAR
 from bidlake.storage.formats import read_csv, write_csv
-from bidlake.storage.lake import YEAR_FOLDER, Lake, partitions, year_files
+from bidlake.storage.lake import Draft, Lake, year_files
 from bidlake.storage.location import Location
 from bidlake.storage.scratch import materialize, workspace
 
 
-class SilverRun:
-    """One attempt to replace the silver tables of some years.
+def publish_year(
+    lake: Lake,
+    rows: DataFrame,
+    year: str,
+    tables: Sequence[SilverTable] = ALL_TABLES,
+    edition: str | None = None,
+    inputs: Mapping[str, str] | None = None,
+) -> None:
+    """Publish these tables of ``rows`` as a new ``edition`` of ``year``, which by default is named by its time.
 
-    Tables are written to a staging folder, and nothing of them is visible before :meth:`commit`
-    swaps each year's folder as a whole. A run that is abandoned earlier changes nothing.
+    The year's other tables are part of that edition as they are, without being copied. ``inputs`` records the
+    versions of the lake's tables that the rows were read from.
     """
-
-    def __init__(self, lake: Lake, staging: Location, kept: DataFrame, years: Sequence[str]):
-        """``kept`` has one row per year and application, with the year in ``YEAR_FOLDER``."""
-        self._lake = lake
-        self._staging = staging
-        self._kept = kept
-        self._targets = {year: year_files("silver", year) for year in years}
-
-    def write(self, table: SilverTable) -> None:
-        """Stage one table for all of the run's years, in a single job."""
-        written = self._staging / table.name
-        write_csv(table.rows(self._kept, [YEAR_FOLDER]), written.path, partition_by=[YEAR_FOLDER])
-        folders = partitions(written)
-        for year in self._targets:
-            staged = self._staging / "years" / year / table.folder
-            if year in folders:
-                folders[year].move_to(staged)
-            else:
-                (staged / f"part-{uuid.uuid4()}.csv").write_text(",".join(table.columns) + "\n")
-
-    def write_all(self, tables: Sequence[SilverTable]) -> None:
-        """Stage several tables side by side."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(inheritable_thread_target(self._lake.spark)(self.write), tables))
-
-    def commit(self, edition: str | None = None) -> None:
-        """Replace each year's tables by the staged ones, as a new edition with this name or that of its time.
-
-        A run of only some of a year's tables keeps the others, and changes the live edition in place.
-        """
-        for year, target in self._targets.items():
-            staged = self._staging / "years" / year
-            written = staged.names()
-            partly = len(written) < len(ALL_TABLES) and self._lake.restore(target)
-            if partly and set(self._lake.locate(target).names()) - set(written):
-                for folder in written:
-                    self._lake.publish(staged / folder, f"{target}/{folder}")
-            else:
-                self._lake.stamp(staged, edition)
-                self._lake.publish(staged, target)
-
-
-def kept_for_year(rows: DataFrame, year: str, preference: Preference = FEED_PREFERENCE) -> DataFrame:
-    """The preferred rows of all of ``rows``, marked for the folder of ``year``."""
-    return keep_preferred(rows, preference=preference).withColumn(YEAR_FOLDER, F.lit(year))
+    kept = keep_preferred(rows).select(*BUSINESS_FIELDS)
+    with workspace(lake.spark) as scratch, lake.draft(year_files("silver", year)) as draft:
+        # Choosing the rows once saves a shuffle per table, and all tables describe the same rows.
+        write_tables(lake.spark, {draft: materialize(kept, scratch) if len(tables) > 1 else kept}, tables)
+        draft.commit(edition, inputs)
 
 
-def publish_year(
-    lake: Lake, rows: DataFrame, year: str, tables: Sequence[SilverTable] = ALL_TABLES, edition: str | None = None
+def publish_years(
+    lake: Lake,
+    rows: DataFrame,
+    years: Sequence[str],
+    preference: Preference = FEED_PREFERENCE,
+    inputs: Mapping[str, Mapping[str, str]] | None = None,
 ) -> None:
-    """Publish these tables of ``rows`` for ``year``: as an ``edition``, or one by one if it has others, which stay."""
-    _publish(lake, kept_for_year(rows, year), [year], tables, edition)
+    """Publish all tables for each of these four-digit years from its own rows, with one shuffle for all.
 
+    No year is switched before all are written. ``inputs`` is that of :func:`publish_year`, by year.
+    """
+    kept = keep_preferred(rows.where(rows[YEAR].isin(*years)), [YEAR, APPLICATION], preference)
+    with workspace(lake.spark) as scratch, ExitStack() as stack:
+        kept, _ = sort_into_years(kept.select(*BUSINESS_FIELDS), scratch)
+        drafts = {year: stack.enter_context(lake.draft(year_files("silver", year))) for year in years}
+        write_tables(lake.spark, {draft: of_year(kept, year) for year, draft in drafts.items()}, ALL_TABLES)
+        for year, draft in drafts.items():
+            draft.commit(inputs=(inputs or {}).get(year))
 
-def publish_years(
-    lake: Lake, rows: DataFrame, years: Sequence[str], preference: Preference = FEED_PREFERENCE
-) -> None:
-    """Publish all tables for each of these funding years from its own rows, with one shuffle for all."""
-    kept = keep_preferred(rows.where(F.col(YEAR).isin(*years)), [YEAR, APPLICATION], preference)
-    _publish(lake, kept.withColumn(YEAR_FOLDER, F.col(YEAR)), years, ALL_TABLES)
+
+def write_tables(spark: SparkSession, kept: Mapping[Draft, DataFrame], tables: Sequence[SilverTable]) -> None:
+    """Write these tables into each draft from its kept rows. Readers see nothing of them before it is committed."""
+
+    def write(draft: Draft, table: SilverTable) -> None:
+        write_csv(table.rows(kept[draft]), draft.folder(table.folder).path)
+
+    side_by_side(spark, (partial(write, draft, table) for draft in kept for table in tables))
 
 
 def published_tables(lake: Lake, year: str) -> dict[str, Location]:
-    """The folders of the tables that are published for a year, by table name."""
-    files = lake.locate(year_files("silver", year))
-    return {name.removesuffix(".csv"): files / name for name in files.names() if name.endswith(".csv")}
+    """The folders of the tables that are published for a year, by table name and all of one edition."""
+    parts = lake.locate_parts(year_files("silver", year))
+    return {part.removesuffix(".csv"): folder for part, folder in parts.items() if part.endswith(".csv")}
 
 
 def read_table(lake: Lake, table: SilverTable, years: Sequence[str]) -> DataFrame:
     """A published table of one or several years, with its declared schema."""
-    paths = []
-    for year in years:
-        files = year_files("silver", year)
-        folder = lake.locate(files) / table.folder
-        paths.append((folder if folder.exists() else lake.locate(f"{files}/{table.folder}")).path)
-    return read_csv(lake.spark, paths, table.schema)
+    return open_table(lake.spark, table, {year: published_tables(lake, year) for year in years})
 
 
 def read_tables(lake: Lake, year: str, tables: Sequence[SilverTable] = MAIN_TABLES) -> dict[str, DataFrame]:
-    """Several tables of one year by name.
-
-    Their files are listed now, and file names are unique to a run. So if the year is published
-    again while they are in use, reading fails instead of mixing two runs.
-    """
-    return {table.name: read_table(lake, table, [year]) for table in tables}
+    """Several tables of one year by name. They are of one edition, and stay so when the year is published again."""
+    published = {year: published_tables(lake, year)}
+    return {table.name: open_table(lake.spark, table, published) for table in tables}
 
 
-def _publish(
-    lake: Lake, kept: DataFrame, years: Sequence[str], tables: Sequence[SilverTable], edition: str | None = None
-) -> None:
-    with workspace(lake.spark) as scratch, lake.staging() as staging:
-        # Choosing the rows once saves a shuffle per table, and all tables describe the same rows.
-        needed = kept.select(YEAR_FOLDER, *BUSINESS_FIELDS)
-        shared = materialize(needed, scratch) if len(tables) > 1 else kept
-        run = SilverRun(lake, staging, shared, years)
-        run.write_all(tables)
-        run.commit(edition)
+def open_table(spark: SparkSession, table: SilverTable, published: Mapping[str, Mapping[str, Location]]) -> DataFrame:
+    """One table out of the :func:`published_tables` of each year. Raises ``TableNotFoundError`` if a year lacks it."""
+    if missing := [year for year, folders in published.items() if table.name not in folders]:
+        raise TableNotFoundError(f"No {table.name} is published for {', '.join(missing)}.")
+    return read_csv(spark, [folders[table.name].path for folders in published.values()], table.schema)

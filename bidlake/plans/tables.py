@@ -25,8 +25,7 @@ class SilverTable:
 
     name: str
     columns: tuple[str, ...]
-    derive: Callable[[DataFrame, Sequence[str]], DataFrame]
-    """Takes the kept rows and the columns that tell their years apart, which it must pass on."""
+    derive: Callable[[DataFrame], DataFrame]
 
     @property
     def folder(self) -> str:
@@ -36,12 +35,11 @@ class SilverTable:
     def schema(self) -> StructType:
         return StructType([StructField(name, _NOT_TEXT.get(name, StringType())) for name in self.columns])
 
-    def rows(self, kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The table's rows, followed by the columns ``by``."""
-        return self.derive(kept, by).select(*self.columns, *by)
+    def rows(self, kept: DataFrame) -> DataFrame:
+        return self.derive(kept).select(*self.columns)
 
 
-def _requests_for_proposal(kept: DataFrame, _by: Sequence[str]) -> DataFrame:
+def _requests_for_proposal(kept: DataFrame) -> DataFrame:
     derived = {"request_for_proposal_document": document_url(), TOTAL: services_requested()}
     for capacity in ("minimum_capacity", "maximum_capacity"):
         derived[f"{capacity}_value"] = capacity_value(F.col(capacity))
@@ -49,13 +47,13 @@ def _requests_for_proposal(kept: DataFrame, _by: Sequence[str]) -> DataFrame:
     return kept.withColumns(derived)
 
 
-def _monthly_summary(kept: DataFrame, by: Sequence[str]) -> DataFrame:
-    monthly = monthly_services(kept.withColumn(TOTAL, services_requested()), by)
+def _monthly_summary(kept: DataFrame) -> DataFrame:
+    monthly = monthly_services(kept.withColumn(TOTAL, services_requested()))
     return monthly.withColumn("month_name", month_name(F.col("month")))
 
 
 def _subject_table(name: str, fields: Sequence[str]) -> SilverTable:
-    def derive(kept: DataFrame, _by: Sequence[str]) -> DataFrame:
+    def derive(kept: DataFrame) -> DataFrame:
         return kept.withColumn(UNIQUE_ID, surrogate_key(name, F.col(APPLICATION)))
 
     return SilverTable(name, (UNIQUE_ID, *fields), derive)

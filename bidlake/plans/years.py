@@ -1,0 +1,25 @@
+"""Funding years, which are the unit in which bronze and silver are replaced."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bidlake.functions.dates import is_year
+from bidlake.schema import YEAR
+from bidlake.storage.location import Location
+
+
+def funding_years(rows: DataFrame) -> list[str]:
+    """The four-digit funding years that occur in the rows."""
+    return sorted(row[YEAR] for row in rows.select(YEAR).where(is_year(F.col(YEAR))).distinct().collect())
+
+
+def sort_into_years(rows: DataFrame, folder: Location) -> tuple[DataFrame, list[str]]:
+    """The rows of four-digit funding years, stored so that a filter on the year reads no other, and those years."""
+    rows.where(is_year(F.col(YEAR))).write.partitionBy(YEAR).parquet(folder.path)
+    stored = folder.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    return stored, [name.removeprefix(f"{YEAR}=") for name in folder.names()]
+
+
+def of_year(rows: DataFrame, year: str) -> DataFrame:
+    """The rows whose funding year is exactly this text."""
+    return rows.where(F.col(YEAR) == year)

@@ -2,53 +2,40 @@
 
 ::
 
-    bronze/<year>/files/raw.json     the feed as it was received (or raw.csv)
-    silver/<year>/files/<table>.csv  the published tables
-    archive/landed_lines/<month>     landed lines, folded into large files
-    <group>/<table>                  further tables, as Parquet
-    staging/                         runs under way; readers never look here
-    replaced/                        earlier versions of everything above
-
-Output is written completely under ``staging`` and then renamed into place, so a failed run leaves
-the published files as they were. The version that it displaces moves to ``replaced``: the library
-never deletes what another run published, but lists what may go. One run at a time may write to the same name.
+    bronze/<year>/files/raw.json/version=<v>       the feed as it was received (or raw.csv)
+    silver/<year>/files/<table>.csv/version=<v>    the published tables
+    silver/<year>/files/_pointers                  which version of each of them readers get
+    archive/landed_lines/month=<day>/version=<v>   landed lines, folded into large files
+    <group>/<table>/version=<v>                    further tables, as Parquet
+
+A run writes into new folders of its own version, where the files then stay. Readers get them once a pointer names
+them, so a run that stops at any point has changed either nothing or everything, and a query that is under way keeps
+the files that it began with. The library never deletes what another run wrote, but lists what may go. One run at a
+time may write to the same name.
 """
 
 import re
 import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlake.errors import TableNotFoundError
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import new_folder, temporary_folder
+from bidlake.storage.pointers import POINTERS, Edition, Pointer, pointer_history, read_pointer, write_pointer
+from bidlake.storage.scratch import new_folder
 
 # Takes the place of the year for tables that are made from the whole feed.
 ALL_YEARS = "all"
-# The column by which one write sorts the rows of many years into their folders.
-YEAR_FOLDER = "year_folder"
+# Readers that list a table's folder instead of following the pointer see the versions as a column of this name.
+VERSION = "version"
+# The only part of a name that holds a single table.
+WHOLE = ""
 
-_SUPERSEDED = "_SUPERSEDED"
-_STAMP = "_STAMP"
-_VERSION = re.compile("[0-9]{20}-[0-9a-f]{8}")
-
-
-class Stamp(NamedTuple):
-    """What identifies a published folder wherever it is moved. Stamps sort by the time of publication."""
-
-    version: str
-    label: str
-
-
-def stamp_of(folder: Location) -> Stamp | None:
-    """The stamp that :meth:`Lake.stamp` left in a folder, if any."""
-    file = folder / _STAMP
-    return Stamp(*file.read_text().split("\n", 1)) if file.exists() else None
+_VERSION_FOLDER = re.compile(f"{VERSION}=([0-9]{{20}}-[0-9a-f]{{8}})")
 
 
 def year_files(layer: str, year: str) -> str:
@@ -58,130 +45,187 @@ def year_files(layer: str, year: str) -> str:
     return f"{layer}/{year}/files"
 
 
-def partitions(written: Location) -> dict[str, Location]:
-    """The folders of a write that was partitioned by one column, by that column's value."""
-    return {name.partition("=")[2]: written / name for name in written.names()}
+class Draft:
+    """An edition that is being written. As a context, it removes its own files unless it was committed."""
+
+    def __init__(self, home: Location):
+        self.home = home
+        self.version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._parts: set[str] = set()
+        self._offered = False
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        if not self._offered:
+            for part in self._parts:
+                _remove(_folder(self.home, part, self.version))
+
+    def folder(self, part: str = WHOLE) -> Location:
+        """The new folder into which this part is to be written."""
+        self._parts.add(part)
+        return _folder(self.home, part, self.version)
+
+    def commit(self, name: str | None = None, inputs: Mapping[str, str] | None = None) -> Edition:
+        """Make this the live edition. Parts that it has not written are taken over from the one that it follows."""
+        pointer = read_pointer(self.home)
+        parts = dict(pointer.live.parts if pointer.live else {}) | dict.fromkeys(sorted(self._parts), self.version)
+        edition = Edition(self.version, name or self.version, parts, dict(inputs or {}))
+        # A write that reports a failure may still have arrived, so from here on the files must stay.
+        self._offered = True
+        write_pointer(self.home, pointer, [*pointer.editions, edition], self.version)
+        return edition
 
 
 class Lake:
-    """An output folder. Names are paths relative to its root."""
+    """An output folder. Names are paths relative to its root; each holds one table, or several as its parts."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._own: set[Stamp] = set()
+        self._own_versions: set[str] = set()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared scratch folder."""
         return cls(spark, new_folder(spark, "lake").path)
 
-    def staging(self) -> AbstractContextManager[Location]:
-        """Context: a private folder from which finished output can be published."""
-        return temporary_folder(self.root / "staging")
-
-    def publish(self, staged: Location, name: str) -> None:
-        """Put a finished folder in the place of ``name``."""
-        target = self.root / name
-        if target.exists():
-            target.move_to(self._replaced(name) / _new_version())
-        staged.move_to(target)
-        if displaced := self._displaced(name):
-            (displaced / _SUPERSEDED).write_text("")
-
-    def stamp(self, staged: Location, label: str | None = None) -> None:
-        """Mark a folder that this run has written with the time, and with a label that by default repeats it."""
-        version = _new_version()
-        stamp = Stamp(version, label or version)
-        (staged / _STAMP).write_text("\n".join(stamp))
-        self._own.add(stamp)
-
-    def discard_own(self, folder: Location) -> bool:
-        """Delete a folder if this very object stamped it, and say whether it did."""
-        return stamp_of(folder) in self._own and folder.file_system.delete(folder.hadoop_path, True)
-
-    def reinstate(self, version: Location, name: str) -> None:
-        """Publish one of the :meth:`replaced_versions` of ``name`` again."""
-        # Were it still marked as superseded, readers would not follow it when it is next moved aside.
-        if (version / _SUPERSEDED).exists():
-            (version / _SUPERSEDED).move_to(version / f"_REINSTATED-{_new_version()}")
-        self.publish(version, name)
+    def draft(self, name: str) -> Draft:
+        """Begin a new edition of ``name``."""
+        draft = Draft(self.root / name)
+        self._own_versions.add(draft.version)
+        return draft
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """Context: a path to write to, which replaces ``name`` if the block ends without error."""
-        with self.staging() as staging:
-            staged = staging / "output"
-            yield staged.path
-            self.publish(staged, name)
+        with self.draft(name) as draft:
+            yield draft.folder().path
+            draft.commit()
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the Parquet table ``name`` by these rows, and return it as stored."""
         with self.replacing(name) as path:
             rows.write.partitionBy(*partition_by).parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(self.locate(name).path)
-        return stored.select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return stored.select(*rows.columns) if partition_by else stored
+
+    def pointer(self, name: str) -> Pointer:
+        """The kept editions of ``name``, and which is live."""
+        return read_pointer(self.root / name)
+
+    def folders(self, name: str, edition: Edition) -> dict[str, Location]:
+        """The folder of each part of an edition."""
+        return {part: _folder(self.root / name, part, version) for part, version in edition.parts.items()}
 
     def locate(self, name: str) -> Location:
-        """The folder that readers of ``name`` should use.
+        """The folder that readers of the table ``name`` should use. One that has no versions is read as it is."""
+        if live := self.pointer(name).live:
+            return self.folders(name, live)[WHOLE]
+        if _is_unversioned(self.root / name):
+            return self.root / name
+        raise TableNotFoundError(f"Nothing is published at {(self.root / name).path}.")
+
+    def locate_parts(self, name: str) -> dict[str, Location]:
+        """Like :meth:`locate` for every part of ``name``. They are all of one edition, whatever other runs do."""
+        home, live = self.root / name, self.pointer(name).live
+        published = self.folders(name, live) if live else {}
+        others = (part for part in home.names() if part not in published and _is_unversioned(home / part))
+        return {part: home / part for part in others} | published
+
+    def years(self, layer: str) -> list[str]:
+        """The four-digit years for which something is published in the bronze or silver layer."""
 
-        Between the two renames of :meth:`publish`, or after a run that died there, this is the
-        version that was moved aside.
+        def published(files: str) -> bool:
+            tables = (f"{files}/{table}" for table in (self.root / files).names())
+            return bool(self.locate_parts(files)) or any(self.pointer(table).live for table in tables)
+
+        years = (name for name in (self.root / layer).names() if re.fullmatch("[0-9]{4}", name))
+        return [year for year in years if published(year_files(layer, year))]
+
+    def readable(self, name: str, version: str) -> Edition:
+        """A kept edition. Raises ``TableNotFoundError`` if it is unknown or expired, or if its files are gone."""
+        edition = self.pointer(name).edition(version)
+        if not edition or not all(folder.exists() for folder in self.folders(name, edition).values()):
+            raise TableNotFoundError(f"The version {version} of {name} is not kept.")
+        return edition
+
+    def make_live(self, name: str, version: str) -> None:
+        """Give readers another :meth:`readable` edition, with all of its parts at once."""
+        pointer = self.pointer(name)
+        if self.readable(name, version) != pointer.live:
+            write_pointer(self.root / name, pointer, pointer.editions, version)
+
+    def expire(self, name: str, keep: int) -> list[Location]:
+        """Withdraw all but the ``keep`` newest editions and the live one. Doing it again changes nothing.
+
+        Of the folders that no kept edition needs, those that this very object wrote are deleted. The others, which
+        include what killed runs have left, are returned for removal.
         """
-        target = self.root / name
-        if target.exists():
-            return target
-        if displaced := self._displaced(name):
-            return displaced
-        raise TableNotFoundError(f"Nothing is published at {target.path}.")
-
-    def holds(self, name: str) -> bool:
-        """Whether :meth:`locate` finds ``name``."""
-        return (self.root / name).exists() or self._displaced(name) is not None
-
-    def names(self, group: str) -> list[str]:
-        """The sorted names that readers find in a folder of the lake."""
-        known = {*(self.root / group).names(), *self._replaced(group).names()}
-        return sorted(name for name in known if self.holds(f"{group}/{name}"))
-
-    def replaced_versions(self, name: str) -> list[Location]:
-        """The earlier versions of ``name``, in the order in which they were moved aside."""
-        folder = self._replaced(name)
-        return [folder / version for version in folder.names() if _VERSION.fullmatch(version)]
-
-    def restore(self, name: str) -> bool:
-        """Put back what a run that died while publishing had moved aside; say whether ``name`` is published."""
-        target = self.root / name
-        if not target.exists() and (displaced := self._displaced(name)):
-            displaced.move_to(target)
-        return target.exists()
+        if keep < 0:
+            raise ValueError("The number of editions to keep cannot be negative.")
+        home, pointer = self.root / name, self.pointer(name)
+        newest = pointer.editions[::-1][:keep]
+        kept = [edition for edition in pointer.editions if edition in newest or edition == pointer.live]
+        if len(kept) < len(pointer.editions):
+            write_pointer(home, pointer, kept, pointer.live_version)
+        # What was begun after the last publication may belong to a run that is still writing.
+        last = max((_begun_ns(edition.version) for edition in pointer.editions), default=0)
+        left = []
+        for version, folder in _unneeded(home, kept, last):
+            if version in self._own_versions:
+                _remove(folder)
+            else:
+                left.append(folder)
+        return left
 
     def expirable(self, older_than: timedelta) -> list[Location]:
-        """The replaced versions that no reader is sent to any more, and that were replaced this long ago."""
-        found, folders = [], [self.root / "replaced"]
-        latest = time.time_ns() - older_than.total_seconds() * 1e9
-        while folders:
-            folder = folders.pop()
-            names = folder.names()
-            versions = [name for name in names if _VERSION.fullmatch(name)]
-            folders += [folder / name for name in names if name not in versions]
-            if versions and not (folder / versions[-1] / _SUPERSEDED).exists():
-                versions.pop()
-            found += [folder / version for version in versions if int(version[:20]) <= latest]
+        """The folders in the whole lake that are this old, and that no reader has been sent to for as long."""
+        found, since = [], time.time_ns() - older_than // timedelta(microseconds=1) * 1000
+        for home in _homes(self.root):
+            in_use = []
+            for pointer in pointer_history(home):
+                in_use += [pointer.live] if pointer.live else []
+                if pointer.written_ns <= since:
+                    break
+            found += [folder for _, folder in _unneeded(home, in_use, since)]
         return found
 
-    def years(self, layer: str) -> list[str]:
-        """The four-digit years that the bronze or silver layer holds."""
-        return [name for name in (self.root / layer).names() if re.fullmatch("[0-9]{4}", name)]
 
-    def _replaced(self, name: str) -> Location:
-        return self.root / "replaced" / name
+def _folder(home: Location, part: str, version: str) -> Location:
+    return (home / part if part else home) / f"{VERSION}={version}"
+
+
+def _remove(own: Location) -> None:
+    own.file_system.delete(own.hadoop_path, True)
+
+
+def _begun_ns(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+def _is_unversioned(folder: Location) -> bool:
+    return not all(map(_VERSION_FOLDER.fullmatch, folder.names()))
+
 
-    def _displaced(self, name: str) -> Location | None:
-        """The version that was last moved aside, unless its successor is known to have arrived."""
-        versions = self.replaced_versions(name)
-        return versions[-1] if versions and not (versions[-1] / _SUPERSEDED).exists() else None
+def _unneeded(home: Location, editions: Iterable[Edition], begun_by_ns: int) -> list[tuple[str, Location]]:
+    """The folders, with their versions, that were begun by this time and are no part of these editions."""
+    needed = {pair for edition in editions for pair in edition.parts.items()}
+    parts = [WHOLE, *(name for name in home.names() if not _VERSION_FOLDER.fullmatch(name))]
+    return [
+        (found[1], _folder(home, part, found[1]))
+        for part in parts
+        for found in map(_VERSION_FOLDER.fullmatch, (home / part).names())
+        if found and (part, found[1]) not in needed and _begun_ns(found[1]) <= begun_by_ns
+    ]
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _homes(folder: Location) -> Iterator[Location]:
+    """The folders at or below this one that have pointers."""
+    if (folder / POINTERS).exists():
+        yield folder
+        return
+    for name in folder.names():
+        if not name.startswith("part-"):
+            yield from _homes(folder / name)

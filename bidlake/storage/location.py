@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -56,8 +57,13 @@ class Location:
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def write_text(self, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self.file_system.create(self.hadoop_path, False)
+        """Create a small file. Raises ``FileExistsError`` if there is one."""
+        try:
+            stream = self.file_system.create(self.hadoop_path, False)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(self.path) from error
+            raise
         try:
             stream.write(text.encode())
         finally:

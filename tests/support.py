@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -83,6 +84,18 @@ def plan(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them Spark has read so far."""
+    scanned = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), scanned
+
+
 def fingerprint(folder: str) -> dict[str, str]:
     """Every file below a local folder with a digest of its content."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

@@ -32,7 +32,11 @@ def test_refresh_then_report_preview_and_rebuild(run, data_dir, tmp_path):
 def test_backfill_then_normalize_one_year_again(run, awkward_dir, tmp_path):
     months = run("backfill", f"{awkward_dir}/filings.parquet", "--lake", tmp_path)
     assert run("normalize", "--lake", tmp_path, "--year", "2023") == []
-    assert len(run("expirable", "--lake", tmp_path, "--days", 0)) == 1
+    first, second = run("editions", "--lake", tmp_path, "--year", "2023")
+    expirable = run("expirable", "--lake", tmp_path, "--days", 0)
+    assert second["live"] and [folder["path"] for folder in expirable] == list(first["tables"].values())
+    assert run("rollback", first["edition"], "--lake", tmp_path, "--year", "2023", "--with-bronze") == []
+    assert [edition["live"] for edition in run("editions", "--lake", tmp_path, "--year", "2023")] == [True, False]
     (report,) = run("summary", "--lake", tmp_path, "--year", "2023")
     assert report["rfps_analyzed"] == sum(month["applications"] for month in months if month["funding_year"] == "2023")
 

@@ -21,7 +21,7 @@ from bidlake.plans.queries import table_inventory
 from bidlake.sources import paging
 from bidlake.storage.lake import ALL_YEARS, Lake
 from tests.fake_feed import QUICK, FakeFeed
-from tests.support import bag, filing, filings, fingerprint
+from tests.support import bag, counting, filing, filings, fingerprint
 
 RECORDS = [
     filing("A1", quantity="9", certified_date_time="2024-01-05", form_nickname="not in the schema"),
@@ -66,16 +66,16 @@ def test_refresh_lands_publishes_and_reports(lake, feed):
         "unknown_month": 5.0,
     }
     root = Path(lake.root.path)
-    parts = (root / "bronze/2024/files/raw.json").glob("part-*.gz")
+    parts = (root / "bronze/2024/files/raw.json").glob("version=*/part-*.gz")
     landed = [json.loads(line) for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
     assert landed == RECORDS[:4]
     assert (lake.root / "silver/2024/files").names() == YEAR_FOLDERS
-    summary = next((root / "silver/2024/files/monthly_summary.csv").glob("part-*")).read_text()
+    summary = next((root / "silver/2024/files/monthly_summary.csv").glob("version=*/part-*")).read_text()
     assert summary.startswith("month_name,avg_services_requested,month\n") and "january,3.0,1\n" in summary
     stored = silver.read_tables(lake, "2024")
     assert "02134" in {row["contact_zip"] for row in stored["contacts_table"].collect()}
     assert "after it" in {row["billed_entity_name"] for row in stored["billed_entities_table"].collect()}
-    assert (lake.root / "staging").names() == []
+    assert lake.root.names() == ["bronze", "silver"]
 
 
 def test_the_whole_feed_can_be_refreshed_as_one(lake, feed):
@@ -128,7 +128,7 @@ def test_extract_lands_and_logs_the_records_before_the_first_empty_page(
 def test_a_damaged_bronze_line_stops_the_publishing(lake, feed, line):
     refresh.refresh(lake, feed, "2024", QUICK)
     before = visible(lake, "silver")
-    (lake.root / "bronze/2024/files/raw.json/part-damaged.json").write_text(line + "\n")
+    (lake.locate("bronze/2024/files/raw.json") / "part-damaged.json").write_text(line + "\n")
     with pytest.raises(Exception, match="Unreadable JSON line in .*part-damaged"):
         refresh.normalize(lake, "2024")
     assert visible(lake, "silver") == before
@@ -141,29 +141,30 @@ def test_publishing_one_table_keeps_the_others(spark, lake):
     assert applications(lake, "2024") == {"new"}
     assert contents(lake, "2024") | {"rfp_table": before["rfp_table"]} == before
     silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
-    assert contents(lake, "2024") == before and len(lake.expirable(timedelta(0))) == 2
+    assert contents(lake, "2024") == before and len(lake.expirable(timedelta(0))) == 5 + 1
 
 
 def test_a_killed_run_is_never_seen_and_leaves_nothing_in_the_next(spark, lake):
     silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
-    before = visible(lake, "silver")
-    left_behind = lake.root / "staging/killed"
-    kept = silver.kept_for_year(filings(spark, [filing("killed")]), "2024")
-    silver.SilverRun(lake, left_behind, kept, ["2024"]).write_all(tables.MAIN_TABLES[:2])
-    assert visible(lake, "silver") == before
+    before, killed = contents(lake, "2024"), lake.draft("silver/2024/files")
+    silver.write_tables(spark, {killed: filings(spark, [filing("killed")])}, tables.MAIN_TABLES[:2])
+    assert contents(lake, "2024") == before
     silver.publish_year(lake, filings(spark, [filing("new")]), "2024")
     assert applications(lake, "2024") == {"new"}
-    assert not {Path(name).name for name in fingerprint(left_behind.path)} & {
-        Path(name).name for name in visible(lake, "silver")["silver"]
-    }
+    files = [path for rows in silver.read_tables(lake, "2024").values() for path in rows.inputFiles()]
+    assert files and not any(killed.version in path for path in files)
 
 
-def test_tables_opened_before_a_refresh_fail_instead_of_mixing_runs(spark, lake):
+def test_tables_opened_before_a_refresh_stay_those_of_their_own_run(spark, lake):
     silver.publish_year(lake, filings(spark, [filing("old")]), "2024")
-    opened = silver.read_tables(lake, "2024")
+    before, opened = contents(lake, "2024"), silver.read_tables(lake, "2024", tables.ALL_TABLES)
     silver.publish_year(lake, filings(spark, [filing("new")]), "2024")
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
-        opened["contacts_table"].collect()
+    assert {name: bag(rows) for name, rows in opened.items()} == before != contents(lake, "2024")
+
+
+def test_a_backfill_reads_its_source_once(spark, lake):
+    rows, scanned = counting(filings(spark, [filing("A"), filing("B", funding_year="2023")]))
+    assert refresh.backfill(lake, rows) == ["2023", "2024"] and scanned.value == 2
 
 
 def test_backfill_equals_refreshing_each_year_alone(spark, lake, awkward_dir, tmp_path):
@@ -179,10 +180,10 @@ def test_backfill_equals_refreshing_each_year_alone(spark, lake, awkward_dir, tm
 
 def test_inventory_equals_the_files_on_disk_and_shows_mixed_writes(spark, lake):
     refresh.backfill(lake, filings(spark, [filing("A"), filing("B", "Draft", funding_year="2023")]))
-    spark.range(1).write.mode("append").csv(f"{lake.root.path}/silver/2024/files/rfp_table.csv")
+    spark.range(1).write.mode("append").csv(silver.published_tables(lake, "2024")["rfp_table"].path)
     expected = []
     for folder in Path(lake.root.path).glob("silver/*/files/*.csv"):
-        sizes = [part.stat().st_size for part in folder.glob("part-*") if part.stat().st_size]
+        sizes = [part.stat().st_size for part in folder.glob("version=*/part-*") if part.stat().st_size]
         year = folder.parents[1].name
         expected.append((year, folder.stem, len(sizes), sum(sizes), 1 + ((year, folder.stem) == ("2024", "rfp_table"))))
     assert len(expected) == 10

@@ -2,7 +2,7 @@ import csv
 import gzip
 import io
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -59,7 +59,7 @@ def test_other_formats_are_refused_before_writing(spark, lake):
 def test_landing_again_replaces_the_files(spark, lake):
     bronze.land(lake, filings(spark, [filing("old")]), "2024")
     bronze.land(lake, filings(spark, [filing("new")]), "2024")
-    parts = Path(lake.root.path, "bronze/2024/files/raw.json").glob("part-*")
+    parts = Path(lake.locate("bronze/2024/files/raw.json").path).glob("part-*")
     text = b"".join(gzip.decompress(part.read_bytes()) for part in parts).decode()
     assert "new" in text and "old" not in text
 
@@ -78,25 +78,6 @@ def test_a_failed_write_keeps_the_table_and_leaves_nothing(spark, lake):
     assert fingerprint(lake.root.path) == before
 
 
-def test_readers_find_the_old_table_if_a_run_dies_between_its_renames(spark, lake, monkeypatch):
-    lake.store("t", spark.range(1))
-    lake.store("t", spark.range(2))
-    move_to = Location.move_to
-
-    def die_on_second_rename(source, target):
-        if target.path.endswith("/t"):
-            raise OSError("died")
-        move_to(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
-        patch.setattr(Location, "move_to", die_on_second_rename)
-        lake.store("t", spark.range(3))
-    assert spark.read.parquet(lake.locate("t").path).count() == 2
-    assert [spark.read.parquet(old.path).count() for old in lake.expirable(timedelta(0))] == [1]
-    assert lake.expirable(timedelta(days=1)) == []
-    assert lake.store("t", spark.range(3)).count() == 3
-
-
 def test_a_withdrawn_table_does_not_fall_back_to_an_earlier_version(spark, lake):
     lake.store("t", spark.range(1))
     lake.store("t", spark.range(2))

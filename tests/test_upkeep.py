@@ -38,18 +38,18 @@ def publish(lake, size, year="2024", chosen=(tables.RFP,)):
 
 
 def states(lake, year="2024"):
-    return {edition.name: edition.live for edition in editions.list_editions(lake, year)}
+    listed = editions.list_editions(lake, year)
+    return {edition.name: edition == listed.live for edition in listed.editions}
 
 
-def stop_before_publishing(monkeypatch, name):
-    move = Location.move_to
+def stop_halfway_through_the_pointer(monkeypatch):
+    write = Location.write_text
 
-    def move_or_stop(self, target):
-        if target.path.endswith(name):
-            raise KeyboardInterrupt
-        move(self, target)
+    def write_half(self, text):
+        write(self, text[: len(text) // 2])
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    monkeypatch.setattr(Location, "write_text", write_half)
 
 
 def test_a_rollback_switches_all_tables_and_can_be_undone(lake):
@@ -67,7 +67,7 @@ def test_a_stopped_rollback_leaves_readers_the_live_edition(lake, monkeypatch):
         publish(lake, size)
     editions.restore_edition(lake, "2024", "1")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        stop_before_publishing(patch, "2024/files")
+        stop_halfway_through_the_pointer(patch)
         editions.restore_edition(lake, "2024", "2")
     assert states(lake) == {"1": True, "2": False}
     assert silver.read_table(lake, tables.RFP, ["2024"]).count() == 1
@@ -79,7 +79,7 @@ def test_expiry_deletes_old_editions_but_not_the_live_one_or_other_years(lake):
     for year, size in [("2023", 1), ("2023", 2), *(("2024", size) for size in (1, 2, 3, 4))]:
         publish(lake, size, year)
     editions.restore_edition(lake, "2024", "1")
-    second = editions.list_editions(lake, "2024")[1].folder
+    (second,) = lake.folders("silver/2024/files", editions.list_editions(lake, "2024").editions[1]).values()
     for _ in range(2):
         assert editions.expire_editions(lake, "2024", keep=2) == []
         assert states(lake) == {"1": True, "3": False, "4": False}
@@ -93,7 +93,7 @@ def test_editions_of_another_run_are_withdrawn_and_their_files_left(spark, lake)
         publish(lake, size)
     later = Lake(spark, lake.root.path)
     (left,) = editions.expire_editions(later, "2024", keep=1)
-    assert left.names() == [tables.RFP.folder]
+    assert f"/{tables.RFP.folder}/" in left.path and left.names()
     with pytest.raises(TableNotFoundError):
         editions.restore_edition(later, "2024", "1")
 
@@ -111,7 +111,7 @@ def test_the_archive_keeps_every_line_once_over_reruns_and_later_files(spark, la
 def test_a_large_month_is_cut_into_files_by_its_size(spark, lake):
     assert archive.archive_report(lake).collect() == []
     archive.compact(lake, table(spark, LINES, [(n, "a.json", JANUARY, "x" * 10) for n in range(350)]), file_bytes=1000)
-    assert len(list(Path(lake.root.path, archive.ARCHIVE, "2024-01-01").glob("*.zstd.parquet"))) == 4
+    assert len(list(Path(lake.root.path, archive.ARCHIVE, "month=2024-01-01").glob("*/*.zstd.parquet"))) == 4
 
 
 def test_neither_a_lost_line_nor_a_stop_harms_the_archive(spark, lake, monkeypatch):
@@ -121,7 +121,7 @@ def test_neither_a_lost_line_nor_a_stop_harms_the_archive(spark, lake, monkeypat
         patch.setattr(archive, "_write", lambda lines, *rest: write(lines.where("line_id != 3"), *rest))
         archive.compact(lake, table(spark, LINES, rows[2:]))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        stop_before_publishing(patch, "2024-01-01")
+        stop_halfway_through_the_pointer(patch)
         archive.compact(lake, table(spark, LINES, rows[2:]))
     assert bag(archive.read_archive(lake)) == bag(rows[:2])
     archive.compact(lake, table(spark, LINES, rows[2:]))
