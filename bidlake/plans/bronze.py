@@ -13,7 +13,8 @@ from bidlake.concurrency import side_by_side
 from bidlake.errors import EmptyExtractError
 from bidlake.schema import FILINGS
 from bidlake.sources.feeds import Feed
-from bidlake.sources.paging import Paging, scan_feed, scan_into
+from bidlake.sources.paging import Paging
+from bidlake.sources.scans import scan_feed, scan_into, scans_at_a_time
 from bidlake.storage.formats import read_csv, read_json, write_csv, write_json, write_json_text
 from bidlake.storage.lake import ALL_YEARS, WHOLE, Lake, year_files
 from bidlake.storage.location import Location
@@ -22,7 +23,6 @@ from bidlake.storage.scratch import workspace
 _WRITERS = {"csv": write_csv, "json": write_json}
 _READERS = {"csv": read_csv, "json": read_json}
 _RECEIPTS = "funding_year string, outcome string, pages bigint, fetched_records bigint, landed_records bigint"
-_EXTRACTS_AT_A_TIME = 4
 
 
 class Receipt(NamedTuple):
@@ -70,9 +70,7 @@ def extract_years(lake: Lake, feed: Feed, years: Sequence[str], paging: Paging =
             logging.getLogger(__name__).warning("%s", error)
             return Receipt(year, "empty", 0, 0, 0)
 
-    # A single extract already uses all the connections that a feed allows.
-    at_a_time = 1 if feed.connections else _EXTRACTS_AT_A_TIME
-    receipts = side_by_side(lake.spark, (partial(receipt, year) for year in sorted(set(years))), at_a_time)
+    receipts = side_by_side(lake.spark, (partial(receipt, year) for year in sorted(set(years))), scans_at_a_time(feed))
     return lake.spark.createDataFrame(receipts, _RECEIPTS)
 
 

@@ -13,7 +13,7 @@ from typing import Protocol
 
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.functions.json_text import row_json
@@ -77,7 +77,7 @@ class TableFeed:
     """
 
     table: DataFrame
-    order: str = "row_id"
+    order: str | Column = "row_id"
     connections: int | None = None
 
     @contextmanager
@@ -88,7 +88,8 @@ class TableFeed:
         records = (
             rows.repartitionByRange(shuffle_partitions(rows), self.order, F.spark_partition_id())
             .sortWithinPartitions(self.order)
-            .select(F.col(self.order).alias("place"), row_json(*rows.columns).alias("record"))
+            .select(self.order, row_json(*rows.columns))
+            .toDF("place", "record")
         )
         with workspace(spark) as folder:
             sizes = {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.block.row.count.limit": 2000}
@@ -105,6 +106,25 @@ class TableFeed:
             yield partial(_read_sorted_files, [file["path"] for file in files], starts)
 
 
+@contextmanager
+def for_executors(feed: Feed, funding_year: str | None) -> Iterator[Feed]:
+    """Context: the feed in a form that executors can open for this year. They cannot sort a table themselves."""
+    if isinstance(feed, TableFeed):
+        with feed.open(funding_year) as fetch:
+            yield _SortedTable({funding_year or None: fetch}, feed.connections)
+    else:
+        yield feed
+
+
+@dataclass(frozen=True)
+class _SortedTable:
+    years: dict[str | None, Fetch]
+    connections: int | None
+
+    def open(self, funding_year: str | None) -> AbstractContextManager[Fetch]:
+        return nullcontext(self.years[funding_year])
+
+
 def _read_sorted_files(paths: list[str], starts: list[int], offset: int, limit: int) -> list[str]:
     records: list[str] = []
     for index in range(bisect_right(starts, offset) - 1, len(paths)):

@@ -1,31 +1,11 @@
-"""Reading a paged feed in parallel, up to its first empty page.
-
-A feed does not say how long it is, but Spark needs its tasks up front. So the end is first located
-with a few one-record requests, and executors then fetch ranges of pages straight into shared
-storage. Later steps read what they wrote, so the feed is asked for each page once, however many jobs
-follow and whichever executors are lost. Both kinds of request draw on the same attempts of a page.
-"""
+"""The pages of a feed: where they begin, how patiently each is asked for, and which is the last."""
 
 import logging
 import time
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from bidlake.errors import FeedError
-from bidlake.schema import APPLICATION
 from bidlake.sources.feeds import Feed, Fetch
-from bidlake.storage.location import Location
-from bidlake.storage.scratch import table_folder
-
-# A row holds a record, or no record for an empty page, or the error of a page that was given up.
-_FETCHED = "page bigint, record string, error string"
-# Bounds what is fetched again when a task is lost.
-_PAGES_PER_TASK = 250
 
 Failures = dict[int, list[str]]
 """The errors of the failed requests so far, by page."""
@@ -38,6 +18,12 @@ class Paging:
     page_size: int = 2000
     attempts: int = 3
     retry_delay: float = 5.0
+    pages_per_task: int = 250
+    """Bounds what is fetched again when a task is lost."""
+
+    def __post_init__(self):
+        if min(self.page_size, self.attempts, self.pages_per_task) < 1 or self.retry_delay < 0:
+            raise ValueError("page_size, attempts and pages_per_task must be positive, and retry_delay not negative.")
 
     def offset(self, page: int) -> int:
         """The offset at which a page begins. Pages are counted from 1."""
@@ -62,17 +48,6 @@ class Paging:
         raise FeedError(f"Page {page} failed {len(errors)} times: {errors[-1]}")
 
 
-@dataclass(frozen=True)
-class Scan:
-    """What a scan fetched."""
-
-    end: int
-    """The first empty page."""
-    records: int
-    overshot: bool
-    """Whether some of the records come from after that page, as when a feed shrinks while it is read."""
-
-
 def fetch_page(
     feed: Feed, page: int = 1, limit: int = Paging.page_size, funding_year: str | None = None
 ) -> list[str]:
@@ -81,111 +56,23 @@ def fetch_page(
         return Paging(page_size=limit).request(fetch, page)
 
 
-def scan_feed(
-    spark: SparkSession,
-    feed: Feed,
-    funding_year: str | None = None,
-    paging: Paging = Paging(),
-    folder: Location | None = None,
-) -> DataFrame:
-    """Every ``record`` before the first empty page, with its ``page``. A short page is not the end.
+def find_end(fetch: Fetch, paging: Paging, first: int, last: int | None, failures: Failures) -> int:
+    """The first page from ``first`` on that seems to be empty, or ``last`` if none before it does.
 
-    The records are kept in ``folder``, by default in a scratch table. Raises ``FeedError`` if one of
-    those pages cannot be fetched, so a partial scan never passes for whole.
+    It is found by doubling and then bisecting, with requests for a single record.
     """
-    folder = folder or table_folder(spark)
-    scan = scan_into(spark, feed, funding_year, paging, lambda rows: rows.write.mode("append").parquet(folder.path))
-    return spark.read.schema(_FETCHED).parquet(folder.path).where(F.col("page") < scan.end).select("page", "record")
-
-
-def scan_into(
-    spark: SparkSession, feed: Feed, funding_year: str | None, paging: Paging, write: Callable[[DataFrame], None]
-) -> Scan:
-    """Fetch the feed, and have ``write`` store each pass's ``page`` and ``record`` from within the fetching tasks."""
-    stop = F.when(F.col("record").isNull(), F.col("page"))
-    figures = {
-        "stop": F.min(stop),
-        "error": F.min_by("error", stop),
-        "last": F.max(F.when(F.col("record").isNotNull(), F.col("page"))),
-        "records": F.count("record"),
-    }
-    with feed.open(funding_year) as fetch:
-        first, end, records, failures = 1, 0, 0, {}
-        # A feed takes several passes if it limits connections, or if it grows during the scan.
-        while True:
-            if first > end:
-                end = _find_empty_page(fetch, paging, first, failures)
-            last = min(end, first + feed.connections * _PAGES_PER_TASK - 1) if feed.connections else end
-            pages = _fetch_range(spark, fetch, paging, range(first, last + 1), feed.connections, failures)
-            seen = Observation()
-            observed = pages.observe(seen, *(figure.alias(name) for name, figure in figures.items()))
-            write(observed.where(F.col("record").isNotNull()).select("page", "record"))
-            found = seen.get
-            first, records = last + 1, records + found["records"]
-            if found["error"] is not None:
-                raise FeedError(found["error"])
-            if found["stop"] is not None:
-                return Scan(found["stop"], records, (found["last"] or 0) > found["stop"])
-
-
-def page_ledger(scanned: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """What each page of a scan held, so that gaps and overlaps between pages show."""
-    record = F.from_json("record", f"row_id bigint, {APPLICATION} string")
-    by_application = (
-        scanned.select("page", F.inline(F.array(record)))
-        .groupBy("page", APPLICATION)
-        .agg(F.count("*").alias("rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
-    )
-    return by_application.groupBy("page").agg(
-        ((F.col("page") - 1) * paging.page_size).alias("row_offset"),
-        F.sum("rows").alias("row_count"),
-        F.min("first").alias("first_row_id"),
-        F.max("last").alias("last_row_id"),
-        F.count("*").alias("applications"),
-    )
-
-
-def _find_empty_page(fetch: Fetch, paging: Paging, first: int, failures: Failures) -> int:
-    """The page from ``first`` on at which the feed seems to end, by doubling and then bisecting."""
-
-    def has_records(page: int) -> bool:
+
+    def is_before_the_end(page: int) -> bool:
         try:
-            return bool(paging.request(fetch, page, 1, failures))
+            return (last is None or page < last) and bool(paging.request(fetch, page, 1, failures))
         except FeedError:
             # The scan decides whether this page matters: it may lie beyond the end.
             return False
 
     full, empty = first - 1, first
-    while has_records(empty):
+    while is_before_the_end(empty):
         full, empty = empty, empty + (empty - first + 1)
     while empty - full > 1:
         middle = (full + empty) // 2
-        full, empty = (middle, empty) if has_records(middle) else (full, middle)
+        full, empty = (middle, empty) if is_before_the_end(middle) else (full, middle)
     return empty
-
-
-def _fetch_range(
-    spark: SparkSession, fetch: Fetch, paging: Paging, pages: range, connections: int | None, failures: Failures
-) -> DataFrame:
-    tasks = connections or max(spark.sparkContext.defaultParallelism, len(pages) // _PAGES_PER_TASK)
-    numbers = spark.range(pages.start, pages.stop, numPartitions=min(tasks, len(pages)))
-    return numbers.mapInArrow(partial(_fetch_pages, fetch, paging, failures), _FETCHED)
-
-
-def _fetch_pages(
-    fetch: Fetch, paging: Paging, failures: Failures, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ended = False
-    for batch in batches:
-        for page in batch["id"].to_pylist():
-            if ended:
-                break
-            # A failure is reported as a row: raised here, Spark would add attempts of its own.
-            try:
-                records, error = paging.request(fetch, page, failures=failures), None
-            except FeedError as failure:
-                records, error = [], str(failure)
-            ended = not records
-            texts = pa.array(records or [None], pa.string())
-            errors = pa.repeat(pa.scalar(error, pa.string()), len(texts))
-            yield pa.record_batch([pa.repeat(page, len(texts)), texts, errors], ["page", "record", "error"])

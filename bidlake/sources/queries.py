@@ -1,14 +1,17 @@
 """The sources, applied to the tables of a data folder. Output goes to a new scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bidlake.dataset import load, load_spread
+from bidlake.dataset import as_deliveries, load, load_spread
+from bidlake.operators.batches import stack_labelled
+from bidlake.plans.years import funding_years
 from bidlake.schema import APPLICATION, REQUEST, YEAR, flatten_documents
 from bidlake.sources.exports import load_export_lines
 from bidlake.sources.feeds import TableFeed
 from bidlake.sources.json_lines import field_census, load_landed_lines
-from bidlake.sources.paging import page_ledger, scan_feed
 from bidlake.sources.request_log import page_overlaps, pull_status, replay_pulls
+from bidlake.sources.scans import page_ledger, scan_feed, scan_years
 from bidlake.storage.lake import Lake
 
 
@@ -17,6 +20,21 @@ def paged_scan_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_ledger(scan_feed(spark, TableFeed(load(spark, data_dir, "filings"))))
 
 
+def paged_scan_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every page of every funding year, with the year sent to the feed as a filter."""
+    filings = load(spark, data_dir, "filings")
+    return page_ledger(scan_years(spark, TableFeed(filings), funding_years(filings)), YEAR)
+
+
+def paged_scan_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of a scan of the feed, and of a second that fetches only what later deliveries have appended."""
+    delivered = as_deliveries(load(spark, data_dir, "filings"), load(spark, data_dir, "filing_updates"))
+    order = F.struct("batch_no", "row_id")
+    first = scan_feed(spark, TableFeed(delivered.where("batch_no = 0"), order))
+    resumed = scan_feed(spark, TableFeed(delivered, order), first_offset=first.count())
+    return page_ledger(stack_labelled({"first": first, "resumed": resumed}, "scan"), "scan")
+
+
 def feed_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged download ended, and from which page to resume it."""
     return pull_status(load(spark, data_dir, "feed_pages"))

@@ -7,6 +7,7 @@ from bidlake.operators.skew import HOT_KEY_ROWS
 from bidlake.storage.lake import Lake
 from bidlake.storage.location import Location
 from tests.awkward_tables import write_awkward_tables
+from tests.fake_feed import FakeFeed
 from tests.support import SMALL_HOT_KEY, setting
 
 
@@ -61,3 +62,14 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path / "folder"))
+
+
+@pytest.fixture
+def feed_of(tmp_path):
+    """Makes a feed of so many records, of which every fourth is of 2024."""
+
+    def build(size, **behaviour):
+        records = [{"row_id": n, "funding_year": "2023" if n % 4 else "2024"} for n in range(size)]
+        return FakeFeed(records, tmp_path / "requests", **behaviour)
+
+    return build

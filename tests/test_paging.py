@@ -2,28 +2,24 @@ import io
 import json
 import urllib.parse
 import urllib.request
+from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from bidlake.errors import FeedError
 from bidlake.sources import paging
 from bidlake.sources.feeds import RestFeed, TableFeed
-from bidlake.sources.paging import Paging, fetch_page, scan_feed
-from tests.fake_feed import QUICK, FakeFeed
+from bidlake.sources.paging import Paging, fetch_page
+from bidlake.sources.scans import scan_feed
+from tests.fake_feed import QUICK
 from tests.support import bag, filing, filings
 
 
-@pytest.fixture
-def feed_of(tmp_path):
-    def build(size, **behaviour):
-        records = [{"row_id": n, "funding_year": "2023" if n % 4 else "2024"} for n in range(size)]
-        return FakeFeed(records, tmp_path / "requests", **behaviour)
-
-    return build
-
-
-def scanned_ids(spark, feed, year=None):
-    return sorted(json.loads(row["record"])["row_id"] for row in scan_feed(spark, feed, year, QUICK).collect())
+def scanned_ids(spark, feed, year=None, pages=QUICK):
+    return sorted(json.loads(row["record"])["row_id"] for row in scan_feed(spark, feed, year, pages).collect())
 
 
 @pytest.mark.parametrize("size", [0, 1, 10, 11, 95])
@@ -39,6 +35,21 @@ def test_the_year_filter_goes_to_the_source(spark, feed_of):
     assert feed.years_asked() == {"2024"}
 
 
+@pytest.mark.parametrize("seen", [30, 34, 95])
+def test_a_resumed_scan_asks_for_no_page_before_its_offset(spark, feed_of, seen):
+    feed = feed_of(95)
+    rows = scan_feed(spark, feed, None, QUICK, first_offset=seen).collect()
+    assert bag((row.row_offset, json.loads(row.record)["row_id"]) for row in rows) == bag(zip(*[range(seen, 95)] * 2))
+    assert min(feed.requests()) == seen // 10 * 10 and feed.attempts(0) == 0
+
+
+def test_a_scan_leaves_the_session_fit_for_spark_ml(spark, feed_of):
+    session = spark.newSession()
+    scan_feed(session, feed_of(5), None, QUICK)
+    examples = session.range(4).select(F.col("id") % 2, array_to_vector(F.array("id"))).toDF("label", "features")
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
 def test_a_short_page_does_not_end_the_scan(spark, feed_of):
     assert scanned_ids(spark, feed_of(30, served={10: 2})) == [*range(12), *range(20, 30)]
 
@@ -51,10 +62,9 @@ def test_a_feed_that_grows_during_the_scan_is_read_to_its_end(spark, feed_of):
     assert scanned_ids(spark, feed_of(45, hidden_from_probes=25, connections=2)) == list(range(45))
 
 
-def test_a_feed_with_few_connections_is_read_in_passes(spark, feed_of, monkeypatch):
-    monkeypatch.setattr(paging, "_PAGES_PER_TASK", 2)
+def test_a_feed_with_few_connections_is_read_in_passes(spark, feed_of):
     feed = feed_of(95, connections=2)
-    assert scanned_ids(spark, feed) == list(range(95))
+    assert scanned_ids(spark, feed, pages=replace(QUICK, pages_per_task=2)) == list(range(95))
     assert [offset // 40 for offset in feed.requests()] == [0] * 4 + [1] * 4 + [2] * 3
 
 

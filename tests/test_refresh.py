@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -18,7 +19,6 @@ from bidlake.errors import (
 )
 from bidlake.plans import bronze, linked, refresh, reports, silver, tables
 from bidlake.plans.queries import table_inventory
-from bidlake.sources import paging
 from bidlake.storage.lake import ALL_YEARS, Lake
 from tests.fake_feed import QUICK, FakeFeed
 from tests.support import bag, counting, filing, filings, fingerprint
@@ -111,13 +111,10 @@ def test_extract_leaves_silver_alone(spark, lake, feed):
 
 
 @pytest.mark.parametrize("behaviour, landed", [({"connections": 1}, 95), ({"served": {20: 0}}, 20)])
-def test_extract_lands_and_logs_the_records_before_the_first_empty_page(
-    lake, tmp_path, monkeypatch, caplog, behaviour, landed
-):
-    monkeypatch.setattr(paging, "_PAGES_PER_TASK", 4)
+def test_extract_lands_and_logs_the_records_before_the_first_empty_page(lake, tmp_path, caplog, behaviour, landed):
     feed = FakeFeed([filing("A", row_id=n) for n in range(95)], tmp_path / "requests", **behaviour)
     with caplog.at_level("INFO", "bidlake"):
-        receipt = bronze.extract(lake, feed, "2024", QUICK)
+        receipt = bronze.extract(lake, feed, "2024", replace(QUICK, pages_per_task=4))
         assert receipt.fetched_records == receipt.landed_records == landed
     assert f"Landed {landed} records" in caplog.text
     assert bag(bronze.read_bronze(lake, ["2024"]).select("row_id")) == bag(zip(range(landed)))
