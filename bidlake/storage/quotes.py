@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from bidlake.errors import MalformedFileError
 
-# In the third state a cell seems closed, but by a quote that could just as well have opened another.
-_STATES = _OUTSIDE, _INSIDE, _DOUBTFUL, _BROKEN = range(4)
+# A file is in doubt once a cell has been closed by a quote that could just as well have opened another.
+_STATES = _OUTSIDE, _INSIDE, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, _BROKEN = range(5)
 
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
-# A quote in an unquoted cell, as in 19" rack, is ordinary text, unless it looks like the end of an open cell.
+# A quote in an unquoted cell, as in 19" rack, is ordinary text. In doubt, it may not be at the cell's end.
 _PLAIN_CELL = r'[^,"][^,]*+'
 _CLEARLY_PLAIN_CELL = _PLAIN_CELL + '(?<!")'
 _OPENING_OR_CLOSING = r'"(?<![^,]")(?:"")*+(?:,|\z)'
@@ -38,37 +38,36 @@ def check_quotes(spark: SparkSession, paths: Sequence[str], multi_line: bool) ->
     )
     runs = _chained(moves.withColumn("run", F.expr(f"line div {_LINES_AT_A_TIME}")), ["file", "split", "run"], "line")
     ends = _chained(runs, ["file"], "split", "run").select("file", F.inline(F.slice("move", 1, 1)))
-    if damaged := ends.where(F.col("state").isin(_INSIDE, _BROKEN)).first():
+    if damaged := ends.where(~F.col("state").isin(_OUTSIDE, _OUTSIDE_IN_DOUBT)).first():
         hint = "" if multi_line else " (if cells hold line breaks, read it as multi-line)"
-        raise MalformedFileError(f"Malformed CSV record{hint} in {damaged.file}: bad quotes in {damaged.record}")
+        raise MalformedFileError(f"Malformed CSV record{hint} in {damaged.file}: bad quotes up to {damaged.record}")
 
 
 def _move(line: Column, multi_line: bool) -> Column:
     """By the state before the line: the ``state`` after it, and the start of a ``record`` that it leaves open."""
 
-    def step(state: Column, record: Column | None = None) -> Column:
-        return F.struct(state.alias("state"), F.lit(record).cast("string").alias("record"))
-
-    def new_record(plain_cell: str) -> Column:
-        state = _state_after(line, plain_cell)
-        return F.when(state == _OUTSIDE, step(F.lit(_OUTSIDE))).otherwise(step(state, F.substring(line, 1, 200)))
+    def after(text: Column, plain_cell: str, closed: Column | int, left_open: Column | int, record: Column) -> Column:
+        cell = f'(?:{_OPEN_CELL}"|{plain_cell}|)'
+        return (
+            F.when(text.rlike(rf"\A(?:{cell},)*+{cell}\z"), _step(closed))
+            .when(text.rlike(rf"\A(?:{cell},)*+{_OPEN_CELL}\z"), _step(left_open, record))
+            .otherwise(_step(_BROKEN, record))
+        )
 
-    broken = step(F.lit(_BROKEN))
-    if not multi_line:
-        return F.array(new_record(_PLAIN_CELL), broken, broken, broken)
-    resumed = _state_after(F.concat(F.lit('"'), line), _CLEARLY_PLAIN_CELL)
-    doubtful = line.rlike(_OPENING_OR_CLOSING) & (resumed == _OUTSIDE)
-    continued = step(F.when(doubtful, _DOUBTFUL).otherwise(resumed))
-    return F.array(new_record(_PLAIN_CELL), continued, new_record(_CLEARLY_PLAIN_CELL), broken)
+    start, resumed = F.substring(line, 1, 200), F.concat(F.lit('"'), line)
+    steps = {_OUTSIDE: after(line, _PLAIN_CELL, _OUTSIDE, _INSIDE, start)}
+    if multi_line:
+        doubt = F.when(line.rlike(_OPENING_OR_CLOSING), _OUTSIDE_IN_DOUBT - _OUTSIDE).otherwise(0)
+        steps |= {
+            _INSIDE: after(resumed, _CLEARLY_PLAIN_CELL, _OUTSIDE + doubt, _INSIDE + doubt, F.lit(None)),
+            _OUTSIDE_IN_DOUBT: after(line, _CLEARLY_PLAIN_CELL, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, start),
+            _INSIDE_IN_DOUBT: after(resumed, _CLEARLY_PLAIN_CELL, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, F.lit(None)),
+        }
+    return F.array(*(steps.get(state, _step(_BROKEN)) for state in _STATES))
 
 
-def _state_after(text: Column, plain_cell: str) -> Column:
-    cell = f'(?:{_OPEN_CELL}"|{plain_cell}|)'
-    return (
-        F.when(text.rlike(rf"\A(?:{cell},)*+{cell}\z"), _OUTSIDE)
-        .when(text.rlike(rf"\A(?:{cell},)*+{_OPEN_CELL}\z"), _INSIDE)
-        .otherwise(_BROKEN)
-    )
+def _step(state: Column | int, record: Column | None = None) -> Column:
+    return F.struct(F.lit(state).alias("state"), F.lit(record).cast("string").alias("record"))
 
 
 def _chained(moves: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -79,7 +78,6 @@ def _chained(moves: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
             steps, lambda step: move[step.state].withField("record", F.ifnull(move[step.state].record, step.record))
         )
 
-    no_record = F.lit(None).cast("string").alias("record")
-    unmoved = F.array(*(F.struct(F.lit(state).alias("state"), no_record) for state in _STATES))
+    unmoved = F.array(*map(_step, _STATES))
     ordered = F.sort_array(F.collect_list(F.struct(*order, "move")))["move"]
     return moves.groupBy(*keys).agg(F.aggregate(ordered, unmoved, follow).alias("move"))
