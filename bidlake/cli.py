@@ -17,6 +17,7 @@ from bidlake.errors import BidlakeError
 from bidlake.functions.json_text import row_json
 from bidlake.plans import archive, audit, bronze, editions, refresh, reports
 from bidlake.schema import DEFAULT_YEAR, FILINGS, LANDED_LINES
+from bidlake.sources import discovery
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.lake import ALL_YEARS, Lake, year_files
@@ -66,6 +67,14 @@ def _rebuild(options: argparse.Namespace) -> None:
     _print(refresh.monthly_summaries(lake).orderBy("funding_year", "month"))
 
 
+def _discover(options: argparse.Namespace) -> None:
+    """Store raw JSON files as a table with a column for each of their fields, and list those."""
+    lake = _lake(options)
+    stored = discovery.store_discovered(lake, read_numbered_lines(lake.spark, options.files))
+    for member, column in discovery.member_columns(stored).items():
+        print(json.dumps({"field": member, "column": column, "declared": member in FILINGS.names}))
+
+
 def _summary(options: argparse.Namespace) -> None:
     """Report on a published funding year."""
     _print(reports.summarize_year(_lake(options), options.year))
@@ -163,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_normalize, lake, year)
     command(_backfill, lake).add_argument("filings", help="the Parquet table")
     command(_rebuild, lake).add_argument("files", help="a folder or pattern of JSON line files")
+    command(_discover, lake).add_argument("files", help="a folder or pattern of JSON line files")
     command(_summary, lake, year)
     command(_inventory, lake)
     command(_preview, lake, year).add_argument("name", help="the table, such as rfp_table")

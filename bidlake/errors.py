@@ -29,6 +29,10 @@ class MalformedFileError(BidlakeError):
     """An input file is damaged in a way that would lose records."""
 
 
+class TooManyColumnsError(BidlakeError):
+    """The records have more different fields than a table may have columns."""
+
+
 class LostLinesError(BidlakeError):
     """What was written differs from what was read, so nothing was replaced."""
 

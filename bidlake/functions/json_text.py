@@ -11,6 +11,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # What follows the opening quote of a JSON string.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_VALUE_END = r"(?=\s*+[,}\]])"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -45,6 +47,26 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, shape: DataType)
     )
 
 
+def with_member_texts(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add column ``name``: a map of an object's members as text, or null unless the text is exactly one object.
+
+    Strings are decoded, and arrays and objects are compact JSON. Spark would rewrite numbers, ``1.50`` as ``1.5`` and
+    ``1e3`` as ``1000.0``, so they pass through its parser as marked strings and come out as they were written.
+    """
+    mark = uuid.uuid4().hex
+    marked = F.regexp_replace(text, rf'\G((?:[^"0-9-]++|"{_STRING_REST})*+)({_NUMBER}){_VALUE_END}', f'$1"n{mark}$2"')
+    # Strings that could pass for an array or an object get a mark too.
+    marked = F.regexp_replace(marked, r'(:\s*+")(?=[{\[\\])', f"$1s{mark}")
+
+    def as_written(_name: Column, value: Column) -> Column:
+        unmarked = F.regexp_replace(value, rf'"n{mark}([^"]*+)"|[ns]{mark}', "$1")
+        escaped = value.contains("\\uD") & F.substring(value, 1, 1).isin("{", "[")
+        return F.when(escaped, _with_plain_surrogates(unmarked)).when(value.contains(mark), unmarked).otherwise(value)
+
+    parsed = with_parsed_json(rows, name, marked, MapType(StringType(), StringType()))
+    return parsed.withColumn(name, F.transform_values(name, as_written))
+
+
 def with_marked_strings(text: Column) -> Column:
     """JSON text with an ``s`` put at the start of every string value, which leaves it as valid as it was.
 
@@ -71,3 +93,12 @@ def json_type(value: Column) -> Column:
         .when(first == "[", "array")
         .otherwise("number")
     )
+
+
+def _with_plain_surrogates(text: Column) -> Column:
+    """JSON text with the characters that Spark writes as pairs of escapes, such as emoji, as themselves.
+
+    The text is escaped once more, but for those pairs, and then decoded.
+    """
+    quoted = F.regexp_replace(F.to_json(F.array(text)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
+    return F.from_json(quoted, "array<string>")[0]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlake.concurrency import side_by_side
-from bidlake.errors import EmptyExtractError
+from bidlake.errors import EmptyExtractError, MalformedFileError
 from bidlake.schema import FILINGS
+from bidlake.sources.discovery import split_records
 from bidlake.sources.feeds import Feed
 from bidlake.sources.paging import Paging
 from bidlake.sources.scans import scan_feed, scan_into, scans_at_a_time
@@ -100,6 +101,18 @@ def read_bronze(
     return _READERS[file_format](lake.spark, paths, schema)
 
 
+def read_all_fields(lake: Lake, years: Sequence[str]) -> DataFrame:
+    """Like :func:`read_bronze`, with a text column for every field that the landed JSON has, declared or not.
+
+    A damaged line raises ``MalformedFileError``.
+    """
+    lines = lake.spark.read.text([lake.locate(_raw(year, "json")).path for year in years])
+    records, damaged = split_records(lines, "value")
+    if first := damaged.where(F.trim("value") != "").first():
+        raise MalformedFileError(f"Unreadable JSON line in the bronze of {', '.join(years)}: {first.value[:200]}")
+    return records
+
+
 def _write(fetched: DataFrame, folder: Location) -> int:
     """Add the records to a folder, and count them on their way there."""
     written = Observation()

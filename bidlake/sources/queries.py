@@ -7,6 +7,7 @@ from bidlake.dataset import as_deliveries, load, load_spread
 from bidlake.operators.batches import stack_labelled
 from bidlake.plans.years import funding_years
 from bidlake.schema import APPLICATION, REQUEST, YEAR, flatten_documents
+from bidlake.sources.discovery import filled_cells, store_discovered
 from bidlake.sources.exports import load_export_lines
 from bidlake.sources.feeds import TableFeed
 from bidlake.sources.json_lines import field_census, load_landed_lines
@@ -71,6 +72,11 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_documents(load_landed_lines(Lake.in_scratch(spark), landed))
 
 
+def discover_record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells of a stored table that has a column for every field in the landed JSON lines."""
+    return filled_cells(store_discovered(Lake.in_scratch(spark), load_spread(spark, data_dir, "landed_lines")))
+
+
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sent, and when."""
     return field_census(load_spread(spark, data_dir, "landed_lines"))

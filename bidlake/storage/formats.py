@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from bidlake.functions.json_text import TIMESTAMP_FORMAT
+from bidlake.functions.names import column_named
 from bidlake.storage.quotes import check_quotes
 
 # Neither gzip nor CSV with line breaks can be split, so the size of a file is the size of a task.
@@ -104,11 +105,7 @@ def _failing_where(rows: DataFrame, damaged: Column, problem: str) -> DataFrame:
     failure = F.raise_error(F.format_string(f"{problem} in %s: %s", F.col("_metadata.file_path"), start))
     names = [name for name in rows.columns if name != _DAMAGED]
     checked = rows.withColumn("_sound", F.when(damaged, failure).otherwise(True))
-    return checked.select(*(F.when(F.col("_sound"), _column(name)).alias(name) for name in names))
-
-
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return checked.select(*(F.when(F.col("_sound"), column_named(name)).alias(name) for name in names))
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:

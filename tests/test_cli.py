@@ -55,6 +55,13 @@ def test_audit_of_one_export_and_file_by_file(run, tmp_path):
     assert run("audit", tmp_path, "--multi-line")[0]["rfps_analyzed"] == 2
 
 
+def test_discover_lists_declared_and_new_fields(run, tmp_path):
+    (tmp_path / "raw.json").write_text('{"quantity":1}\n{"Quantity":2}\n')
+    found = run("discover", tmp_path / "raw.json", "--lake", tmp_path / "lake")
+    expected = [("Quantity", "Quantity~2", False), ("quantity", "quantity", True)]
+    assert [tuple(field.values()) for field in found] == expected
+
+
 def test_failures_are_named_without_a_traceback(run, data_dir, tmp_path):
     assert run("summary", "--lake", tmp_path).startswith("TableNotFoundError")
     failure = run("extract", "--lake", tmp_path, "--year", "1900", "--table", f"{data_dir}/filings.parquet")
