@@ -1,10 +1,10 @@
 """The quality checks, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.dataset import load
-from bidlake.quality import deduplication, profile, reconcile, rules, sampling
+from bidlake.dataset import load, load_spread
+from bidlake.quality import deduplication, drift, profile, reconcile, rules, sampling
 from bidlake.schema import APPLICANT, APPLICATION, DEFAULT_YEAR, TEXT_FIELDS, document_url
 from bidlake.storage.lake import Lake
 
@@ -48,8 +48,13 @@ def summary_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, variety, length and commonest value of every text field of the feed."""
-    columns = {name: F.col(name) for name in TEXT_FIELDS} | {"rfp_documents.url": document_url()}
-    return profile.profile_columns(load(spark, data_dir, "filings"), columns)
+    return profile.profile_columns(load(spark, data_dir, "filings"), _text_columns())
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each later delivery departs from the feed, field by field, in its gaps and formats."""
+    feed, deliveries = (load_spread(spark, data_dir, name) for name in ("filings", "filing_updates"))
+    return drift.shape_drift(feed, deliveries, _text_columns())
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +83,7 @@ def reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2% sample of the applications of every year and state."""
     return sampling.stratified_sample(load(spark, data_dir, "filings"))
+
+
+def _text_columns() -> dict[str, Column]:
+    return {name: F.col(name) for name in TEXT_FIELDS} | {"rfp_documents.url": document_url()}
