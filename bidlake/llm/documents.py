@@ -15,6 +15,7 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 # Decoded and folded, texts take several times their size, so a task works on about so many bytes of them at a time.
