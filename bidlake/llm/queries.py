@@ -3,8 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.llm import decontamination, language, licenses, line_dedup, mixing, neighbours, quality, sharding, simhash
+from bidlake.llm import (
+    collocations,
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    sharding,
+    simhash,
+)
 from bidlake.llm.documents import fold, load
+from bidlake.llm.pii_patterns import KINDS
 
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -77,3 +90,25 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").withColumn("held_out", fold(5) == 0)
     model = language.fit_languages(docs.where("NOT held_out"))
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words, among those that occur ten times or more."""
+    found = collocations.top_collocations(collocations.count_phrases(load(spark, data_dir, "documents")))
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return found.withColumnsRenamed(letters).select("lang", "rank", "phrase", *letters.values(), "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of those that the patterns found."""
+    docs = load(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_personal_data(docs))
+    base = F.filter("spans", lambda span: ~span.learned)
+    counts = {kind: F.size(base) - F.size(F.array_remove(base["kind"], kind)) for kind in KINDS}
+    return found.select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
+        F.sha2(pii.spelled(base), 256).alias("base_sha256"),
+        pii.spelled(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_learned"),
+    )
