@@ -4,6 +4,7 @@ A number stands for everything that was ever filed under it: all its names, plac
 contacts. Two numbers get points for the likeness of their names and for each kind of trait that they
 share, a trait counting for less the more names have it. No single sign is enough: neighbours share a
 ZIP code, clients share a consultant, and namesakes exist. A contact only adds to a trait of their own.
+Disagreement costs points: a word of the name that is replaced by another, and phones or emails that all differ.
 
 Namesakes with one telling trait are merged first, which takes no pairs. Then all pairs with a trait of their
 own in common are scored, unless the points show that not even equal names would match. As a trait's points fall
@@ -24,6 +25,9 @@ from bidlake.storage.scratch import materialize
 TRAIT_POINTS = {"place": 3.25, "phone": 5.0, "email": 5.0, "contact": 1.0}
 NAME_POINTS = 8.5
 MATCH_POINTS = 10.0
+# What it costs if both have traits of a kind and share none, and what a replaced word takes from a likeness.
+CONFLICT_POINTS = {"phone": 0.75, "email": 0.75}
+REPLACED_WORD = 0.4
 # A trait has its full points up to so many different names, and loses them in proportion beyond that.
 USUAL_NAMES = {"place": 100, "phone": 6, "email": 6, "contact": 6}
 
@@ -48,7 +52,9 @@ def resolve(filings: DataFrame) -> DataFrame:
     traits = materialize(_shared_traits(observed))
     namesakes = materialize(_namesakes(observed, traits))
     grouped = lookup_join(traits, namesakes, find_hot_keys(traits, APPLICANT)).drop(APPLICANT).distinct()
-    roots = connected_components(_matches(materialize(grouped))).toDF("group", "root")
+    stated = observed.groupBy(APPLICANT).agg(*((F.count(kind) > 0).alias(kind) for kind in CONFLICT_POINTS))
+    stated = stated.join(namesakes, APPLICANT).groupBy("group").agg(*(F.max(k).alias(k) for k in CONFLICT_POINTS))
+    roots = connected_components(_matches(materialize(grouped), stated)).toDF("group", "root")
     members = lookup_join(namesakes, roots, find_hot_keys(namesakes, "group"), "left").select(
         APPLICANT, F.coalesce("root", "group").alias("applicant_id")
     )
@@ -109,14 +115,22 @@ def _namesakes(observed: DataFrame, traits: DataFrame) -> DataFrame:
     return linked_groups(links.union(observed.select(APPLICANT, F.lit(None))), APPLICANT, "link")
 
 
-def _matches(traits: DataFrame) -> DataFrame:
-    """Pairs of groups ``a`` and ``b`` whose names and shared traits score a match."""
+def _matches(traits: DataFrame, stated: DataFrame) -> DataFrame:
+    """Pairs of groups ``a`` and ``b`` that score a match. ``stated`` says which kinds of trait each group has."""
     candidates = materialize(_candidates(traits).groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
     held = traits.select("group", "kind", "trait", "points").distinct()
     of_a = tiled_join(candidates, held.withColumnRenamed("group", "a"), "a")
     shared = of_a.join(held.select(F.col("group").alias("b"), "trait"), ["b", "trait"], "semi")
-    scored = shared.groupBy("a", "b").agg((NAME_POINTS * F.max("likeness") + _trait_points()).alias("points"))
-    return scored.where(F.col("points") >= MATCH_POINTS).select("a", "b")
+    points = (NAME_POINTS * F.max("likeness") + _trait_points()).alias("points")
+    scored = shared.groupBy("a", "b").agg(points, F.collect_set("kind").alias("agreeing"))
+    scored = scored.where(F.col("points") >= MATCH_POINTS)
+    for side in "ab":
+        scored = scored.join(stated.toDF(side, *(f"{side}_{kind}" for kind in CONFLICT_POINTS)), side)
+    conflicts = sum(
+        cost * (F.col(f"a_{kind}") & F.col(f"b_{kind}") & ~F.array_contains("agreeing", kind)).cast("int")
+        for kind, cost in CONFLICT_POINTS.items()
+    )
+    return scored.where(F.col("points") - conflicts >= MATCH_POINTS).select("a", "b")
 
 
 def _candidates(traits: DataFrame) -> DataFrame:
@@ -134,11 +148,13 @@ def _candidates(traits: DataFrame) -> DataFrame:
     # Neighbours and clients of one switchboard often have the same generic words, so their own words must agree too.
     agreement = F.when(a["rare"], 1).otherwise(_agreement(a, b))
     likeness = F.ifnull(_likeness(a["name"], b["name"]) * agreement, F.lit(0.0))
+    reduced = F.greatest(likeness - REPLACED_WORD * _has_replaced_word(a["name"], b["name"]).cast("int"), F.lit(0.0))
     return (
         tiled_join(holders.toDF("trait", "a"), holders.toDF("trait", "b"), "trait")
         .where(a["group"] < b["group"])
         .where(NAME_POINTS * likeness + F.least(a["ceiling"], b["ceiling"]) >= MATCH_POINTS)
-        .select(a["group"].alias("a"), b["group"].alias("b"), likeness.alias("likeness"))
+        .select(a["group"], b["group"], reduced)
+        .toDF("a", "b", "likeness")
     )
 
 
@@ -172,6 +188,19 @@ def _agreement(first: Column, second: Column) -> Column:
     return 1 - F.greatest(edits - 1, F.lit(0)) / F.greatest(F.length(first["own"]), F.length(second["own"]))
 
 
+def _has_replaced_word(first: Column, second: Column) -> Column:
+    """Whether each name has a word that is no misspelling or part of any in the other, like North and South."""
+
+    def alike(word: Column, other: Column) -> Column:
+        allowed = F.greatest(F.greatest(F.length(word), F.length(other)) / 4, F.lit(1))
+        return word.startswith(other) | other.startswith(word) | (_slips(word, other) <= allowed)
+
+    def has_own_word(name: Column, rival: Column) -> Column:
+        return F.exists(F.split(name, " "), lambda word: ~F.exists(F.split(rival, " "), lambda each: alike(word, each)))
+
+    return (_slips(first, second) > 1) & has_own_word(first, second) & has_own_word(second, first)
+
+
 def _slips(first: Column, second: Column) -> Column:
     """The edit distance, but 1 if two letters were swapped or one was moved."""
     edits = F.levenshtein(first, second)

@@ -180,6 +180,19 @@ def test_a_slip_in_a_short_name_does_not_hide_an_identity(spark):
     assert len(identity) == len(rows) and identity == {number: f"{number[0]}1" for number in identity}
 
 
+def test_disagreement_keeps_neighbours_apart(spark):
+    pairs = [
+        ("North Lincoln Elementary School", "South Lincoln Elementary School"),
+        ("George Washington Middle School", "George Washington High School"),
+        ("Mill Elementary School", "Hill Elementary School"),
+    ]
+    names = list(enumerate(name for pair in pairs for name in pair))
+    rows = [applicant(f"a{n}", name, f"1111{n // 2}", f"100-555-010{n}", f"desk@{n}.example") for n, name in names]
+    # Without phones and emails, only the last pair can be taken for a slip of the pen.
+    rows += [applicant(f"b{n}", name, f"2222{n // 2}") for n, name in names]
+    assert {row[0]: row[1] for row in resolve(filings(spark, rows)).collect() if row[0] != row[1]} == {"b5": "b4"}
+
+
 def test_every_number_of_the_awkward_tables_gets_one_consistent_identity(spark, awkward_dir, hot_keys):
     resolved = resolve_applicants(spark, awkward_dir).toPandas()
     numbers = load(spark, awkward_dir, "filings").select("billed_entity_number").dropna().distinct()
@@ -189,7 +202,7 @@ def test_every_number_of_the_awkward_tables_gets_one_consistent_identity(spark,
         assert (members.numbers == len(members)).all() and members.applicant_name.nunique(dropna=False) == 1
 
 
-def test_identities_recover_planted_second_numbers(spark, data_dir):
+def test_identities_recover_planted_second_numbers_and_leave_planted_neighbours(spark, data_dir, record_property):
     feed = load(spark, data_dir, "filings").where("billed_entity_number IS NOT NULL")
     # Made up for the test: every applicant files once more, under a new number, phone and misspelled name.
     second = feed.withColumns(
@@ -199,7 +212,19 @@ def test_identities_recover_planted_second_numbers(spark, data_dir):
             **dict.fromkeys(["billed_entity_phone", "billed_entity_email", "contact_email"], F.lit("none")),
         }
     )
-    identity = {row[0]: row[1] for row in resolve(feed.union(second)).collect()}
-    firsts = [number for number in identity if not number.endswith("b")]
-    assert sum(identity[number] == identity[number + "b"] for number in firsts) >= 0.95 * len(firsts)
-    assert len(set(identity.values())) >= 0.95 * len(firsts)
+    # And it gets a neighbour whose name differs in two letters, with a phone and an email of its own.
+    neighbour = feed.withColumns(
+        {
+            "billed_entity_number": F.concat("billed_entity_number", F.lit("n")),
+            "billed_entity_name": F.overlay("billed_entity_name", F.lit("xq"), 5, 2),
+            "billed_entity_phone": F.format_string("9%09d", F.pmod(F.hash("billed_entity_number"), F.lit(10**9))),
+            "billed_entity_email": F.concat("billed_entity_number", F.lit("@neighbour.example")),
+            "contact_email": F.lit("none"),
+        }
+    )
+    identity = {row[0]: row[1] for row in resolve(feed.union(second).union(neighbour)).collect()}
+    firsts = [number for number in identity if not number.endswith(("b", "n"))]
+    found, wrong = (sum(identity[number] == identity[number + twin] for number in firsts) for twin in "bn")
+    record_property("figures", (len(firsts), found, wrong))
+    assert found >= 0.95 * len(firsts) and found >= 0.9 * (found + wrong)
+    assert len({identity[number] for number in firsts}) >= 0.95 * len(firsts)
