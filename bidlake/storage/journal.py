@@ -1,13 +1,16 @@
 """Tables that grow by one batch at a time, each batch exactly once."""
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +21,11 @@ from bidlake.storage.scratch import temporary_folder
 # The most that a bucket of a snapshot holds on average, until there are as many buckets as can be.
 BUCKET_BYTES = 32 << 20
 
-_MOST_BUCKET_BITS = 16
+_MOST_BUCKETS = 1 << 16
 # An older snapshot is merged into a new one unless it is this many times larger.
 _SIZE_RATIO = 4
-_SNAPSHOT = re.compile("snapshot-from-(?P<first>[0-9]+)-bits-(?P<bits>[0-9]+)")
-_BUCKET = "key_bucket"
+_SNAPSHOT = re.compile("snapshot-from-(?P<first>[0-9]+).*")
+_LAST_KEYS = "_LAST_KEYS"
 _ENTRY_NO = "_entry_no"
 
 
@@ -71,22 +74,28 @@ class Journal:
 
 @dataclass(frozen=True)
 class _Part:
-    """The rows of one batch, or a snapshot of the batches from position ``first`` on in 2 ** ``bits`` buckets."""
+    """The rows of one batch, or a snapshot of the batches from position ``first`` on."""
 
     folder: Location
     first: int
-    bits: int | None = None
+    is_snapshot: bool = False
 
     @cached_property
     def size(self) -> int:
         return self.folder.size()
 
-    def holding(self, buckets: Sequence[int]) -> list[Location]:
-        """Its folders for these buckets, which may be numbered with more bits than its own."""
-        if not self.bits:
+    def holding(self, keys: DataFrame | None) -> list[Location]:
+        """The files that can hold the keys in this column, or its whole folder if it has no buckets."""
+        if keys is None or not self.is_snapshot or not (self.folder / _LAST_KEYS).exists():
             return [self.folder]
-        wanted = {f"{_BUCKET}={bucket % (1 << self.bits)}" for bucket in buckets}
-        return [self.folder / name for name in self.folder.names() if name in wanted]
+        buckets = json.loads((self.folder / _LAST_KEYS).read_text())
+
+        @F.arrow_udf("int")
+        def bucket(some: pa.Array) -> pa.Array:
+            return pa.array([bisect_left(buckets, _nulls_first(key)) for key in some.to_pylist()], pa.int32())
+
+        touched = keys.select(bucket(*keys.columns)).distinct().collect()
+        return [self.folder / buckets[number][-1] for (number,) in touched if number < len(buckets)]
 
 
 class UpsertTable:
@@ -95,8 +104,8 @@ class UpsertTable:
     A batch writes only its own rows, and a reader takes each key's rows from the last batch that has
     it. Once ``snapshot_every`` batches or a bucket's worth of bytes have piled up, they are merged into
     a snapshot. That takes in older snapshots only while they are of a similar size, so a large table is
-    not rewritten for a few changes. A large snapshot is cut into buckets by a hash of the first key
-    column, and looking up some keys reads only their buckets.
+    not rewritten for a few changes. A large snapshot is cut into buckets by ranges of the first key
+    column, so looking up keys that lie close together, as those of recent filings do, reads few of them.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], snapshot_every: int = 32):
@@ -114,7 +123,7 @@ class UpsertTable:
         with self.journal.appending(label) as entry:
             rows.withColumn(_ENTRY_NO, F.lit(position)).write.parquet((entry / "rows").path)
             parts = [_Part(entry / "rows", position), *earlier]
-            loose = list(takewhile(lambda part: part.bits is None, parts))
+            loose = list(takewhile(lambda part: not part.is_snapshot, parts))
             if len(loose) >= self.snapshot_every or sum(part.size for part in loose) > BUCKET_BYTES:
                 self._write_snapshot(entry, loose, parts[len(loose) :])
 
@@ -148,7 +157,7 @@ class UpsertTable:
             entry = entries[position]
             snapshot = next(filter(None, map(_SNAPSHOT.fullmatch, entry.names())), None)
             parts.append(
-                _Part(entry / snapshot[0], int(snapshot["first"]), int(snapshot["bits"]))
+                _Part(entry / snapshot[0], int(snapshot["first"]), is_snapshot=True)
                 if snapshot
                 else _Part(entry / "rows", position)
             )
@@ -159,11 +168,8 @@ class UpsertTable:
         parts = self._parts()
         if not parts:
             raise TableNotFoundError(f"No batch has been stored at {self.journal.folder.path}.")
-        finest = max(part.bits or 0 for part in parts)
-        if touching is None or not finest:
-            return self.journal.read_folders([part.folder for part in parts])
-        touched = [bucket for (bucket,) in touching.select(self._bucket(finest)).distinct().collect()]
-        folders = [folder for part in parts for folder in part.holding(touched)]
+        keys = None if touching is None else touching.select(self.keys[0])
+        folders = [folder for part in parts for folder in part.holding(keys)]
         return self.journal.read_folders(folders or [parts[0].folder]).where(F.lit(bool(folders)))
 
     def _write_snapshot(self, entry: Location, merged: list[_Part], older: list[_Part]) -> None:
@@ -173,15 +179,19 @@ class UpsertTable:
                 break
             merged, size = [*merged, part], size + part.size
         rows = self._latest(self.journal.read_folders([part.folder for part in merged]))
-        bits = min((size // BUCKET_BYTES).bit_length(), _MOST_BUCKET_BITS)
-        writer = rows.write
-        if bits:
-            writer = rows.withColumn(_BUCKET, self._bucket(bits)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-        writer.parquet((entry / f"snapshot-from-{merged[-1].first}-bits-{bits}").path)
-
-    def _bucket(self, bits: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(1 << bits))
+        folder, key = entry / f"snapshot-from-{merged[-1].first}", self.keys[0]
+        if size <= BUCKET_BYTES:
+            rows.write.parquet(folder.path)
+            return
+        ranges = rows.repartitionByRange(min(size // BUCKET_BYTES + 1, _MOST_BUCKETS), key).sortWithinPartitions(key)
+        ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path)
+        lasts = self.journal.read_folders([folder]).groupBy("_metadata.file_name").agg(F.max(key)).collect()
+        (folder / _LAST_KEYS).write_text(json.dumps(sorted([*_nulls_first(last), file] for file, last in lasts)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_ENTRY_NO))
         return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _nulls_first(key: str | int | None) -> list:
+    return [key is not None, key]

@@ -76,9 +76,13 @@ def test_a_small_delivery_reads_a_small_part_of_a_large_store(spark, folder, mon
     store.merge("feed", feed)
     read, read_folders = [], Journal.read_folders
     monkeypatch.setattr(Journal, "read_folders", lambda *given: read.append(read_folders(*given)) or read[-1])
-    store.merge("amendments", feed.where("application_number IN (7, 8)").withColumn("form_version", F.lit("Current")))
+    amended = feed.withColumn("form_version", F.lit("Current"))
+    store.merge("few", amended.where("application_number IN (7, 8)"))
     assert 0 < sum(rows.count() for rows in read) < 5000
-    assert bag(store.read().groupBy("form_version").count()) == bag([("Original", 49_998), ("Current", 2)])
+    read.clear()
+    store.merge("hundreds", amended.where("application_number BETWEEN 48600 AND 49999 AND application_number % 2 = 0"))
+    assert 700 < read[0].count() < 5000
+    assert bag(store.read().groupBy("form_version").count()) == bag([("Original", 49_298), ("Current", 702)])
 
 
 def test_the_deliveries_are_scanned_once(spark, deliveries, folder):
