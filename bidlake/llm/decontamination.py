@@ -6,26 +6,32 @@ place in the document minus the place in the item. Neighbouring passages are ind
 shared q-grams are counted in every such band, and in the few bands that reach the bound, each of its passages is
 verified by an alignment. No occurrence is missed, wherever in the item it starts.
 
-The index of the segments is broadcast, a bounded block of the benchmark at a time. Texts are not shuffled.
+The index of the distinct segments is broadcast, a bounded block of the benchmark at a time. The corpus is scanned once
+and not shuffled: where there are several blocks, they search only the regions that a filter of all of them lets pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from bidlake.llm.characters import GAP, CharacterStream, folding_table, gram_hashes
-from bidlake.llm.documents import decoded, document_key, small_batches, spare_name, text_bytes
+from bidlake.llm.characters import GAP, Block, CharacterStream, folding_table, gram_hashes
+from bidlake.llm.documents import decoded, document_key, small_batches, text_bytes
+from bidlake.llm.leak_filter import GramFilter
 from bidlake.operators.ordered import over_slices, running_sum
+from bidlake.operators.skew import hot_keys_by_count, lookup_join
 from bidlake.storage.scratch import materialize
 
-# How many characters of benchmark items, plus at most one item, are indexed for one pass over the documents.
+# How many characters of benchmark items, plus at most one item, are indexed at a time.
 BLOCK_CHARACTERS = 1_000_000
 
 # Bounds on a task's memory for very repetitive texts.
@@ -46,7 +52,7 @@ class Matching:
     q: int = 10
     """The length of the q-grams. It must leave one intact, which can cost passages under 50 characters an edit."""
     shortest_item: int = 30
-    """Shorter items, such as "yes", occur by chance and are no evidence of a leak."""
+    """Shorter items, such as "yes", can occur by chance. They must match exactly as whole words, and are flagged."""
 
     def __post_init__(self):
         if not 0 < self.q <= self.shortest_item <= self.passage_length or self.stride < 1:
@@ -58,42 +64,63 @@ class Matching:
         """The most edits that passages of these lengths may have."""
         return np.minimum(np.floor(lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
 
+    def intact_grams(self, lengths: np.ndarray) -> np.ndarray:
+        """The fewest q-grams that an occurrence of a passage of each of these lengths leaves as they are."""
+        return lengths + 1 - self.q * (self.edit_budget(lengths) + 1)
+
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_characters: int = BLOCK_CHARACTERS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_characters: int = BLOCK_CHARACTERS,
+    per_item: bool = False,
 ) -> DataFrame:
     """One row for each document and each benchmark item (``item_id``, ``text``) of which it holds a passage.
 
-    Returns ``doc_id``, ``item_id``, the ``edits`` of the best passage, and the characters from ``start`` to before
-    ``end`` that span all passages found, give or take their edits. Texts of any length are searched whole.
+    Returns ``doc_id``, ``item_id``, the ``edits`` of the best passage, the characters from ``start`` to before ``end``
+    that span all passages found, give or take their edits, a number of ``items``, and whether the item is ``short``.
+    Items of one block that are found in the same span, as those are that share an instruction, are one row with their
+    number and the one with the fewest edits and least id, unless ``per_item`` asks for a row each.
 
-    Null and empty texts match nothing, on either side. Null ids are reported as null. Repeated rows and items are
-    reported once, and different texts under one ``doc_id`` separately. An empty table gives no rows. Other columns
-    are ignored, whatever their names.
+    Texts of any length are searched whole. Those that are null or have no letter or digit match nothing, on either
+    side. Null ids are reported as null. Repeated rows and items are reported once, and different texts under one
+    ``doc_id`` separately. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
+    figures = {"edits": F.min, "start": F.min, "end": F.max, "items": F.max, "short": F.min}
     return (
-        _occurrences(docs, benchmark, matching, block_characters)
+        _occurrences(docs, benchmark, matching, block_characters, per_item)
         .groupBy("key", "item_id")
-        .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .select("key.doc_id", "item_id", "edits", "start", "end")
+        .agg(*(aggregate(name).alias(name) for name, aggregate in figures.items()))
+        .select("key.doc_id", "item_id", *figures)
     )
 
 
 def drop_leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_characters: int = BLOCK_CHARACTERS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_characters: int = BLOCK_CHARACTERS,
+    short_items: bool = False,
 ) -> DataFrame:
-    """The unchanged rows, repeated ones too, in which :func:`find_leaks` finds nothing."""
-    key = spare_name(docs, "key")
-    leaking = _occurrences(docs, benchmark, matching, block_characters).select(F.col("key").alias(key))
+    """The unchanged rows, repeated ones too, in which :func:`find_leaks` finds nothing but short items.
+
+    With ``short_items``, those remove a document as well.
+    """
+    found = _occurrences(docs, benchmark, matching, block_characters, per_item=False)
     # Stored, the keys have a known size, and Spark broadcasts them if they are few.
-    return docs.withColumn(key, document_key()).join(materialize(leaking.distinct()), key, "anti").drop(key)
+    leaking = materialize(found.where(~F.col("short") | short_items).groupBy("key").count())
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return lookup_join(keyed, leaking, hot_keys_by_count(leaking, "key"), "anti").select("row.*")
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Segments, and for each slot of a hash table the places in them of the q-grams that fall into it."""
+    """Distinct segments, and for each slot of a hash table the places in them of the q-grams that fall into it."""
 
-    items: np.ndarray
+    owners: list[list[int]]
+    """The items of each segment, and then those of each of the short texts."""
+    short_texts: list[str]
     segments: np.ndarray
     openings: np.ndarray
     """For each segment, which of its first places start a passage."""
@@ -105,46 +132,87 @@ class _Index:
     """The segment in the high half, and in the low half its full width minus the q-gram's place."""
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_characters: int) -> DataFrame:
-    keyed = docs.select(document_key().alias("key"), text_bytes())
-    figures = [StructField(name, LongType()) for name in ("edits", "start", "end")]
-    schema = StructType([keyed.schema["key"], StructField("item_id", benchmark.schema["item_id"].dataType), *figures])
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_characters: int, per_item: bool
+) -> DataFrame:
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(document_key().alias("key"), text_bytes(), F.lit(0).cast("long").alias("offset"))
+    figures = [StructField(name, LongType()) for name in ("edits", "start", "end", "items")]
+    item_id = StructField("item_id", benchmark.schema["item_id"].dataType)
+    schema = StructType([texts.schema["key"], item_id, *figures, StructField("short", BooleanType())])
+    blocks = _benchmark_blocks(benchmark, block_characters)
+    if len(blocks) > 1:
+        shared = context.broadcast(vars(_build_filter(blocks, block_characters, matching)))
+        texts = materialize(texts.mapInArrow(partial(_suspect_regions, shared=shared), texts.schema))
+        shared.destroy()
     found = []
-    for items in _benchmark_blocks(benchmark, block_characters):
-        index = docs.sparkSession.sparkContext.broadcast(vars(_build_index(decoded(items["text"]), matching)))
-        search = partial(_search, shared=index, item_ids=items["item_id"].combine_chunks(), matching=matching)
-        found.append(materialize(keyed.mapInArrow(search, schema)))
-        index.destroy()
+    for block in blocks:
+        items = block.toArrow().sort_by("item_id")
+        shared = context.broadcast(vars(_build_index(decoded(items["text"]), matching)))
+        settings = {"item_ids": items["item_id"].combine_chunks(), "matching": matching, "per_item": per_item}
+        found.append(materialize(texts.mapInArrow(partial(_search, shared=shared, **settings), schema)))
+        shared.destroy()
     return reduce(DataFrame.union, found)
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_characters: int) -> Iterator[pa.Table]:
+def _benchmark_blocks(benchmark: DataFrame, block_characters: int) -> list[DataFrame]:
+    """The distinct items, in the order of their texts so that those with one instruction stay together."""
     items = benchmark.where(F.length("text") > 0).select("item_id", text_bytes(), F.length("text").alias("length"))
+    items = items.distinct()
     total = items.agg(F.sum("length")).first()[0] or 0
     if total <= block_characters:
-        yield items.toArrow()
-        return
-    summed = materialize(over_slices(items, [], ["item_id", "text"], {"reached": running_sum(F.col("length"))}))
-    for start in range(0, total, block_characters):
-        yield summed.where((F.col("reached") > start) & (F.col("reached") <= start + block_characters)).toArrow()
+        return [items]
+    summed = materialize(over_slices(items, [], ["text", "item_id"], {"reached": running_sum(F.col("length"))}))
+    starts = range(0, total, block_characters)
+    return [summed.where(F.col("reached").between(start + 1, start + block_characters)) for start in starts]
+
+
+def _normalised(texts: Iterable[str], matching: Matching) -> Iterator[tuple[np.ndarray, bool]]:
+    """The characters to look for of each item, and whether it is short. A short one keeps a space at both ends."""
+    table = folding_table(keep_digits=True)
+    for text in texts:
+        codes = np.concatenate([block.codes for block in CharacterStream([text], table, gap=0).blocks(overlap=0)])
+        short = len(codes) - 2 < matching.shortest_item
+        yield codes if short and len(codes) > 2 else codes[1:-1], short
+
+
+def _build_filter(blocks: Sequence[DataFrame], block_characters: int, matching: Matching) -> GramFilter:
+    length = np.array(matching.passage_length)
+    needed, reach = int(matching.intact_grams(length)), int(length + matching.edit_budget(length)) + 2
+    gram_filter = GramFilter.sized_for(len(blocks) * block_characters, matching.q, needed, reach)
+    for codes, short in _normalised((text for block in blocks for text in decoded(block.toArrow()["text"])), matching):
+        if not short and len(codes) >= length:
+            gram_filter.add_long(codes)
+        elif len(codes):
+            gram_filter.add_whole(codes)
+    return gram_filter
+
+
+def _suspect_regions(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    gram_filter, table = GramFilter(**shared.value), folding_table(keep_digits=True)
+    for batch in small_batches(batches):
+        texts = decoded(batch["text"])
+        if regions := list(gram_filter.regions(texts, table)):
+            rows, starts, _ = zip(*regions)
+            parts = [texts[row][start:end].encode() for row, start, end in regions]
+            yield pa.record_batch({"key": batch["key"].take(list(rows)), "text": parts, "offset": starts})
 
 
 def _build_index(texts: Sequence[str], matching: Matching) -> _Index:
-    length, table = matching.passage_length, folding_table(keep_digits=True)
+    length = matching.passage_length
     step = max(length // 4, 1)
     width = length + step - 1
-    items, cut, openings = [], [], []
-    for item, text in enumerate(texts):
-        blocks = CharacterStream([text], table, gap=0).blocks(overlap=0)
-        codes = np.concatenate([block.codes for block in blocks])[1:-1]
-        if len(codes) >= matching.shortest_item:
+    of_segment, of_short_text = defaultdict(list), defaultdict(list)
+    for item, (codes, short) in enumerate(_normalised(texts, matching)):
+        if not short:
             last = max(len(codes) - length, 0)
             opens = np.zeros(last + step, bool)
             opens[: last : matching.stride] = opens[last] = True
             for start in range(0, last + 1, step):
-                items.append(item)
-                cut.append(codes[start : start + width])
-                openings.append(opens[start : start + step])
+                of_segment[codes[start : start + width].tobytes(), opens[start : start + step].tobytes()].append(item)
+        elif len(codes):
+            of_short_text[_spelled(codes)].append(item)
+    cut = [np.frombuffer(codes, np.uint32) for codes, _ in of_segment]
     sizes = np.array([len(codes) for codes in cut], np.int64)
     segments = np.full((len(cut), width), GAP, np.uint32)
     for segment, codes in zip(segments, cut):
@@ -155,8 +223,13 @@ def _build_index(texts: Sequence[str], matching: Matching) -> _Index:
     slots = _slots(segments.ravel(), matching.q, slot_bits)[segment * width + place] if cut else place
     slot_starts = np.concatenate([[0], np.cumsum(np.bincount(slots, minlength=1 << slot_bits))]).astype(np.int32)
     postings = (segment << 32 | width - place)[np.argsort(slots)]
-    openings, lengths = np.array(openings, bool).reshape(-1, step), np.minimum(sizes, length)
-    return _Index(np.array(items, np.int64), segments, openings, lengths, slot_bits, slot_starts, postings)
+    openings = np.frombuffer(b"".join(opens for _, opens in of_segment), bool).reshape(-1, step)
+    owners, lengths = [*of_segment.values(), *of_short_text.values()], np.minimum(sizes, length)
+    return _Index(owners, list(of_short_text), segments, openings, lengths, slot_bits, slot_starts, postings)
+
+
+def _spelled(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
@@ -165,33 +238,77 @@ def _slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, item_ids: pa.Array, matching: Matching
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, item_ids: pa.Array, matching: Matching, per_item: bool
 ) -> Iterator[pa.RecordBatch]:
     index, table = _Index(**shared.value), folding_table(keep_digits=True)
-    budgets = matching.edit_budget(index.lengths)
-    needed = index.lengths + 1 - matching.q * (budgets + 1)
+    budgets, needed = matching.edit_budget(index.lengths), matching.intact_grams(index.lengths)
     widest = int(budgets.max(initial=0))
     occupied = np.diff(index.slot_starts) > 0
+    is_short = np.zeros(len(item_ids), bool)
+    is_short[list(chain.from_iterable(index.owners[len(index.lengths) :]))] = True
+    automaton = ahocorasick.Automaton()
+    for number, text in enumerate(index.short_texts, len(index.lengths)):
+        automaton.add_word(text, number)
+    automaton.make_automaton()
+    lengths = np.append(index.lengths, np.array([len(text) - 2 for text in index.short_texts], np.int64))
+
+    def passages(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        slots = _slots(codes, matching.q, index.slot_bits)
+        hits = np.flatnonzero(occupied.take(slots))
+        yield from _verified(codes, index, _dense_bands(index, hits, slots[hits], budgets, needed), budgets, widest)
+        if index.short_texts and (exact := list(automaton.iter(_spelled(codes)))):
+            ends, numbers = np.array(exact).T
+            yield numbers, np.zeros_like(ends), ends
+
     for batch in small_batches(batches):
         # The gap is too wide for an alignment to cross, and the overlap holds any occurrence whole.
         stream = CharacterStream(decoded(batch["text"]), table, gap=widest + 1)
         for block in stream.blocks(overlap=matching.passage_length + widest):
-            slots = _slots(block.codes, matching.q, index.slot_bits)
-            hits = np.flatnonzero(occupied.take(slots))
-            bands = _dense_bands(index, hits, slots[hits], budgets, needed)
-            for segments, edits, ends in _verified(block.codes, index, bands, budgets, widest):
-                lengths = index.lengths[segments]
-                rows = block.rows.take(ends - lengths // 2, mode="clip")
-                start = stream.offsets(rows, block.places.take(ends - lengths, mode="clip"))
-                end = stream.offsets(rows, block.places.take(ends - 1, mode="clip") + 1)
-                # Of a leak's many passages, one row is enough.
-                pairs = rows.astype(np.int64) << 32 | index.items[segments]
-                order = np.argsort(pairs)
-                pairs, firsts = np.unique(pairs[order], return_index=True)
-                edits, start = (np.minimum.reduceat(figure[order], firsts) for figure in (edits, start))
-                end = np.maximum.reduceat(end[order], firsts)
-                columns = [batch["key"].take(pairs >> 32), item_ids.take(pairs & 0xFFFFFFFF), edits, start, end]
-                yield pa.record_batch(columns, ["key", "item_id", "edits", "start", "end"])
+            if found := [_placed(stream, block, *some, lengths) for some in passages(block.codes)]:
+                rows, items, edits, start, end, counts = _by_item(np.hstack(found), index, is_short, per_item, widest)
+                offsets = batch["offset"].to_numpy()[rows]
+                columns = {"key": batch["key"].take(rows), "item_id": item_ids.take(items), "edits": edits}
+                columns |= {"start": start + offsets, "end": end + offsets, "items": counts, "short": is_short[items]}
+                yield pa.record_batch(columns)
+
+
+def _placed(
+    stream: CharacterStream, block: Block, numbers: np.ndarray, edits: np.ndarray, ends: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Occurrences in a block as :func:`_merged` matches, with their spans in the original texts."""
+    lengths = lengths[numbers]
+    rows = block.rows.take(ends - lengths // 2, mode="clip")
+    start = stream.offsets(rows, block.places.take(ends - lengths, mode="clip"))
+    end = stream.offsets(rows, block.places.take(ends - 1, mode="clip") + 1)
+    return _merged(np.stack([rows, numbers, edits, start, end]))
+
+
+def _merged(matches: np.ndarray) -> np.ndarray:
+    """Columns of row, number, edits, start and end, as one for each row and number, in their order."""
+    matches = matches[:, np.argsort(matches[0] << 32 | matches[1])]
+    firsts = np.flatnonzero(np.diff(matches[:2], prepend=-1).any(axis=0))
+    return np.vstack([np.minimum.reduceat(matches[:4], firsts, axis=1), np.maximum.reduceat(matches[4], firsts)])
+
+
+def _by_item(matches: np.ndarray, index: _Index, is_short: np.ndarray, per_item: bool, most_edits: int) -> np.ndarray:
+    """Matches of segments as matches of items, each with the number of items that it stands for."""
+    matches, reported = _merged(matches), []
+    for own in np.split(matches, np.flatnonzero(np.diff(matches[0])) + 1, axis=1):
+        owners = [index.owners[number] for number in own[1]]
+        own = np.repeat(own, list(map(len, owners)), axis=1)
+        own[1] = list(chain.from_iterable(owners))
+        own = _merged(own)
+        short = is_short[own[1]]
+        # Spans are the same if their ends differ by no more than edits can move them.
+        classes = np.arange(len(short)) if per_item else short.astype(np.int64)
+        for ends in own[3:]:
+            order = np.lexsort((ends, classes))
+            apart = np.diff(ends[order], prepend=0) > np.where(short[order], 0, 2 * most_edits)
+            classes[order] = np.cumsum(apart | (np.diff(classes[order], prepend=0) > 0))
+        order = np.lexsort((own[2], classes))
+        _, firsts, counts = np.unique(classes[order], return_index=True, return_counts=True)
+        reported.append(np.vstack([own[:, order[firsts]], counts]))
+    return np.hstack(reported)
 
 
 def _dense_bands(

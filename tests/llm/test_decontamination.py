@@ -8,7 +8,7 @@ from bidlake.llm.decontamination import Matching, drop_leaks, find_leaks
 from bidlake.llm.documents import load
 from bidlake.llm.queries import benchmark_leaks
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
-from tests.support import bag, table
+from tests.support import bag, counting, table
 
 
 def benchmark(spark, *items):
@@ -79,15 +79,48 @@ def test_spans_refer_to_the_original_text(spark):
     item, before = prose(0, 40), "É… " + prose(1, 60_000).replace(" ", " -- ") + " "
     leak = item.upper().replace(" ", ",\n  ")
     docs = corpus(spark, [(1, f"{before}{leak} {prose(2, 30)}"), (2, item), (3, item[:60]), (4, item[60:120])])
-    expected = [(1, 5, 0, len(before), len(before) + len(leak)), (2, 5, 0, 0, len(item))]
+    expected = [(1, 5, 0, len(before), len(before) + len(leak), 1, False), (2, 5, 0, 0, len(item), 1, False)]
     assert bag(find_leaks(docs, benchmark(spark, (5, item)))) == bag(expected)
 
 
+@pytest.mark.parametrize("block", [20, 1000])
+def test_short_items_are_found_as_whole_words_and_remove_documents_only_if_asked(spark, block):
+    texts = ["Q: who wrote MOBY DICK - Melville.", "Who wrote Moby Dick? Melvilles eyes", "Yes"]
+    docs = corpus(spark, enumerate(texts, 1))
+    items = benchmark(spark, (7, "Who wrote Moby Dick? Melville"), (8, "yes!"))
+    expected = [(1, 7, 0, 3, 33, 1, True), (3, 8, 0, 0, 3, 1, True)]
+    assert bag(find_leaks(docs, items, block_characters=block)) == bag(expected)
+    assert [drop_leaks(docs, items, short_items=asked).count() for asked in (False, True)] == [3, 1]
+
+
+def test_several_blocks_take_one_scan_and_give_the_same_leaks(spark):
+    items = [prose(n, 12 * n) for n in range(1, 7)]
+    texts = [f"É {prose(10 + n, 900)} {item.upper()} {prose(20 + n, 900)} {items[0]}" for n, item in enumerate(items)]
+    docs, known = corpus(spark, enumerate([*texts, prose(99, 900), None])), benchmark(spark, *enumerate(items))
+    counted, scanned = counting(docs)
+    found = bag(find_leaks(counted, known, block_characters=600))
+    assert scanned.value == 8 and len(found) == 11 and found == bag(find_leaks(docs, known))
+    gram_filter = decontamination._build_filter([known.select(documents.text_bytes())], 2000, Matching())
+    regions = gram_filter.regions(texts, characters.folding_table(keep_digits=True))
+    assert sum(end - start for _, start, end in regions) < sum(map(len, texts)) / 8
+
+
+def test_a_passage_that_many_items_share_is_one_row(spark):
+    instruction = prose(0, 40)
+    texts = [f"{instruction} {prose(n, 30)}" for n in range(1, 301)]
+    docs = corpus(spark, [(1, f"{instruction} {prose(999, 30)}"), (2, texts[77])])
+    items = benchmark(spark, *enumerate(texts))
+    found = find_leaks(docs, items).select("doc_id", "item_id", "items")
+    assert bag(found) == bag([(1, 0, 300), (2, 0, 299), (2, 77, 1)])
+    assert find_leaks(docs, items, per_item=True).count() == 600
+
+
 def test_odd_rows(spark):
     item, clean = prose(0, 30), [(1, prose(1, 30)), (2, None), (3, ""), (4, "yes"), (4, "yes"), (None, "other")]
     docs = with_clashing_columns(corpus(spark, [(1, item), (1, item), (None, item), *clean]))
     items = benchmark(spark, (None, item), (None, item), (1, None), (2, ""), (3, "yes"), (4, "?!"))
-    assert bag(find_leaks(docs, items).select("doc_id", "item_id")) == bag([(1, None), (None, None)])
+    found = find_leaks(docs, items).select("doc_id", "item_id", "short")
+    assert bag(found) == bag([(1, None, False), (None, None, False), (4, 3, True)])
     kept = drop_leaks(docs, items)
     assert bag(kept.select("doc_id", "text")) == bag(clean)
     assert kept.columns == docs.columns and has_clashing_columns(kept)
