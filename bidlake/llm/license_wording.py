@@ -1,47 +1,65 @@
-"""The wording that the licence classifier learns from, and that confirms its predictions."""
+"""The wording that the licence classifier learns from, and the templates that confirm its predictions.
 
-# By family: names under which its licences are granted.
+Examples are frames filled with names. The same names stand in grants, mentions and denials, so a name alone says
+which family is meant but never that anything is licensed. Every fifth frame is held out, with all of its examples.
+"""
+
+import random
+import re
+from collections.abc import Iterator, Sequence
+from itertools import chain, product
+from typing import NamedTuple
+
+# By family: the full names of its licences.
 NAMES = {
-    "agpl": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPLv3"),
-    "apache": ("the Apache License", "the Apache 2.0 license"),
-    "bsd": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "a BSD-style license"),
-    "cc-by": (
-        "CC BY",
-        "CC BY 4.0",
-        "a Creative Commons Attribution License",
-        "a Creative Commons Attribution 4.0 License",
-    ),
-    "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "a Creative Commons Attribution-NonCommercial License"),
-    "cc-by-nd": ("CC BY-ND", "a Creative Commons Attribution-NoDerivatives License"),
-    "cc-by-sa": ("CC BY-SA", "a Creative Commons Attribution-ShareAlike License"),
-    "epl": ("the Eclipse Public License",),
-    "gpl": ("the GNU General Public License", "the GNU GPL", "the GPLv2", "the GPLv3"),
-    "isc": ("the ISC License",),
-    "lgpl": ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPLv3"),
-    "mit": ("the MIT License",),
-    "mpl": ("the Mozilla Public License",),
-    "public-domain": ("CC0", "the Unlicense"),
+    "agpl": ("GNU Affero General Public License",),
+    "apache": ("Apache License", "Apache 2.0 license", "Apache Software License"),
+    "boost": ("Boost Software License", "Boost license"),
+    "bsd": ("BSD License", "BSD 3-Clause License", "2-clause BSD licence", "BSD-style license"),
+    "cc-by": ("Creative Commons Attribution License", "Creative Commons Attribution 4.0"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial License", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives License", "Attribution-NoDerivatives"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike License", "Attribution-ShareAlike"),
+    "epl": ("Eclipse Public License",),
+    "gpl": ("GNU General Public License", "GNU General Public Licence"),
+    "isc": ("ISC License",),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License"),
+    "mit": ("MIT License", "MIT licence", "MIT-style license", "Expat License"),
+    "mpl": ("Mozilla Public License",),
+    "public-domain": ("Creative Commons Zero",),
+    "zlib": ("zlib License", "zlib/libpng license"),
 }
 
-# Names that are also everyday words, as in "cc by email", and so declare a licence only after "under".
-AMBIGUOUS_NAMES = ("CC BY",)
-
-# By family: identifiers from the SPDX licence list.
+# By family: short names, most of them from the SPDX licence list.
 IDENTIFIERS = {
-    "agpl": ("AGPL",),
+    "agpl": ("AGPL", "AGPLv3"),
     "apache": ("Apache",),
-    "bsd": ("BSD",),
+    "boost": ("BSL",),
+    "bsd": ("BSD", "BSD-3-Clause"),
+    "cc-by": ("CC BY",),
+    "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"),
+    "cc-by-nd": ("CC BY-ND",),
+    "cc-by-sa": ("CC BY-SA",),
     "epl": ("EPL",),
-    "gpl": ("GPL",),
+    "gpl": ("GPL", "GNU GPL", "GPLv2", "GPLv3"),
     "isc": ("ISC",),
-    "lgpl": ("LGPL",),
+    "lgpl": ("LGPL", "GNU LGPL", "LGPLv2", "LGPLv3"),
     "mit": ("MIT",),
     "mpl": ("MPL",),
     "public-domain": ("CC0", "Unlicense"),
+    "zlib": ("zlib",),
 }
 
-# By family: openings of the licences' own texts and notices, where these do not name the licence as above.
+# Licences of no family above.
+UNLISTED_NAMES = ("Artistic License", "Open Font License", "licence of our own", "Open Database License", "license")
+VERSIONS = (" 1.0", " 2.0", "-2.1", " 3.0", " 4.0", " 4.0 International", " v2", ", version 3", "-3.0-or-later")
+
+# By family: passages of the licences' own texts and notices, where these need not name the licence.
 NOTICES = {
+    "boost": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+    ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
@@ -54,79 +72,167 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     "proprietary": (
         "All rights reserved",
         "No part of this publication may be reproduced without the prior written permission",
         "Unauthorized copying of this file is strictly prohibited",
+        "Proprietary and confidential",
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
-        "This work is dedicated to the public domain",
+        "dedicated to the public domain",
+        "placed in the public domain",
+        "released into the public domain",
+    ),
+    "zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely",
     ),
 }
 
-# What commonly stands before and after a licence's name. It tells nothing about the family.
+# Ways to grant a licence. {work} stands for a subject with its verb.
+GRANTS = (
+    "{work} licensed under {}|{work} released under {}|{work} distributed under {}|{work} available under {}|"
+    "{work} put out under {}|License: {}|SPDX-License-Identifier: {}|{work} {}-licensed|{work} published under {}|"
+    "We hand these tools over under {}|{work} provided under the terms of {}|{work} covered by {}|Licence - {}|"
+    "Use of this source code is governed by {}|Reuse is allowed on the terms of {}|{work} shared under {}|"
+    "This Source Code Form is subject to the terms of {}|{work} offered to you under {}|{work} licenced as {}|"
+    "{work} supplied subject to {}|You can redistribute it and/or modify it under the terms of {}|Under {}|"
+    "We release the code under {}|{} applies to all files in this repository|The author licenses it to you under {}|"
+    "You may copy and use it according to {}|{work} open source under {}|{work} made available pursuant to {}|"
+    "This project uses {}|Feel free to adapt it as permitted by {}|{work} {} licensed|This package comes with {}|"
+    "{work} licensed with {}|@license {}|Terms of use: {}|Contributions are accepted under {}|{work} under {}|"
+    "Permission is granted to copy this document under {}|{work} dual-licensed under {}|{work} relicensed under {}"
+).split("|")
+
+# Invented sentences that name a licence without granting it.
+MENTIONS = (
+    "{} is a popular choice among developers|The article explains {} in plain words|What does {} say about patents|"
+    "{} was written many years ago|Few people have ever read {}|The court examined {} at length|I prefer {}|"
+    "Critics argue that {} is too strict|How does {} differ from others|Our seminar will discuss {} next week|"
+    "The history of {} is long|She gave a talk about {}|{} requires attribution and allows commercial use|"
+    "They were accused of violating {}|Lawyers disagree on whether {} is enforceable|Should we switch to {}|"
+    "Is it compatible with {}|A comparison between {} and its rivals|He asked a question concerning {}|"
+    "There are many myths surrounding {}|Many companies avoid {} for legal reasons|{} has been translated often|"
+    "If a library were released under {}, could we link it|Licenses such as {} are called permissive|"
+    "Why would anyone publish under {}|The students studied {} with their teacher|The abbreviation {} stands for it|"
+    "Room {} is on the left|{} appears in the table below|The survey found that {} lost ground|We talked of {}|"
+    "About half of all projects choose {}|{} announced its results|Read more on {} in our blog|Nobody mentioned {}|"
+    "They are considering {} but have not decided|An essay on {}|Gate {} was closed|It is shorter than {}"
+).split("|")
+DENIALS = (
+    "{work} not licensed under {}|{work} not available under {}|{work} no longer distributed under {}|"
+    "{work} never published under {}|{work} not offered under {}|{} does not apply to these files|"
+    "{work} not covered by {}|The images aren't provided under {}|We cannot release the code under {}|"
+    "The logo isn't shared under {}|{work} not {} licensed|{work} excluded from {}|{work} not under {}|"
+    "Nothing here is licensed under {}|{work} no longer subject to {}|We do not use {}|{work} exempt from {}|"
+    "None of the data is released under {}|It is neither free nor available under {}|It will never be under {}|"
+    "You may not redistribute it under {}|They refused to license it under {}|{work} not yet released under {}"
+).split("|")
+
+WORKS = (
+    "|||This work is|This project is|The code is|All content is|This file is|The library is|Text is|The data are|"
+    "This software is|These photos are|It was|This program is free software and"
+).split("|")
+CHOICES = (" or ", " and ", " or, at your option, ", "/", " or under ")
+
+# What may stand before and after any of these sentences without changing what it says.
 OPENINGS = (
-    "",
-    "Licensed",
-    "Released",
-    "Distributed",
-    "This work is licensed",
-    "Text is available",
-    "Copyright (c) the authors, published",
-    "This program is free software: you can redistribute it and/or modify it",
-)
+    "Copyright (c) 2020 the authors.|Copyright Example Inc. and contributors.|A small tool for parsing dates.|Note:|"
+    "Written by a group at MIT during one summer.|Ein Werkzeug mit vielen Funktionen.|It runs on an Apache server.|"
+    "The MIT campus hosts the mirror.|MIT students made it.|The BSD port is maintained here.|Thanks to the MIT staff.|"
+    "Apache volunteers helped."
+).split("|")
 CLOSINGS = (
-    "",
-    "4.0 International",
-    "Version 2.0",
-    "version 3",
-    "as published by the Free Software Foundation, or (at your option) any later version",
-    "see the file LICENSE for the terms",
-    "you may not use this file except in compliance with the License",
-)
-
-# Invented sentences that share words with notices but grant nothing.
+    "as published by the Free Software Foundation, or (at your option) any later version|- see the file LICENSE|"
+    "; you may not use this file except in compliance with the License|unless otherwise noted|since last year|"
+    ". There is no warranty.|that can be found in the accompanying file|. See COPYING for details."
+).split("|")
+
+# Invented sentences that share words with notices but name no licence.
 LOOKALIKES = (
-    "You need a license to drive on public roads",
-    "The general public was not told",
-    "She studied under two professors at MIT",
-    "The Apache server runs under heavy load",
-    "All seats are reserved for members with voting rights",
-    "Human rights groups were granted permission to visit",
-    "A creative use of the commons",
-    "The eclipse drew a large public",
-    "Mozilla released version 3 of its browser",
-    "BSD and GNU tools differ in their options",
-    "Please cc me on the files",
-    "The domain is public and free of charge",
-    "This work is licensed under a license of our own",
-    "The attribution of the painting is under review",
-    "Any person may obtain a copy of the documentation",
-    "Call 0 2 3 4 to copy the source code",
-)
-
-# Words that are no feature on their own or in pairs.
-STOP_WORDS = "a an and are as at be by for from in into is it of on or that the this to was with".split()
+    "You need a license to drive on public roads|The general public was not told|She studied under a professor at MIT|"
+    "The Apache server runs under heavy load|All seats are reserved for members with voting rights|"
+    "Human rights groups were granted permission to visit|A creative use of the commons|The eclipse drew a crowd|"
+    "Mozilla released version 3 of its browser|BSD and GNU tools differ in their options|Please cc me by Friday|"
+    "The domain is public and free of charge|The attribution of the painting is under review|He is a licensed pilot|"
+    "Any person may obtain a copy of the documentation|The prisoner was released under guard|The table is reserved|"
+    "Food was distributed under supervision|Grants are available under the new law|The hill is covered by snow|"
+    "The novel was published under a pen name|Prices are subject to change|Data is compressed with zlib|"
+    "It was done under the terms of the treaty|Her licence expired in May|The news gave sales a boost|"
+    "All of these rights matter|The project is open source|This file is large|The software is provided by a vendor"
+).split("|")
+
+# An x is any word that the classifier does not know. Some short names are everyday words, such as the German "mit".
+_NOISE = ("x", "x", "x mit x", "mit x", "x boost x")
+_SHORT_GRANTS = ("Licensed under {}", "License: {}", "SPDX-License-Identifier: {}", "{} licensed")
+_RELATED = ({"agpl", "gpl", "lgpl"}, {"cc-by", "cc-by-nc", "cc-by-nd", "cc-by-sa"}, {"apache", "bsd", "mit"})
+_DECISIVE_WORDS = "under licensed not no never nothing none neither nor cannot refused if".split()
+_FILLINGS = 28
+_VARIANTS = 8
+
+
+class Example(NamedTuple):
+    """A paragraph, whether it is a notice, and the families that it grants."""
+
+    body: str
+    notice: bool
+    families: Sequence[str]
+    held_out: bool
 
 
 def templates() -> list[tuple[str, str]]:
-    """Each family with each wording that declares it."""
-    return [
-        *((family, f"under {name}") for family, names in NAMES.items() for name in names),
-        *(
-            (family, name.removeprefix("the ").removeprefix("a "))
-            for family, names in NAMES.items()
-            for name in names
-            if name not in AMBIGUOUS_NAMES
-        ),
-        *((family, f"SPDX-License-Identifier: {name}") for family, names in IDENTIFIERS.items() for name in names),
-        *((family, notice) for family, notices in NOTICES.items() for notice in notices),
-    ]
-
-
-def choices(family: str) -> list[str]:
-    """The word pairs that put a family in a list of licences, as in "MIT or Apache"."""
-    names = map(str.lower, IDENTIFIERS.get(family, ()))
-    return [pair for name in names for word in ("or", "and") for pair in (f"{name} {word}", f"{word} {name}")]
+    """Each family with each name and passage that confirms it."""
+    return [(family, text) for table in (NAMES, IDENTIFIERS, NOTICES) for family in table for text in table[family]]
+
+
+def all_names() -> str:
+    """The names and versions in lower case, without the words that tell no licence from another."""
+    names = " ".join(chain(VERSIONS, *NAMES.values(), *IDENTIFIERS.values())).lower()
+    return re.sub(r"licen[cs]e\b(?<!unlicense)|software|library", "", names)
+
+
+def examples() -> Iterator[Example]:
+    """The same few thousand examples in every run."""
+    draw = random.Random(0)
+
+    def sometimes(choices: Sequence[str], share: float) -> str:
+        return draw.choice(choices) if draw.random() < share else ""
+
+    def surrounded(sentence: str) -> str:
+        return f"{sometimes(_NOISE, 0.25)} {sometimes(OPENINGS, 0.25)} {sentence} {sometimes(CLOSINGS, 0.25)}"
+
+    def named(*families: str) -> str:
+        names = (draw.choice(draw.choice([NAMES, IDENTIFIERS])[family]) for family in families)
+        versioned = [sometimes(["the ", "the ", "a "], 0.55) + name + sometimes(VERSIONS, 0.35) for name in names]
+        return draw.choice(CHOICES).join(versioned) or f"the {draw.choice(UNLISTED_NAMES)}"
+
+    def blurred(frame: str) -> str:
+        """The frame with some words made unknown, as they will be in wordings that nobody has listed."""
+        return " ".join("x" if _is_replaceable(word) and draw.random() < 0.2 else word for word in frame.split())
+
+    for frames in (GRANTS, MENTIONS, DENIALS):
+        for number, frame in enumerate(frames, 1):
+            for _ in range(_FILLINGS):
+                families, held_out = draw.sample(sorted(NAMES), draw.choices(range(3), [1, 15, 4])[0]), number % 5 == 0
+                sentence = (frame if held_out else blurred(frame)).format(named(*families), work=draw.choice(WORKS))
+                yield Example(surrounded(sentence), frames is GRANTS, families if frames is GRANTS else [], held_out)
+    for _ in range(_FILLINGS):
+        yield from (Example(surrounded(text), True, [family], False) for family in NOTICES for text in NOTICES[family])
+        yield from (Example(text, False, [], False) for text in _NOISE)
+    for _ in range(_VARIANTS):
+        yield from (Example(surrounded(text), False, [], n % 5 == 0) for n, text in enumerate(LOOKALIKES, 1))
+    # Names of related families share most of their words, so they are also met alone and in every pair.
+    for first, second in product(NAMES, repeat=2):
+        related = any({first, second} <= group for group in _RELATED)
+        families, count = ([first], 20) if first == second else ([first, second], 8 if related else 1)
+        for _ in range(count):
+            yield Example(draw.choice(_SHORT_GRANTS).format(named(*families)), True, families, False)
+    # A full name that stands alone is the heading of a licence's text.
+    for family, names in NAMES.items():
+        for ending in ("", f" ({IDENTIFIERS[family][0]})", ", Version 2.0", " Copyright (c) 2020"):
+            yield from (Example(name + ending, True, [family], False) for name in names)
+
+
+def _is_replaceable(word: str) -> bool:
+    return word.isalpha() and word.lower() not in _DECISIVE_WORDS

@@ -1,134 +1,155 @@
 """Scans documents for licence notices with a trained paragraph classifier. No Python runs on the executors.
 
-A paragraph's features are the words and word pairs that it shares with known licence wording. A multinomial
-logistic regression assigns it a family or ``unknown``, with probabilities calibrated on held-out examples, and a
-family is confirmed if the paragraph also holds most of one of its templates. So is any other family whose template
-it holds whole, as with a dual licence. The fitted weights are a small table, so scoring is a join and a sum. Texts
-are not shuffled: a paragraph without features is ``unknown`` by the intercepts alone, and any other is reduced to
-its few features first.
+A paragraph's features are the words and word pairs that it shares with known licence wording. Logistic regressions
+give the probability that it is a notice at all and not ``unknown``, calibrated on wordings held out whole, and for each
+family the probability that a notice like it grants that family. A family is predicted if the product is high enough, so
+a dual licence gets two. A template can then confirm a prediction, but never makes one.
+
+The fitted weights are a small table, so scoring is a join and a sum. Texts are not shuffled: a paragraph without
+features is ``unknown``, and any other is reduced to its few features first.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidlake.llm import license_wording as wording
 from bidlake.llm.documents import document_key
 from bidlake.llm.sampling import draw
+from bidlake.operators.batches import stack
+from bidlake.storage.location import Location
 from bidlake.storage.scratch import materialize
 
 UNKNOWN = "unknown"
 
 # A line break ends a paragraph after a sentence or before a blank line, so a wrapped notice stays whole.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*+\n)\s*+"
-_WORD = r"[\p{L}\p{N}]+"
-# Each known wording is learned in this many variants, of which every fourth is held out for calibration.
-_VARIANTS = 32
-_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+# The conditions of a Creative Commons licence are part of its word, so that CC BY is no part of CC BY-NC.
+_WORD = r"[\p{L}\p{N}]++(?:-(?:nc|nd|sa|noncommercial|noderivatives|sharealike)\b)?"
+# Words that are no feature on their own or in pairs. The last two mark a paragraph's start and end.
+_STOP_WORDS = "an and are as at be by for from in into is it of on or that this to was with ^ $".split()
+# Whether a paragraph is a notice is judged with the names masked, so what is learned with one holds for all.
+_MASK = "#"
+_NAME_WORDS = sorted(set(re.findall(_WORD.replace(r"\p{L}\p{N}", "a-z0-9"), wording.all_names())) - {*_STOP_WORDS})
+_SCALES = [tenths / 10 for tenths in range(3, 16)]
+_SHIFTS = [quarters / 4 for quarters in range(-8, 9)]
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A fitted classifier. Its tables hold only the built-in wording, so they are small enough to broadcast."""
+    """A fitted classifier. Its table holds only the built-in wording, so it is small enough to broadcast."""
 
-    families: tuple[str, ...]
-    """By class number; the first is ``unknown``."""
-    vocabulary: DataFrame
-    templates: tuple[tuple[int, list[str]], ...]
-    """Each template's class number and grams."""
+    families: Sequence[str]
+    """By class number. The first is ``unknown``, whose logit is that of *not* being unknown."""
     weights: DataFrame
-    """Each ``gram`` with its ``weights``, by class number."""
-    intercepts: tuple[float, ...]
-    temperature: float
-    unknown_shift: float
-    min_similarity: float
+    """Each ``gram`` with its ``hash`` and its ``weights``, by class number."""
+    intercepts: Sequence[float]
+    templates: Sequence[Sequence[Sequence[str]]]
+    """By class number, the grams of each template."""
 
 
-def fit_licenses(docs: DataFrame, sample_size: int = 2000, min_similarity: float = 0.8) -> LicenseModel:
-    """Learn the families from variants of their wording, and ``unknown`` from look-alikes and ordinary text.
+def fit_licenses(docs: DataFrame, sample_size: int = 2000) -> LicenseModel:
+    """Learn from the built-in grants, mentions and denials, and from ordinary text as more of ``unknown``.
 
-    The ordinary text is at most ``sample_size`` paragraphs of ``docs``, without those that hold a template; an
-    empty table will do. ``min_similarity`` is the share of a template's features that confirms a family.
+    The ordinary text is at most ``sample_size`` paragraphs of ``docs``, without those that hold a template of several
+    words; an empty table will do.
     """
     spark, known = docs.sparkSession, wording.templates()
-    families = (UNKNOWN, *sorted({family for family, _ in known}))
-    notices = _labelled(spark, ((families.index(family), text) for family, text in known))
-    lookalikes = _labelled(spark, ((0, text) for text in ("", *wording.LOOKALIKES)))
-    around = [*wording.OPENINGS, *wording.CLOSINGS, *(pair for family in families for pair in wording.choices(family))]
-    vocabulary = materialize(_vocabulary(spark, [*(text for _, text in known), *around]))
-    featured = _with_features(notices, ["label", "number"], vocabulary)
-    templates = tuple(sorted(map(tuple, featured.select("label", "grams").collect())))
-    written = _with_features(_variants(notices.union(lookalikes)), ["label", "number"], vocabulary, keep_all=True)
-    ordinary = _ordinary_paragraphs(docs, sample_size, vocabulary, templates, min_similarity)
+    families = [UNKNOWN, *sorted({family for family, _ in known})]
+    written = _table(spark, wording.examples(), "body string, notice boolean, families array<string>, held_out boolean")
+    named = _table(spark, known, "family string, body string")
+    vocabulary = materialize(_vocabulary(written.where("NOT held_out").select("body").union(named.select("body"))))
+    inner = F.filter("grams", lambda gram: ~gram.rlike(f"[{_MASK}$^]"))
+    found = _with_features(named, ["family", "number"], vocabulary).select("family", inner).collect()
+    templates = [sorted(grams for own, grams in found if own == family) for family in families]
+
+    featured = _with_features(written, written.drop("body").columns, vocabulary, keep_all=True)
+    ordinary = _ordinary_paragraphs(docs, sample_size, vocabulary, [grams for _, grams in found if len(grams) > 1])
     # The examples are bounded, and in one sorted partition every run fits the same weights.
-    examples = materialize(written.unionByName(ordinary).repartition(1).sortWithinPartitions("label", "number"))
-    held_out = F.col("number") % 4 == 0
-    weights, intercepts = _regress(examples.where(~held_out))
-    temperature, shift = _calibrate(_with_logits(examples.where(held_out), ["label", "number"], weights, intercepts))
-    return LicenseModel(families, vocabulary, templates, weights, intercepts, temperature, shift, min_similarity)
-
-
-def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row for each paragraph, of whole texts, and each family that is its likeliest class or is confirmed in it.
-
-    Returns ``doc_id``, the ``paragraph``'s number from 0, the ``family``, its calibrated ``probability``, the
-    ``similarity`` to the family's nearest template, and whether that has ``confirmed`` it. The likeliest family,
-    and one in a list such as "MIT or Apache", needs most of a template, and any other a whole one. A template that
-    is only part of another family's, as CC BY is of CC BY-SA, confirms nothing. The families of a paragraph share
-    its probability; ties go to ``unknown`` and then to the first by name. Null and empty texts give no rows,
-    repeated rows are reported once, and a null id is reported as null.
+    examples = materialize(stack([featured, ordinary]).repartition(1).sortWithinPartitions("number"))
+    naming = sorted({gram for _, grams in found for gram in grams if " " not in gram})
+    by_gram = _regress(examples.where("NOT held_out"), families, naming)
+    scale, shift = _calibrate(_with_logits(examples.where("held_out"), ["number", "notice"], *_weights(spark, by_gram)))
+    calibrated = {gram: [scale * first + (shift if not gram else 0), *rest] for gram, (first, *rest) in by_gram.items()}
+    weights, intercepts = _weights(spark, calibrated)
+    return LicenseModel(families, materialize(vocabulary.join(weights, "gram", "left")), intercepts, templates)
+
+
+def save_licenses(model: LicenseModel, folder: Location) -> None:
+    """Write the model to a new folder, so that later runs need not fit it."""
+    model.weights.write.parquet((folder / "weights").path)
+    (folder / "model.json").write_text(json.dumps([model.families, model.intercepts, model.templates]))
+
+
+def load_licenses(folder: Location) -> LicenseModel:
+    """What :func:`save_licenses` wrote."""
+    families, intercepts, templates = json.loads((folder / "model.json").read_text())
+    return LicenseModel(families, folder.spark.read.parquet((folder / "weights").path), intercepts, templates)
+
+
+def find_notices(
+    docs: DataFrame, model: LicenseModel, threshold: float = 0.5, min_similarity: float = 0.8
+) -> DataFrame:
+    """One row for each paragraph, of whole texts, and each family whose probability in it is above ``threshold``.
+
+    Returns ``doc_id``, the ``paragraph``'s number from 0, the ``family``, its ``probability``, the probability that the
+    paragraph is a ``notice`` at all, the ``similarity``, which is the share that it holds of the family's nearest
+    template, and whether that has ``confirmed`` the family. A likely notice in which no family is likely, as that of an
+    unlisted licence, has one unconfirmed row with the family ``unknown``. Null and empty texts give no rows, repeated
+    rows are reported once, and a null id is reported as null.
     """
-    keys = ["key", "paragraph"]
-    featured = _with_features(_paragraphs(docs), keys, model.vocabulary)
-    scored = _with_logits(featured, keys, model.weights, model.intercepts)
-    choices = [wording.choices(family) for family in model.families]
-    # Comparing with all templates is slow, and needless without a prediction, a list or some template's longest gram.
-    signs = sorted({max(grams, key=len) for _, grams in model.templates}.union(*choices))
-    label, likeliest = F.col("label"), F.col("likeliest")
-    listed = F.arrays_overlap("grams", F.get(_constant(choices, "array<array<string>>"), label))
-    expected = (label == likeliest) | listed
-    own = F.filter("held", lambda template: template.label == label)
+    keys, label = ["key", "paragraph"], F.col("label")
+    featured = _with_features(_paragraphs(docs), keys, model.weights.select("hash", "gram"))
+    notice = _logistic(F.get("logits", 0))
+
+    def probability(label: Column) -> Column:
+        return F.when(label == 0, notice).otherwise(notice * _logistic(F.get("logits", label)))
+
+    likely = F.filter(F.sequence(F.lit(1), F.lit(len(model.families) - 1)), lambda each: probability(each) > threshold)
+    similarity = _best_share(F.get(_constant(model.templates, "array<array<array<string>>>"), label))
     return (
-        _with_odds(scored, F.lit(model.temperature), F.lit(model.unknown_shift))
-        .withColumn("likeliest", F.array_position("odds", F.array_max("odds")).cast("int") - 1)
-        .where((likeliest > 0) | F.arrays_overlap("grams", _constant(signs, "array<string>")))
-        .withColumn("held", _held(model.templates))
-        .withColumn("close", F.filter("held", lambda template: template.share >= model.min_similarity))
-        .withColumn("label", F.explode(F.array_remove(F.array_union(F.array(likeliest), F.col("close.label")), 0)))
-        .withColumn("confirmed", F.exists("close", lambda template: _confirms(template, label, expected)))
-        .where((label == likeliest) | F.col("confirmed"))
+        _with_logits(featured, keys, model.weights, model.intercepts)
+        .where(notice > threshold)
+        .withColumn("label", F.explode_outer(likely))
+        .fillna(0, "label")
         .select(
             "key.doc_id",
             "paragraph",
             F.get(F.lit(list(model.families)), label).alias("family"),
-            (F.get("odds", label) / F.col("total")).alias("probability"),
-            F.array_max(own["share"]).alias("similarity"),
-            "confirmed",
+            probability(label).alias("probability"),
+            notice.alias("notice"),
+            similarity.alias("similarity"),
+            F.ifnull(similarity >= min_similarity, F.lit(False)).alias("confirmed"),
         )
     )
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per ``doc_id``, null too, from the confirmed results of :func:`find_notices`.
+    """One row per ``doc_id``, null too, from the results of :func:`find_notices`.
 
-    ``licenses`` lists the families in order, and ``license`` is the most probable one, with its ``probability``.
-    Without any, as for a null or empty text, they are empty, ``unknown`` and null. No documents give no rows.
-    Equally probable families go to the last by name. Texts are read whole, and other columns are ignored.
+    ``licenses`` lists the confirmed families in order, and ``license`` is the most probable one, of equally probable
+    ones the first, with its ``probability``. Without any, as for a null or empty text, they are empty, ``unknown`` and
+    null. ``unidentified`` says whether there is a notice of no family, or of one that is not confirmed. Texts are read
+    whole, other columns are ignored, and no documents give no rows.
     """
-    found = find_notices(docs, model).where("confirmed")
+    confirmed = F.col("confirmed")
+    best = F.min(F.when(confirmed, F.struct((-F.col("probability")).alias("doubt"), "family")))
     return (
-        found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
+        stack([find_notices(docs, model), docs.select("doc_id")])
         .groupBy("doc_id")
         .agg(
-            F.coalesce(F.max(F.struct("probability", "family")).family, F.lit(UNKNOWN)).alias("license"),
-            F.max("probability").alias("probability"),
-            F.array_sort(F.collect_set("family")).alias("licenses"),
+            F.ifnull(best.family, F.lit(UNKNOWN)).alias("license"),
+            (-best.doubt).alias("probability"),
+            F.array_sort(F.collect_set(F.when(confirmed, F.col("family")))).alias("licenses"),
+            (F.count_if(~confirmed) > 0).alias("unidentified"),
         )
     )
 
@@ -139,26 +160,30 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _word_pairs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``word`` of a ``body`` with the ``next`` one. A body without words has one row of nulls."""
-    words = F.regexp_extract_all(F.lower("body"), F.lit(_WORD), 0)
+    """Each ``word`` of a ``body`` but the articles with the ``next`` one, between marks for its start and end."""
+    words = F.array_remove(F.array_remove(F.regexp_extract_all(F.lower("body"), F.lit(_WORD), 0), "the"), "a")
     return (
-        rows.select(*keys, words.alias("words"))
+        rows.select(*keys, F.concat(F.lit(["^"]), words, F.lit(["$"])).alias("words"))
         .select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
         .select(*keys, "word", F.get("words", F.col("place") + 1).alias("next"))
     )
 
 
-def _vocabulary(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
-    pairs = _word_pairs(spark.range(1, numPartitions=1).select(F.explode(F.lit(texts)).alias("body")), [])
-    grams = pairs.union(pairs.select("word", F.lit(None)))
-    telling = ~F.col("word").isin(wording.STOP_WORDS) | ~F.col("next").isin(wording.STOP_WORDS)
-    named = F.concat_ws(" ", "word", "next").alias("gram")
-    return grams.where(telling).select(F.xxhash64("word", "next").alias("hash"), named).distinct()
+def _gram_words() -> list[list[Column]]:
+    """The grams that begin at a ``word``: itself, its pair, and its pair with any word of a name masked."""
+    pair = [F.col("word"), F.col("next")]
+    return [pair[:1], pair, [F.when(word.isin(_NAME_WORDS), _MASK).otherwise(word) for word in pair]]
+
+
+def _vocabulary(bodies: DataFrame) -> DataFrame:
+    grams = (F.struct(F.xxhash64(*own).alias("hash"), F.concat_ws(" ", *own).alias("gram")) for own in _gram_words())
+    telling = F.exists(F.split("gram", " "), lambda word: ~word.isin(_STOP_WORDS))
+    return _word_pairs(bodies, []).select(F.inline(F.array(*grams))).distinct().where(telling)
 
 
 def _with_features(rows: DataFrame, keys: Sequence[str], vocabulary: DataFrame, keep_all: bool = False) -> DataFrame:
     """The ``grams`` of the vocabulary in each ``body``. Rows without any are left out, unless told otherwise."""
-    hashes = F.explode(F.array(F.xxhash64("word"), F.xxhash64("word", "next"))).alias("hash")
+    hashes = F.explode(F.array(*(F.xxhash64(*words) for words in _gram_words()))).alias("hash")
     return (
         _word_pairs(rows, keys)
         .select(*keys, hashes)
@@ -172,73 +197,71 @@ def _constant(value: Sequence, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _held(templates: Sequence[tuple[int, list[str]]]) -> Column:
-    """For each template its ``label``, the ``part`` of it that the ``grams`` hold, and that part's ``share``."""
-
-    def held(template: Column) -> Column:
-        part = F.array_intersect(template.grams, "grams")
-        share = F.size(part) / F.size(template.grams)
-        return F.struct(template.label.alias("label"), part.alias("part"), share.alias("share"))
+def _table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows from Python with their ``number``, as a table that needs no Python to be read."""
+    names = StructType.fromDDL(schema).names
+    objects = json.dumps([dict(zip(names, row)) for row in rows])
+    # Unless it depends on a column, the whole table is parsed into the plan and printed with it.
+    parsed = F.from_json(F.when(F.col("id") == 0, objects), f"array<struct<{schema}>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(parsed))
+    return materialize(numbered.select(F.col("pos").cast("long").alias("number"), "col.*"))
 
-    rows = [{"label": label, "grams": grams} for label, grams in templates]
-    return F.transform(_constant(rows, "array<struct<label: int, grams: array<string>>>"), held)
 
+def _best_share(templates: Column) -> Column:
+    """The greatest share of any of these templates that the ``grams`` hold."""
+    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)))
 
-def _confirms(template: Column, label: Column, expected: Column) -> Column:
-    """Whether one of the ``close`` templates is evidence of this class, and not just part of another's wording."""
 
-    def covers(other: Column) -> Column:
-        within = F.size(F.array_except(template.part, other.part)) == 0
-        return (other.label != label) & (F.size(other.part) > F.size(template.part)) & within
+def _logistic(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
 
-    return (template.label == label) & (expected | (template.share == 1)) & ~F.exists("close", covers)
 
+def _ordinary_paragraphs(
+    docs: DataFrame, sample_size: int, vocabulary: DataFrame, templates: Sequence[Sequence[str]]
+) -> DataFrame:
+    some = draw(docs.select("doc_id", "text"), sample_size // 10, "doc_id", "text")
+    drawn = _paragraphs(some).withColumn("number", F.xxhash64("key", "paragraph")).orderBy("number").limit(sample_size)
+    featured = _with_features(drawn, ["number"], vocabulary, keep_all=True)
+    ordinary = featured.where(_best_share(_constant(templates, "array<array<string>>")) < 1)
+    return ordinary.withColumns(dict.fromkeys(["notice", "held_out"], F.lit(False)))
 
-def _labelled(spark: SparkSession, texts: Iterable[tuple[int, str]]) -> DataFrame:
-    rows = (
-        F.struct(F.lit(label).alias("label"), F.lit(number).alias("number"), F.lit(text).alias("body"))
-        for number, (label, text) in enumerate(texts)
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
+def _regress(examples: DataFrame, families: Sequence[str], naming: Sequence[str]) -> dict[str, list[float]]:
+    """The weights of each gram by class number, with the intercepts under the empty gram.
 
-def _variants(examples: DataFrame) -> DataFrame:
-    """Each example bare, and between openings and closings drawn at random."""
+    The classes share no feature, so all their regressions are fitted as one. Those of the families learn from the
+    notices alone, and from the grams that have one of the ``naming`` words.
+    """
 
-    def drawn(choices: Sequence[str]) -> Column:
-        turn = F.pmod(F.hash("body", "variant", F.lit(len(choices))), F.lit(len(choices)))
-        return F.when(F.col("variant") >= 4, F.get(F.lit(list(choices)), turn))
+    def holds(gram: Column, words: Sequence[str]) -> Column:
+        return F.exists(F.split(gram, " "), lambda word: word.isin(words))
 
-    return examples.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1)))).select(
-        "label",
-        (F.col("number") * _VARIANTS + F.col("variant")).cast("long").alias("number"),
-        F.concat_ws(" ", drawn(wording.OPENINGS), "body", drawn(wording.CLOSINGS)).alias("body"),
+    label = F.col("label")
+    grams = F.array_append(F.when(label == 0, F.col("masked")).otherwise(F.col("naming")), "")
+    cases = materialize(
+        examples.withColumn("naming", F.filter("grams", lambda gram: holds(gram, naming)))
+        .withColumn("masked", F.filter("grams", lambda gram: ~holds(gram, _NAME_WORDS)))
+        .withColumn("label", F.explode(F.sequence(F.lit(0), F.col("notice").cast("int") * (len(families) - 1))))
+        .select(
+            F.transform(grams, lambda gram: F.concat_ws(":", label, gram)).alias("terms"),
+            F.when(label == 0, F.col("notice"))
+            .otherwise(F.array_contains("families", F.get(F.lit(families), label)))
+            .cast("int")
+            .alias("truth"),
+        )
     )
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(cases)
+    regression = LogisticRegression(labelCol="truth", regParam=1e-5, maxIter=40)
+    fitted = regression.setParams(fitIntercept=False, standardization=False).fit(encoder.transform(cases))
+    weights = defaultdict(lambda: [0.0] * len(families))
+    for term, weight in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
+        number, gram = term.split(":")
+        weights[gram][int(number)] = round(weight, 4)
+    return weights
 
 
-def _ordinary_paragraphs(
-    docs: DataFrame,
-    sample_size: int,
-    vocabulary: DataFrame,
-    templates: Sequence[tuple[int, list[str]]],
-    min_similarity: float,
-) -> DataFrame:
-    some = draw(docs.select("doc_id", "text"), sample_size // 10, "doc_id", "text")
-    drawn = _paragraphs(some).withColumn("number", F.xxhash64("key", "paragraph")).orderBy("number").limit(sample_size)
-    featured = _with_features(drawn, ["number"], vocabulary, keep_all=True)
-    ordinary = featured.where(F.array_max(_held(templates)["share"]) < min_similarity)
-    return ordinary.select(F.lit(0).alias("label"), "number", "grams")
-
-
-def _regress(examples: DataFrame) -> tuple[DataFrame, tuple[float, ...]]:
-    """The table of weights, and the intercepts, that predict the ``label`` from the ``grams``."""
-    encoder = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(examples)
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
-    fitted = regression.fit(encoder.transform(examples))
-    by_gram = json.dumps(dict(zip(encoder.vocabulary, fitted.coefficientMatrix.toArray().T.tolist())))
-    rows = F.explode(F.from_json(F.lit(by_gram), "map<string, array<double>>")).alias("gram", "weights")
-    weights = materialize(examples.sparkSession.range(1, numPartitions=1).select(rows))
-    return weights, tuple(map(float, fitted.interceptVector.toArray()))
+def _weights(spark: SparkSession, by_gram: Mapping[str, list[float]]) -> tuple[DataFrame, list[float]]:
+    return _table(spark, by_gram.items(), "gram string, weights array<double>").drop("number"), by_gram[""]
 
 
 def _with_logits(
@@ -256,23 +279,9 @@ def _with_logits(
     )
 
 
-def _with_odds(predicted: DataFrame, temperature: Column, unknown_shift: Column) -> DataFrame:
-    """Add each class's calibrated ``odds``, and the ``total`` that turns them into probabilities."""
-    odds = F.transform(
-        "logits", lambda logit, label: F.exp((logit + F.when(label == 0, unknown_shift).otherwise(0)) / temperature)
-    )
-    total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
-    return predicted.withColumn("odds", odds).withColumn("total", total)
-
-
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
-    """The temperature, and the shift of the ``unknown`` class, with the least log loss on these examples."""
-    trials = held_out.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
-    trials = trials.withColumn("shift", F.explode(F.lit(list(_UNKNOWN_SHIFTS))))
-    return (
-        _with_odds(trials, F.col("temperature"), F.col("shift"))
-        .groupBy("temperature", "shift")
-        .agg(F.avg(F.log("total") - F.log(F.get("odds", "label"))).alias("loss"))
-        .orderBy("loss", "temperature", "shift")
-        .first()[:2]
-    )
+    """The scale and shift of the logit of being a notice that have the least log loss on these examples."""
+    trials = held_out.withColumn("scale", F.explode(F.lit(_SCALES))).withColumn("shift", F.explode(F.lit(_SHIFTS)))
+    logit = F.get("logits", 0) * F.col("scale") + F.col("shift")
+    loss = F.log1p(F.exp(F.when(F.col("notice"), -logit).otherwise(logit)))
+    return trials.groupBy("scale", "shift").agg(F.avg(loss).alias("loss")).orderBy("loss", "scale", "shift").first()[:2]

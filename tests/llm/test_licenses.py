@@ -1,7 +1,14 @@
+import math
+import re
+from dataclasses import replace
+from itertools import pairwise, product
+
 import pytest
+from pyspark.sql import functions as F
 
+from bidlake.llm import licenses
 from bidlake.llm.documents import load
-from bidlake.llm.licenses import find_notices, fit_licenses, scan_licenses
+from bidlake.llm.licenses import find_notices, fit_licenses, load_licenses, save_licenses, scan_licenses
 from bidlake.llm.queries import document_licenses
 from tests.llm.support import corpus, prose, with_clashing_columns
 from tests.support import bag, plan
@@ -58,6 +65,78 @@ def test_bare_names_and_dual_licences(spark, model):
     assert {texts[row.doc_id]: row.licenses for row in found} == expected
 
 
+def licenses_of(spark, model, texts):
+    texts = list(texts)
+    return {texts[row.doc_id]: row for row in scan_licenses(corpus(spark, enumerate(texts)), model).collect()}
+
+
+def test_a_name_counts_only_where_it_is_granted(spark, model):
+    # Made up for the test.
+    expected = {
+        "Seat CC0 is by the window.": [],
+        "This file is not released under the MIT License.": [],
+        "The lecture compared the MIT License with the GNU General Public License.": [],
+        "License: MIT": ["mit"],
+        "This project is MIT licensed.": ["mit"],
+        "Licensed under GPL-3.0.": ["gpl"],
+        "Licensed under MPL 2.0.": ["mpl"],
+        "Released under the GPL, version 2.": ["gpl"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "Licensed under the Invented Community License.": [],
+    }
+    found = licenses_of(spark, model, expected)
+    assert {text: row.licenses for text, row in found.items()} == expected
+    assert [text for text, row in found.items() if row.unidentified] == list(expected)[-1:]
+
+
+def test_precision_recall_and_calibration_on_frames_that_fitting_never_saw(spark, model, record_property):
+    # Made up for the test.
+    grants = (
+        "Everything in this folder ships under {}.|The maintainers distribute the plugin under {}.|"
+        "Our fonts may be reused under {}.|Source and binaries fall under {}.|Copying is governed by {}.|"
+        "I hereby license my thesis under {}.|The dataset has been made public under {}.|Code license is {}.|"
+        "Anyone may remix these maps under the conditions of {}.|The firmware remains covered by {}.|"
+        "Usage rights follow {}.|(c) 2031 Example Ltd, licensed to the public under {}."
+    ).split("|")
+    others = (
+        "A podcast episode dissected {}.|My neighbour has never heard of {}.|The fonts do not fall under {}.|"
+        "{} confuses most beginners.|Chapter nine is devoted to {}.|Would {} suit a hardware design?|"
+        "The plugin was never placed under {}.|Their lawyer misquoted {} twice.|Sadly the manual is not under {}.|"
+        "Someone printed {} on a mug.|The committee rejected {}.|Forks under {} were the topic of the debate."
+    ).split("|")
+    names = {"the MIT License": "mit", "GPLv3": "gpl", "Apache-2.0": "apache", "CC BY-SA 4.0": "cc-by-sa"}
+    truth = {frame.format(name): [names[name]] * (frame in grants) for frame, name in product(grants + others, names)}
+    rows, wanted = find_notices(corpus(spark, enumerate(truth)), model, threshold=0).collect(), list(truth.values())
+    found = [row.family in wanted[row.doc_id] for row in rows if row.confirmed and row.probability > 0.5]
+    notices = {row.doc_id: row.notice for row in rows}
+    precision, recall = sum(found) / len(found), sum(found) / sum(map(len, wanted))
+    brier = sum((notices[n] - len(own)) ** 2 for n, own in enumerate(wanted)) / len(wanted)
+    record_property("figures", (precision, recall, brier))
+    assert precision >= 0.9 and recall >= 0.6 and brier <= 0.13
+
+
+def test_templates_find_nothing_without_the_classifier_and_ties_go_to_the_first_family(spark, model):
+    text, zeros = "Licensed under the MIT License or the Apache License.", [0.0] * len(model.families)
+    blind = replace(model, weights=model.weights.withColumn("weights", F.lit(zeros)), intercepts=zeros)
+    assert find_notices(corpus(spark, [(1, text)]), blind).collect() == []
+    tied = licenses_of(spark, replace(blind, intercepts=[9.0] * len(zeros)), [text])[text]
+    assert (tied.license, tied.licenses) == ("apache", ["apache", "mit"])
+
+
+def test_probabilities_of_a_saved_model_equal_plain_sums_of_its_weights(spark, model, folder):
+    save_licenses(model, folder)
+    weights = dict(model.weights.select("gram", "weights").dropna().collect())
+    texts = list(HELD_OUT)
+    rows = find_notices(corpus(spark, enumerate(texts)), load_licenses(folder), threshold=0).collect()
+    assert len(rows) == len(texts) * (len(model.families) - 1)
+    for row in rows:
+        words = ["^", *re.findall(r"\b(?!the\b|a\b)\w+(?:-nc|-sa)?", texts[row.doc_id].lower()), "$"]
+        pairs = [*pairwise(words), *pairwise("#" if word in licenses._NAME_WORDS else word for word in words)]
+        held = [weights[gram] for gram in {*words, *map(" ".join, pairs)} if gram in weights]
+        odds = [math.exp(-sum(column)) for column in zip(model.intercepts, *held)]
+        assert row.probability == pytest.approx(1 / (1 + odds[0]) / (1 + odds[model.families.index(row.family)]))
+
+
 def test_odd_rows(spark, model):
     both = f"Released under the MIT License.\n{prose(0, 60_000)}\n\nAll rights reserved."
     rows = [(1, both), (1, both), (2, None), (3, ""), (None, "Licensed under CC BY-NC 4.0."), (None, "text")]
