@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.errors import NoTrainingDataError
 from bidlake.llm.characters import GAP, CharacterStream, folding_table, gram_hashes
 from bidlake.llm.documents import decoded, small_batches, spare_name, text_bytes
 
@@ -41,16 +42,16 @@ class LanguageModel:
     """Whether any training text had an n-gram in this bucket."""
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
+def fit_languages(docs: DataFrame, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
 
     Rows with a null in either column, or labelled ``und``, are ignored; with no others, the model knows no
-    language. More than :data:`MOST_LANGUAGES` different labels are refused.
+    language. More than ``most_languages`` different labels are refused.
     """
     labelled = docs.where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
-    documents = dict(labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
-    if len(documents) > MOST_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MOST_LANGUAGES} different values.")
+    documents = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
+    if len(documents) > most_languages:
+        raise ValueError(f"The column lang has more than {most_languages} different values.")
     languages = tuple(sorted(documents))
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
     found = (
@@ -83,10 +84,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows to which :func:`identify_languages` gives a language with at least this score."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """The unchanged rows to which :func:`identify_languages` gives one of ``languages``, or any, with this score.
+
+    Texts with letters are never all dropped for want of labels: ``NoTrainingDataError`` is raised if the model knows
+    no language, or not all of those asked for.
+    """
+    wanted = list(languages or model.languages)
+    unknown = sorted(set(wanted) - set(model.languages))
+    if (unknown or not wanted) and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise NoTrainingDataError(f"No text is labelled with {' or '.join(unknown) or 'a language'}.")
     found = _prediction(docs.sparkSession, model)
-    return docs.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score))
+    return docs.where(found.lang_pred.isin(wanted) & (found.score >= min_score))
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:

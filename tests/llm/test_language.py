@@ -1,8 +1,13 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bidlake.llm import characters, documents, language
-from bidlake.llm.documents import load
+from bidlake.errors import NoTrainingDataError
+from bidlake.llm import characters, documents
+from bidlake.llm.documents import fold, load
 from bidlake.llm.language import fit_languages, identify_languages, keep_identified
 from bidlake.llm.queries import predicted_languages
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
@@ -59,7 +64,39 @@ def test_empty_tables(spark, model):
     assert identify_languages(corpus(spark, [(1, "text")]), fit_languages(nothing)).first()[2:] == ("und", 0)
 
 
-def test_too_many_labels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MOST_LANGUAGES", 1)
+def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="different values"):
-        fit_languages(corpus(spark, TRAINING, "lang string"))
+        fit_languages(corpus(spark, TRAINING, "lang string"), most_languages=1)
+
+
+def test_languages_can_be_chosen_but_only_among_those_learned(spark, model):
+    docs = corpus(spark, TRAINING, "lang string")
+    assert bag(keep_identified(docs, model, languages=["greek"]).select("lang")) == bag([("greek",)] * 10)
+    for learned, wanted in ((model, ["greek", "welsh"]), (fit_languages(docs.limit(0)), None)):
+        with pytest.raises(NoTrainingDataError):
+            keep_identified(docs, learned, languages=wanted)
+
+
+def test_scores_equal_plain_naive_bayes(spark):
+    def grams(text):
+        padded = f"### {text} "
+        return [padded[end - size : end] for end in range(4, len(padded) + 1) for size in range(1, 5)]
+
+    training, texts = [(1, "abc cab", "x"), (2, "aab", "x"), (3, "bcd cb", "y")], ["ab", "cb", "b c", "dz"]
+    counts = {lang: Counter(g for _, text, own in training if own == lang for g in grams(text)) for lang in "xy"}
+    model = fit_languages(corpus(spark, training, "lang string"))
+    for row in identify_languages(corpus(spark, enumerate(texts)), model).collect():
+        odds = {
+            lang: prior * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * 2**18) for gram in grams(row.text)) ** 0.25
+            for (lang, own), prior in zip(counts.items(), (2, 1))
+        }
+        familiar = np.mean([gram in counts["x"] + counts["y"] for gram in grams(row.text)])
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(odds[row.lang_pred] / sum(odds.values()) * familiar, rel=1e-4)
+
+
+def test_held_out_labels_change_no_prediction(spark, data_dir, folder):
+    relabelled = F.when(fold(5) == 0, "xx").otherwise(F.col("lang"))
+    load(spark, data_dir, "documents").withColumn("lang", relabelled).write.parquet((folder / "documents.parquet").path)
+    found, expected = (predicted_languages(spark, tables).drop("score") for tables in (folder.path, data_dir))
+    assert bag(found) == bag(expected)
