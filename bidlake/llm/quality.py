@@ -40,6 +40,8 @@ _SYMBOL, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SPACE = range(6)
 # The marks of ordinary prose; any other counts as a symbol.
 _PUNCTUATION_MARKS = ".,;:?'\"()-’“”。，"
 _LINE_ENDINGS = tuple(".!?\"”。")
+# Split into words, a text takes twenty times its size, so no more than this is split at a time.
+_PIECE_CHARACTERS = 1 << 20
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000) -> AdditiveModel:
@@ -95,6 +97,17 @@ def _character_kinds() -> np.ndarray:
 
 
 def _features(text: str, kinds: np.ndarray) -> list[float]:
+    """The statistics of a text. Those of a very long one are the means, by words, of all of its pieces."""
+    starts = range(0, len(text) or 1, _PIECE_CHARACTERS)
+    pieces = [_piece_features(text[start : start + _PIECE_CHARACTERS], kinds) for start in starts]
+    worded = [piece for piece in pieces if any(piece)] or pieces[:1]
+    if len(worded) == 1:
+        return worded[0]
+    words = np.exp([piece[0] for piece in worded])
+    return [np.log(words.sum()), *np.average(worded, axis=0, weights=words)[1:]]
+
+
+def _piece_features(text: str, kinds: np.ndarray) -> list[float]:
     words = text.split()
     if not words:
         return [0.0] * len(FEATURES)

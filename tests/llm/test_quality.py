@@ -1,11 +1,17 @@
+import math
+import tracemalloc
+
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from bidlake.llm import quality
 from bidlake.llm.additive import fit_additive
-from bidlake.llm.documents import load
+from bidlake.llm.documents import fold, load
 from bidlake.llm.quality import fit_quality, score_quality
 from bidlake.llm.queries import quality_scores
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
-from tests.support import table
+from tests.support import bag, table
 
 
 def labels(spark, rows):
@@ -28,6 +34,34 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) > 0.85
 
 
+def test_probabilities_equal_plain_lookups():
+    rows = np.random.default_rng(1).integers(0, 9, (300, 3)).astype(float)
+    model = fit_additive(rows, rows[:, 0] * rows[:, 1] > 12, cycles=5, pairs=2)
+    for row, found in zip(rows + 0.5, model.probabilities(rows + 0.5)):
+        logit = model.intercept
+        for term in model.terms:
+            logit += term.table[tuple(sum(edges < row[feature]) for feature, edges in zip(term.features, term.edges))]
+        assert found == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_held_out_labels_change_no_score(spark, data_dir, folder):
+    flipped = F.when(fold(3) == 1, 1 - F.col("quality")).otherwise(F.col("quality"))
+    load(spark, data_dir, "labels").withColumn("quality", flipped).write.parquet((folder / "labels.parquet").path)
+    load(spark, data_dir, "documents").write.parquet((folder / "documents.parquet").path)
+    assert bag(quality_scores(spark, folder.path)) == bag(quality_scores(spark, data_dir))
+
+
+def test_a_long_text_is_measured_whole_in_less_memory_than_it_takes(monkeypatch):
+    monkeypatch.setattr(quality, "_PIECE_CHARACTERS", 12_000)
+    text, kinds = "plain words " * 60_000 + "SHOUT " * 120_000, quality._character_kinds()
+    tracemalloc.start()
+    features = dict(zip(quality.FEATURES, quality._features(text, kinds)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(text)
+    assert (features["log_words"], features["upper_case_share"]) == pytest.approx((math.log(240_000), 0.5))
+
+
 def test_odd_rows(spark):
     # The spam is made up for the test.
     examples = [(n, prose(n, 80) if n % 2 else "BUY!! " * 80) for n in range(60)]
