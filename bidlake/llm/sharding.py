@@ -4,6 +4,8 @@ A document's shard follows from its id and the number of shards alone, with no t
 n + 1 shards moves one document in n + 1, all of them into the new shard.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -45,28 +47,32 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key.cast("string")))
 
 
-def write_shards(docs: DataFrame, shards: int, path: str | None = None) -> DataFrame:
+def write_shards(docs: DataFrame, shards: int, path: str | None = None, scatter_copies: bool = False) -> DataFrame:
     """Write the documents as Parquet to ``path/shard=N``, and return what was written.
 
     ``path`` must not exist, and is by default a new scratch folder. Every row comes back once, with its
     ``shard`` and its ``slot``, a gapless number from 0 within the shard. Slots follow a hash of the id, which
     shuffles the sources. Many tasks write each shard, so a shard may be larger than any executor.
 
-    Rows with the same id (null too) share a shard and take neighbouring slots, ordered by a hash of the text.
+    Rows with the same id (null too) share a shard and take neighbouring slots, ordered by a hash of the text. With
+    ``scatter_copies``, rows that follow one another under one id, as the copies of a mix do, are numbered, and each
+    further one is placed by its id and number instead. A trainer then does not meet them in one batch.
+
     Null, empty and long texts are rows like any other. No documents give an empty folder and no rows.
     Columns named ``shard``, ``slot`` or ``shard_order`` give way to the new layout; all others are kept.
     """
     spark = docs.sparkSession
     path = path or new_folder(spark, "shards").path
+    key, doc_id = spare_name(docs, "key"), F.col("doc_id").cast("string")
+    keyed = docs.drop("shard", "slot", ORDER).withColumn(key, _numbered(doc_id) if scatter_copies else doc_id)
     # The input partition comes last in the order, so that the copies of one row can be split over tasks.
-    placed = docs.drop("shard", "slot", ORDER).withColumns(
-        {"shard": shard_of(F.col("doc_id"), shards), ORDER: F.spark_partition_id()}
-    )
-    order = ["shard", F.xxhash64(F.col("doc_id").cast("string")), F.xxhash64("text"), ORDER]
+    placed = keyed.withColumns({"shard": shard_of(F.col(key), shards), ORDER: F.spark_partition_id()})
+    order = ["shard", F.xxhash64(key), F.xxhash64("text"), ORDER]
     ordered = (
         placed.repartitionByRange(shuffle_partitions(docs), *order)
         .sortWithinPartitions(*order)
         .withColumn(ORDER, F.monotonically_increasing_id())
+        .drop(key)
     )
     ordered.write.partitionBy("shard").parquet(path)
     return with_slots(spark.read.schema(ordered.schema).parquet(path))
@@ -85,3 +91,19 @@ def with_slots(stored: DataFrame) -> DataFrame:
     # Tasks wrote consecutive ranges, so there are fewer pieces than shards and tasks together.
     shifted = rows.join(F.broadcast(pieces), piece)
     return shifted.withColumn("slot", F.col(ORDER) + F.col(shift)).drop(piece, shift, ORDER)
+
+
+def _numbered(key: Column) -> Column:
+    """The key, followed by ``#n`` if the n rows just before it in its task have the same."""
+
+    @F.arrow_udf("long")
+    def repeats(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last, so_far = None, 0
+        for batch in filter(len, batches):
+            hashes, places = batch.to_numpy(), np.arange(len(batch))
+            changed = np.append(hashes[0] != last, hashes[1:] != hashes[:-1])
+            numbers = places - np.maximum.accumulate(np.where(changed, places, -so_far))
+            last, so_far = hashes[-1], numbers[-1] + 1
+            yield pa.array(numbers, mask=numbers == 0)
+
+    return F.concat_ws("#", key, repeats.asNondeterministic()(F.xxhash64(key)))

@@ -2,12 +2,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 from bidlake.llm.documents import load
 from bidlake.llm.queries import document_shards
 from bidlake.llm.sharding import jump_hash, with_slots, write_shards
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
-from tests.support import bag, setting
+from tests.support import bag, setting, table
 
 
 def one_jump_hash(key, shards):
@@ -18,6 +19,10 @@ def one_jump_hash(key, shards):
     return shard
 
 
+def plain_shard(key, shards):
+    return one_jump_hash(xxh64_intdigest(str(key).encode(), seed=42), shards)
+
+
 def assert_gapless(rows):
     slots = defaultdict(list)
     for row in rows:
@@ -53,6 +58,14 @@ def test_slots_do_not_depend_on_the_tasks(spark):
     assert spread == bag(write_shards(docs.coalesce(1), 3))
 
 
+def test_scattered_copies_are_placed_by_id_and_number(spark):
+    docs = table(spark, "doc_id long, text string", [(n, "a") for n in range(40) for _ in range(n % 10)]).coalesce(1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        written = write_shards(docs, 50, scatter_copies=True)
+    expected = [(n, plain_shard(f"{n}#{copy}" if copy else n, 50)) for n in range(40) for copy in range(n % 10)]
+    assert bag(written.select("doc_id", "shard")) == bag(expected)
+
+
 def test_no_documents(spark):
     assert write_shards(corpus(spark, []), 4).collect() == []
 
@@ -61,5 +74,6 @@ def test_the_query_describes_the_written_texts(spark, data_dir):
     texts = {row.doc_id: row.text.encode() for row in load(spark, data_dir, "documents").collect()}
     rows = document_shards(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag((n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items())
+    assert all((row.shard, row.grown_shard) == tuple(plain_shard(row.doc_id, n) for n in (16, 17)) for row in rows)
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
     assert_gapless(rows)
