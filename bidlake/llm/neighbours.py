@@ -1,12 +1,12 @@
 """Approximate search for the largest inner products, with a permutation index (Amato and Savino, 2008).
 
-Near vectors see a set of pivots in nearly the same order. Each vector is represented by its nearest pivots in
-order, and posted with their positions in one inverted file per pivot. A query reads the files of its own nearest
-pivots, ranks the vectors by Spearman's footrule distance, and scores the closest share of them exactly.
+Near vectors see a set of pivots in nearly the same order. Each vector is represented by its nearest pivots in order,
+and is posted with that list in the inverted file of the first. A query reads only the files of the pivots around it,
+ranks their vectors by Spearman's footrule distance, and scores the closest of them exactly. The pivots grow with the
+root of the table, so the files that a query reads are an ever smaller share of it.
 
-The index is sorted by each vector's nearest pivot and cut into segments of bounded size, each with its own inverted
-files. So neither a popular pivot nor a huge group of equal vectors makes a large task, and a query is sent only to
-the segments of the pivots around it. How far it must look depends on the data, and is measured against brute force.
+The files are laid end to end and cut into segments of bounded size. So neither a popular pivot nor a huge group of
+equal vectors makes a large task. How far a query must look depends on the data, and is measured against brute force.
 """
 
 import math
@@ -20,12 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlake.llm.sampling import draw
+from bidlake.operators.batches import stack
 from bidlake.operators.ordered import over_slices, position
+from bidlake.operators.skew import shuffle_partitions
 from bidlake.storage.scratch import materialize, workspace
 
-# A query reads this many times more inverted files than a vector is posted in.
+# A query's own list of pivots is this many times longer than a vector's.
 _QUERY_BREADTH = 4
-_QUERIES_PER_BLOCK = 8192
+_QUERIES_PER_BLOCK = 4096
+_PIVOTS_PER_ROOT = 8
+# Bounds the pivots, which travel with every task, to 32 MB, and the arrays that a task works on at a time.
+_MOST_NUMBERS = 1 << 22
 _FOUND = "query_id long, vec_id long, score double, probes long, share double"
 
 
@@ -42,28 +47,44 @@ class Effort:
     """How thoroughly to search. With as many probes as pivots and a share of 1, the result is exact."""
 
     probes: int
-    """A query visits the segments that hold vectors whose nearest pivot is among so many of its own."""
+    """A query reads the files of so many of its nearest pivots, and of at least one more than it wants neighbours."""
     share: float
-    """Of a segment's vectors, so many with the least footrule distance are scored exactly."""
+    """Of what it reads in a segment, those with the least footrule distance are scored, up to this share of all."""
 
 
-def build_index(vectors: DataFrame, pivots: int = 1024, prefix: int = 32, segment_size: int = 8192) -> PermutationIndex:
-    """Index every ``embedding`` under its ``prefix`` nearest pivots, of which at most ``pivots`` rows are drawn.
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
+    """The result of :func:`search` with the effort for this recall. Each length of vector is searched by itself."""
+    found = []
+    for dimension in _dimensions(queries):
+        own = F.size("embedding") == dimension
+        index = build_index(vectors.where(own))
+        found.append(search(index, queries.where(own), k, effort_for_recall(index, queries.where(own), k, recall)))
+    return stack(found)
 
-    Rows take no part if their ``vec_id`` is null, or if their vector is null, zero, holds a null or a value that
-    is not finite, or has another length than most. Of several vectors under one id, the least counts.
+
+def build_index(
+    vectors: DataFrame, pivots: int | None = None, prefix: int = 32, segment_size: int = 8192
+) -> PermutationIndex:
+    """Index every ``embedding`` by its ``prefix`` nearest pivots.
+
+    At most ``pivots`` rows are drawn as pivots, by default eight times the root of their number, up to 32 MB. Rows take
+    no part if their ``vec_id`` is null, or if their vector is null, zero, or holds a null or a value that is not
+    finite. Of several vectors under one id, the least counts. Vectors of different lengths raise ``ValueError``. Other
+    columns are ignored, whatever their names.
     """
-    common = _usable(vectors).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-    dimension = (common.first() or [1])[0]
+    dimension, *others = _dimensions(vectors)
+    if others:
+        raise ValueError(f"One index cannot hold vectors of the lengths {[dimension, *others]}.")
     with workspace(vectors.sparkSession) as folder:
-        usable = materialize(_one_per_id(vectors, dimension), folder / "usable")
+        usable = materialize(_one_per_id(vectors), folder / "usable")
+        count = max(usable.count(), 1)
+        pivots = pivots or min(_PIVOTS_PER_ROOT * math.isqrt(count), max(_MOST_NUMBERS // dimension, 1))
         directions = np.unique(_unit(_matrix(draw(usable, pivots, "vec_id").toArrow()["vector"], dimension)), axis=0)
         # A permutation knows only directions, so a pivot's vectors are kept with others of their length.
         square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
         described = usable.withColumns({"nearest": _nearest(directions, prefix), "square": square})
         order = [F.get("nearest", 0), "square", "vec_id"]
         ranked = over_slices(materialize(described, folder / "described"), [], order, {"position": position()})
-        count = max(usable.count(), 1)
         segment = F.expr(f"(position - 1) * {math.ceil(count / segment_size)} div {count} AS segment")
         return PermutationIndex(directions, materialize(ranked.select(segment, "vec_id", "vector", "nearest")))
 
@@ -75,7 +96,7 @@ def effort_for_recall(
 
     Their true neighbours come from scoring the whole index. Each of the two limits may lose half of those allowed.
     """
-    drawn = draw(_one_per_id(queries, index.pivots.shape[1]), sample_size, "vec_id")
+    drawn = draw(_queries(index, queries), sample_size, "vec_id")
     exact = _best(index, drawn, k, Effort(len(index.pivots), 1.0))
     probes, share = exact.agg(*(F.percentile(limit, (1 + recall) / 2) for limit in ("probes", "share"))).first()
     return Effort(math.ceil(probes or len(index.pivots)), share or 1.0)
@@ -85,10 +106,19 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort)
     """For each query (``vec_id``, ``embedding``), the ``k`` best found among the vectors with another id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
-    to the smaller id. There are fewer than ``k`` only if the visited segments hold no more. Queries are read as in
-    :func:`build_index`, and an empty table on either side gives no rows.
+    to the smaller id. There are fewer than ``k`` only if the files read hold no more. Queries are read as in
+    :func:`build_index`; one of another length than the index fails the job. An empty table on either side gives no rows.
     """
-    return _best(index, _one_per_id(queries, index.pivots.shape[1]), k, effort).drop("probes", "share")
+    return _best(index, _queries(index, queries), k, effort).drop("probes", "share")
+
+
+def share_read(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> float:
+    """The share of the index that :func:`search` reads for one of these queries, on average."""
+    asked = _queries(index, queries)
+    files = index.entries.groupBy(F.get("nearest", 0).alias("pivot")).count()
+    read = asked.select(F.explode(_nearest(index.pivots, max(effort.probes, k + 1))).alias("pivot"))
+    postings = read.join(files, "pivot").agg(F.sum("count")).first()[0] or 0
+    return postings / max(asked.count() * index.entries.count(), 1)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -97,8 +127,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
-    return _usable(vectors).where(F.size("vector") == dimension).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+def _dimensions(vectors: DataFrame) -> list[int]:
+    """The different lengths of the usable vectors, or just 1 if there are none."""
+    return sorted(size for (size,) in _usable(vectors).select(F.size("vector")).distinct().collect()) or [1]
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return _usable(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _queries(index: PermutationIndex, queries: DataFrame) -> DataFrame:
+    count, dimension = index.pivots.shape
+    misfit = F.raise_error(F.format_string(f"The query %d is not of length {dimension}.", "vec_id"))
+    fitting = F.when(F.size("vector") == dimension, F.col("vector")).otherwise(misfit)
+    return _one_per_id(queries).where(F.lit(count > 0)).withColumn("vector", fitting)
 
 
 def _nearest(pivots: np.ndarray, count: int) -> Column:
@@ -110,76 +152,85 @@ def _nearest(pivots: np.ndarray, count: int) -> Column:
 
 
 def _best(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
-    queries, pivots = materialize(queries), index.pivots
+    queries, pivots, effort = materialize(queries), index.pivots, Effort(max(effort.probes, k + 1), effort.share)
     homes = index.entries.select(F.get("nearest", 0).alias("pivot"), "segment").distinct()
-    # A pivot that is no vector's nearest leads to the first segment, so that every query visits one.
-    visits = materialize(
-        queries.select("vec_id", F.explode_outer(_nearest(pivots, effort.probes)).alias("pivot"))
-        .join(homes, "pivot", "left")
-        .select("vec_id", F.ifnull("segment", F.lit(0)).alias("segment"))
-        .distinct()
-    )
+    probed = queries.select("vec_id", F.explode_outer(_nearest(pivots, effort.probes)).alias("pivot"))
+    visits = materialize(probed.join(homes, "pivot").select("vec_id", "segment").distinct())
     # A segment that many queries visit is searched by several tasks, each for a block of them.
     loads = visits.groupBy("segment").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
     own, every = F.pmod(F.hash("vec_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     asked = visits.join(loads, "segment").join(queries, "vec_id").select(*visits.columns, "vector", own.alias("block"))
     held = index.entries.join(loads, "segment").select(*index.entries.columns, every.alias("block"))
-    found = (
-        asked.groupBy("segment", "block")
-        .cogroup(held.groupBy("segment", "block"))
-        .applyInArrow(lambda block, segment: _search_segment(block, segment, pivots, k, effort.share), _FOUND)
-    )
+    # A group has few bytes for its work, so the number of tasks is not left to Spark.
+    group = "segment", "block"
+    asked, held = (rows.repartition(shuffle_partitions(rows), *group).groupBy(*group) for rows in (asked, held))
+    found = asked.cogroup(held).applyInArrow(lambda some, own: _search_segment(some, own, pivots, k, effort), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
 
 
-def _search_segment(queries: pa.Table, segment: pa.Table, pivots: np.ndarray, k: int, share: float) -> pa.Table:
+def _search_segment(queries: pa.Table, segment: pa.Table, pivots: np.ndarray, k: int, effort: Effort) -> pa.Table:
     """Each query's best ``k`` in a segment, with the least ``probes`` and ``share`` that would have found them."""
     segment = segment.sort_by("vec_id")
     ids, vectors = segment["vec_id"].to_numpy(), _matrix(segment["vector"], pivots.shape[1])
-    at_home = np.unique(pc.list_element(segment["nearest"], 0))
-    asked = _matrix(queries["vector"], pivots.shape[1])
-    scored = min(max(math.ceil(share * len(ids)), k + 1), len(ids))
+    lists = pc.list_flatten(segment["nearest"]).to_numpy().reshape(len(ids), -1)
+    asked, scored = _matrix(queries["vector"], pivots.shape[1]), max(math.ceil(effort.share * len(ids)), k + 1)
+    rankings = _rankings(asked, lists, pivots, effort.probes)
     found = [(ids[:0], ids[:0], np.zeros(0), ids[:0], np.zeros(0))]
-    for query_id, query, distances in zip(queries["vec_id"].to_numpy(), asked, _footrules(asked, segment, pivots)):
-        # The row number in the low places breaks ties towards the smaller id.
-        ranking = np.sort(np.partition(distances * len(ids) + np.arange(len(ids)), scored - 1)[:scored]) % len(ids)
+    for query_id, query, (ranking, places) in zip(queries["vec_id"].to_numpy(), asked, rankings):
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        scores = (vectors[ranking] * query).sum(axis=1)
-        best = np.lexsort((ranking, -scores))[: k + 1]
+        scores = (vectors.take(ranking[:scored], axis=0) * query).sum(axis=1)
+        close = np.flatnonzero(~(scores < np.sort(scores)[-k - 1 :].min(initial=np.inf)))
+        best = close[np.lexsort((ranking[close], -scores[close]))]
         best = best[ids[ranking[best]] != query_id][:k]
-        closeness = pivots @ query
-        probes = np.full(len(best), np.count_nonzero(closeness >= closeness[at_home].max()))
+        probes = places[lists[ranking[best], 0]].astype(np.int64) + 1
         found.append((np.full(len(best), query_id), ids[ranking[best]], scores[best], probes, (best + 1) / len(ids)))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, ["query_id", "vec_id", "score", "probes", "share"])
 
 
-def _footrules(queries: np.ndarray, segment: pa.Table, pivots: np.ndarray) -> Iterator[np.ndarray]:
-    """For each query, its footrule distance to every vector of the segment, halved and less a constant.
+def _rankings(
+    queries: np.ndarray, lists: np.ndarray, pivots: np.ndarray, probes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the rows of the files that it reads by footrule distance and row, and each pivot's place for it.
 
-    A pivot that is missing from a list counts as standing just after the query's last. Then only shared pivots make
-    a difference, each by how far the later of its two positions is from that end.
+    A pivot that is missing from a list counts as standing just after the query's last. Up to a constant and a factor,
+    the distance is then the sum, over the vector's pivots, of the later of each one's two positions.
     """
-    if not len(queries) or not segment.num_rows:
-        return
-    posted = segment["nearest"].combine_chunks().flatten().to_numpy()
-    prefix = len(posted) // segment.num_rows
-    sizes = np.bincount(posted, minlength=len(pivots))
-    files = np.split(np.stack(np.divmod(np.argsort(posted), prefix)), np.cumsum(sizes)[:-1], axis=1)
-    for order in _nearest_pivots(queries, pivots, _QUERY_BREADTH * prefix):
-        rows, positions = np.concatenate([files[pivot] for pivot in order], axis=1)
-        later = np.maximum(positions, np.repeat(np.arange(len(order)), sizes[order]))
-        yield np.bincount(rows, later - len(order), segment.num_rows).astype(np.int64)
+    breadth, row_bits = _QUERY_BREADTH * lists.shape[1], len(lists).bit_length()
+    positions = np.arange(lists.shape[1], dtype=np.min_scalar_type(breadth))[:, None, None]
+    by_file = np.argsort(lists[:, 0])
+    homes, starts = np.unique(lists[by_file, 0], return_index=True)
+    files = [(rows, *np.unique(lists[rows].T, return_inverse=True)) for rows in np.split(by_file, starts[1:])]
+    for some in _pieces(queries, max(len(lists), len(pivots))):
+        order = _nearest_pivots(some, pivots, max(probes, breadth))
+        places = np.full((len(pivots), len(some)), len(pivots), np.int32)
+        places[order, np.arange(len(some))[:, None]] = np.arange(order.shape[1])
+        listed, pairs = np.minimum(places, breadth).astype(positions.dtype), []
+        for home, (rows, used, own) in zip(homes, files):
+            readers = np.flatnonzero(places[home] < probes)
+            later = np.maximum(listed.take(used, axis=0).take(readers, axis=1).take(own, axis=0), positions)
+            distances = later.sum(axis=0, dtype=np.min_scalar_type(breadth * lists.shape[1])).astype(np.int64)
+            pairs.append(((readers * breadth**2 + distances) << row_bits | rows[:, None]).ravel())
+        ranked = np.sort(np.concatenate(pairs))
+        bounds = np.searchsorted(ranked, np.arange(1, len(some)) * breadth**2 << row_bits)
+        yield from zip(np.split(ranked & (1 << row_bits) - 1, bounds), places.T)
 
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     count = min(count, len(pivots))
     if not count:
         return np.zeros((len(vectors), 0), np.int32)
-    remoteness = -_unit(vectors).astype(np.float32) @ pivots.T.astype(np.float32)
-    nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(nearest, np.take_along_axis(remoteness, nearest, 1).argsort(axis=1), 1).astype(np.int32)
+    found, opposites = [], -pivots.T.astype(np.float32)
+    for some in _pieces(vectors, len(pivots)):
+        remoteness = _unit(some).astype(np.float32) @ opposites
+        nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(nearest, np.take_along_axis(remoteness, nearest, 1).argsort(axis=1), 1))
+    return np.concatenate(found).astype(np.int32)
+
+
+def _pieces(vectors: np.ndarray, numbers_each: int) -> list[np.ndarray]:
+    return np.array_split(vectors, max(min(math.ceil(len(vectors) * numbers_each / _MOST_NUMBERS), len(vectors)), 1))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:

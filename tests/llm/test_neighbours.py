@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from bidlake.llm import neighbours
 from bidlake.llm.documents import load
-from bidlake.llm.neighbours import Effort, build_index, effort_for_recall, search
+from bidlake.llm.neighbours import Effort, build_index, effort_for_recall, nearest_neighbours, search, share_read
 from bidlake.llm.queries import nearest_embeddings
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, table
@@ -47,12 +48,12 @@ def test_clustered_vectors_take_little_effort(spark):
     rows = embeddings(spark, enumerate(vectors))
     index, asked = build_index(rows, 256, 16, 500), rows.where("vec_id % 20 = 0")
     effort = effort_for_recall(index, asked, 10)
-    assert effort.probes < 10 and effort.share < 0.5
+    assert effort.probes < 10 and effort.share < 0.5 and share_read(index, asked, 10, effort) < 0.15
     assert recall(search(index, asked, 10, effort).collect(), by_brute_force(vectors, 10)) > 0.93
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
+    unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     usable = [(1, [1, 0]), (2, [2, 5]), (3, [2, -5]), (3, [2, -5]), (4, [-1, 0]), (4, [9, 9])]
     rows = with_clashing_columns(embeddings(spark, [*usable, (None, [1, 1]), *enumerate(unusable, 10)]))
     found = search(build_index(rows), rows, 20, Effort(1, 0.01))
@@ -60,6 +61,16 @@ def test_odd_rows(spark):
     assert bag(found.where("query_id = 1")) == bag([(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 
 
+def test_each_length_is_searched_by_itself_or_refused(spark):
+    rows = embeddings(spark, [(1, [1, 0]), (2, [2, 5]), (3, [3, 1]), (4, [1, 1, 1]), (5, [1, 2, 3])])
+    expected = [(1, 1, 3, 3.0), (1, 2, 2, 2.0), (4, 1, 5, 6.0)]
+    assert bag(nearest_neighbours(rows, rows.where("vec_id IN (1, 4)"), 5)) == bag(expected)
+    with pytest.raises(ValueError, match="lengths"):
+        build_index(rows)
+    with pytest.raises(Exception, match="is not of length 2"):
+        search(build_index(rows.where("vec_id < 4")), rows, 5, Effort(9, 1.0))
+
+
 def test_empty_tables(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(0, [1.0])])
     for vectors, asked in ((none, one), (one, none), (one, one)):
