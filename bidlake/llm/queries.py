@@ -15,6 +15,7 @@ from bidlake.llm import (
     quality,
     sharding,
     simhash,
+    token_files,
 )
 from bidlake.llm.documents import fold, load
 from bidlake.llm.pii_patterns import KINDS
@@ -59,6 +60,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, as a scan of the corpus's flat token files finds it."""
+    return token_files.count_document_tokens(load(spark, data_dir, "documents"), token_files.Vocabulary())
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without what occurred before: runs of three lines or 200 bytes, common lines and whole texts."""
     return line_dedup.drop_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
@@ -81,8 +87,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product that the index finds."""
     vectors = load(spark, data_dir, "embeddings")
-    index, asked = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
-    return neighbours.search(index, asked, NEIGHBOURS, neighbours.effort_for_recall(index, asked, NEIGHBOURS))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), NEIGHBOURS)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

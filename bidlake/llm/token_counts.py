@@ -29,10 +29,17 @@ _ENDS = "file string, block long, index long, start long, end long, terminated b
 
 
 def count_tokens(
-    spark: SparkSession, path: str, end_of_document: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS
+    spark: SparkSession,
+    path: str,
+    end_of_document: int,
+    dtype: str = "<u2",
+    block_tokens: int = BLOCK_TOKENS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each document in the file, or in the folder of files, at ``path``.
 
+    If ``only`` is given, files whose ``name`` it does not list are not read.
+
     ``dtype`` is the numpy type of a token id. Returns the ``file``, the document's ``number`` in it from 0, the
     place in tokens of its ``start``, its ``tokens`` without the separator, and whether it is ``terminated``.
 
@@ -43,7 +50,7 @@ def count_tokens(
     if not 0 <= end_of_document <= np.iinfo(dtype).max:
         raise ValueError(f"The id {end_of_document} does not fit the type {dtype}.")
     scan = partial(_find_ends, separator=end_of_document, dtype=dtype, block_tokens=block_tokens)
-    ends = materialize(_blocks(spark, path, np.dtype(dtype).itemsize, block_tokens).mapInArrow(scan, _ENDS))
+    ends = materialize(_blocks(spark, path, np.dtype(dtype).itemsize, block_tokens, only).mapInArrow(scan, _ENDS))
     summaries = ends.groupBy("file", "block").agg(F.count("*").alias("documents"), F.max("end").alias("last"))
     measures = {"so_far": running_sum(F.col("documents")), "before": previous_row("last")}
     carried = over_slices(summaries, ["file"], ["block"], measures)
@@ -62,12 +69,14 @@ def open_store(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
-def _blocks(spark: SparkSession, path: str, width: int, block_tokens: int) -> DataFrame:
+def _blocks(spark: SparkSession, path: str, width: int, block_tokens: int, only: DataFrame | None) -> DataFrame:
     """Each ``file`` with its ``size`` in tokens, once per ``block``, and the ``content`` that tasks cannot fetch."""
+    files = spark.read.format("binaryFile").load(path)
+    if only is not None:
+        names = only.select("name").distinct()
+        files = files.join(names, F.substring_index("path", "/", -1) == F.col("name"), "semi")
     blocks = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(F.col("path").alias("file"), F.expr(f"length div {width} AS size"), "content")
+        files.select(F.col("path").alias("file"), F.expr(f"length div {width} AS size"), "content")
         .where("size > 0")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"(size - 1) div {block_tokens}"))))
     )
