@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from bidlake.llm.mixing import cycling_weights, mix_sources, plan_mix, word_count
 from bidlake.llm.queries import source_mix
@@ -22,6 +23,19 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
     assert dict(cycling_weights(docs, (1, 2, 3)).collect()) == {"B": 1, "a": 2, "b": 3, "é": 1, None: 2}
 
 
+def test_copies_equal_a_plain_walk_along_each_source(spark):
+    sizes, shares = {"a": range(1, 40), "b": range(3, 90, 4)}, {"a": 0.75, "b": 0.25}
+    docs = corpus(spark, [(n, prose(0, n), source) for source in sizes for n in sizes[source]], "source string")
+    expected, unit = [], 1 << 24
+    for source, own in sizes.items():
+        step = round(shares[source] * sum(map(sum, sizes.values())) / sum(own) * unit)
+        reached = xxh64_intdigest(bytes(4), seed=xxh64_intdigest(source.encode(), seed=42)) % unit
+        for size in own:
+            expected.append((source, size, (reached + step) // unit - reached // unit))
+            reached += step
+    assert bag(plan_mix(docs, weights(spark, *shares.items())).select("source", "size", "copies")) == bag(expected)
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     # Of 1,000 words a is offered 500 and takes 30. Only then is b above its limit: it is offered 485 and takes 270.
     sizes = {"a": 10, "b": 90, None: 900}

@@ -23,7 +23,9 @@ def test_every_stage_takes_effect(spark, folder):
     # The sources hold 20 and 10 equally long documents and weigh 1 and 2.
     assert [count for n, count in copies.items() if n <= 20] == [1] * 10
     assert {n: count for n, count in copies.items() if n > 20} == dict.fromkeys(range(21, 31), 2)
-    assert sharded.select("shard", "slot").distinct().count() == 30
+    placed = {(row.shard, row.slot): row.doc_id for row in sharded.collect()}
+    assert len(placed) == 30
+    assert sum(placed.get((shard, slot + 1)) == doc_id for (shard, slot), doc_id in placed.items()) <= 1
 
 
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, folder):
@@ -34,7 +36,9 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, folder):
     results = {name: stage(spark, docs, data) for name, stage in corpus_pipeline.STAGES}
     assert all(map(has_clashing_columns, results.values()))
     assert all(result.columns == docs.columns for result in list(results.values())[:-1])
-    counts = {name: result.count() for name, result in results.items() if name != "source_mixing"}
+    counts = {name: result.count() for name, result in results.items()}
+    # The small source is taken three times, and the long text all but surely once.
+    assert counts.pop("source_mixing") in (10, 11)
     assert counts == {"language_id": 3, "simhash_near_dedup": 3, "decontamination": 5, "sharding": 5}
 
 
