@@ -3,12 +3,15 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. All but the last return the columns that they were given, extra ones included.
 
-Null and empty texts go in the first stage, as do all texts if none has a ``lang``. Repeated rows go in the second,
-where ties are decided by the least id. A null ``source`` is mixed like any other, and a null ``doc_id`` is sharded
-like any other. Texts are read whole however long they are, and an empty table gives an empty result.
+Null and empty texts go in the first stage, which needs some text with a ``lang`` to learn from and otherwise raises
+``NoTrainingDataError``. Repeated rows go in the second, where ties are decided by the least id. A null ``source`` is
+mixed like any other, and a null ``doc_id`` is sharded like any other. Texts are read whole however long they are, and
+an empty table gives an empty result.
 """
 
 import argparse
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +21,11 @@ from bidlake.llm.queries import MAX_DISTANCE, MAX_REPEATS, SHARDS, SHINGLE_WORDS
 from bidlake.storage.scratch import materialize, owning_tables
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are clearly in none of them."""
-    return language.keep_identified(docs, language.fit_languages(docs))
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Learn the languages from the labelled documents, and keep the texts in one of ``languages``, or in any."""
+    return language.keep_identified(docs, language.fit_languages(docs), languages=languages)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write the shards, by default to a new scratch folder, and return every row with its ``shard`` and ``slot``."""
-    return sharding.write_shards(docs, SHARDS, path)
+    return sharding.write_shards(docs, SHARDS, path, scatter_copies=True)
 
 
 STAGES = [
@@ -52,12 +57,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, path: str | None = None, languages: Sequence[str] | None = None) -> DataFrame:
     """Apply all stages. Each result is written as Parquet and read back, the last as the shards in ``path``."""
     docs = load(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
+    first, *middle, last = (stage for _, stage in STAGES)
     with owning_tables(spark):
-        for _, stage in earlier:
+        for stage in (partial(first, languages=languages) if languages else first, *middle):
             docs = materialize(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir, path)
 
@@ -67,9 +72,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turns the table documents into training shards.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("shards", help="a new folder for the shards")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all that are labelled)")
     options = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, options.data, options.shards).groupBy("shard").count().orderBy("shard").show(SHARDS)
+    run(spark, options.data, options.shards, options.languages).groupBy("shard").count().orderBy("shard").show(SHARDS)
 
 
 if __name__ == "__main__":
