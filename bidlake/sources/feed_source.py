@@ -25,17 +25,20 @@ with a few one-record requests and cuts the pages before it into ranges, which e
 A page that uses up its attempts fails its task, and so does an empty page with records after it. Spark then tries the
 task again, which adds attempts of its own. With ``report_stops`` a task instead ends with a row that has no record,
 and has an ``error`` if the page failed; :mod:`bidlake.sources.scans` decides from those rows where the feed ends.
+
+``spark.readStream`` takes the same format and follows a feed that only grows at its end. Its checkpoint holds the
+number of records read, so each is delivered once, also after a restart and if the last page was not full.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, replace
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from bidlake.errors import FeedError
@@ -80,6 +83,9 @@ class FeedSource(DataSource):
     def reader(self, schema: StructType) -> "PageReader":
         return self._page_reader()
 
+    def streamReader(self, schema: StructType) -> "TailReader":
+        return TailReader(self._page_reader())
+
     def _page_reader(self) -> "PageReader":
         # A misspelled option must not pass unnoticed, or a read that was meant for one year would pull all of them.
         known = {*_READER_OPTIONS, *_PAGING_OPTIONS, *(() if self.fixed_feed else _REST_OPTIONS)}
@@ -125,11 +131,15 @@ class PageReader(DataSourceReader):
         failures: Failures = {}
         with self.feed.open(self.funding_year) as fetch:
             end = find_end(fetch, self.paging, self.first_page, self.last_page, failures)
-        pages = end + 1 - self.first_page
+        *earlier, final = self.ranges(self.first_page, end, failures)
+        return [*earlier, replace(final, last=self.last_page)]
+
+    def ranges(self, first: int, end: int, failures: Failures) -> list[PageRange]:
+        """The pages from ``first`` to ``end`` in equal parts, no more of them than the feed allows connections."""
+        pages = end + 1 - first
         tasks = min(self.feed.connections or max(self.tasks, math.ceil(pages / self.paging.pages_per_task)), pages)
-        firsts = [self.first_page + pages * task // tasks for task in range(tasks)]
-        lasts = [*(following - 1 for following in firsts[1:]), self.last_page]
-        return [PageRange(first, last, end, failures) for first, last in zip(firsts, lasts)]
+        bounds = [first + pages * task // tasks for task in range(tasks + 1)]
+        return [PageRange(start, following - 1, end, failures) for start, following in pairwise(bounds)]
 
     def read(self, partition: PageRange) -> Iterator[pa.RecordBatch]:
         pages = count(partition.first) if partition.last is None else range(partition.first, partition.last + 1)
@@ -159,3 +169,55 @@ class PageReader(DataSourceReader):
         if self.report_stops:
             columns["error"] = pa.repeat(pa.scalar(error, pa.string()), len(records))
         return pa.record_batch(columns)
+
+
+@dataclass
+class RecordRange(InputPartition):
+    """Pages of which only the records from offset ``start`` to before ``stop`` are wanted."""
+
+    pages: PageRange
+    start: int
+    stop: int
+
+
+class TailReader(DataSourceStreamReader):
+    """Reads what has been appended to the feed since the last micro-batch."""
+
+    def __init__(self, reader: PageReader):
+        if reader.last_page is not None or reader.report_stops:
+            raise ValueError("A stream has no last_page and reports no stops.")
+        self._reader = reader
+        self._paging = reader.paging
+        self._known = reader.paging.offset(reader.first_page)
+
+    def initialOffset(self) -> dict:
+        return {"records": self._paging.offset(self._reader.first_page)}
+
+    def latestOffset(self) -> dict:
+        first, failures = self._page_of(self._known), {}
+        with self._reader.feed.open(self._reader.funding_year) as fetch:
+            last = max(find_end(fetch, self._paging, first, None, failures) - 1, first)
+            records = self._paging.offset(last) + len(self._paging.request(fetch, last, failures=failures))
+        self._known = records
+        return {"records": records}
+
+    def partitions(self, start: dict, end: dict) -> list[RecordRange]:
+        first, stop = start["records"], end["records"]
+        if stop < first:
+            raise FeedError(f"The feed has shrunk from {first} to {stop} records.")
+        ranges = self._reader.ranges(self._page_of(first), self._page_of(max(stop - 1, first)), {})
+        offset = self._paging.offset
+        return [RecordRange(own, max(first, offset(own.first)), min(stop, offset(own.last + 1))) for own in ranges]
+
+    def read(self, partition: RecordRange) -> Iterator[pa.RecordBatch]:
+        missing = partition.stop - partition.start
+        for batch in self._reader.read(partition.pages):
+            offset = batch["row_offset"][0].as_py()
+            wanted = batch[max(partition.start - offset, 0) : partition.stop - offset]
+            missing -= len(wanted)
+            yield wanted
+        if missing:
+            raise FeedError(f"{missing} records from offset {partition.start} to {partition.stop} were not served.")
+
+    def _page_of(self, offset: int) -> int:
+        return offset // self._paging.page_size + 1

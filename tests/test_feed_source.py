@@ -12,7 +12,7 @@ from pyspark.sql.datasource import CaseInsensitiveDict
 
 from bidlake.dataset import load
 from bidlake.errors import FeedError
-from bidlake.sources.feed_source import FORMAT, FeedSource, PageReader, register_feed_source
+from bidlake.sources.feed_source import FORMAT, FeedSource, PageReader, TailReader, register_feed_source
 from bidlake.sources.feeds import TableFeed, for_executors
 from bidlake.sources.queries import paged_scan_all_years
 from bidlake.sources.scans import page_ledger
@@ -106,6 +106,24 @@ def test_planning_cuts_the_pages_into_ranges(feed_of, connections, settings, ran
     assert read_without_spark(reader) == list(range(95))[wanted]
 
 
+def test_a_stream_delivers_each_record_once_across_restarts_and_partly_filled_pages(session, feed_of, folder):
+    for size in (25, 25, 61):
+        register_feed_source(session, feed_of(size))
+        records = session.readStream.format(FORMAT).options(page_size=10, retry_delay=0).load()
+        writer = records.writeStream.option("checkpointLocation", (folder / "checkpoint").path)
+        assert writer.trigger(availableNow=True).start((folder / "records").path).awaitTermination(60)
+    rows = session.read.parquet((folder / "records").path).orderBy("row_offset").collect()
+    assert [row.row_offset for row in rows] == ids(row.record for row in rows) == list(range(61))
+
+
+def test_a_stream_fails_if_the_feed_shrinks_or_withholds_records(feed_of):
+    reader = TailReader(PageReader(feed_of(35, served={10: 4}), QUICK))
+    with pytest.raises(FeedError, match="6 records"):
+        [list(reader.read(part)) for part in reader.partitions(reader.initialOffset(), reader.latestOffset())]
+    with pytest.raises(FeedError, match="shrunk"):
+        reader.partitions({"records": 50}, reader.latestOffset())
+
+
 def test_the_last_range_follows_a_feed_that_has_grown(feed_of):
     assert read_without_spark(PageReader(feed_of(95, hidden_from_probes=60), QUICK)) == list(range(95))
 
