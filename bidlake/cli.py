@@ -20,7 +20,7 @@ from bidlake.schema import DEFAULT_YEAR, FILINGS, LANDED_LINES
 from bidlake.sources import discovery
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
-from bidlake.storage.lake import ALL_YEARS, Lake, year_files
+from bidlake.storage.lake import ALL_YEARS, WHOLE, Lake, year_files
 
 TOKEN_VARIABLE = "BIDLAKE_FEED_TOKEN"
 
@@ -107,11 +107,18 @@ def _rollback(options: argparse.Namespace) -> None:
 
 
 def _expire(options: argparse.Namespace) -> None:
-    """Withdraw a funding year's older editions, and list their folders for removal."""
-    for folder in editions.expire_editions(_lake(options), options.year, options.keep):
+    """Withdraw a funding year's or another table's older editions, and list their folders for removal."""
+    for folder in _lake(options).expire(options.name or year_files("silver", options.year), options.keep):
         print(json.dumps({"path": folder.path}))
 
 
+def _locate(options: argparse.Namespace) -> None:
+    """Print the folders that hold a funding year's or another table's live edition, for other tools to read."""
+    lake, name = _lake(options), options.name or year_files("silver", options.year)
+    for part, folder in (lake.locate_parts(name) or {WHOLE: lake.locate(name)}).items():
+        print(json.dumps({"table": part or name, "path": folder.path}))
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Fold a Parquet table of landed lines into the archive, and report on its months."""
     lake = _lake(options)
@@ -155,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the output folder")
     year = argparse.ArgumentParser(add_help=False)
     year.add_argument("--year", default=DEFAULT_YEAR, help=f"a funding year or {ALL_YEARS} (default: %(default)s)")
+    name = argparse.ArgumentParser(add_help=False)
+    name.add_argument("--name", help="a table to take instead of the year's silver, such as bronze/2024/files/raw.json")
     feed = argparse.ArgumentParser(add_help=False)
     source = feed.add_mutually_exclusive_group(required=True)
     source.add_argument(
@@ -180,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     rollback = command(_rollback, lake, year)
     rollback.add_argument("edition", help="see the editions command")
     rollback.add_argument("--with-bronze", action="store_true", help="also restore the extract that it was made from")
-    command(_expire, lake, year).add_argument("--keep", type=int, required=True, help="how many of the newest stay")
+    expire = command(_expire, lake, year, name)
+    expire.add_argument("--keep", type=int, required=True, help="how many of the newest stay")
+    command(_locate, lake, year, name)
     command(_compact, lake).add_argument("lines", help="the Parquet table")
     command(_expirable, lake).add_argument("--days", type=float, default=7, help="their least age (default: 7)")
     export = command(_audit, year)

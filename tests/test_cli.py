@@ -37,6 +37,10 @@ def test_backfill_then_normalize_one_year_again(run, awkward_dir, tmp_path):
     assert second["live"] and [folder["path"] for folder in expirable] == list(first["tables"].values())
     assert run("rollback", first["edition"], "--lake", tmp_path, "--year", "2023", "--with-bronze") == []
     assert [edition["live"] for edition in run("editions", "--lake", tmp_path, "--year", "2023")] == [True, False]
+    located = run("locate", "--lake", tmp_path, "--year", "2023")
+    assert {table["table"]: table["path"] for table in located} == first["tables"]
+    assert run("expire", "--lake", tmp_path, "--name", "bronze/2023/files/raw.json", "--keep", 0) == []
+    assert len(run("expire", "--lake", tmp_path, "--year", "2023", "--keep", 0)) == 5
     (report,) = run("summary", "--lake", tmp_path, "--year", "2023")
     assert report["rfps_analyzed"] == sum(month["applications"] for month in months if month["funding_year"] == "2023")
 
