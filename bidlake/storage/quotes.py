@@ -29,41 +29,56 @@ def check_quotes(spark: SparkSession, paths: Sequence[str], multi_line: bool) ->
 
     With ``multi_line`` every file that follows RFC 4180 passes. Without it, a cell must end on its own line.
     """
-    lines = spark.read.text(list(paths)).where(F.col("value").contains('"'))
-    moves = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        _move(F.col("value"), multi_line).alias("move"),
-    )
-    runs = _chained(moves.withColumn("run", F.expr(f"line div {_LINES_AT_A_TIME}")), ["file", "split", "run"], "line")
-    ends = _chained(runs, ["file"], "split", "run").select("file", F.inline(F.slice("move", 1, 1)))
-    if damaged := ends.where(~F.col("state").isin(_OUTSIDE, _OUTSIDE_IN_DOUBT)).first():
+    line = F.col("value")
+    lines = spark.read.text(list(paths)).where(line.contains('"'))
+    lines = lines.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
+    unclosed = lines.where(~line.rlike(_closed(_PLAIN_CELL)))
+    damaged = unclosed.select("file", _start(line).alias("record")).first()
+    if damaged and multi_line:
+        damaged = _damaged_files(lines).first()
+    if damaged:
         hint = "" if multi_line else " (if cells hold line breaks, read it as multi-line)"
         raise MalformedFileError(f"Malformed CSV record{hint} in {damaged.file}: bad quotes up to {damaged.record}")
 
 
-def _move(line: Column, multi_line: bool) -> Column:
+def _damaged_files(lines: DataFrame) -> DataFrame:
+    moves = lines.withColumns({"line": F.monotonically_increasing_id(), "move": _move(F.col("value"))})
+    runs = _chained(moves.withColumn("run", F.expr(f"line div {_LINES_AT_A_TIME}")), ["file", "split", "run"], "line")
+    ends = _chained(runs, ["file"], "split", "run").select("file", F.inline(F.slice("move", 1, 1)))
+    return ends.where(~F.col("state").isin(_OUTSIDE, _OUTSIDE_IN_DOUBT))
+
+
+def _move(line: Column) -> Column:
     """By the state before the line: the ``state`` after it, and the start of a ``record`` that it leaves open."""
 
     def after(text: Column, plain_cell: str, closed: Column | int, left_open: Column | int, record: Column) -> Column:
-        cell = f'(?:{_OPEN_CELL}"|{plain_cell}|)'
         return (
-            F.when(text.rlike(rf"\A(?:{cell},)*+{cell}\z"), _step(closed))
-            .when(text.rlike(rf"\A(?:{cell},)*+{_OPEN_CELL}\z"), _step(left_open, record))
+            F.when(text.rlike(_closed(plain_cell)), _step(closed))
+            .when(text.rlike(rf"\A(?:{_cell(plain_cell)},)*+{_OPEN_CELL}\z"), _step(left_open, record))
             .otherwise(_step(_BROKEN, record))
         )
 
-    start, resumed = F.substring(line, 1, 200), F.concat(F.lit('"'), line)
-    steps = {_OUTSIDE: after(line, _PLAIN_CELL, _OUTSIDE, _INSIDE, start)}
-    if multi_line:
-        doubt = F.when(line.rlike(_OPENING_OR_CLOSING), _OUTSIDE_IN_DOUBT - _OUTSIDE).otherwise(0)
-        steps |= {
-            _INSIDE: after(resumed, _CLEARLY_PLAIN_CELL, _OUTSIDE + doubt, _INSIDE + doubt, F.lit(None)),
-            _OUTSIDE_IN_DOUBT: after(line, _CLEARLY_PLAIN_CELL, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, start),
-            _INSIDE_IN_DOUBT: after(resumed, _CLEARLY_PLAIN_CELL, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, F.lit(None)),
-        }
-    return F.array(*(steps.get(state, _step(_BROKEN)) for state in _STATES))
+    resumed = F.concat(F.lit('"'), line)
+    doubt = F.when(line.rlike(_OPENING_OR_CLOSING), _OUTSIDE_IN_DOUBT - _OUTSIDE).otherwise(0)
+    return F.array(
+        after(line, _PLAIN_CELL, _OUTSIDE, _INSIDE, _start(line)),
+        after(resumed, _CLEARLY_PLAIN_CELL, _OUTSIDE + doubt, _INSIDE + doubt, F.lit(None)),
+        after(line, _CLEARLY_PLAIN_CELL, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, _start(line)),
+        after(resumed, _CLEARLY_PLAIN_CELL, _OUTSIDE_IN_DOUBT, _INSIDE_IN_DOUBT, F.lit(None)),
+        _step(_BROKEN),
+    )
+
+
+def _cell(plain_cell: str) -> str:
+    return f'(?:{_OPEN_CELL}"|{plain_cell}|)'
+
+
+def _closed(plain_cell: str) -> str:
+    return rf"\A(?:{_cell(plain_cell)},)*+{_cell(plain_cell)}\z"
+
+
+def _start(line: Column) -> Column:
+    return F.substring(line, 1, 200)
 
 
 def _step(state: Column | int, record: Column | None = None) -> Column:
