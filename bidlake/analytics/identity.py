@@ -5,6 +5,7 @@ contacts. Two numbers get points for the likeness of their names and for each ki
 share, a trait counting for less the more names have it. No single sign is enough: neighbours share a
 ZIP code, clients share a consultant, and namesakes exist. A contact only adds to a trait of their own.
 Disagreement costs points: a word of the name that is replaced by another, and phones or emails that all differ.
+A second number often has a phone and an email of its own, so those cost nothing between variants of one name.
 
 Namesakes with one telling trait are merged first, which takes no pairs. Then all pairs with a trait of their
 own in common are scored, unless the points show that not even equal names would match. As a trait's points fall
@@ -28,6 +29,8 @@ MATCH_POINTS = 10.0
 # What it costs if both have traits of a kind and share none, and what a replaced word takes from a likeness.
 CONFLICT_POINTS = {"phone": 0.75, "email": 0.75}
 REPLACED_WORD = 0.4
+# In shorter words, as in Mill and Hill, a single different letter is as likely to be another name as a slip.
+DISTINCTIVE_LETTERS = 7
 # A trait has its full points up to so many different names, and loses them in proportion beyond that.
 USUAL_NAMES = {"place": 100, "phone": 6, "email": 6, "contact": 6}
 
@@ -117,12 +120,13 @@ def _namesakes(observed: DataFrame, traits: DataFrame) -> DataFrame:
 
 def _matches(traits: DataFrame, stated: DataFrame) -> DataFrame:
     """Pairs of groups ``a`` and ``b`` that score a match. ``stated`` says which kinds of trait each group has."""
-    candidates = materialize(_candidates(traits).groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
+    best = (F.max(name).alias(name) for name in ("likeness", "variant"))
+    candidates = materialize(_candidates(traits).groupBy("a", "b").agg(*best))
     held = traits.select("group", "kind", "trait", "points").distinct()
     of_a = tiled_join(candidates, held.withColumnRenamed("group", "a"), "a")
     shared = of_a.join(held.select(F.col("group").alias("b"), "trait"), ["b", "trait"], "semi")
     points = (NAME_POINTS * F.max("likeness") + _trait_points()).alias("points")
-    scored = shared.groupBy("a", "b").agg(points, F.collect_set("kind").alias("agreeing"))
+    scored = shared.groupBy("a", "b", "variant").agg(points, F.collect_set("kind").alias("agreeing"))
     scored = scored.where(F.col("points") >= MATCH_POINTS)
     for side in "ab":
         scored = scored.join(stated.toDF(side, *(f"{side}_{kind}" for kind in CONFLICT_POINTS)), side)
@@ -130,7 +134,7 @@ def _matches(traits: DataFrame, stated: DataFrame) -> DataFrame:
         cost * (F.col(f"a_{kind}") & F.col(f"b_{kind}") & ~F.array_contains("agreeing", kind)).cast("int")
         for kind, cost in CONFLICT_POINTS.items()
     )
-    return scored.where(F.col("points") - conflicts >= MATCH_POINTS).select("a", "b")
+    return scored.where(F.col("variant") | (F.col("points") - conflicts >= MATCH_POINTS)).select("a", "b")
 
 
 def _candidates(traits: DataFrame) -> DataFrame:
@@ -153,8 +157,8 @@ def _candidates(traits: DataFrame) -> DataFrame:
         tiled_join(holders.toDF("trait", "a"), holders.toDF("trait", "b"), "trait")
         .where(a["group"] < b["group"])
         .where(NAME_POINTS * likeness + F.least(a["ceiling"], b["ceiling"]) >= MATCH_POINTS)
-        .select(a["group"], b["group"], reduced)
-        .toDF("a", "b", "likeness")
+        .select(a["group"], b["group"], reduced, _is_variant(a, b))
+        .toDF("a", "b", "likeness", "variant")
     )
 
 
@@ -188,6 +192,16 @@ def _agreement(first: Column, second: Column) -> Column:
     return 1 - F.greatest(edits - 1, F.lit(0)) / F.greatest(F.length(first["own"]), F.length(second["own"]))
 
 
+def _is_variant(first: Column, second: Column) -> Column:
+    """Whether one ``name`` only adds words to the other, their ``own`` words are equal, or long ones have one slip."""
+    words_a, words_b = (F.array_distinct(F.split(each["name"], " ")) for each in (first, second))
+    nested = F.size(F.array_intersect(words_a, words_b)) == F.least(F.size(words_a), F.size(words_b))
+    distinctive = F.greatest(F.length(first["own"]), F.length(second["own"])) >= DISTINCTIVE_LETTERS
+    named = first["name"].isNotNull() & second["name"].isNotNull()
+    slipped = distinctive & (_slips(first["name"], second["name"]) <= 1)
+    return named & (nested | (first["own"] == second["own"]) | slipped)
+
+
 def _has_replaced_word(first: Column, second: Column) -> Column:
     """Whether each name has a word that is no misspelling or part of any in the other, like North and South."""
 

@@ -185,12 +185,15 @@ def test_disagreement_keeps_neighbours_apart(spark):
         ("North Lincoln Elementary School", "South Lincoln Elementary School"),
         ("George Washington Middle School", "George Washington High School"),
         ("Mill Elementary School", "Hill Elementary School"),
+        ("Weglavum High School", "Weglavm High School"),
+        ("Weglavum School District", "The Weglavum School District"),
     ]
     names = list(enumerate(name for pair in pairs for name in pair))
     rows = [applicant(f"a{n}", name, f"1111{n // 2}", f"100-555-010{n}", f"desk@{n}.example") for n, name in names]
-    # Without phones and emails, only the last pair can be taken for a slip of the pen.
+    # Without phones and emails, Mill and Hill can be taken for a slip of the pen as well.
     rows += [applicant(f"b{n}", name, f"2222{n // 2}") for n, name in names]
-    assert {row[0]: row[1] for row in resolve(filings(spark, rows)).collect() if row[0] != row[1]} == {"b5": "b4"}
+    merged = {row[0]: row[1] for row in resolve(filings(spark, rows)).collect() if row[0] != row[1]}
+    assert merged == {"a7": "a6", "a9": "a8", "b5": "b4", "b7": "b6", "b9": "b8"}
 
 
 def test_every_number_of_the_awkward_tables_gets_one_consistent_identity(spark, awkward_dir, hot_keys):
