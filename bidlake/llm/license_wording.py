@@ -165,6 +165,8 @@ LOOKALIKES = (
 
 # An x is any word that the classifier does not know. Some short names are everyday words, such as the German "mit".
 _NOISE = ("x", "x", "x mit x", "mit x", "x boost x")
+# Whether a name among unknown words is granted.
+_BARE_FRAMES = {"x under {}": True, "x under {} x": True, "x {}": False, "{} x": False, "x {} x": False}
 _SHORT_GRANTS = ("Licensed under {}", "License: {}", "SPDX-License-Identifier: {}", "{} licensed")
 _RELATED = ({"agpl", "gpl", "lgpl"}, {"cc-by", "cc-by-nc", "cc-by-nd", "cc-by-sa"}, {"apache", "bsd", "mit"})
 _DECISIVE_WORDS = "under licensed not no never nothing none neither nor cannot refused if".split()
@@ -220,6 +222,8 @@ def examples() -> Iterator[Example]:
     for _ in range(_FILLINGS):
         yield from (Example(surrounded(text), True, [family], False) for family in NOTICES for text in NOTICES[family])
         yield from (Example(text, False, [], False) for text in _NOISE)
+    for (frame, notice), family, _ in product(_BARE_FRAMES.items(), NAMES, range(_VARIANTS)):
+        yield Example(surrounded(frame.format(named(family))), notice, [family] if notice else [], False)
     for _ in range(_VARIANTS):
         yield from (Example(surrounded(text), False, [], n % 5 == 0) for n, text in enumerate(LOOKALIKES, 1))
     # Names of related families share most of their words, so they are also met alone and in every pair.

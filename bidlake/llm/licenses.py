@@ -2,7 +2,7 @@
 
 A paragraph's features are the words and word pairs that it shares with known licence wording. Logistic regressions
 give the probability that it is a notice at all and not ``unknown``, calibrated on wordings held out whole, and for each
-family the probability that a notice like it grants that family. A family is predicted if the product is high enough, so
+family the probability that a notice like it grants that family. A family is predicted if both are high enough, so
 a dual licence gets two. A template can then confirm a prediction, but never makes one.
 
 The fitted weights are a small table, so scoring is a join and a sum. Texts are not shuffled: a paragraph without
@@ -98,22 +98,22 @@ def load_licenses(folder: Location) -> LicenseModel:
 def find_notices(
     docs: DataFrame, model: LicenseModel, threshold: float = 0.5, min_similarity: float = 0.8
 ) -> DataFrame:
-    """One row for each paragraph, of whole texts, and each family whose probability in it is above ``threshold``.
+    """One row for each paragraph, of whole texts, that is likely a notice, and each family that it then likely grants.
 
-    Returns ``doc_id``, the ``paragraph``'s number from 0, the ``family``, its ``probability``, the probability that the
-    paragraph is a ``notice`` at all, the ``similarity``, which is the share that it holds of the family's nearest
-    template, and whether that has ``confirmed`` the family. A likely notice in which no family is likely, as that of an
-    unlisted licence, has one unconfirmed row with the family ``unknown``. Null and empty texts give no rows, repeated
-    rows are reported once, and a null id is reported as null.
+    Likely is above ``threshold``. Returns ``doc_id``, the ``paragraph``'s number from 0, the ``family``, the
+    ``probability`` of both together, that of a ``notice`` alone, the ``similarity``, which is the share that it holds
+    of the family's nearest template, and whether that has ``confirmed`` the family. A notice in which no family is
+    likely, as that of an unlisted licence, has one unconfirmed row with the family ``unknown``. Null and empty texts
+    give no rows, repeated rows are reported once, and a null id is reported as null.
     """
     keys, label = ["key", "paragraph"], F.col("label")
     featured = _with_features(_paragraphs(docs), keys, model.weights.select("hash", "gram"))
     notice = _logistic(F.get("logits", 0))
 
-    def probability(label: Column) -> Column:
-        return F.when(label == 0, notice).otherwise(notice * _logistic(F.get("logits", label)))
+    def granted(label: Column) -> Column:
+        return F.when(label == 0, 1).otherwise(_logistic(F.get("logits", label)))
 
-    likely = F.filter(F.sequence(F.lit(1), F.lit(len(model.families) - 1)), lambda each: probability(each) > threshold)
+    likely = F.filter(F.sequence(F.lit(1), F.lit(len(model.families) - 1)), lambda each: granted(each) > threshold)
     similarity = _best_share(F.get(_constant(model.templates, "array<array<array<string>>>"), label))
     return (
         _with_logits(featured, keys, model.weights, model.intercepts)
@@ -124,7 +124,7 @@ def find_notices(
             "key.doc_id",
             "paragraph",
             F.get(F.lit(list(model.families)), label).alias("family"),
-            probability(label).alias("probability"),
+            (notice * granted(label)).alias("probability"),
             notice.alias("notice"),
             similarity.alias("similarity"),
             F.ifnull(similarity >= min_similarity, F.lit(False)).alias("confirmed"),

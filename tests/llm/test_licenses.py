@@ -107,12 +107,12 @@ def test_precision_recall_and_calibration_on_frames_that_fitting_never_saw(spark
     names = {"the MIT License": "mit", "GPLv3": "gpl", "Apache-2.0": "apache", "CC BY-SA 4.0": "cc-by-sa"}
     truth = {frame.format(name): [names[name]] * (frame in grants) for frame, name in product(grants + others, names)}
     rows, wanted = find_notices(corpus(spark, enumerate(truth)), model, threshold=0).collect(), list(truth.values())
-    found = [row.family in wanted[row.doc_id] for row in rows if row.confirmed and row.probability > 0.5]
+    found = [own in truth[text] for text, row in licenses_of(spark, model, truth).items() for own in row.licenses]
     notices = {row.doc_id: row.notice for row in rows}
     precision, recall = sum(found) / len(found), sum(found) / sum(map(len, wanted))
     brier = sum((notices[n] - len(own)) ** 2 for n, own in enumerate(wanted)) / len(wanted)
     record_property("figures", (precision, recall, brier))
-    assert precision >= 0.9 and recall >= 0.6 and brier <= 0.13
+    assert precision >= 0.9 and recall >= 0.7 and brier <= 0.13
 
 
 def test_templates_find_nothing_without_the_classifier_and_ties_go_to_the_first_family(spark, model):
