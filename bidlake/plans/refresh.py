@@ -9,11 +9,11 @@ from bidlake.concurrency import side_by_side
 from bidlake.functions.dates import month_name
 from bidlake.operators.monthly import monthly_services
 from bidlake.operators.versions import LATEST_REVISION, TieBreak
+from bidlake.operators.years import funding_years, of_year, sort_into_years
 from bidlake.plans.bronze import extract, land, read_extract
 from bidlake.plans.reports import summarize_year
 from bidlake.plans.silver import publish_year, publish_years, read_table
 from bidlake.plans.tables import RFP
-from bidlake.plans.years import funding_years, of_year, sort_into_years
 from bidlake.schema import YEAR
 from bidlake.sources.feeds import Feed
 from bidlake.sources.json_lines import load_landed_lines

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlake.concurrency import side_by_side
 from bidlake.errors import TableNotFoundError
 from bidlake.operators.versions import FEED_PREFERENCE, Preference, keep_preferred
+from bidlake.operators.years import of_year, sort_into_years
 from bidlake.plans.tables import ALL_TABLES, MAIN_TABLES, SilverTable
-from bidlake.plans.years import of_year, sort_into_years
 from bidlake.schema import APPLICATION, BUSINESS_FIELDS, YEAR
 from bidlake.storage.formats import read_csv, write_csv
 from bidlake.storage.lake import Draft, Lake, year_files

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidlake.dataset import as_deliveries, load, load_spread
 from bidlake.operators.batches import stack_labelled
-from bidlake.plans.years import funding_years
+from bidlake.operators.years import funding_years
 from bidlake.schema import APPLICATION, REQUEST, YEAR, flatten_documents
 from bidlake.sources.discovery import filled_cells, store_discovered
 from bidlake.sources.exports import load_export_lines
