@@ -11,7 +11,19 @@ from bidlake.operators.batches import stack, stack_labelled
 from bidlake.operators.monthly import in_calendar_order
 from bidlake.operators.versions import keep_preferred
 from bidlake.operators.years import funding_years, of_year
-from bidlake.plans import archive, audit, bronze, copies, dimensions, editions, history, refresh, reports, silver, tables
+from bidlake.plans import (
+    archive,
+    audit,
+    bronze,
+    copies,
+    dimensions,
+    editions,
+    history,
+    refresh,
+    reports,
+    silver,
+    tables,
+)
 from bidlake.plans.deliveries import CURRENT_FIELDS, PreferredStore, RunningSummary, change_log, merge_deliveries
 from bidlake.plans.linked import LINKS, publish_linked
 from bidlake.schema import APPLICANT, APPLICATION, DEFAULT_YEAR, DOCUMENTS, REQUEST, YEAR, flatten_documents
