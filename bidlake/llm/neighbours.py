@@ -90,7 +90,7 @@ def build_index(
 
 
 def effort_for_recall(
-    index: PermutationIndex, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 100
+    index: PermutationIndex, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 300
 ) -> Effort:
     """The effort with which :func:`search` reaches this recall on at most ``sample_size`` of the queries.
 
@@ -107,7 +107,8 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort)
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
     to the smaller id. There are fewer than ``k`` only if the files read hold no more. Queries are read as in
-    :func:`build_index`; one of another length than the index fails the job. An empty table on either side gives no rows.
+    :func:`build_index`; one of another length than the index fails the job. An empty table on either side gives no
+    rows.
     """
     return _best(index, _queries(index, queries), k, effort).drop("probes", "share")
 
@@ -155,7 +156,8 @@ def _best(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -
     queries, pivots, effort = materialize(queries), index.pivots, Effort(max(effort.probes, k + 1), effort.share)
     homes = index.entries.select(F.get("nearest", 0).alias("pivot"), "segment").distinct()
     probed = queries.select("vec_id", F.explode_outer(_nearest(pivots, effort.probes)).alias("pivot"))
-    visits = materialize(probed.join(homes, "pivot").select("vec_id", "segment").distinct())
+    # The join is outer so that Spark, which sizes the probes by the queries alone, never broadcasts them.
+    visits = materialize(probed.join(homes, "pivot", "left").select("vec_id", "segment").distinct())
     # A segment that many queries visit is searched by several tasks, each for a block of them.
     loads = visits.groupBy("segment").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks"))
     own, every = F.pmod(F.hash("vec_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
