@@ -50,6 +50,10 @@ IDENTIFIERS = {
     "zlib": ("zlib",),
 }
 
+# Short names that are also everyday words, and the words of which one must stand with them to confirm a family.
+EVERYDAY_WORDS = ("mit",)
+CUES = ("license", "licence", "licensed", "licenced", "under", "terms")
+
 # Licences of no family above.
 UNLISTED_NAMES = ("Artistic License", "Open Font License", "licence of our own", "Open Database License", "license")
 VERSIONS = (" 1.0", " 2.0", "-2.1", " 3.0", " 4.0", " 4.0 International", " v2", ", version 3", "-3.0-or-later")

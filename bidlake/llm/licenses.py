@@ -12,7 +12,7 @@ features is ``unknown``, and any other is reduced to its few features first.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -69,7 +69,7 @@ def fit_licenses(docs: DataFrame, sample_size: int = 2000) -> LicenseModel:
     vocabulary = materialize(_vocabulary(written.where("NOT held_out").select("body").union(named.select("body"))))
     inner = F.filter("grams", lambda gram: ~gram.rlike(f"[{_MASK}$^]"))
     found = _with_features(named, ["family", "number"], vocabulary).select("family", inner).collect()
-    templates = [sorted(grams for own, grams in found if own == family) for family in families]
+    templates = [sorted(_with_cues(grams for own, grams in found if own == family)) for family in families]
 
     featured = _with_features(written, written.drop("body").columns, vocabulary, keep_all=True)
     ordinary = _ordinary_paragraphs(docs, sample_size, vocabulary, [grams for _, grams in found if len(grams) > 1])
@@ -207,6 +207,12 @@ def _table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFr
     return materialize(numbered.select(F.col("pos").cast("long").alias("number"), "col.*"))
 
 
+def _with_cues(templates: Iterable[list[str]]) -> Iterator[list[str]]:
+    for grams in templates:
+        everyday = set(grams) <= set(wording.EVERYDAY_WORDS)
+        yield from ([*grams, cue] for cue in wording.CUES) if everyday else [grams]
+
+
 def _best_share(templates: Column) -> Column:
     """The greatest share of any of these templates that the ``grams`` hold."""
     return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)))

@@ -76,6 +76,7 @@ def test_a_name_counts_only_where_it_is_granted(spark, model):
         "Seat CC0 is by the window.": [],
         "This file is not released under the MIT License.": [],
         "The lecture compared the MIT License with the GNU General Public License.": [],
+        "Mit wem kommst du mit?": [],
         "License: MIT": ["mit"],
         "This project is MIT licensed.": ["mit"],
         "Licensed under GPL-3.0.": ["gpl"],
