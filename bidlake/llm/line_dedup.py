@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlake.llm.documents import document_key, spare_name, text_bytes
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.operators.skew import HotKeys, find_hot_keys, lookup_join
 from bidlake.storage.scratch import materialize, workspace
 
 
@@ -38,21 +38,23 @@ def drop_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
-    key, spans, cut = (spare_name(docs, stem) for stem in ("key", "spans", "cut"))
+    spans, cut = (spare_name(docs, stem) for stem in ("spans", "cut"))
     with workspace(docs.sparkSession) as folder:
         winnowed = docs.select(document_key().alias("key"), _winnow(min_lines, min_bytes).alias("lines"))
         lines = materialize(winnowed.select("key", "lines.*"), folder / "lines")
+        copied = find_hot_keys(lines, "key")
         short = _short_texts(lines, min_lines).union(_common_lines(lines, min_documents))
-        runs = materialize(_extensions(lines, min_lines, min_bytes).union(short), folder / "runs")
-        repeats = materialize(_later_runs(runs)).toDF(key, spans)
+        runs = materialize(_extensions(lines, copied, min_lines, min_bytes).union(short), folder / "runs")
+        repeats = materialize(_later_runs(runs))
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     touched = F.col(spans).isNotNull()
     return (
-        docs.withColumn(key, document_key())
-        .join(repeats, key, "left")
+        lookup_join(keyed, repeats, copied, "left")
+        .select("row.*", F.col("spans").alias(spans))
         .withColumn(cut, _cut(F.when(touched, text_bytes()), F.col(spans)))
         .withColumn("text", F.when(touched, F.col(cut).text.cast("string")).otherwise(F.col("text")))
         .withColumn("lines_removed", F.col(cut).removed)
-        .drop(key, spans, cut)
+        .drop(spans, cut)
     )
 
 
@@ -97,7 +99,7 @@ def _window_minima(
     return np.flatnonzero(selected)
 
 
-def _extensions(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+def _extensions(lines: DataFrame, copied: HotKeys, min_lines: int, min_bytes: int) -> DataFrame:
     """Each ``run`` of up to ``min_lines`` around a recurring fingerprint: its document, first and last line."""
     posted = lines.select("key", "hashes", F.explode("selected").alias("place")).select(
         "key", "place", F.get("hashes", "place").alias("fingerprint")
@@ -116,7 +118,7 @@ def _extensions(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     start, width = F.col("place") - F.col("left"), F.col("width")
     size = sum(F.when(width > step, F.get("sizes", start + step)).otherwise(0) for step in range(min_lines))
     return (
-        lines.join(places, "key")
+        lookup_join(lines, places, copied)
         .withColumn("place", F.explode("places"))
         .select("*", F.inline(reaches))
         .where((start >= 0) & (start + width <= F.size("hashes")) & ((width == min_lines) | (size >= min_bytes)))

@@ -2,12 +2,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlake.llm.documents import load
 from bidlake.llm.line_dedup import drop_repeated_lines
 from bidlake.llm.queries import deduplicated_lines
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, setting
 
 
 def by_brute_force(rows, min_lines, min_bytes, longest, min_documents=10):
@@ -77,6 +78,18 @@ def test_odd_rows(spark):
     assert found.columns == [*docs.columns, "lines_removed"] and has_clashing_columns(found)
 
 
+def test_the_copies_of_one_row_stay_spread_over_tasks(spark, hot_keys):
+    docs = corpus(spark, [(0, "a\nb\nc"), *[(1, "x\na\nb\nc")] * 600]).repartition(12).withColumn("_salt", F.lit("own"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "6"),
+    ):
+        found = drop_repeated_lines(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:4] for row in found) == {(0, "a\nb\nc", "own", 0): 1, (1, "x", "own", 3): 600}
+    assert max(Counter(row.task for row in found).values()) < 450
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(corpus(spark, [])).collect() == []
 
