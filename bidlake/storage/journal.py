@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidlake.errors import TableNotFoundError
+from bidlake.errors import ConcurrentRunError, TableNotFoundError
 from bidlake.storage.location import Location
-from bidlake.storage.scratch import temporary_folder
 
 # The most that a bucket of a snapshot holds on average, until there are as many buckets as can be.
 BUCKET_BYTES = 32 << 20
@@ -24,16 +24,20 @@ BUCKET_BYTES = 32 << 20
 _MOST_BUCKETS = 1 << 16
 # An older snapshot is merged into a new one unless it is this many times larger.
 _SIZE_RATIO = 4
+_ENTRY = re.compile(r"[0-9]+-(?P<label>.*?)(?P<attempt>\.[0-9a-f]{32})?")
+_ATTEMPTS = "_attempts"
 _SNAPSHOT = re.compile("snapshot-from-(?P<first>[0-9]+).*")
 _LAST_KEYS = "_LAST_KEYS"
 _ENTRY_NO = "_entry_no"
 
 
 class Journal:
-    """A folder of numbered entries, each of which appears by a single rename and never changes.
+    """A folder of numbered entries, each of which appears at once and never changes.
 
-    An entry is named by its position and by a label for the batch that it came from, so the folder
-    itself is the record of which batches are done.
+    Every attempt to write an entry fills a folder of its own, where the files then stay. An empty file of the same
+    name commits it, which unlike a rename is atomic on object stores too. The name holds the entry's position and a
+    label for the batch that it came from, so one listing tells which batches are done. An entry whose name has no
+    attempt is a folder that holds its files itself.
     """
 
     def __init__(self, folder: Location):
@@ -42,15 +46,33 @@ class Journal:
 
     def entries(self) -> dict[str, Location]:
         """Each entry's folder by its label, oldest first."""
-        return {name.split("-", 1)[1]: self.folder / name for name in self.folder.names()}
+        names, attempts = map(_ENTRY.fullmatch, self.folder.names()), self.folder / _ATTEMPTS
+        return {name["label"]: (attempts if name["attempt"] else self.folder) / name[0] for name in names}
 
     @contextmanager
     def appending(self, label: str) -> Iterator[Location]:
-        """Context: a folder to fill, which becomes the next entry if the block ends without error."""
+        """Context: a folder to fill, which becomes the next entry if the block ends without error.
+
+        Raises ``ConcurrentRunError`` if another entry has been added in the meantime.
+        """
         position = len(self.entries())
-        with temporary_folder(self.folder / "_staging") as staged:
-            yield staged
-            staged.move_to(self.folder / f"{position:010d}-{label}")
+        name = f"{position:010d}-{label}.{uuid.uuid4().hex}"
+        attempt = self.folder / _ATTEMPTS / name
+        try:
+            yield attempt
+            if len(self.entries()) != position:
+                raise ConcurrentRunError(f"Another run has just added a batch at {self.folder.path}.")
+        except BaseException:
+            attempt.file_system.delete(attempt.hadoop_path, True)
+            raise
+        # A write that reports a failure may still have arrived, so from here on the files must stay.
+        (self.folder / name).write_text("")
+
+    def abandoned(self) -> list[Location]:
+        """The folders that killed runs have left for positions which other attempts have filled since."""
+        committed, attempts = set(self.folder.names()), self.folder / _ATTEMPTS
+        others = (name for name in attempts.names() if name not in committed)
+        return [attempts / name for name in others if int(name.partition("-")[0]) < len(committed)]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add an entry that holds just these rows."""
@@ -147,7 +169,7 @@ class UpsertTable:
         """The stored folders that :meth:`read` no longer needs. Those named ``rows`` serve :meth:`read_batches`."""
         needed = {part.folder.path for part in self._parts()}
         stored = (entry / name for entry in self.journal.entries().values() for name in entry.names())
-        return [folder for folder in stored if folder.path not in needed]
+        return [folder for folder in stored if folder.path not in needed] + self.journal.abandoned()
 
     def _parts(self) -> list[_Part]:
         """The snapshots and batches that make up the table, newest first."""

@@ -77,13 +77,5 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: Location) -> None:
-        """Rename to a path that must not exist yet."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        self.file_system.mkdirs(target.hadoop_path.getParent())
-        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
-
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)

@@ -68,8 +68,7 @@ def test_a_stopped_refresh_leaves_five_tables_of_one_run(spark, lake, monkeypatc
     assert sizes(lake) == [1] * 5 and lake.years("silver") == ["2024"]
 
 
-def test_replacing_a_year_and_rolling_it_back_only_adds_files(spark, lake, monkeypatch):
-    monkeypatch.delattr(Location, "move_to")
+def test_replacing_a_year_and_rolling_it_back_only_adds_files(spark, lake):
     refresh.backfill(lake, applications(spark, 1))
     first = fingerprint(lake.root.path)
     refresh.backfill(lake, applications(spark, 2))

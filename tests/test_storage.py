@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from bidlake.errors import TableNotFoundError
+from bidlake.errors import ConcurrentRunError, TableNotFoundError
 from bidlake.plans import bronze
 from bidlake.storage import journal as journal_module
 from bidlake.storage.formats import read_csv, write_csv
@@ -81,7 +81,7 @@ def test_a_failed_write_keeps_the_table_and_leaves_nothing(spark, lake):
 def test_a_withdrawn_table_does_not_fall_back_to_an_earlier_version(spark, lake):
     lake.store("t", spark.range(1))
     lake.store("t", spark.range(2))
-    (lake.root / "t").move_to(lake.root / "withdrawn")
+    Path(lake.root.path, "t").rename(Path(lake.root.path, "withdrawn"))
     with pytest.raises(TableNotFoundError):
         lake.locate("t")
 
@@ -130,6 +130,37 @@ def test_an_unfinished_entry_is_not_in_the_journal(spark, folder):
     assert journal.read().count() == 2
 
 
+def test_a_batch_that_stopped_before_its_commit_is_applied_once_and_moves_no_file(spark, folder, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    stored = UpsertTable(folder, ["id"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "write_text", stop)
+        stored.upsert("a.1", spark.range(9))
+    (left,) = Path(folder.path).glob("_attempts/*")
+    assert stored.batches() == [] and stored.expirable() == []
+    stored.upsert("a.1", spark.range(2))
+    assert stored.batches() == ["a.1"] and bag(stored.read()) == bag([(0,), (1,)])
+    assert [unneeded.path for unneeded in stored.expirable()] == [str(left)]
+    with stored.journal.appending("b") as entry:
+        (entry / "rows").write_text("")
+    assert stored.journal.entries()["b"].path == entry.path
+
+
+def test_a_journal_refuses_the_later_of_two_writers(spark, folder):
+    with pytest.raises(ConcurrentRunError), Journal(folder).appending("slow") as entry:
+        (entry / "rows").write_text("")
+        Journal(folder).append("fast", spark.range(1))
+    assert list(Journal(folder).entries()) == ["fast"] and not entry.exists()
+
+
+def test_a_journal_continues_after_entries_that_hold_their_own_files(spark, folder):
+    spark.range(2).write.parquet((folder / "0000000000-first" / "rows").path)
+    Journal(folder).append("second", spark.range(3))
+    assert list(Journal(folder).entries()) == ["first", "second"] and Journal(folder).read().count() == 5
+
+
 def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, folder):
     stored = UpsertTable(folder, ["k"], snapshot_every=2)
     batches = [[("a", 1), ("a", 2), (None, 3)], [("b", 4)], [("a", 5)], [], [(None, 6), ("c", 7)], [("b", 8)]]
@@ -154,5 +185,5 @@ def test_a_large_table_is_neither_read_nor_rewritten_for_a_few_keys(spark, folde
     assert sum(entry.size() for entry in list(stored.journal.entries().values())[1:]) < 20_000
     before = bag(stored.read())
     for number, unneeded in enumerate(stored.expirable()):
-        unneeded.move_to(folder / f"_expired-{number}")
+        Path(unneeded.path).rename(Path(folder.path, f"_expired-{number}"))
     assert number == 5 and bag(UpsertTable(folder, ["id"]).read()) == before
