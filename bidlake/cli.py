@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_audit, year)
     export.add_argument("export", help="the CSV file or folder")
     export.add_argument("--by-file", action="store_true", help="audit each file alone, under its own header")
-    export.add_argument("--multi-line", action="store_true", help="allow line breaks in cells; one task per file")
+    export.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted cells")
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the input tables")

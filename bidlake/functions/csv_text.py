@@ -23,5 +23,10 @@ def is_whole(record: Column, cells: Column) -> Column:
 
 def cell_text(cell: Column) -> Column:
     """A raw cell without its quoting, or null if it is empty."""
+    return F.when(cell != '""', unquoted(cell))
+
+
+def unquoted(cell: Column) -> Column:
+    """A raw cell without its quoting. A pair of quotes is empty text, and a cell with nothing at all is null."""
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell == '""', None).when(cell.startswith('"'), inner).when(cell != "", cell)
+    return F.when(cell.startswith('"'), inner).when(cell != "", cell)

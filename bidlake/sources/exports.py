@@ -1,19 +1,17 @@
 """CSV exports of the filings, which carry display headers such as ``Certified Date/Time``."""
 
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlake.functions.csv_text import cell_text, is_whole, raw_cells
-from bidlake.operators.skew import find_hot_keys, lookup_join
+from bidlake.errors import MalformedFileError
+from bidlake.functions.csv_text import cell_text, is_whole, raw_cells, unquoted
+from bidlake.operators.skew import find_hot_keys, hot_keys_by_count, lookup_join
 from bidlake.operators.versions import first_rows
 from bidlake.schema import EXPORT_HEADERS
-from bidlake.storage.formats import read_text_csv
+from bidlake.storage.csv_records import CsvFiles, read_records
 from bidlake.storage.lake import Lake
-from bidlake.storage.location import literal_path
 from bidlake.storage.scratch import materialize
 
 QUARANTINE = "quarantine/bad_export_records"
@@ -24,29 +22,23 @@ _HEADER_OF = {field: header for header, field in EXPORT_HEADERS.items()}
 def read_export(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False) -> DataFrame:
     """These fields of an export file, or of a folder of parts, as text under the feed's names.
 
-    No record is skipped: a malformed one fails the job. If cells hold line breaks, set ``multi_line``.
+    Only blank lines and repeats of the header are skipped. An open quote or a header without one of the fields raises
+    ``MalformedFileError``, and a record with more or fewer cells than its header fails the job that reads it. If cells
+    hold line breaks, set ``multi_line``. Either way, a large uncompressed file is read by many tasks. A cell with
+    nothing in it is null, and one with a pair of quotes is empty text.
     """
-    return read_text_csv(spark, [path], multi_line).withColumnsRenamed(EXPORT_HEADERS).select(*fields)
+    export = read_records(spark, [path], multi_line)
+    complete = F.forall(F.array(*(f"at_{field}" for field in fields)), lambda at: at >= 0).eqNullSafe(True)
+    worst = _with_layout(export.files, fields).select("file_name", complete.alias("ok")).orderBy("ok").first()
+    if not worst or not worst.ok:
+        headers = ", ".join(_HEADER_OF[field] for field in fields)
+        raise MalformedFileError(f"{worst.file_name if worst else path} has no header with all of {headers}.")
+    return _cut_into_fields(export, fields).drop("file_name")
 
 
 def read_export_files(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Like :func:`read_export` with a ``file_name``, for files whose headers differ. Absent fields are null."""
-    layouts = (
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0")
-        .groupBy(F.col("_metadata.file_path").alias("uri"))
-        .agg(F.first("value").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("uri"))
-        .collect()
-    )
-    columns = ["file_name", *fields]
-    tables = [spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in columns))]
-    for _, uris in layouts:
-        rows = read_text_csv(spark, [literal_path(unquote(uri)) for uri in uris], multi_line)
-        named = rows.withColumnsRenamed(EXPORT_HEADERS).withColumn("file_name", F.input_file_name())
-        tables.append(named.select(*(F.col(name) if name in named.columns else F.lit(None) for name in columns)))
-    return reduce(DataFrame.union, tables)
+    return _cut_into_fields(read_records(spark, [path], multi_line), fields)
 
 
 def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -56,7 +48,7 @@ def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     is least for the header. The other rows get a ``status``: blank, header (a repeated one), bad (an
     open quote or the wrong number of cells) or ok. Only ok rows have fields. An empty cell is null.
     """
-    line, cells = F.col("line"), F.col("cells")
+    line = F.col("line")
     # Every line has a header. The join is outer so that Spark, misled by how well lines compress,
     # can never choose them as the side to broadcast.
     records = lookup_join(lines, _headers(lines, fields), find_hot_keys(lines, "file_name"), "left")
@@ -64,18 +56,17 @@ def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     status = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == F.col("header"), "header")
-        .when(is_whole(line, cells) & (F.size(cells) == F.col("width")), "ok")
+        .when(_fits_header(), "ok")
         .otherwise("bad")
     )
-    # The explode keeps later filters from being pushed below it, where they would split again.
-    split = records.withColumn("cells", F.explode(F.array(raw_cells(line))))
+    split = records.withColumn("cells", _once(raw_cells(line)))
     ok = F.col("status") == "ok"
     return split.withColumn("status", status).select(
         "line_id",
         "file_name",
         "line",
         "status",
-        *(F.when(ok, cell_text(F.get(cells, F.col(f"at_{f}")))).alias(f) for f in fields),
+        *(F.when(ok, cell_text(_cell_of(field))).alias(field) for field in fields),
     )
 
 
@@ -87,20 +78,50 @@ def load_export_lines(lake: Lake, lines: DataFrame, fields: Sequence[str]) -> Da
     return parsed.drop("line")
 
 
-def _headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per file: its header, the number of cells in it, and each field's index (-1 if absent).
+def _cut_into_fields(export: CsvFiles, fields: Sequence[str]) -> DataFrame:
+    line = F.col("line")
+    hot = hot_keys_by_count(export.files, "file_name")
+    records = lookup_join(export.records, _with_layout(export.files, fields), hot, "left")
+    failure = F.raise_error(F.format_string("Malformed CSV record in %s: %s", "file_name", F.substring(line, 1, 200)))
+    return (
+        records.where(~line.eqNullSafe(F.col("header")))
+        .withColumn("cells", _once(raw_cells(line)))
+        .withColumn("cells", _once(F.when(_fits_header(), F.col("cells")).otherwise(failure)))
+        .select("file_name", *(unquoted(_cell_of(field)).alias(field) for field in fields))
+    )
 
-    A missing or malformed header has no number of cells, which makes all of the file's records bad.
-    """
+
+def _once(value: Column) -> Column:
+    """The value, computed exactly once for every row: Spark neither prunes an explode nor copies it into filters."""
+    return F.explode(F.array(value))
+
+
+def _fits_header() -> Column:
+    return is_whole(F.col("line"), F.col("cells")) & (F.size("cells") == F.col("width"))
+
+
+def _cell_of(field: str) -> Column:
+    return F.get("cells", F.col(f"at_{field}"))
+
+
+def _headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     first = first_rows(lines, ["file_name"], ["line_id"]).select(
         "file_name",
         F.col("line_id").alias("header_id"),
         F.regexp_replace("line", r"\A\uFEFF", "").alias("header"),
     )
+    return _with_layout(first, fields)
+
+
+def _with_layout(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Beside each file's ``header``: the number of cells in it, and each field's index (-1 if absent).
+
+    A missing or malformed header has no number of cells, which makes all of the file's records bad.
+    """
     cells = raw_cells(F.col("header"))
     names = F.when(is_whole(F.col("header"), cells), F.transform(cells, lambda cell: cell_text(cell)))
-    return first.withColumn("names", names).select(
-        *first.columns,
+    return files.withColumn("names", names).select(
+        *files.columns,
         F.array_size("names").alias("width"),
         *((F.array_position("names", _HEADER_OF[f]) - 1).cast("int").alias(f"at_{f}") for f in fields),
     )

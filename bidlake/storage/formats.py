@@ -13,7 +13,6 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from bidlake.functions.json_text import TIMESTAMP_FORMAT
 from bidlake.functions.names import column_named
-from bidlake.storage.quotes import check_quotes
 
 # Neither gzip nor CSV with line breaks can be split, so the size of a file is the size of a task.
 ROWS_PER_FILE = 500_000
@@ -60,21 +59,6 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | Non
     return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in schema if _is_nested(f)})
 
 
-def read_text_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Read CSV files from elsewhere as text columns named by their common header.
-
-    A quote that is left open raises ``MalformedFileError`` at once, and a record with more or fewer cells than the
-    header fails the job that reads it. Cells may hold line breaks only with ``multi_line``, with which Spark cannot
-    split a file over several tasks.
-    """
-    check_quotes(spark, paths, multi_line)
-    reader = _csv_reader(spark).options(enforceSchema=False, columnPruning=False)
-    names = reader.csv(list(paths)).columns
-    schema = StructType([StructField(name, StringType()) for name in (*names, _DAMAGED)])
-    rows = reader.csv(list(paths), schema, multiLine=multi_line, columnNameOfCorruptRecord=_DAMAGED)
-    return _failing_where(rows, F.col(_DAMAGED).isNotNull(), "Malformed CSV record")
-
-
 def write_json(
     rows: DataFrame, path: str, compression: str = "gzip", partition_by: Sequence[str] = ()
 ) -> None:

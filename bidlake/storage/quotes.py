@@ -32,7 +32,7 @@ def check_quotes(spark: SparkSession, paths: Sequence[str], multi_line: bool) ->
     line = F.col("value")
     lines = spark.read.text(list(paths)).where(line.contains('"'))
     lines = lines.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
-    unclosed = lines.where(~line.rlike(_closed(_PLAIN_CELL)))
+    unclosed = lines.where(~is_closed(line))
     damaged = unclosed.select("file", _start(line).alias("record")).first()
     if damaged and multi_line:
         damaged = _damaged_files(lines).first()
@@ -41,6 +41,11 @@ def check_quotes(spark: SparkSession, paths: Sequence[str], multi_line: bool) ->
         raise MalformedFileError(f"Malformed CSV record{hint} in {damaged.file}: bad quotes up to {damaged.record}")
 
 
+def is_closed(line: Column) -> Column:
+    """Whether a line that begins outside a cell consists of whole cells."""
+    return ~line.contains('"') | line.rlike(_closed(_PLAIN_CELL))
+
+
 def _damaged_files(lines: DataFrame) -> DataFrame:
     moves = lines.withColumns({"line": F.monotonically_increasing_id(), "move": _move(F.col("value"))})
     runs = _chained(moves.withColumn("run", F.expr(f"line div {_LINES_AT_A_TIME}")), ["file", "split", "run"], "line")
