@@ -11,12 +11,14 @@ from functools import cached_property
 from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlake.errors import ConcurrentRunError, TableNotFoundError
+from bidlake.operators import ordered
 from bidlake.storage.location import Location
+from bidlake.storage.scratch import owning_tables
 
 # The most that a bucket of a snapshot holds on average, until there are as many buckets as can be.
 BUCKET_BYTES = 32 << 20
@@ -111,12 +113,7 @@ class _Part:
         if keys is None or not self.is_snapshot or not (self.folder / _LAST_KEYS).exists():
             return [self.folder]
         buckets = json.loads((self.folder / _LAST_KEYS).read_text())
-
-        @F.arrow_udf("int")
-        def bucket(some: pa.Array) -> pa.Array:
-            return pa.array([bisect_left(buckets, _nulls_first(key)) for key in some.to_pylist()], pa.int32())
-
-        touched = keys.select(bucket(*keys.columns)).distinct().collect()
+        touched = keys.select(_bucket(keys.columns[0], buckets)).distinct().collect()
         return [self.folder / buckets[number][-1] for (number,) in touched if number < len(buckets)]
 
 
@@ -200,12 +197,13 @@ class UpsertTable:
             if part.size > _SIZE_RATIO * size:
                 break
             merged, size = [*merged, part], size + part.size
-        rows = self._latest(self.journal.read_folders([part.folder for part in merged]))
-        folder, key = entry / f"snapshot-from-{merged[-1].first}", self.keys[0]
+        stored = self.journal.read_folders([part.folder for part in merged])
+        rows, folder, key = self._latest(stored), entry / f"snapshot-from-{merged[-1].first}", self.keys[0]
         if size <= BUCKET_BYTES:
             rows.write.parquet(folder.path)
             return
-        ranges = rows.repartitionByRange(min(size // BUCKET_BYTES + 1, _MOST_BUCKETS), key).sortWithinPartitions(key)
+        cuts = _even_cuts(stored.select(key), min(size // BUCKET_BYTES + 1, _MOST_BUCKETS))
+        ranges = rows.repartitionById(len(cuts) + 1, _bucket(key, cuts)).sortWithinPartitions(key)
         ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path)
         lasts = self.journal.read_folders([folder]).groupBy("_metadata.file_name").agg(F.max(key)).collect()
         (folder / _LAST_KEYS).write_text(json.dumps(sorted([*_nulls_first(last), file] for file, last in lasts)))
@@ -215,5 +213,21 @@ class UpsertTable:
         return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def _even_cuts(keys: DataFrame, buckets: int) -> list[list]:
+    """The keys after which to cut for equal buckets. Unlike those of a range sample, they are the same in every run."""
+    step = keys.count() // buckets + 1
+    with owning_tables(keys.sparkSession):
+        ranked = ordered.over_slices(keys.toDF("key"), [], ["key"], {"rank": ordered.position()})
+        return sorted(_nulls_first(row.key) for row in ranked.where(F.col("rank") % step == 0).collect())
+
+
+def _bucket(key: str, last_keys: list[list]) -> Column:
+    @F.arrow_udf("int")
+    def bucket(keys: pa.Array) -> pa.Array:
+        return pa.array([bisect_left(last_keys, _nulls_first(each)) for each in keys.to_pylist()], pa.int32())
+
+    return bucket(key)
+
+
 def _nulls_first(key: str | int | None) -> list:
     return [key is not None, key]
