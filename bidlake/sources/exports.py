@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidlake.errors import MalformedFileError
@@ -28,17 +28,17 @@ def read_export(spark: SparkSession, path: str, fields: Sequence[str], multi_lin
     nothing in it is null, and one with a pair of quotes is empty text.
     """
     export = read_records(spark, [path], multi_line)
-    complete = F.forall(F.array(*(f"at_{field}" for field in fields)), lambda at: at >= 0).eqNullSafe(True)
-    worst = _with_layout(export.files, fields).select("file_name", complete.alias("ok")).orderBy("ok").first()
-    if not worst or not worst.ok:
+    layouts = _two_layouts(export, fields)
+    if not layouts or not layouts[0].complete:
         headers = ", ".join(_HEADER_OF[field] for field in fields)
-        raise MalformedFileError(f"{worst.file_name if worst else path} has no header with all of {headers}.")
-    return _cut_into_fields(export, fields).drop("file_name")
+        raise MalformedFileError(f"{layouts[0].file_name if layouts else path} has no header with all of {headers}.")
+    return _cut_into_fields(export, fields, layouts).drop("file_name")
 
 
 def read_export_files(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Like :func:`read_export` with a ``file_name``, for files whose headers differ. Absent fields are null."""
-    return _cut_into_fields(read_records(spark, [path], multi_line), fields)
+    export = read_records(spark, [path], multi_line)
+    return _cut_into_fields(export, fields, _two_layouts(export, fields))
 
 
 def parse_export_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -78,10 +78,22 @@ def load_export_lines(lake: Lake, lines: DataFrame, fields: Sequence[str]) -> Da
     return parsed.drop("line")
 
 
-def _cut_into_fields(export: CsvFiles, fields: Sequence[str]) -> DataFrame:
+def _two_layouts(export: CsvFiles, fields: Sequence[str]) -> list[Row]:
+    """Up to two different headers, each with its layout and a file. Any that is not ``complete`` comes first."""
+    headers = export.files.groupBy("header").agg(F.min("file_name").alias("file_name"))
+    complete = F.forall(F.array(*(f"at_{field}" for field in fields)), lambda at: at >= 0).eqNullSafe(True)
+    return _with_layout(headers, fields).withColumn("complete", complete).orderBy("complete", "file_name").take(2)
+
+
+def _cut_into_fields(export: CsvFiles, fields: Sequence[str], layouts: Sequence[Row]) -> DataFrame:
     line = F.col("line")
-    hot = hot_keys_by_count(export.files, "file_name")
-    records = lookup_join(export.records, _with_layout(export.files, fields), hot, "left")
+    if len(layouts) == 1:
+        # However many parts share the header, their records need no join to find it.
+        shared = ["header", "width", *(f"at_{field}" for field in fields)]
+        records = export.records.withColumns({name: F.lit(layouts[0][name]) for name in shared})
+    else:
+        hot = hot_keys_by_count(export.files, "file_name")
+        records = lookup_join(export.records, _with_layout(export.files, fields), hot, "left")
     failure = F.raise_error(F.format_string("Malformed CSV record in %s: %s", "file_name", F.substring(line, 1, 200)))
     return (
         records.where(~line.eqNullSafe(F.col("header")))

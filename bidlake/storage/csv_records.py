@@ -54,7 +54,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], multi_line: bool = F
         .agg(
             F.min_by("line", F.struct("split", "line_no")).alias("header"),
             F.count("*").alias("count"),
-            F.bool_and(is_closed(F.col("line"))).alias("closed"),
+            # With a set among the aggregates, Spark hashes the files instead of sorting all of their lines.
+            F.array_min(F.collect_set(is_closed(F.col("line")))).alias("closed"),
         )
     )
     if not files.where("NOT closed").isEmpty():

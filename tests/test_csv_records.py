@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidlake.errors import MalformedFileError
 from bidlake.sources.exports import read_export, read_export_files
-from tests.support import bag, setting
+from tests.support import bag, plan, setting
 
 HEADER = "Application Number,Contact Address 1,Quantity"
 FIELDS = ["application_number", "contact_address1", "quantity"]
@@ -77,3 +77,11 @@ def test_a_file_without_line_breaks_in_cells_is_neither_copied_nor_shuffled(spar
     rows = read_export(spark, str(tmp_path), FIELDS, multi_line=True)
     assert any(file.endswith("export.csv") for file in rows.inputFiles())
     assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_that_share_a_header_are_read_without_a_join(spark, tmp_path, capsys):
+    for part in range(5):
+        (tmp_path / f"part-{part}.csv").write_text(f"{HEADER}\n{part},a,2\n")
+    rows = read_export(spark, str(tmp_path), FIELDS)
+    assert "Join" not in plan(rows, capsys)
+    assert bag(rows) == bag((str(part), "a", "2") for part in range(5))
