@@ -8,7 +8,7 @@ Names compare exactly. Spark's column names do not, so a name that differs from
 carried column has, gets a suffix such as ``~2``. Each column keeps its exact name in its metadata, also in Parquet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
@@ -40,16 +40,21 @@ def discover_columns(lines: DataFrame, text: str = "line", most_columns: int = M
     return split_records(lines, text, most_columns)[0]
 
 
-def split_records(lines: DataFrame, text: str, most_columns: int = MOST_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """The table of :func:`discover_columns`, and the unchanged rows of ``lines`` that it has no row for."""
-    carried = [name for name in lines.columns if name != text]
+def split_records(
+    lines: DataFrame, text: str, most_columns: int = MOST_COLUMNS, known: Mapping[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The table of :func:`discover_columns`, and the unchanged rows of ``lines`` that it has no row for.
+
+    The table also has the ``known`` columns, which are the :func:`member_columns` of an earlier one, under their names.
+    """
+    carried, known = [name for name in lines.columns if name != text], known or {}
     # Numbered, the caller's columns cannot clash with those used here.
     numbered = lines.select(*map(column_named, [text, *carried])).toDF("line", *map(str, range(len(carried))))
     restored = [F.col(str(number)).alias(name) for number, name in enumerate(carried)]
     unreadable = F.col("members").isNull()
     parsed = with_member_texts(numbered, "members", F.col("line"))
     parsed = materialize(parsed.withColumn("line", F.when(unreadable, F.col("line"))))
-    columns = _column_names(_member_names(parsed, most_columns), carried)
+    columns = _column_names(_member_names(parsed, known, most_columns), carried, known)
     cells = (F.col("members")[member].alias(columns[member], metadata={_MEMBER: member}) for member in sorted(columns))
     rejected = parsed.where(unreadable).select(*restored, F.col("line").alias(text))
     return parsed.where(~unreadable).select(*restored, *cells), rejected.select(*map(column_named, lines.columns))
@@ -92,22 +97,23 @@ def filled_cells(records: DataFrame, key: str = "line_id") -> DataFrame:
     return stack([records.select(key, F.inline_outer(cells)), unfilled.select("column_name")])
 
 
-def _member_names(parsed: DataFrame, most: int) -> list[str]:
-    names = parsed.select(F.explode(F.map_keys("members"))).distinct().limit(most + 1).collect()
+def _member_names(parsed: DataFrame, known: Iterable[str], most: int) -> set[str]:
+    found = parsed.select(F.explode(F.map_keys("members"))).distinct().limit(most + 1).collect()
+    names = {*known, *(name for (name,) in found)}
     if len(names) > most:
         raise TooManyColumnsError(f"The records have more than {most} different fields; the census lists them all.")
-    return [name for (name,) in names]
+    return names
 
 
-def _column_names(members: Sequence[str], carried: Sequence[str]) -> dict[str, str]:
+def _column_names(members: set[str], carried: Sequence[str], known: Mapping[str, str]) -> dict[str, str]:
     """For each member a name that no other column has in any case, and that is not another member's own."""
 
     def folded(name: str) -> str:
         return name.replace("İ", "I").upper().casefold()
 
-    taken, own, names = {"", *map(folded, carried)}, set(map(folded, members)), {}
+    taken, own, names = set(map(folded, ["", *carried, *known.values()])), set(map(folded, members)), dict(known)
     # Lower case sorts last, and is the feed's usual spelling, so it chooses first.
-    for member in sorted(members, reverse=True):
+    for member in sorted(members - names.keys(), reverse=True):
         suffixed = (name for number in count(2) if folded(name := f"{member}~{number}") not in own)
         names[member] = next(name for name in chain([member], suffixed) if folded(name) not in taken)
         taken.add(folded(names[member]))

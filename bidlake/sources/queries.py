@@ -8,6 +8,7 @@ from bidlake.operators.batches import stack_labelled
 from bidlake.operators.years import funding_years
 from bidlake.schema import APPLICATION, REQUEST, YEAR, flatten_documents
 from bidlake.sources.discovery import filled_cells, store_discovered
+from bidlake.sources.evolution import add_by_landing_year, read_batches, schema_history
 from bidlake.sources.exports import load_export_lines
 from bidlake.sources.feeds import TableFeed
 from bidlake.sources.json_lines import field_census, load_landed_lines
@@ -77,6 +78,13 @@ def discover_record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_cells(store_discovered(Lake.in_scratch(spark), load_spread(spark, data_dir, "landed_lines")))
 
 
+def feed_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each field appeared and vanished, in a table that takes in the landed JSON lines a year at a time."""
+    lake = Lake.in_scratch(spark)
+    add_by_landing_year(lake, load(spark, data_dir, "landed_lines"))
+    return schema_history(read_batches(lake))
+
+
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sent, and when."""
     return field_census(load_spread(spark, data_dir, "landed_lines"))
