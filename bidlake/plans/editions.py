@@ -1,4 +1,4 @@
-"""The editions of a year's silver tables: listing them, reading one, rolling back and expiring old ones.
+"""The editions of a year's silver tables: listing, reading and comparing them, rolling back and expiring old ones.
 
 Every publication of a year, also of just one table, is an edition. Its files never move, so a rollback writes one
 small pointer whatever the size of the tables, and needs neither the feed nor bronze.
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidlake.errors import TableNotFoundError
 from bidlake.operators.batches import stack
+from bidlake.operators.changes import CHANGES, cell_changes
 from bidlake.plans.tables import ALL_TABLES, RFP, SilverTable
 from bidlake.storage.formats import read_csv
 from bidlake.storage.lake import Lake, year_files
@@ -84,6 +85,32 @@ def edition_contents(lake: Lake, year: str) -> DataFrame:
     return stack([lake.spark.createDataFrame([], _CONTENTS), *figures])
 
 
+def compare_editions(lake: Lake, year: str, before: str, after: str | None = None) -> DataFrame:
+    """The :func:`cell_changes` of each ``table_name`` from one edition to another, by default to the live one.
+
+    This is what a refresh did, or what a rollback would do. A table that both editions share is not read, and one that
+    an edition lacks counts as empty there.
+    """
+    old = _find(lake, year, before)
+    new = _find(lake, year, after) if after else list_editions(lake, year).live
+
+    def rows(edition: Edition, table: SilverTable) -> DataFrame:
+        published = table.folder in edition.parts
+        return _read(lake, year, edition, table) if published else lake.spark.createDataFrame([], table.schema)
+
+    changes = (
+        cell_changes(rows(old, table), rows(new, table), table.key).withColumn("table_name", F.lit(table.name))
+        for table in ALL_TABLES
+        if old.parts.get(table.folder) != new.parts.get(table.folder)
+    )
+    return stack([lake.spark.createDataFrame([], f"table_name string, {CHANGES}"), *changes])
+
+
+def change_summary(changes: DataFrame) -> DataFrame:
+    """How many ``rows`` of each table in :func:`compare_editions` were added, removed, or changed in each column."""
+    return changes.groupBy("table_name", "change", "column_name").agg(F.count("*").alias("rows"))
+
+
 def _labels(listed: Pointer, edition: Edition) -> tuple[Column, Column]:
     return F.lit(edition.name).alias("edition"), F.lit("live" if edition == listed.live else "kept").alias("state")
 

@@ -176,6 +176,14 @@ def republish_some_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.edition_contents(lake, DEFAULT_YEAR)
 
 
+def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and cell of the default year's five tables that a refresh with later deliveries changes."""
+    lake = Lake.in_scratch(spark)
+    silver.publish_year(lake, _of_year(load(spark, data_dir, "filings")), DEFAULT_YEAR, edition="first")
+    silver.publish_year(lake, _of_year(_deliveries(spark, data_dir)), DEFAULT_YEAR)
+    return editions.compare_editions(lake, DEFAULT_YEAR, "first")
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table sizes that readers find before a refresh, after it stops halfway, and after its restart."""
     lake = Lake.in_scratch(spark)

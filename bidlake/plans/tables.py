@@ -26,6 +26,8 @@ class SilverTable:
     name: str
     columns: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
+    key: str = UNIQUE_ID
+    """The column that names a row in every edition."""
 
     @property
     def folder(self) -> str:
@@ -80,12 +82,13 @@ RFP = SilverTable(
         "last_modified_date_time",
     ),
     _requests_for_proposal,
+    APPLICATION,
 )
 BILLED_ENTITIES = _subject_table("billed_entities_table", APPLICANT_FIELDS)
 CONTACTS = _subject_table("contacts_table", CONTACT_FIELDS)
 SERVICES = _subject_table("services_table", SERVICE_FIELDS)
 MONTHLY_SUMMARY = SilverTable(
-    "monthly_summary", ("month_name", "avg_services_requested", "month"), _monthly_summary
+    "monthly_summary", ("month_name", "avg_services_requested", "month"), _monthly_summary, "month"
 )
 
 MAIN_TABLES = (RFP, BILLED_ENTITIES, CONTACTS, SERVICES)
