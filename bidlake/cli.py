@@ -17,7 +17,7 @@ from bidlake.errors import BidlakeError
 from bidlake.functions.json_text import row_json
 from bidlake.plans import archive, audit, bronze, editions, refresh, reports
 from bidlake.schema import DEFAULT_YEAR, FILINGS, LANDED_LINES
-from bidlake.sources import discovery
+from bidlake.sources import discovery, evolution
 from bidlake.sources.feeds import Feed, RestFeed, TableFeed
 from bidlake.sources.text_files import read_numbered_lines
 from bidlake.storage.lake import ALL_YEARS, WHOLE, Lake, year_files
@@ -70,8 +70,12 @@ def _rebuild(options: argparse.Namespace) -> None:
 def _discover(options: argparse.Namespace) -> None:
     """Store raw JSON files as a table with a column for each of their fields, and list those."""
     lake = _lake(options)
-    stored = discovery.store_discovered(lake, read_numbered_lines(lake.spark, options.files))
-    for member, column in discovery.member_columns(stored).items():
+    lines = read_numbered_lines(lake.spark, options.files)
+    if options.batch:
+        columns = evolution.add_batch(lake, lines, options.batch)
+    else:
+        columns = discovery.member_columns(discovery.store_discovered(lake, lines))
+    for member, column in columns.items():
         print(json.dumps({"field": member, "column": column, "declared": member in FILINGS.names}))
 
 
@@ -101,6 +105,16 @@ def _editions(options: argparse.Namespace) -> None:
         print(json.dumps({"edition": edition.name, "live": edition == listed.live, "tables": paths}))
 
 
+def _diff(options: argparse.Namespace) -> None:
+    """Count the rows and cells that differ between two editions of a funding year."""
+    lake = _lake(options)
+    changes = editions.compare_editions(lake, options.year, options.before, options.after)
+    if options.output:
+        changes.write.parquet(options.output)
+        changes = lake.spark.read.schema(changes.schema).parquet(options.output)
+    _print(editions.change_summary(changes).orderBy("table_name", "change", "column_name"))
+
+
 def _rollback(options: argparse.Namespace) -> None:
     """Make another edition of a funding year the live one."""
     editions.restore_edition(_lake(options), options.year, options.edition, options.with_bronze)
@@ -181,11 +195,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_normalize, lake, year)
     command(_backfill, lake).add_argument("filings", help="the Parquet table")
     command(_rebuild, lake).add_argument("files", help="a folder or pattern of JSON line files")
-    command(_discover, lake).add_argument("files", help="a folder or pattern of JSON line files")
+    discover = command(_discover, lake)
+    discover.add_argument("files", help="a folder or pattern of JSON line files")
+    discover.add_argument("--batch", help="add them under this name to the earlier batches, and list only new fields")
     command(_summary, lake, year)
     command(_inventory, lake)
     command(_preview, lake, year).add_argument("name", help="the table, such as rfp_table")
     command(_editions, lake, year)
+    diff = command(_diff, lake, year)
+    diff.add_argument("before", help="see the editions command")
+    diff.add_argument("after", nargs="?", help="another edition (default: the live one)")
+    diff.add_argument("--output", help="a new folder for all differences with their values")
     rollback = command(_rollback, lake, year)
     rollback.add_argument("edition", help="see the editions command")
     rollback.add_argument("--with-bronze", action="store_true", help="also restore the extract that it was made from")

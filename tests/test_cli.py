@@ -35,6 +35,7 @@ def test_backfill_then_normalize_one_year_again(run, awkward_dir, tmp_path):
     first, second = run("editions", "--lake", tmp_path, "--year", "2023")
     expirable = run("expirable", "--lake", tmp_path, "--days", 0)
     assert second["live"] and [folder["path"] for folder in expirable] == list(first["tables"].values())
+    assert run("diff", first["edition"], "--lake", tmp_path, "--year", "2023", "--output", tmp_path / "diff") == []
     assert run("rollback", first["edition"], "--lake", tmp_path, "--year", "2023", "--with-bronze") == []
     assert [edition["live"] for edition in run("editions", "--lake", tmp_path, "--year", "2023")] == [True, False]
     located = run("locate", "--lake", tmp_path, "--year", "2023")
@@ -64,6 +65,8 @@ def test_discover_lists_declared_and_new_fields(run, tmp_path):
     found = run("discover", tmp_path / "raw.json", "--lake", tmp_path / "lake")
     expected = [("Quantity", "Quantity~2", False), ("quantity", "quantity", True)]
     assert [tuple(field.values()) for field in found] == expected
+    batches = [run("discover", tmp_path / "raw.json", "--lake", tmp_path / "lake", "--batch", name) for name in "ab"]
+    assert batches == [found, []]
 
 
 def test_failures_are_named_without_a_traceback(run, data_dir, tmp_path):
