@@ -190,7 +190,8 @@ def _crf_loss(scores: np.ndarray, transitions: np.ndarray, true: np.ndarray) ->
         odds[step] *= backward[step]
         np.matmul(moves, odds[step], out=backward[step - 1])
     true_moves = (true[:-1] @ true[1:].mT).sum(axis=0)
-    loss = np.log(totals).sum() - np.vdot(true, scores) - np.vdot(true_moves, transitions)
+    # A dot product of this length would wake a BLAS thread on every core, which then spin between the steps.
+    loss = np.log(totals).sum() - (true * scores).sum() - np.vdot(true_moves, transitions)
     slopes = forward * backward - true, moves * (forward[:-1] @ odds[1:].mT).sum(axis=0) - true_moves
     return loss / count, *(slope / count for slope in slopes)
 
