@@ -22,11 +22,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`load`, for jobs that parse or compress every row.
+    """Like :func:`load` and :func:`spread`, for jobs that parse or compress every row."""
+    return spread(load(spark, data_dir, name))
 
-    A table too small to give each core a split is dealt out to all cores; any other is left as it is.
-    """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+
+def spread(rows: DataFrame) -> DataFrame:
+    """A stored table too small to give each core a split, dealt out to all cores; any other as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
