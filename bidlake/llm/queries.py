@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlake.dataset import spread
 from bidlake.llm import (
     collocations,
     decontamination,
@@ -99,7 +100,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 firmest phrases of two or three words, among those that occur ten times or more."""
-    found = collocations.top_collocations(collocations.count_phrases(load(spark, data_dir, "documents")))
+    found = collocations.top_collocations(collocations.count_phrases(spread(load(spark, data_dir, "documents"))))
     letters = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
     return found.withColumnsRenamed(letters).select("lang", "rank", "phrase", *letters.values(), "score")
 
@@ -107,7 +108,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with the counts and a digest of those that the patterns found."""
     docs = load(spark, data_dir, "documents")
-    found = pii.find_personal_data(docs, pii.fit_personal_data(docs))
+    found = pii.find_personal_data(spread(docs), pii.fit_personal_data(docs))
     base = F.filter("spans", lambda span: ~span.learned)
     counts = {kind: F.size(base) - F.size(F.array_remove(base["kind"], kind)) for kind in KINDS}
     return found.select(
