@@ -9,6 +9,7 @@ of all windows are then reconciled for the whole text. The model is a few kiloby
 """
 
 import json
+import re
 import string
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -37,6 +38,8 @@ _INVENTED_SNIPPETS = 12_000
 _ALPHABET = "\0 0é" + string.ascii_lowercase + string.punctuation
 # After the tag for outside, each kind has one for the first character of a span and one for the others.
 _TAGS = 1 + 2 * len(KINDS)
+# A place inside a word or a grouped number, where no span may begin or end.
+_INSIDE_A_VALUE = re.compile(r"(?<=[A-Za-z0-9])[A-Za-z0-9]|(?<=[0-9])[-./][0-9]|(?<=[0-9][-./])[0-9]")
 _SPANS = "array<struct<kind: string, start: long, end: long, learned: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}))
 
@@ -130,7 +133,7 @@ def spans_of(texts: Sequence[str], tagger: Tagger, table: np.ndarray) -> list[li
             if in_core > 0:
                 shift = core - WINDOW_MARGIN
                 votes[row].append((max(start + shift, 0), min(end + shift, len(texts[row])), kind, in_core))
-    return [_with_patterns(text, _reconciled(own)) for text, own in zip(texts, votes)]
+    return [_with_patterns(text, _reconciled(text, own)) for text, own in zip(texts, votes)]
 
 
 def _window(text: str, core: int) -> str:
@@ -164,13 +167,21 @@ def _tagged(tags: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     return zip(*(column.tolist() for column in (windows[rows], kinds[rows, starts + 1] - 1, starts, ends)))
 
 
-def _reconciled(votes: list[tuple[int, int, int, int]]) -> list[Span]:
-    """One span for each chain of overlapping ones, of the kind that most characters got in their own windows' cores."""
-    chains = []
+def _reconciled(text: str, votes: list[tuple[int, int, int, int]]) -> list[Span]:
+    """One span for each chain of overlapping ones, of the kind that most characters got in their own windows' cores.
+
+    Spans are first widened to whole words and numbers, because masking part of a value would leave the rest readable.
+    """
+    chains, reached = [], 0
     for start, end, kind, in_core in sorted(votes):
-        if not chains or start >= chains[-1][1]:
+        while start >= reached and _INSIDE_A_VALUE.match(text, start):
+            start -= 1
+        if start >= reached:
             chains.append([start, end, [0] * len(KINDS)])
-        chains[-1][1] = max(chains[-1][1], end)
+        reached = max(reached, end)
+        while _INSIDE_A_VALUE.match(text, reached):
+            reached += 1
+        chains[-1][1] = reached
         chains[-1][2][kind] += in_core
     return [Span(KINDS[tally.index(max(tally))], start, end, True) for start, end, tally in chains]
 

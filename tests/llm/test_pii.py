@@ -134,6 +134,12 @@ def test_a_span_is_found_once_and_whole_wherever_the_windows_cut_it(tagger, monk
         assert spans_of(texts, tagger) == [[Span(kind, start, start + len(value), True)] for start in starts]
 
 
+@pytest.mark.parametrize("parts", [[(5, 8)], [(10, 11)], [(5, 9), (13, 15)], [(6, 7), (7, 17)]])
+def test_parts_of_a_number_become_one_span_over_all_of_it(parts):
+    votes = [(start, end, KINDS.index("phone"), end - start) for start, end in parts]
+    assert pii._reconciled("Call 202-555-0178. 12 lines are open.", votes) == [Span("phone", 5, 17, True)]
+
+
 def test_odd_rows_are_scanned_and_redacted(spark, tagger, folder):
     long = prose(1, 100_000)
     expected = {
