@@ -4,7 +4,7 @@ Arrays have the step first and the sequence last. One step of a whole batch, in
 matrix product and a few operations on contiguous rows, which is what makes numpy fast enough to read a corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -64,15 +64,23 @@ def initial_tagger(alphabet: int, tag_count: int, hidden: int, generator: np.ran
 
 
 def tag_scores(tagger: Tagger, symbols: np.ndarray) -> np.ndarray:
-    """The LSTM's scores by step, tag and sequence."""
+    """The LSTM's scores by step, tag and sequence. With 32-bit weights, tanh comes from :func:`tabulated_tanh`."""
+    tanh = tabulated_tanh() if tagger.gates.dtype == np.float32 else np.tanh
     scores = np.tile(tagger.biases, (len(symbols), 1, symbols.shape[1]))
-    for step, (state, _, _) in enumerate(_steps(tagger, symbols)):
+    for step, (state, _, _) in enumerate(_steps(tagger, symbols, tanh)):
         onwards, backwards = tagger.emissions @ state
         scores[step] += onwards
         scores[-1 - step] += backwards
     return scores
 
 
+def tabulated_tanh() -> Callable[..., np.ndarray]:
+    """A tanh of 32-bit floats that looks them up by their upper 16 bits. It is off by less than 0.002, and faster."""
+    middles = (np.arange(1 << 16, dtype=np.uint32) << 16 | 1 << 15).view(np.float32)
+    values = np.tanh(np.nan_to_num(middles))
+    return lambda floats, out: values.take(floats.view(np.uint32) >> 16, out=out, mode="wrap")
+
+
 def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The likeliest tags by step and sequence.
 
@@ -122,7 +130,7 @@ def loss_and_gradient(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     )
 
 
-def _steps(tagger: Tagger, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _steps(tagger: Tagger, symbols: np.ndarray, tanh: Callable = np.tanh) -> Iterator[tuple[np.ndarray, ...]]:
     """The state, gates and cell after each step, by direction. The next step overwrites them."""
     hidden, table = tagger.emissions.shape[2], _lookup_table(tagger)
     sizes = tagger.gates.shape[2], 4 * hidden, hidden, hidden
@@ -133,12 +141,12 @@ def _steps(tagger: Tagger, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ..
     for pair in _both_ways(symbols):
         inputs[hidden:] = table.take(pair, axis=0).transpose(2, 0, 1)
         np.matmul(weights, inputs.swapaxes(0, 1), out=gates.swapaxes(0, 1))
-        np.tanh(gates, out=gates)
+        tanh(gates, out=gates)
         logistic *= 0.5
         logistic += 0.5
         cell *= forget
         cell += np.multiply(admit, candidate, out=spare)
-        np.multiply(output, np.tanh(cell, out=spare), out=state)
+        np.multiply(output, tanh(cell, out=spare), out=state)
         yield state.swapaxes(0, 1), gates.swapaxes(0, 1), cell.swapaxes(0, 1)
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from bidlake.llm import pii
 from bidlake.llm.documents import load
-from bidlake.llm.lstm_crf import Tagger, best_tags, initial_tagger, loss_and_gradient, tag_scores
+from bidlake.llm.lstm_crf import Tagger, best_tags, initial_tagger, loss_and_gradient, tabulated_tanh, tag_scores
 from bidlake.llm.pii_patterns import KINDS, Span, pattern_spans
 from bidlake.llm.queries import personal_data
 from tests.llm.support import corpus, has_clashing_columns, prose, with_clashing_columns
@@ -109,6 +109,15 @@ def test_scores_equal_a_plain_lstm():
     assert np.allclose(tag_scores(model, np.array(symbols)[:, None])[:, :, 0], expected)
 
 
+def test_tabulated_scores_are_close_to_the_exact_ones():
+    floats = np.linspace(-600, 600, 1_000_001, dtype=np.float32)
+    assert np.abs(tabulated_tanh()(floats, np.empty_like(floats)) - np.tanh(floats)).max() < 0.002
+    generator = np.random.default_rng(1)
+    model, symbols = small_tagger(generator), generator.integers(4, size=(500, 20))
+    single = Tagger(*(weights.astype(np.float32) for weights in model))
+    assert np.allclose(tag_scores(single, symbols), tag_scores(model, symbols), atol=0.01)
+
+
 def test_decoding_equals_trying_every_path():
     generator = np.random.default_rng(2)
     scores, transitions = generator.normal(size=(4, 3, 300)), generator.normal(size=(3, 3))
